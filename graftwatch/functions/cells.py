@@ -1,48 +1,53 @@
 """The cells of a ``;``-separated record.
 
 A cell in double quotes may hold ``;``, line breaks and ``""`` for one quote. An unquoted cell holds none
-of these and loses the spaces around it. Records are split into raw cells, and only the cells that a job
-looks at are unquoted, which keeps both steps within whole-stage code generation.
+of these and loses the spaces around it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEPARATOR = ";"
 NULL_TEXT = "NA"
 
+CellReader = Callable[[Column], Column]
+
 # Possessive quantifiers keep the match linear and off the stack, however long a cell is.
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^";\r\n]*+)'
 
 
-def split_cells(record: Column) -> Column:
-    """The raw cells of a record, quotes and padding included; null if its quoting is broken."""
-    plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    return F.when(plain, F.split(record, SEPARATOR)).when(
-        record.rlike(rf"\A{_CELL}(?:;{_CELL})*+\z"),
-        F.regexp_extract_all(F.concat(record, F.lit(SEPARATOR)), F.lit(f"({_CELL});"), 1),
-    )
-
-
 def cell_value(raw: Column) -> Column:
     """What a raw cell holds. Empty text and ``NA`` are null, quoted or not."""
     return F.when(~F.trim(raw).isin("", NULL_TEXT, '""', f'"{NULL_TEXT}"'), _unquoted(raw))
 
 
-def literal_cell_value(raw: Column, keep_blank: bool = False) -> Column:
+def literal_cell_value(raw: Column, keep_blank: Column) -> Column:
     """Like ``cell_value``, but quoted text is never null, and with ``keep_blank`` only a bare ``NA`` is."""
-    nulls = [NULL_TEXT] if keep_blank else [NULL_TEXT, ""]
-    return F.when(~F.trim(raw).isin(nulls), _unquoted(raw))
+    bare = F.trim(raw)
+    return F.when((bare != NULL_TEXT) & (keep_blank | (bare != "")), _unquoted(raw))
+
+
+def is_plain(record: Column) -> Column:
+    """The record has neither quotes nor line breaks, so that splitting it needs no regular expression."""
+    return ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+
+
+def is_properly_quoted(record: Column) -> Column:
+    return record.rlike(rf"\A{_CELL}(?:;{_CELL})*+\z")
 
 
-def cell_at(cells: Column | str, position: Column | str) -> Column:
-    """The value of the cell at a position counted from 0; null if there is no such cell."""
-    return cell_value(F.get(cells, position))
+def split_cells(record: Column, read: CellReader = cell_value) -> Column:
+    """The values of a record's cells; null if its quoting is broken."""
+    quoted_cells = F.regexp_extract_all(F.concat(record, F.lit(SEPARATOR)), F.lit(f"({_CELL});"), 1)
+    raw = F.when(is_plain(record), F.split(record, SEPARATOR)).when(is_properly_quoted(record), quoted_cells)
+    return F.transform(raw, read)
 
 
 def header_names(header: Column) -> Column:
     """The column names in a header, without any byte-order mark; null if it does not split into cells."""
-    return F.transform(split_cells(F.regexp_replace(header, "\\A\ufeff", "")), cell_value)
+    return split_cells(F.regexp_replace(header, "\\A\ufeff", ""))
 
 
 def position_of(names: Column, name: Column | str) -> Column:

@@ -3,9 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from graftwatch.functions.paths import form_of
 from graftwatch.model import ENROLMENT_FORM_MARK, LEFT_EMPTY, MANDATORY, STATUS_FINAL, VISIT_FORM_MARK
-from graftwatch.study import Study
 
 
 def on_enrolment_form() -> Column:
@@ -30,11 +28,6 @@ def is_missing() -> Column:
     return F.coalesce(F.col("entry_code") == LEFT_EMPTY, F.lit(True))
 
 
-def fact_form(study: Study) -> Column:
-    """The form of the fact's file, as a column named ``form``."""
-    return form_of(F.col("file_path"), study).alias("form")
-
-
 def value_of(field_name: str) -> Column:
     """The fact's value if it belongs to this field; else null."""
     return F.when(F.col("field_name") == field_name, F.col("field_value"))

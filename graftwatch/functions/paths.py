@@ -34,10 +34,10 @@ def values_path(path: Column) -> Column:
 
 
 def form_of(path: Column, study: Study) -> Column:
-    """The clinical or sample form that a file or its sidecar belongs to, under its first spelling."""
+    """The clinical or sample form of a ``values_path``, under its first spelling."""
     forms = (*study.clinical_forms, *SAMPLE_FORMS.values())
     spellings = (*zip(forms, forms), *study.form_spellings)
-    return first_match(values_path(path), [(f"{name}.csv", form) for name, form in spellings], F.endswith)
+    return first_match(path, [(f"{name}.csv", form) for name, form in spellings], F.endswith)
 
 
 def is_entry_state_file(path: Column) -> Column:

@@ -19,10 +19,9 @@ def as_number(text: Column, number_type: str = "double") -> Column:
     return F.when(text.rlike(NUMBER), F.replace(text, F.lit(","), F.lit(".")).try_cast(number_type))
 
 
-def number_between(text: Column, low: float, high: float) -> Column:
-    """The number if it lies in the plausible range, ends included; else null."""
-    number = as_number(text)
-    return F.when(number.between(low, high), number)
+def within(value: Column, low: float, high: float) -> Column:
+    """The value if it lies in the range, ends included; else null."""
+    return F.when(value.between(low, high), value)
 
 
 def without_leading_zeros(text: Column) -> Column:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwatch.scratch import stage
 
 CATALOGUE_LIMIT_BYTES = 16 * 1024 * 1024
-HOT_KEY_SHARE = 0.005
+HOT_KEY_SHARE = 0.01
 MAX_SALTS = 1024
 
 
@@ -43,28 +43,47 @@ def join_skewed(
 ) -> DataFrame:
     """``join_on`` for ``rows`` in which a few keys may dominate, and a ``lookup`` with few rows per key.
 
-    A lookup within the session's broadcast threshold needs no shuffle. Otherwise one pass finds the keys
-    that may hold more than ``HOT_KEY_SHARE`` of the rows. Their rows are spread over many tasks, and their
-    few lookup rows are copied to each. Identical rows stay together, so collapse them first.
+    If either side is within the session's broadcast threshold, the other is not shuffled. Otherwise the rows
+    of the ``hot_keys`` are spread over many tasks, and their few lookup rows are copied to each. Identical
+    rows stay together, so collapse them first.
 
     Args:
         key_source: A table with the same hot keys as ``rows`` that is cheaper to scan.
     """
-    spark = rows.sparkSession
-    if _estimated_bytes(lookup) <= spark._jconf.autoBroadcastJoinThreshold():
+    if fits_one_task(lookup):
         return join_on(rows, lookup, keys, how)
+    if fits_one_task(rows):
+        return join_on(rows, join_on(lookup, rows.select(*keys), keys, "semi"), keys, how)
 
-    key_hash = F.xxhash64(*keys)
-    scanned = rows if key_source is None else key_source
-    hot_hashes = scanned.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = min(int(spark.conf.get("spark.sql.shuffle.partitions")) * 4, MAX_SALTS)
-    n_salts = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
-
+    n_salts = salts_for(hot_keys(rows if key_source is None else key_source, keys), rows.sparkSession)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_on(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for every key with more than ``HOT_KEY_SHARE`` of the rows, and for few others.
+
+    Takes one pass over the key columns, with a fixed number of counters and no shuffle of the rows.
+    """
+    key_hash = F.xxhash64(*keys)
+    return key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
+
+
+def salts_for(is_hot: Column, spark: SparkSession) -> Column:
+    """Into how many pieces a row's key is cut: enough for a hot key to fill all tasks evenly."""
+    return F.when(is_hot, min(4 * shuffle_partitions(spark), MAX_SALTS)).otherwise(1)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return spark._jconf.numShufflePartitions()
+
+
+def fits_one_task(table: DataFrame) -> bool:
+    """Whether Spark would broadcast the table by its own size check."""
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     """The size that the optimizer derives from the table's input files. Runs no job."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

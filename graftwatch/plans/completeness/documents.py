@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwatch.functions.facts import fact_form, is_missing, is_required
+from graftwatch.functions.facts import is_missing, is_required
 from graftwatch.model import DOCUMENT
 from graftwatch.operators.rows import each_of
 from graftwatch.plans.completeness.rates import ok_and_missing
+from graftwatch.sources.manifest import with_form
 from graftwatch.study import TRANSPLANT_COHORT, Study
 
 
@@ -71,8 +72,8 @@ def missing_field_pairs(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> D
     distinct patterns are spelled out into pairs of fields, so that step does not grow with the patients.
     """
     patterns = (
-        facts.where(is_required())
-        .groupBy(*DOCUMENT, "export_date", fact_form(study))
+        with_form(facts.where(is_required()), study)
+        .groupBy(*DOCUMENT, "export_date", "form")
         .agg(*field_sets())
         .groupBy("form", "required", "open")
         .count()

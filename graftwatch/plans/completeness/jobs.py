@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from graftwatch.model import SCHEMAS
 from graftwatch.plans.completeness import rates
 from graftwatch.plans.completeness.documents import open_documents
+from graftwatch.scratch import stage, transient_scratch
 from graftwatch.sources.snapshots import latest_snapshot
 from graftwatch.sources.store import TableSet, result_set
 
 
 def save_completeness(facts: DataFrame, result_dir: str | None) -> TableSet:
     """Replace the set ``completeness`` with the reports per form and per field."""
-    return result_set(facts.sparkSession, result_dir, "completeness").replace(
-        by_form=rates.missing_by_form(facts), by_field=rates.missing_by_field(facts)
-    )
+    saved = result_set(facts.sparkSession, result_dir, "completeness")
+    with transient_scratch():
+        counts = stage(rates.gap_counts(facts, *rates.FORM_FIELD))
+        return saved.replace(by_form=rates.missing_by_form(counts), by_field=rates.missing_by_field(counts))
 
 
 def save_missing_worklist(facts: DataFrame, result_dir: str | None) -> TableSet:

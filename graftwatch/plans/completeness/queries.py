@@ -17,12 +17,12 @@ YEARLY_LOCKS = tuple(DATA_LOCK.replace(year=year) for year in range(2020, DATA_L
 
 def missing_by_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of mandatory fields left empty in final documents, per centre, organ and form file."""
-    return rates.missing_by_form(read_facts(spark, data_dir))
+    return rates.missing_by_form(rates.gap_counts(read_facts(spark, data_dir), *rates.FORM_FILE))
 
 
 def missing_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of final documents in which each mandatory field is left empty."""
-    return rates.missing_by_field(read_facts(spark, data_dir))
+    return rates.missing_by_field(rates.gap_counts(read_facts(spark, data_dir), *rates.FORM_FIELD))
 
 
 def missing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwatch.functions.dates import entry_date
-from graftwatch.functions.facts import fact_form, is_missing, is_required
+from graftwatch.functions.facts import is_missing, is_required
 from graftwatch.functions.paths import form_label
 from graftwatch.functions.ratios import percentage, rounded_percentage
 from graftwatch.operators.reshape import member_conditions
 from graftwatch.operators.rows import with_evaluated
+from graftwatch.sources.manifest import with_form
 from graftwatch.study import TRANSPLANT_COHORT, Study
 
+FORM_FILE = ("center", "organ", "file_path")
+FORM_FIELD = (*FORM_FILE, "field_name")
+
 
 def gap_counts(facts: DataFrame, *keys: str | Column) -> DataFrame:
     """``n_facts`` that had to be filled in, and ``n_missing`` among them, per key."""
@@ -22,11 +26,16 @@ def gap_counts(facts: DataFrame, *keys: str | Column) -> DataFrame:
     return required.groupBy(*keys).agg(F.count("*").alias("n_facts"), F.count_if(is_missing()).alias("n_missing"))
 
 
-def pooled(counts: DataFrame, *keys: str | Column) -> DataFrame:
-    """``gap_counts`` summed to coarser keys. A key that is costly to derive is derived here, once per group."""
+def pooled(counts: DataFrame, *keys: str) -> DataFrame:
+    """``gap_counts`` summed to coarser keys."""
     return counts.groupBy(*keys).agg(F.sum("n_facts").alias("n_facts"), F.sum("n_missing").alias("n_missing"))
 
 
+def form_gap_counts(facts: DataFrame, study: Study, *keys: str) -> DataFrame:
+    """``gap_counts`` per key and ``form``, pooling all folders and spellings. The form is found once per file."""
+    return pooled(with_form(gap_counts(facts, *keys, "file_path"), study), *keys, "form")
+
+
 def missing_pct() -> Column:
     return percentage(F.col("n_missing"), F.col("n_facts")).alias("missing_pct")
 
@@ -36,19 +45,17 @@ def ok_and_missing() -> list[Column]:
     return [(F.col("n_facts") - F.col("n_missing")).alias("n_ok"), F.col("n_missing"), missing_pct()]
 
 
-def missing_by_form(facts: DataFrame) -> DataFrame:
-    """Per centre, organ and form file, with captions for a heat map."""
-    keys = ["center", "organ", "file_path"]
+def missing_by_form(counts: DataFrame) -> DataFrame:
+    """From ``gap_counts`` by ``FORM_FILE`` or finer: the report per form file, with captions for a heat map."""
     whole_pct = rounded_percentage(F.col("n_missing"), F.col("n_facts"), places=0).cast("int")
-    return gap_counts(facts, *keys).select(
-        *keys, _form_label(), *ok_and_missing(), F.concat(whole_pct, F.lit("%")).alias("pct_label")
+    return pooled(counts, *FORM_FILE).select(
+        *FORM_FILE, _form_label(), *ok_and_missing(), F.concat(whole_pct, F.lit("%")).alias("pct_label")
     )
 
 
-def missing_by_field(facts: DataFrame) -> DataFrame:
-    """Per centre, organ, form file and field."""
-    keys = ["center", "organ", "file_path", "field_name"]
-    return gap_counts(facts, *keys).select(*keys, _form_label(), *ok_and_missing())
+def missing_by_field(counts: DataFrame) -> DataFrame:
+    """From ``gap_counts`` by ``FORM_FIELD``: the report per field."""
+    return counts.select(*FORM_FIELD, _form_label(), *ok_and_missing())
 
 
 def missing_matrix(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
@@ -57,7 +64,7 @@ def missing_matrix(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFr
         percentage(F.sum(F.when(at, F.col("n_missing"))), F.sum(F.when(at, F.col("n_facts")))).alias(name)
         for name, at in member_conditions("center", study.centers).items()
     ]
-    return gap_counts(facts, "center", "organ", "file_path").groupBy("organ", fact_form(study)).agg(*shares)
+    return with_form(gap_counts(facts, *FORM_FILE), study).groupBy("organ", "form").agg(*shares)
 
 
 def missing_totals_cube(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
@@ -65,8 +72,7 @@ def missing_totals_cube(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> D
     dimensions = ["center", "organ", "form"]
     flags = {f"all_{dimension}s": F.grouping(dimension) == 1 for dimension in dimensions}
     return (
-        gap_counts(facts, "center", "organ", "file_path")
-        .select("*", fact_form(study))
+        with_form(gap_counts(facts, *FORM_FILE), study)
         .cube(*dimensions)
         .agg(
             *(flag.alias(name) for name, flag in flags.items()),
@@ -94,7 +100,7 @@ def completeness_trend(facts: DataFrame) -> DataFrame:
 
 def worst_fields(facts: DataFrame, study: Study = TRANSPLANT_COHORT, top: int = 10) -> DataFrame:
     """The fields with the most gaps at each centre, beside their missing share at all the other centres."""
-    counts = pooled(gap_counts(facts, "center", "file_path", "field_name"), "center", fact_form(study), "field_name")
+    counts = form_gap_counts(facts, study, "center", "field_name")
 
     def elsewhere(count: str) -> Column:
         return F.sum(count).over(Window.partitionBy("form", "field_name")) - F.col(count)

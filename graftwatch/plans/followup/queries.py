@@ -33,6 +33,11 @@ def followup_overdue(
     return save_overdue_worklist(read_facts(spark, data_dir), result_dir, cutoff).read("worklist")
 
 
+def followup_upcoming(spark: SparkSession, data_dir: str, cutoff: date = DATA_LOCK) -> DataFrame:
+    """The patients to invite now: milestones whose window is open or about to open, and has no visit yet."""
+    return visits.upcoming_milestones(_timelines(spark, data_dir), cutoff)
+
+
 def followup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transplant and visit date, as typed and as read."""
     return events(read_facts(spark, data_dir)).select(*ENROLMENT, "event_kind", "field_value", "event_date")

@@ -1,6 +1,6 @@
 """Follow-up patient by patient: every visit judged, and worklists for the centres."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,6 +89,22 @@ def overdue_milestones(timelines: DataFrame, cutoff: date, schedule: Schedule =
     )
 
 
+def upcoming_milestones(
+    timelines: DataFrame, cutoff: date, days_ahead: int = 28, schedule: Schedule = STANDARD_SCHEDULE
+) -> DataFrame:
+    """Each window without a visit that is still open after the cut-off, or opens within ``days_ahead``."""
+    rows, window = per_milestone(timelines, schedule)
+    is_near = (window.end > cutoff) & (window.start <= cutoff + timedelta(days_ahead))
+    return rows.where(is_near & ~window.holds_any(F.col("visit_dates"))).select(
+        *ENROLMENT,
+        "milestone",
+        window.start.alias("window_start"),
+        window.end.alias("window_end"),
+        F.datediff(window.end, F.lit(cutoff)).alias("days_left"),
+        F.array_max(F.filter("visit_dates", lambda day: day <= cutoff)).alias("last_visit"),
+    )
+
+
 def visit_gaps(timelines: DataFrame, cutoff: date) -> DataFrame:
     """Each enrolment's last contact and its longest time without one, from the transplant to the cut-off."""
     visits = F.filter("visit_dates", lambda day: (day > F.col("tx_date")) & (day <= cutoff))

@@ -18,11 +18,16 @@ def merge_facts(saved: TableSet, incoming: DataFrame) -> DataFrame:
     """Merge facts into the stored table ``facts``, so that it holds each document once, in its newest version.
 
     A redelivery replaces the whole document, including fields that it no longer has. An older delivery
-    changes nothing, and the distinct rows of deliveries with the same date all stay.
+    changes nothing, and the distinct rows of deliveries with the same date all stay. The first merge into a
+    table of stacked deliveries rewrites it; later ones write only the documents that they touch.
     """
     stored = saved.read("facts")
-    newest = keep_latest(stored.unionByName(incoming.select(*stored.columns)), DOCUMENT, "export_date")
-    return saved.replace(facts=newest).read("facts")
+    incoming = incoming.select(*stored.columns)
+    with transient_scratch(), saved.begin() as run:
+        if not saved.is_keyed("facts"):
+            return run.replace("facts", keep_latest(stored.union(incoming), DOCUMENT, "export_date"), DOCUMENT)
+        touched = join_skewed(stored, stage(incoming.select(*DOCUMENT).distinct()), DOCUMENT, "semi")
+        return run.upsert("facts", keep_latest(touched.union(incoming), DOCUMENT, "export_date"), DOCUMENT)
 
 
 def merge_history(saved: TableSet, facts: DataFrame) -> DataFrame:

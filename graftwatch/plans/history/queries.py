@@ -21,6 +21,11 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.delivery_changes(read_facts(spark, data_dir))
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long documents wait between data entry and their first delivery, and how many come late."""
+    return versions.delivery_lag(read_facts(spark, data_dir))
+
+
 def document_finalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many documents arrive final, become final later or stay open, and how long that takes."""
     return versions.document_finalisation(read_facts(spark, data_dir))

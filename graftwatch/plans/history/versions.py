@@ -7,6 +7,7 @@ deliveries.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftwatch.functions.dates import entry_date
 from graftwatch.functions.facts import is_final
 from graftwatch.model import DOCUMENT
 
@@ -89,3 +90,24 @@ def document_finalisation(facts: DataFrame) -> DataFrame:
         F.count_if(F.col("last_open") > F.col("first_final")).alias("n_reopened"),
         F.avg(F.when(days_to_final > 0, days_to_final)).alias("mean_days_to_final"),
     )
+
+
+def delivery_lag(facts: DataFrame, late_after_days: int = 120) -> DataFrame:
+    """Per delivery: how long its new documents had waited since their data entry, and how many came late.
+
+    Centres deliver about quarterly, so a document that waited longer than ``late_after_days`` was left out of
+    an earlier delivery. Documents without a readable entry date count only in ``n_new``.
+    """
+    waited = F.datediff("export_date", "entered")
+    return (
+        dated(facts)
+        .groupBy(*DOCUMENT)
+        .agg(F.min("export_date").alias("export_date"), F.min(entry_date(F.col("recorded_on"))).alias("entered"))
+        .groupBy("center", "export_date")
+        .agg(
+            F.count("*").alias("n_new"),
+            F.count_if(waited > late_after_days).alias("n_late"),
+            F.avg(waited).alias("mean_days"),
+            F.max(waited).alias("max_days"),
+        )
+    )

@@ -4,12 +4,13 @@ Records are paired with their entry codes before they are spread into fields, so
 a row per record and not per fact. All that is known per file travels in a small table, the field plan.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwatch.functions.cells import cell_at, cell_value, position_matching, position_of
+from graftwatch.functions.cells import position_matching, position_of
 from graftwatch.functions.paths import is_entry_state_file
 from graftwatch.functions.text import as_integer
 from graftwatch.model import (
@@ -21,7 +22,7 @@ from graftwatch.model import (
     STATUS_HEADER,
 )
 from graftwatch.operators.joins import broadcast_if_small, join_on, join_skewed
-from graftwatch.scratch import stage, stage_counting
+from graftwatch.scratch import stage
 from graftwatch.sources.deliveries import Deliveries
 from graftwatch.sources.manifest import PATIENT_HEADER, has_role, is_clinical, is_usable
 from graftwatch.sources.records import split_records
@@ -41,6 +42,11 @@ KEY_HEADERS = {
 _PAIRING_KEY = ["entries_id", "patient_id", "document_id"]
 
 
+def form_files_to_import(manifest: DataFrame) -> DataFrame:
+    """The usable clinical values files and entry sidecars."""
+    return manifest.where(is_clinical("values", "entries") & is_usable())
+
+
 def key_positions() -> dict[str, Column]:
     """Where the columns that every form shares stand in a file's header."""
     header = F.col("header")
@@ -48,14 +54,17 @@ def key_positions() -> dict[str, Column]:
     return {"patient_id": position_matching(header, PATIENT_HEADER), **named}
 
 
+def is_field_name(name: Column) -> Column:
+    """The header name is none of the columns that every form shares."""
+    return ~name.isin(*KEY_HEADERS.values()) & ~name.rlike(PATIENT_HEADER)
+
+
 def parse_forms(records: DataFrame, files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The records of usable form files with their keys, integer ``status`` and raw ``cells``.
+    """The records of usable form files with their keys, integer ``status`` and all their ``cells``.
 
     ``status`` is null for a record that cannot be imported; only then is ``record_text`` kept.
     """
-    values = {name: cell_value(F.col(name)) for name in key_positions()}
-    values["status"] = as_integer(values["status"])
-    parsed = split_records(records, files, key_positions(), keep).withColumns(values)
+    parsed = split_records(records, files, key_positions(), keep).withColumn("status", as_integer(F.col("status")))
     return parsed.withColumn("record_text", F.when(F.col("status").isNull(), F.col("record_text")))
 
 
@@ -94,12 +103,11 @@ def field_plan(manifest: DataFrame, field_metadata: DataFrame) -> DataFrame:
         .select(*sidecar_key, "field_name", "mandatory")
     )
     name = F.col("field_name")
-    is_field = F.array_contains("header", name) & ~name.isin(*KEY_HEADERS.values()) & ~name.rlike(PATIENT_HEADER)
     return (
         manifest.where(is_clinical("values") & is_usable())
         .join(entries, ["export_dir", "file_path"], "left")
         .join(listed, ["export_dir", "file_path"])
-        .where(is_field)
+        .where(F.array_contains("header", name) & is_field_name(name))
         .withColumn("n_listed", F.count("*").over(Window.partitionBy("file_id", "entries_id", "field_name")))
         .select(
             "file_id",
@@ -118,7 +126,7 @@ def field_plan(manifest: DataFrame, field_metadata: DataFrame) -> DataFrame:
     )
 
 
-def spread_fields(parsed: DataFrame, fields: DataFrame) -> DataFrame:
+def spread_fields(parsed: DataFrame, fields: DataFrame, join: Callable[..., DataFrame] = join_skewed) -> DataFrame:
     """Pair the kept value records with their entry records, and emit the facts of the field plan.
 
     A record is paired on patient and document, whatever its container; several partners multiply its facts.
@@ -132,11 +140,11 @@ def spread_fields(parsed: DataFrame, fields: DataFrame) -> DataFrame:
     entries = kept.select(
         F.col("file_id").alias("entries_id"), "patient_id", "document_id", F.col("cells").alias("entry_cells")
     ).join(routes, "entries_id", "semi")
-    paired = join_skewed(values, entries, _PAIRING_KEY, "left")
+    paired = join(values, entries, _PAIRING_KEY, "left")
     return (
         join_on(paired, broadcast_if_small(fields), ["file_id", "entries_id"])
         .where((F.col("copy_no") == 1) | F.col("entry_cells").isNotNull())
-        .withColumns({"field_value": cell_at("cells", "value_at"), "entry_code": cell_at("entry_cells", "entry_at")})
+        .withColumns({"field_value": F.get("cells", "value_at"), "entry_code": F.get("entry_cells", "entry_at")})
         .select("export_dir", *(column for column in FACT_COLUMNS if column != "entry_label"))
     )
 
@@ -148,15 +156,21 @@ def label_entries(facts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 class FormImport:
-    """The tables of one import. Records are parsed once, however many of the tables are asked for."""
+    """The tables of one import.
 
-    def __init__(self, deliveries: Deliveries) -> None:
+    Args:
+        parse_once: Stage the parsed records, which pays off as soon as all facts are wanted. Without it,
+            ``accepted`` reads no entry sidecars and writes nothing.
+    """
+
+    def __init__(self, deliveries: Deliveries, parse_once: bool = True) -> None:
         self.deliveries = deliveries
-        self.files = deliveries.manifest.where(is_clinical("values", "entries") & is_usable())
+        self.files = form_files_to_import(deliveries.manifest)
+        self._parse_once = parse_once
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """The records of all usable clinical values files and entry sidecars; see ``parse_forms``."""
+        """The records of all the ``files``; see ``parse_forms``."""
         return stage(parse_forms(self.deliveries.records(self.files), self.files))
 
     @cached_property
@@ -164,28 +178,33 @@ class FormImport:
         return stage(field_plan(self.deliveries.manifest, self.deliveries.table("field_metadata")))
 
     @cached_property
-    def accepted(self) -> DataFrame:
-        """The ``export_dir`` of each export that gives at least ``MIN_FACTS_PER_EXPORT`` unlabelled facts.
+    def dictionary(self) -> DataFrame:
+        return stage(entry_state_dictionary(self.deliveries.table("export_files"), self.deliveries.table("entry_states")))
+
+    @cached_property
+    def accepted(self) -> list[str]:
+        """The names of the exports that give at least ``MIN_FACTS_PER_EXPORT`` facts before labelling.
 
         Records times fields is a lower bound that needs no pairing, and it settles all but tiny exports.
         """
-        enough = F.col("n_facts") >= MIN_FACTS_PER_EXPORT
-        n_records = self.parsed.where(is_kept()).groupBy("file_id").count()
-        at_least, n_doubtful = stage_counting(
-            n_records.join(self.fields.where(F.col("copy_no") == 1), "file_id")
-            .groupBy("export_dir")
-            .agg(F.sum("count").alias("n_facts")),
-            ~enough,
-        )
-        if n_doubtful:
-            doubtful = stage(self.fields.join(at_least.where(~enough), "export_dir", "semi"))
-            exact = spread_fields(self.parsed, doubtful).groupBy("export_dir").agg(F.count("*").alias("n_facts"))
-            at_least = at_least.unionByName(stage(exact))
-        return at_least.where(enough).select("export_dir")
-
-    def facts(self) -> DataFrame:
-        """The facts of the accepted exports, each with its ``export_dir``."""
-        fields = self.fields.join(broadcast_if_small(self.accepted), "export_dir", "semi")
-        table = self.deliveries.table
-        dictionary = entry_state_dictionary(table("export_files"), table("entry_states"))
-        return label_entries(spread_fields(self.parsed, fields), dictionary)
+        n_records = self._parsed_where(has_role("values")).where(is_kept()).groupBy("file_id").count()
+        per_field = n_records.join(self.fields.where(F.col("copy_no") == 1), "file_id")
+        n_facts = dict(per_field.groupBy("export_dir").sum("count").collect())
+        if tiny := [name for name, at_least in n_facts.items() if at_least < MIN_FACTS_PER_EXPORT]:
+            is_tiny = F.col("export_dir").isin(tiny)
+            facts = spread_fields(self._parsed_where(is_tiny), self.fields.where(is_tiny), join=join_on)
+            n_facts |= dict(facts.groupBy("export_dir").count().collect())
+        return sorted(name for name, count in n_facts.items() if count >= MIN_FACTS_PER_EXPORT)
+
+    def is_accepted(self) -> Column:
+        return F.col("export_dir").isin(self.accepted)
+
+    def facts(self, which: Column | None = None) -> DataFrame:
+        """The facts of the accepted exports, each with its ``export_dir``; optionally of some files only."""
+        wanted = self.is_accepted() if which is None else self.is_accepted() & which
+        return label_entries(spread_fields(self._parsed_where(wanted), self.fields.where(wanted)), self.dictionary)
+
+    def _parsed_where(self, which: Column) -> DataFrame:
+        """The parsed records of at least these files."""
+        files = self.files.where(which)
+        return self.parsed if self._parse_once else parse_forms(self.deliveries.records(files), files)

@@ -20,9 +20,9 @@ IMPORT_SET = "import"
 OUTPUTS = {
     "facts": FormImport.facts,
     "person_attributes": person_attributes,
-    "unusable_files": lambda run: unusable_files(run.deliveries.manifest),
-    "quarantine": lambda run: quarantined_records(run.parsed, run.parsed, run.files),
-    "malformed_sidecar_records": lambda run: run.deliveries.malformed_sidecar_records(),
+    "unusable_files": lambda forms: unusable_files(forms.deliveries.manifest),
+    "quarantine": lambda forms: quarantined_records(forms.parsed, forms.parsed, forms.files),
+    "malformed_sidecar_records": lambda forms: forms.deliveries.malformed_sidecar_records(),
 }
 
 
@@ -31,8 +31,8 @@ def import_exports(exports: ExportFolder, result_dir: str, outputs=tuple(OUTPUTS
 
     Returns None, and writes nothing, if no export gives facts.
     """
-    forms = FormImport(exports)
-    if forms.accepted.isEmpty():
+    forms = FormImport(exports, parse_once="facts" in outputs)
+    if not forms.accepted:
         log.warning("None of the %d exports gives any facts; nothing was written", len(exports.export_dirs))
         return None
     saved = result_set(exports.spark, result_dir, IMPORT_SET)
@@ -90,6 +90,5 @@ def import_progress(saved: TableSet) -> DataFrame:
 
 
 def _ledger(exports: ExportFolder, forms: FormImport) -> DataFrame:
-    names = exports.spark.range(1).select(F.explode(F.lit(exports.export_dirs).cast("array<string>")).alias("export_dir"))
-    accepted = forms.accepted.withColumn("accepted", F.lit(True))
-    return names.join(accepted, "export_dir", "left").fillna({"accepted": False})
+    names = exports.spark.range(1, numPartitions=1).select(F.explode(F.lit(exports.export_dirs).cast("array<string>")).alias("export_dir"))
+    return names.withColumn("accepted", forms.is_accepted())

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftwatch.functions.cells import cell_at, cell_value, position_matching
+from graftwatch.functions.cells import position_matching
 from graftwatch.functions.facts import on_enrolment_form, value_of
 from graftwatch.functions.paths import PERSON_FILE, is_person_file
 from graftwatch.model import RECORDED_HEADER
 from graftwatch.operators.joins import broadcast_if_small
 from graftwatch.plans.ingest.facts import FormImport
-from graftwatch.sources.manifest import PATIENT_HEADER, names_one_patient
+from graftwatch.sources.manifest import PATIENT_HEADER
 from graftwatch.sources.records import is_well_formed, split_records
 
 # The header under which each attribute of a profile is delivered.
@@ -22,13 +22,12 @@ PROFILE_HEADERS = {
 }
 
 
-def person_attributes(run: FormImport) -> DataFrame:
+def person_attributes(forms: FormImport) -> DataFrame:
     """One row per well-formed record and attribute, from the person files of the accepted exports."""
-    files = run.deliveries.manifest.where(is_person_file(F.col("file_path")) & names_one_patient()).join(
-        broadcast_if_small(run.accepted), "export_dir", "semi"
-    )
+    is_readable = is_person_file(F.col("file_path")) & F.col("names_patient")
+    files = forms.deliveries.manifest.where(is_readable & forms.is_accepted())
     records = split_records(
-        run.deliveries.records(files),
+        forms.deliveries.records(files),
         files,
         {"patient_id": position_matching(F.col("header"), PATIENT_HEADER)},
         keep=["export_dir", "export_date"],
@@ -41,9 +40,9 @@ def person_attributes(run: FormImport) -> DataFrame:
         records.where(is_well_formed())
         .join(broadcast_if_small(attributes), "file_id")
         .select(
-            cell_value(F.col("patient_id")).alias("patient_id"),
+            "patient_id",
             "field_name",
-            cell_at("cells", "value_at").alias("field_value"),
+            F.get("cells", "value_at").alias("field_value"),
             F.lit(PERSON_FILE).alias("source_file"),
             "export_dir",
             "export_date",

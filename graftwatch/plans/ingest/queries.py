@@ -28,6 +28,11 @@ def export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.column_types(landed.records(landed.manifest), landed.manifest)
 
 
+def enrolment_forms_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delivered enrolment forms in one wide table, with storable names and numbers where they are safe."""
+    return forms.read_form(LandedTables(spark, data_dir), forms.ENROLMENT_FORM, typed=True)
+
+
 def export_bundle_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and orphaned sidecars, unusable headers, and exports without centre, date or entry states."""
     return checks.bundle_problems(LandedTables(spark, data_dir).manifest)
@@ -41,7 +46,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_quarantine(spark: SparkSession, data_dir: str, result_dir: str | None = None) -> DataFrame:
     """Save the form records that the import cannot read, for the centres to fix, and return them."""
     landed = LandedTables(spark, data_dir)
-    files = FormImport(landed).files
+    files = facts.form_files_to_import(landed.manifest)
     records = landed.records(files)
     failed = checks.quarantined_records(facts.parse_forms(records, files), records, files)
     return result_set(spark, result_dir, "quarantine").replace(records=failed).read("records")
@@ -59,7 +64,7 @@ def entry_sidecar_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current person attributes of each patient, and whether the archived cohort knows the patient."""
-    attributes = persons.person_attributes(FormImport(LandedTables(spark, data_dir)))
+    attributes = persons.person_attributes(FormImport(LandedTables(spark, data_dir), parse_once=False))
     return persons.person_profiles(attributes, read_facts(spark, data_dir))
 
 

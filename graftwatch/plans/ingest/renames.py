@@ -8,11 +8,9 @@ histogram of bounded size per column in one pass; all that follows works on the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwatch.functions.cells import cell_value
 from graftwatch.functions.names import clean_name
 from graftwatch.functions.paths import PERSON_FILE
 from graftwatch.functions.text import as_number
-from graftwatch.operators.rows import with_evaluated
 from graftwatch.scratch import stage
 from graftwatch.sources.deliveries import Deliveries
 from graftwatch.sources.manifest import has_role
@@ -77,20 +75,20 @@ def _field_profiles(deliveries: Deliveries) -> DataFrame:
         .join(codes.agg(F.collect_set("meaning").alias("meanings")), _FIELD, "left")
         .fillna({"n_values": 0})
         .withColumn("trigrams", _trigrams(F.col("field_name")))
+        .withColumn("n_files_in_study", F.sum("n_files").over(Window.partitionBy("field_name")))
     )
 
 
 def _value_classes(records: DataFrame, files: DataFrame) -> DataFrame:
     """Count each column's values by class: numbers by their magnitude, dates together, other texts by a hash."""
     value = F.col("value")
-    cells = split_records(records, files).select("file_id", F.posexplode("cells").alias("position", "raw"))
+    cells = split_records(records, files).select("file_id", F.posexplode("cells").alias("position", "value"))
     value_class = F.coalesce(
         F.concat(F.lit("number "), F.rint(4 * F.asinh(as_number(value)))),
         F.when(value.rlike(r"\A[0-9]+[./-][0-9]+[./-][0-9]+\z"), "date"),
         F.concat(F.lit("text "), F.pmod(F.hash(value), F.lit(_TEXT_CLASSES))),
     )
-    filled = with_evaluated(cells, value=cell_value(F.col("raw"))).where(value.isNotNull())
-    return filled.groupBy("file_id", "position", value_class.alias("value_class")).count()
+    return cells.where(value.isNotNull()).groupBy("file_id", "position", value_class.alias("value_class")).count()
 
 
 def _scored_alternatives(profiles: DataFrame) -> DataFrame:
@@ -98,9 +96,8 @@ def _scored_alternatives(profiles: DataFrame) -> DataFrame:
     alternatives = F.array_except(F.collect_set("field_name").over(Window.partitionBy("form")), "seen_with")
     others = profiles.select("form", F.col("field_name").alias("common_name"), F.struct("*").alias("other"))
     other = F.col("other")
-    is_more_usual = (other["n_files"] > F.col("n_files")) | (
-        (other["n_files"] == F.col("n_files")) & (F.col("common_name") < F.col("field_name"))
-    )
+    lead = other["n_files_in_study"] - F.col("n_files_in_study")
+    is_more_usual = (lead > 0) | ((lead == 0) & (F.col("common_name") < F.col("field_name")))
     shared_shares = F.map_zip_with(
         "histogram",
         other["histogram"],

@@ -10,17 +10,15 @@ every match without comparing pairs.
 import math
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwatch.functions.dates import form_date
-from graftwatch.functions.facts import on_enrolment_form, value_of
-from graftwatch.functions.text import first_match, number_between, without_leading_zeros
+from graftwatch.functions.text import as_number, first_match, within, without_leading_zeros
 from graftwatch.model import TRANSPLANT
 from graftwatch.operators.components import star_edges, with_components
 from graftwatch.operators.joins import join_skewed
-from graftwatch.plans.models.weights import PLAUSIBLE
-from graftwatch.plans.quality.enrolment_forms import BASELINE_FIELDS
+from graftwatch.plans.quality.enrolment_forms import PLAUSIBLE, baseline_numbers
 from graftwatch.scratch import stage
 
 # How person files abbreviate the sexes that the enrolment form codes as 1 and 2.
@@ -29,28 +27,25 @@ SEX_CODES = (("w", "1"), ("m", "2"))
 FALSE_LINK_RATE = 1e-5
 """The accepted chance that one match key ties a given id to a stranger."""
 
-_RANGES = PLAUSIBLE | {"blood_group": (1, 4), "distance_km": (0, 20_000)}
+CONFIRMING_BITS = 3
+"""Ids that differ only in leading zeros need just this much other evidence, such as the year of birth."""
 
 
 def linkage_profiles(facts: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per patient id of the facts or of the ``current_attributes``, with the attributes to compare."""
-
-    def whole(text: Column, name: str) -> Column:
-        return F.round(number_between(text, *_RANGES[name])).cast("int")
-
     tx_date = F.when(F.col("field_name").contains(TRANSPLANT), form_date(F.col("field_value")))
-    from_forms = facts.where(on_enrolment_form()).select(
-        "patient_id", tx_date.alias("tx_date"), *(whole(value_of(BASELINE_FIELDS[name]), name).alias(name) for name in _RANGES)
+    from_forms = baseline_numbers(facts).select(
+        "patient_id", tx_date.alias("tx_date"), *(F.rint(name).alias(name) for name in PLAUSIBLE)
     )
     from_persons = persons.select(
         "patient_id",
-        "postal_area",
-        whole(first_match(F.lower("sex"), SEX_CODES, F.startswith), "sex").alias("sex"),
-        whole(F.col("birth_year"), "birth_year").alias("birth_year"),
+        as_number(F.col("postal_area")).alias("postal_area"),
+        as_number(first_match(F.lower("sex"), SEX_CODES, F.startswith)).alias("sex"),
+        within(as_number(F.col("birth_year")), *PLAUSIBLE["birth_year"]).alias("birth_year"),
     )
     known = from_forms.unionByName(from_persons, allowMissingColumns=True).where(F.col("patient_id").isNotNull())
     smallest = [F.min(name).alias(name) for name in known.columns if name != "patient_id"]
-    return known.groupBy("patient_id").agg(*smallest).withColumn("id_digits", without_leading_zeros(F.col("patient_id")))
+    return known.groupBy("patient_id").agg(*smallest)
 
 
 def link_patients(profiles: DataFrame, false_link_rate: float = FALSE_LINK_RATE) -> DataFrame:
@@ -60,11 +55,11 @@ def link_patients(profiles: DataFrame, false_link_rate: float = FALSE_LINK_RATE)
     ``matched_id``, the attributes ``agreeing`` with it, and their ``evidence_bits``.
     """
     profiles = stage(profiles)
-    bits = _bits_of_agreement(profiles)
     needed = math.log2(max(profiles.count(), 2) / false_link_rate)
+    bits = _bits_of_agreement(profiles) | {"id_digits": needed - CONFIRMING_BITS}
+    profiles = profiles.withColumn("id_digits", without_leading_zeros(F.col("patient_id")))
 
-    hashes = [_key_hash(key) for key in match_keys(bits, needed)]
-    keyed = profiles.select("patient_id", F.explode(F.array(*hashes).cast("array<bigint>")).alias("key")).dropna()
+    keyed = _with_keys(profiles, list(bits), match_keys(bits, needed))
     candidates = star_edges(keyed, ["key"], "patient_id").distinct()
     links = stage(_with_evidence(candidates, profiles, bits).where(F.col("evidence_bits") >= needed))
 
@@ -101,9 +96,17 @@ def _bits_of_agreement(profiles: DataFrame) -> dict[str, float]:
     return dict.fromkeys(names, 0.0) | dict(per_attribute.collect())
 
 
-def _key_hash(key: tuple[str, ...]) -> Column:
-    """A hash of the key's name and values; null for a patient who lacks one of them."""
-    return F.when(F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key)), F.xxhash64(F.lit("+".join(key)), *key))
+def _with_keys(profiles: DataFrame, names: list[str], keys: list[tuple[str, ...]]) -> DataFrame:
+    """One row per patient and match key whose attributes the patient has, with a hash of their values."""
+    flag = {name: 1 << position for position, name in enumerate(names)}
+    masks = F.lit([sum(flag[name] for name in key) for key in keys]).cast("array<int>")
+    lacking = sum(F.isnull(name).cast("int") * flag[name] for name in names)
+    values = [F.when(F.col("mask").bitwiseAND(flag[name]) != 0, F.col(name)) for name in names]
+    return (
+        profiles.withColumn("mask", F.explode(masks))
+        .where(F.col("mask").bitwiseAND(lacking) == 0)
+        .select("patient_id", F.xxhash64("mask", *values).alias("key"))
+    )
 
 
 def _with_evidence(edges: DataFrame, profiles: DataFrame, bits: dict[str, float]) -> DataFrame:

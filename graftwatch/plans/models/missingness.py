@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwatch.functions.facts import fact_form, is_missing, is_required, on_enrolment_form, on_visit_form
+from graftwatch.functions.facts import is_missing, is_required, on_enrolment_form, on_visit_form
 from graftwatch.model import ENROLMENT
-from graftwatch.plans.completeness.rates import gap_counts, pooled
+from graftwatch.plans.completeness.rates import form_gap_counts, pooled
 from graftwatch.plans.models.logistic import RateModel
 from graftwatch.scratch import stage
 from graftwatch.study import TRANSPLANT_COHORT, Study
@@ -20,18 +20,18 @@ _FIELD = ("form", "field_name")
 
 def expected_missing_rates(facts: DataFrame, recent_from: date, study: Study = TRANSPLANT_COHORT) -> DataFrame:
     """The gaps in recent deliveries per centre, organ and field, beside the rate that earlier ones predict."""
-    is_recent = (F.col("export_date") >= recent_from).alias("is_recent")
-    per_file = gap_counts(facts, is_recent, "center", "organ", "file_path", "field_name")
-    counts = stage(pooled(per_file, "is_recent", "center", "organ", fact_form(study), "field_name"))
+    periods = facts.withColumn("is_recent", F.col("export_date") >= recent_from)
+    counts = stage(form_gap_counts(periods, study, "is_recent", "center", "organ", "field_name"))
     factors = (_CENTER, ("organ",), ("field_name",), _FIELD)
     model = RateModel.fit(counts.where(~F.col("is_recent")), factors, "n_facts", "n_missing", penalty=2.0)
-    return counts.where("is_recent").drop("is_recent").withColumn("expected_rate", model.rate())
+    return counts.where("is_recent").select(
+        "center", "organ", *_FIELD, "n_facts", "n_missing", model.rate().alias("expected_rate")
+    )
 
 
 def adjusted_center_effects(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
     """Each centre's odds of leaving a field empty against the typical centre, allowing for its mix of fields."""
-    per_file = gap_counts(facts, "center", "file_path", "field_name")
-    counts = stage(pooled(per_file, "center", fact_form(study), "field_name"))
+    counts = stage(form_gap_counts(facts, study, "center", "field_name"))
     model = RateModel.fit(counts, (_CENTER, _FIELD), "n_facts", "n_missing", prior_trials=1e-6)
     # At the optimum the centre effects sum to zero. The loss hardly changes when all shift against the
     # intercept, so the optimizer is slow to find that, and centring them finishes the job.

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwatch.functions.facts import on_enrolment_form
+from graftwatch.operators.rows import union_all
 from graftwatch.plans.followup.timelines import events, timelines
 from graftwatch.plans.ingest.facts import FormImport
 from graftwatch.plans.ingest.persons import current_attributes, person_attributes
@@ -62,6 +64,7 @@ def weight_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every patient id with the person behind it, found from person attributes and enrolment forms."""
-    persons = current_attributes(person_attributes(FormImport(LandedTables(spark, data_dir))))
-    return link_patients(linkage_profiles(read_facts(spark, data_dir), persons))
+    """Every archived or newly delivered patient id, with the person behind it."""
+    landed = FormImport(LandedTables(spark, data_dir), parse_once=False)
+    facts = union_all([read_facts(spark, data_dir), landed.facts(on_enrolment_form())])
+    return link_patients(linkage_profiles(facts, current_attributes(person_attributes(landed))))

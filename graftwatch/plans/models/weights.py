@@ -6,15 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwatch.functions.facts import on_enrolment_form, value_of
-from graftwatch.functions.text import number_between
 from graftwatch.model import ENROLMENT
-from graftwatch.plans.quality.enrolment_forms import BASELINE_FIELDS
+from graftwatch.plans.quality.enrolment_forms import PLAUSIBLE, baseline_numbers
 from graftwatch.scratch import stage
 
-# The plausible range of each baseline value. Sex is coded 1 for female and 2 for male.
-PLAUSIBLE = {"weight": (20, 250), "height": (100, 230), "birth_year": (1900, 2100), "sex": (1, 2)}
-
 TYPICAL_WEIGHT = 75.0
 N_FOLDS = 10
 RIDGE = 0.5
@@ -22,10 +17,8 @@ RIDGE = 0.5
 
 def baselines(facts: DataFrame) -> DataFrame:
     """One row per enrolment with the greatest plausible number given for each baseline value."""
-    greatest = [
-        F.max(number_between(value_of(BASELINE_FIELDS[name]), *bounds)).alias(name) for name, bounds in PLAUSIBLE.items()
-    ]
-    return facts.where(on_enrolment_form()).groupBy(*ENROLMENT).agg(*greatest)
+    greatest = [F.max(name).alias(name) for name in ("weight", "height", "birth_year", "sex")]
+    return baseline_numbers(facts).groupBy(*ENROLMENT).agg(*greatest)
 
 
 def impute_weights(facts: DataFrame) -> DataFrame:

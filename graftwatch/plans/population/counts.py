@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwatch.functions.facts import fact_form, is_final, on_enrolment_form
+from graftwatch.functions.facts import is_final, on_enrolment_form
 from graftwatch.functions.ratios import percentage
 from graftwatch.model import ENROLMENT
 from graftwatch.operators.reshape import crosstab
-from graftwatch.operators.rows import with_evaluated
+from graftwatch.sources.manifest import with_form
 from graftwatch.study import TRANSPLANT_COHORT, Study
 
 UNKNOWN_ORGAN = "NA"
@@ -49,11 +49,11 @@ def organ_combinations(facts: DataFrame) -> DataFrame:
 def form_coverage(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
     """The share of enrolments that have each clinical form at all, which field completeness cannot show."""
     forms = list(study.clinical_forms)
-    marked = with_evaluated(facts, form_no=F.array_position(F.lit(forms), fact_form(study)))
     # Per form: null if the enrolment lacks it, else whether it is final.
-    states = [F.bool_or(F.when(F.col("form_no") == number, is_final())) for number, _ in enumerate(forms, 1)]
+    states = [F.bool_or(F.when(F.col("form") == form, is_final())) for form in forms]
     return (
-        marked.groupBy(*ENROLMENT)
+        with_form(facts, study)
+        .groupBy(*ENROLMENT)
         .agg(F.bool_or(on_enrolment_form()).alias("enrolled"), F.array(*states).alias("states"))
         .where("enrolled")
         .select("center", "organ", F.posexplode("states").alias("form_at", "is_final"))

@@ -4,9 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from graftwatch.functions.facts import on_enrolment_form
+from graftwatch.model import ENROLMENT
 from graftwatch.plans.population.counts import cohort_counts, cohort_crosstab, multi_organ_patients
 from graftwatch.plans.population.recruitment import enrolment_trend
 from graftwatch.plans.population.sketches import patient_sketches
+from graftwatch.scratch import stage, transient_scratch
 from graftwatch.sources.store import TableSet, result_set
 from graftwatch.study import TRANSPLANT_COHORT, Study
 
@@ -16,11 +19,13 @@ log = logging.getLogger(__name__)
 def save_population(facts: DataFrame, result_dir: str | None, study: Study = TRANSPLANT_COHORT) -> TableSet:
     """Replace the set ``population``, and warn how many patients its totals count twice."""
     saved = result_set(facts.sparkSession, result_dir, "population")
-    with saved.begin() as run:
-        counts = run.replace("cohort_counts", cohort_counts(facts))
+    with transient_scratch(), saved.begin() as run:
+        # All four tables ignore repeats, so one scan for the distinct enrolment forms serves them all.
+        forms = stage(facts.where(on_enrolment_form()).select(*ENROLMENT, "recorded_on", "file_path").distinct())
+        counts = run.replace("cohort_counts", cohort_counts(forms))
         run.replace("crosstab", cohort_crosstab(counts, study))
-        run.replace("enrolment_trend", enrolment_trend(facts))
-        counted_twice = run.replace("two_organ_patients", multi_organ_patients(facts))
+        run.replace("enrolment_trend", enrolment_trend(forms))
+        counted_twice = run.replace("two_organ_patients", multi_organ_patients(forms))
     log.warning("%d patients are entered with two organs and count twice in the totals", counted_twice.count())
     return saved
 

@@ -112,14 +112,20 @@ def _respelled(text: Column) -> Column:
 
 
 def _typo_corrected(text: Column, likeliest: Column) -> Column:
-    first, second, typed_year = (
-        F.regexp_extract(text, r"\A([0-9]{1,2})[./ -]?([0-9]{1,2})[./ -]?([0-9]{4}|(?<![0-9])[0-9]{2,5})\z", part)
-        for part in (1, 2, 3)
+    """A year may be off by one, or by one keystroke. A placeholder year is neither."""
+    dotted = F.regexp_replace(text, r"\A([0-9]{2})([0-9]{2})([0-9]{4})\z", "$1.$2.$3")
+    day, month, typed_year = (
+        F.regexp_extract(dotted, r"\A([0-9]{1,2})[./ -]([0-9]{1,2})[./ -]([0-9]{2,5})\z", part) for part in (1, 2, 3)
     )
-    year = F.year("known_by")
-    readings = [(typed_year, first, second), (year, second, first), (year - 1, second, first)]
-    candidates = F.array(*(F.concat_ws("-", *parts).try_cast("date") for parts in readings))
-    return F.when(~text.rlike(r"\A[0-9]{1,2}[./ -][0-9]{4}\z"), nearest_date(F.filter(candidates, _is_recent), likeliest))
+    full_year = F.when(F.length(typed_year) == 2, F.concat(F.lit("20"), typed_year)).otherwise(typed_year)
+
+    def in_year(year: Column) -> Column:
+        is_slip = (F.levenshtein(full_year, year.cast("string")) == 1) | (F.abs(full_year.try_cast("int") - year) == 1)
+        return F.when(is_slip, F.concat_ws("-", year, month, day))
+
+    swapped = F.concat_ws("-", full_year, day, month)
+    readings = (swapped, in_year(F.year("known_by")), in_year(F.year("known_by") - 1))
+    return nearest_date(F.filter(F.array(*(iso.try_cast("date") for iso in readings)), _is_recent), likeliest)
 
 
 def _within_month(text: Column, likeliest: Column) -> Column:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwatch.functions.facts import on_enrolment_form, value_of
+from graftwatch.functions.text import as_number, within
 from graftwatch.model import DOCUMENT, TRANSPLANT
 from graftwatch.operators.reshape import pivot_unique
+from graftwatch.operators.rows import with_evaluated
 
 # The field that holds each baseline value.
 BASELINE_FIELDS = {
@@ -17,9 +19,50 @@ BASELINE_FIELDS = {
     "distance_km": "Distance_km",
 }
 
+# The range in which each baseline value is plausible. Sex is coded 1 for female and 2 for male.
+PLAUSIBLE = {
+    "sex": (1, 2),
+    "birth_year": (1900, 2100),
+    "height": (100, 230),
+    "weight": (20, 250),
+    "blood_group": (1, 4),
+    "distance_km": (0, 20_000),
+}
+
 
-def enrolment_forms(facts: DataFrame) -> DataFrame:
+def wide_forms(facts: DataFrame) -> DataFrame:
     """One row per document and delivery, with its values as text. A field with conflicting values is null."""
     values = {"tx_date_text": F.when(F.col("field_name").contains(TRANSPLANT), F.col("field_value"))}
     values |= {column: value_of(field) for column, field in BASELINE_FIELDS.items()}
     return pivot_unique(facts.where(on_enrolment_form()), [*DOCUMENT, "export_date"], values)
+
+
+def baseline_numbers(facts: DataFrame) -> DataFrame:
+    """The facts of enrolment forms with a column per baseline value, filled where a fact gives a plausible one."""
+    numbered = with_evaluated(facts.where(on_enrolment_form()), number=as_number(F.col("field_value")))
+    return numbered.withColumns(
+        {
+            column: F.when(F.col("field_name") == field, within(F.col("number"), *PLAUSIBLE[column]))
+            for column, field in BASELINE_FIELDS.items()
+        }
+    )
+
+
+def shared_patient_ids(facts: DataFrame) -> DataFrame:
+    """The ids whose enrolment forms give several sexes or years of birth: placeholders, mix-ups or typos.
+
+    Every report takes such an id for one person. ``n_documents`` tells a placeholder from a slip.
+    """
+    sexes, years = F.collect_set("sex"), F.collect_set(F.floor("birth_year").cast("int"))
+    return (
+        baseline_numbers(facts.where(F.col("field_name").isin(BASELINE_FIELDS["sex"], BASELINE_FIELDS["birth_year"])))
+        .groupBy("patient_id")
+        .agg(
+            F.count_distinct("document_id").alias("n_documents"),
+            F.array_size(sexes).alias("n_sexes"),
+            F.array_size(years).alias("n_birth_years"),
+            F.array_min(years).alias("first_birth_year"),
+            F.array_max(years).alias("last_birth_year"),
+        )
+        .where(F.col("patient_id").isNotNull() & (F.greatest("n_sexes", "n_birth_years") > 1))
+    )

@@ -38,16 +38,22 @@ def numeric_outliers(facts: DataFrame, field_metadata: DataFrame, fence: int = 3
         per_text.withColumn("number", number), ["field_name"], "number", "count", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     )
 
-    def side(precision: str) -> Column:
-        x, q1, q3 = (F.col(name)[precision] for name in ("number", "q1", "q3"))
-        below, above = x < q1 - (q3 - q1) * fence, x > q3 + (q3 - q1) * fence
-        return F.when(below, "low").when(above, "high").when(~below & ~above, "within")
+    def fences(precision: str) -> Column:
+        q1, q3 = F.col("q1")[precision], F.col("q3")[precision]
+        return F.struct((q1 - (q3 - q1) * fence).alias("low"), (q3 + (q3 - q1) * fence).alias("high")).alias(precision)
 
+    def side(x: Column, bounds: Column) -> Column:
+        return F.when(x < bounds["low"], "low").when(x <= bounds["high"], "within").when(x > bounds["high"], "high")
+
+    limits = quartiles.select("field_name", fences("exact"), fences("rough"), F.col("q1.rough").alias("q1"), F.col("q3.rough").alias("q3"))
+    rough = F.col("number")
     return (
-        with_evaluated(measurements, number=number)
-        .join(broadcast_if_small(stage(quartiles)), "field_name")
-        .withColumn("side", F.coalesce(side("exact"), side("rough")))
+        with_evaluated(measurements, number=as_number(value))
+        .join(broadcast_if_small(stage(limits)), "field_name")
+        # Decimals are slow, so the numbers that are nowhere near a fence are dropped first.
+        .where(~(F.abs(2 * rough - F.col("q1") - F.col("q3")) < (F.col("q3") - F.col("q1")) * fence))
+        .withColumn("side", F.coalesce(side(as_number(value, _EXACT_TYPE), F.col("exact")), side(rough, F.col("rough"))))
         .where(F.col("side") != "within")
-        .select(*measurements.columns, F.col("q1.rough").alias("q1"), F.col("q3.rough").alias("q3"), "side")
+        .select(*measurements.columns, "q1", "q3", "side")
         .distinct()
     )

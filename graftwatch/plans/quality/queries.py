@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from graftwatch.operators.joins import join_on
 from graftwatch.plans.followup import adherence
 from graftwatch.plans.followup.timelines import events, timelines
-from graftwatch.plans.quality import dates, outliers, values
+from graftwatch.plans.quality import dates, enrolment_forms, outliers, values
 from graftwatch.plans.quality.audit import audit_sample
 from graftwatch.plans.quality.date_repair import date_repairs, repaired_events
-from graftwatch.plans.quality.enrolment_forms import enrolment_forms
 from graftwatch.sources.deliveries import LandedTables
 from graftwatch.sources.tables import read_facts, read_table
 from graftwatch.study import DATA_LOCK
@@ -22,6 +21,11 @@ def entry_code_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.entry_code_contradictions(read_facts(spark, data_dir))
 
 
+def mandatory_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that only some centres or deliveries flag as mandatory, and the gaps that this hides."""
+    return values.mandatory_flag_conflicts(read_facts(spark, data_dir))
+
+
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each field of each form really holds."""
     return values.field_profile(read_facts(spark, data_dir))
@@ -45,7 +49,12 @@ def numeric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def general_forms_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrolment forms as one row per delivered document, flagged where values conflict."""
-    return enrolment_forms(read_facts(spark, data_dir))
+    return enrolment_forms.wide_forms(read_facts(spark, data_dir))
+
+
+def shared_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient ids that seem to stand for more than one person."""
+    return enrolment_forms.shared_patient_ids(read_facts(spark, data_dir))
 
 
 def transplant_date_conflicts(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -1,15 +1,17 @@
 """What the fields really hold. Every report here counts all facts, repeats included."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwatch.functions.dates import form_date
-from graftwatch.functions.facts import fact_form, is_final
+from graftwatch.functions.facts import is_final, is_missing
 from graftwatch.functions.text import as_number
-from graftwatch.model import LEFT_EMPTY
+from graftwatch.model import LEFT_EMPTY, MANDATORY
 from graftwatch.operators.joins import broadcast_if_small
 from graftwatch.operators.rows import with_evaluated
+from graftwatch.plans.completeness.rates import pooled
 from graftwatch.scratch import stage
+from graftwatch.sources.manifest import with_form
 from graftwatch.study import TRANSPLANT_COHORT, Study
 
 _TRACKED_VALUES = 2000
@@ -26,14 +28,35 @@ def entry_code_contradictions(facts: DataFrame, study: Study = TRANSPLANT_COHORT
         "n_uncoded": code.isNull(),
         "n_unlabelled": code.isNotNull() & F.col("entry_label").isNull(),
     }
+    per_file = facts.groupBy("center", "file_path", "field_name").agg(
+        *(F.count_if(found).alias(name) for name, found in findings.items())
+    )
     return (
-        facts.groupBy("center", "file_path", "field_name")
-        .agg(*(F.count_if(found).alias(name) for name, found in findings.items()))
-        .groupBy("center", fact_form(study), "field_name")
+        with_form(per_file, study)
+        .groupBy("center", "form", "field_name")
         .agg(*(F.sum(name).alias(name) for name in findings))
     )
 
 
+def mandatory_flag_conflicts(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
+    """The fields that are mandatory in some final documents and not in others, per centre and other flag.
+
+    Completeness does not see these facts, so ``n_missing`` gaps are hidden from the centre's figure.
+    """
+    is_mandatory = F.col("mandatory") == MANDATORY
+    per_file = (
+        facts.where(is_final())
+        .groupBy("file_path", "field_name", "center", "mandatory")
+        .agg(F.count("*").alias("n_facts"), F.count_if(is_missing()).alias("n_missing"))
+    )
+    n_mandatory = F.sum(F.when(is_mandatory, F.col("n_facts"))).over(Window.partitionBy("form", "field_name"))
+    return (
+        pooled(with_form(per_file, study), "form", "field_name", "center", "mandatory")
+        .withColumn("n_mandatory_elsewhere", n_mandatory)
+        .where(~is_mandatory & F.col("n_mandatory_elsewhere").isNotNull())
+    )
+
+
 def field_profile(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
     """A data dictionary: per form and field, the counts and extremes of its numbers, dates and texts.
 
@@ -41,9 +64,9 @@ def field_profile(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFra
     parsed only once.
     """
     value, n = F.col("field_value"), F.col("count")
-    per_value = facts.groupBy(fact_form(study), "field_name", value).count()
+    per_value = with_form(facts, study).groupBy("form", "field_name", value).count()
 
-    def facts_where(condition):
+    def facts_where(condition: Column) -> Column:
         return F.sum(F.when(condition, n).otherwise(0))
 
     return (
@@ -92,14 +115,12 @@ def coded_value_counts(
         .groupBy(*field, "code")
         .agg(F.lit(True).alias("listed"), F.min("meaning").alias("meaning"))
     )
-    coded_names = broadcast_if_small(meanings.select("field_name"))
     return (
-        facts.where(is_final() & F.col("field_value").isNotNull())
-        .join(coded_names, "field_name", "semi")
-        .groupBy(fact_form(study), "field_name", F.col("field_value").alias("code"))
+        with_form(facts.where(is_final() & F.col("field_value").isNotNull()), study)
+        .join(broadcast_if_small(meanings.select(*field)), field, "semi")
+        .groupBy(*field, F.col("field_value").alias("code"))
         .agg(F.count("*").alias("n_facts"), F.count_distinct("patient_id").alias("n_patients"))
-        .join(meanings.select(*field), field, "semi")
-        .join(meanings, [*field, "code"], "left")
+        .join(broadcast_if_small(meanings), [*field, "code"], "left")
         .fillna({"listed": False})
         .select(*field, "code", "listed", "meaning", "n_facts", "n_patients")
     )

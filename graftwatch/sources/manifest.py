@@ -25,19 +25,36 @@ MANIFEST_COLUMNS = (
 )
 
 
+def with_form(rows: DataFrame, study: Study) -> DataFrame:
+    """Add the ``form`` that the ``file_path`` of a file or a fact belongs to; null if it names none."""
+    untagged = rows.withColumn("_values_path", values_path(F.col("file_path")))
+    return with_evaluated(untagged, form=form_of(F.col("_values_path"), study)).drop("_values_path")
+
+
 def describe_files(files: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
-    """Add the ``MANIFEST_COLUMNS`` to a file list, and ``header``, the array of each file's column names."""
-    path, folder = F.col("file_path"), F.col("export_dir")
-    with_form = with_evaluated(files, form=form_of(path, study))
+    """Add the ``MANIFEST_COLUMNS`` to a file list, and three that describe each header.
+
+    ``header`` is the array of column names. ``names_patient`` says that it has exactly one patient column
+    and no name that is null or repeated. ``usable`` says that it also identifies documents and their status.
+    """
+    path, folder, header = F.col("file_path"), F.col("export_dir"), F.col("header")
+    parsed = with_evaluated(with_form(files, study), header=header_names(F.col("header_text")))
+    is_distinct = F.array_size(F.array_distinct(F.array_compact(header))) == F.array_size(header)
     described = with_evaluated(
-        with_form,
+        parsed,
         center=first_match(folder, study.center_rules),
         organ=first_match(path, study.organ_rules),
         export_date=folder_date(folder),
         file_role=file_role(path, F.col("form")),
-        header=header_names(F.col("header_text")),
+        names_patient=header.isNotNull() & is_distinct & (F.array_size(names_matching(header, PATIENT_HEADER)) == 1),
+    )
+    lacking = F.array_except(F.lit([DOCUMENT_HEADER, CONTAINER_HEADER, STATUS_HEADER]), header)
+    return described.withColumns(
+        {
+            "parent_path": F.when(has_role(*SIDECAR_ROLES.values()), values_path(path)),
+            "usable": F.col("names_patient") & (F.array_size(lacking) == 0),
+        }
     )
-    return described.withColumn("parent_path", F.when(has_role(*SIDECAR_ROLES.values()), values_path(path)))
 
 
 def has_role(*roles: str) -> Column:
@@ -53,17 +70,5 @@ def is_clinical(*roles: str) -> Column:
     return has_role(*roles) & ~is_sample_form()
 
 
-def names_one_patient() -> Column:
-    """The header has exactly one patient column, and no name that is null or repeated."""
-    header = F.col("header")
-    distinct_names = F.array_distinct(F.array_compact(header))
-    sound = (F.array_size(distinct_names) == F.array_size(header)) & (
-        F.array_size(names_matching(header, PATIENT_HEADER)) == 1
-    )
-    return F.coalesce(sound, F.lit(False))
-
-
 def is_usable() -> Column:
-    """The header also has the columns that identify a document and give its status."""
-    required = F.lit([DOCUMENT_HEADER, CONTAINER_HEADER, STATUS_HEADER])
-    return names_one_patient() & (F.array_size(F.array_except(required, "header")) == 0)
+    return F.col("usable")

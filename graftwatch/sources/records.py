@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graftwatch.functions.cells import split_cells
+from graftwatch.functions.cells import CellReader, cell_value, split_cells
 from graftwatch.operators.joins import broadcast_if_small
 from graftwatch.operators.rows import with_evaluated
 
@@ -19,12 +19,13 @@ def split_records(
     files: DataFrame,
     positions: Mapping[str, Column] | None = None,
     keep: Sequence[str] = (),
+    read: CellReader = cell_value,
 ) -> DataFrame:
-    """The records of ``files`` with their raw ``cells``, which are null unless the record is well-formed.
+    """The records of ``files`` with their ``cells``, which are null unless the record is well-formed.
 
     Args:
         files: Rows of the manifest.
-        positions: For each name, an expression on ``files`` that says where a cell stands. That raw cell
+        positions: For each name, an expression on ``files`` that says where a cell stands. That cell
             becomes a column of this name.
         keep: Columns of ``files`` to carry along.
     """
@@ -37,7 +38,7 @@ def split_records(
         *(positions[name].alias(place) for name, place in places.items()),
     )
     joined = records.join(broadcast_if_small(layouts), "file_id")
-    split = with_evaluated(joined, _cells=split_cells(F.col("record_text")))
+    split = with_evaluated(joined, _cells=split_cells(F.col("record_text"), read))
     cells = F.when(F.array_size("_cells") == F.col("_width"), F.col("_cells"))
     return split.select(
         *records.columns,

@@ -9,7 +9,7 @@ leaves the earlier tables as they were. Nothing that an earlier run wrote is ove
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,10 @@ class TableSet:
     def names(self) -> list[str]:
         return sorted(self.index()["tables"])
 
+    def is_keyed(self, name: str) -> bool:
+        """Whether the table was written with keys, and so holds only one version of each."""
+        return bool(self.index()["tables"][name]["keys"])
+
     def read(self, name: str) -> DataFrame:
         """The table as it stands now. Later runs do not change what the returned DataFrame holds."""
         return _read(self.location, self.index(), name)
@@ -109,9 +113,9 @@ class Run:
         else:
             self._folder.remove()
 
-    def replace(self, name: str, rows: DataFrame, folder_per: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = (), folder_per: str | None = None) -> DataFrame:
         """Write a table anew, optionally with a subfolder for each value of the column ``folder_per``."""
-        self._index["tables"][name] = {"schema": rows.schema.jsonValue(), "parts": [], "keys": []}
+        self._index["tables"][name] = {"schema": rows.schema.jsonValue(), "parts": [], "keys": list(keys)}
         return self._add_part(name, rows, name, folder_per)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -159,7 +163,14 @@ def read_results(spark: SparkSession, result_dir: str) -> dict[str, dict[str, Da
     return {name: {table: saved.read(table) for table in saved.names()} for name, saved in sets.items()}
 
 
-def _writer(rows: DataFrame, folder_per: str | None):
+def register_results(spark: SparkSession, result_dir: str) -> None:
+    """Make every saved table available to ``spark.sql`` as a view named ``<set>_<table>``."""
+    for set_name, tables in read_results(spark, result_dir).items():
+        for name, table in tables.items():
+            table.createOrReplaceTempView(f"{set_name}_{name}")
+
+
+def _writer(rows: DataFrame, folder_per: str | None) -> DataFrameWriter:
     """Folders are named after a copy of the column, because a folder name cannot tell null from empty text."""
     if folder_per is None:
         return rows.write

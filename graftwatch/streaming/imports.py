@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwatch.operators.joins import join_on
-from graftwatch.plans.ingest.facts import (
-    FormImport,
-    entry_state_dictionary,
-    is_kept,
-    label_entries,
-    parse_forms,
-    spread_fields,
-)
+from graftwatch.plans.ingest.facts import FormImport, is_kept, label_entries, parse_forms, spread_fields
 from graftwatch.scratch import stage
 from graftwatch.sources.deliveries import Deliveries
 from graftwatch.sources.store import Run, TableSet
@@ -29,8 +22,7 @@ def live_import(records: DataFrame, deliveries: Deliveries, saved: TableSet) ->
     Unlike the batch import, this drops no export for being too small, since more of it may follow.
     """
     forms = FormImport(deliveries)
-    fields = forms.fields
-    dictionary = stage(entry_state_dictionary(deliveries.table("export_files"), deliveries.table("entry_states")))
+    fields, dictionary = forms.fields, forms.dictionary
     files = stage(forms.files.withColumn("file_path", F.coalesce("parent_path", "file_path")))
 
     def rebuild(run: Run, batch: DataFrame) -> None:
