@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help="import all exports and replace all four reports")
     refresh.add_argument("input_dir")
     refresh.add_argument("result_dir")
-    refresh.add_argument("--cutoff", type=date.fromisoformat, help="the day to judge follow-up by; default today")
+    refresh.add_argument("--cutoff", type=date.fromisoformat, help="the cut-off day for follow-up; default today")
     refresh.set_defaults(run=_refresh)
 
     resume = commands.add_parser("import", help="import the exports that have not been imported yet")

@@ -6,6 +6,9 @@ ENROLMENT = ("patient_id", "center", "organ")
 DOCUMENT = (*ENROLMENT, "document_id")
 """One filled-in form of an enrolment."""
 
+BY_DOCUMENT = ("document_id", *ENROLMENT)
+"""The same key for grouping. Spark sorts on a prefix of the first column, so the most telling one leads."""
+
 # Document status. A negative status means that the centre has discarded the document.
 STATUS_CREATED = 0
 STATUS_FINAL = 2

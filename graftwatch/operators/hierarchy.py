@@ -32,7 +32,7 @@ def find_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         above = union_all([*finished, walks]).select(
             *scope, F.col("node").alias("_next"), F.struct("root", "depth", "_next").alias("_above")
         )
-        extended = join_skewed(walks.where(climbing), above, [*scope, "_next"], "left").select(
+        extended = join_skewed(walks.where(climbing), above, ["_next", *scope], "left").select(
             *links.columns,
             F.coalesce("_above.root", "root").alias("root"),
             (F.col("depth") + F.coalesce(F.col("_above.depth") + 1, F.lit(0))).alias("depth"),
@@ -55,7 +55,7 @@ def sum_subtrees(links: DataFrame, measures: Sequence[str], scope: Sequence[str]
     In pass k a node hands what it has gathered to the ancestor 2^k steps up, so each measure reaches each
     ancestor exactly once, and the pairs of node and ancestor are never listed.
     """
-    node_key, parent_key = [*scope, "node"], [*scope, "parent"]
+    node_key, parent_key = ["node", *scope], ["parent", *scope]
     sums = [F.sum(measure).alias(measure) for measure in measures]
     climbing = F.col("parent").isNotNull()
 
@@ -77,4 +77,5 @@ def sum_subtrees(links: DataFrame, measures: Sequence[str], scope: Sequence[str]
         .groupBy(*node_key)
         .agg(F.bool_or("_is_node").alias("_is_node"), *sums)
     )
-    return join_on(totals.where("_is_node").drop("_is_node"), senders.select(*node_key), node_key, "anti")
+    of_nodes = totals.where("_is_node").select(*scope, "node", *measures)
+    return join_on(of_nodes, senders.select(*node_key), node_key, "anti")

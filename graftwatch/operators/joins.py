@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwatch.scratch import stage
+from graftwatch.session import shuffle_partitions
 
 CATALOGUE_LIMIT_BYTES = 16 * 1024 * 1024
 HOT_KEY_SHARE = 0.01
@@ -44,19 +45,20 @@ def join_skewed(
     """``join_on`` for ``rows`` in which a few keys may dominate, and a ``lookup`` with few rows per key.
 
     If either side is within the session's broadcast threshold, the other is not shuffled. Otherwise the rows
-    of the ``hot_keys`` are spread over many tasks, and their few lookup rows are copied to each. Identical
-    rows stay together, so collapse them first.
+    of the ``hot_keys`` are spread over many tasks, and their few lookup rows are copied to each.
 
     Args:
         key_source: A table with the same hot keys as ``rows`` that is cheaper to scan.
     """
-    if fits_one_task(lookup):
+    if _is_broadcastable(lookup):
         return join_on(rows, lookup, keys, how)
-    if fits_one_task(rows):
+    if _is_broadcastable(rows):
         return join_on(rows, join_on(lookup, rows.select(*keys), keys, "semi"), keys, how)
 
-    n_salts = salts_for(hot_keys(rows if key_source is None else key_source, keys), rows.sparkSession)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    is_hot = hot_keys(rows if key_source is None else key_source, keys)
+    n_salts = F.when(is_hot, min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)).otherwise(1)
+    # The partition number parts identical rows. Unlike a random salt, it is the same when a task is rerun.
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_on(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -70,16 +72,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
     return key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
 
 
-def salts_for(is_hot: Column, spark: SparkSession) -> Column:
-    """Into how many pieces a row's key is cut: enough for a hot key to fill all tasks evenly."""
-    return F.when(is_hot, min(4 * shuffle_partitions(spark), MAX_SALTS)).otherwise(1)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jconf.numShufflePartitions()
-
-
-def fits_one_task(table: DataFrame) -> bool:
+def _is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark would broadcast the table by its own size check."""
     return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 

@@ -1,0 +1,31 @@
+"""The newest version of each key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from graftwatch.operators.joins import broadcast_if_small, hot_keys, join_on
+from graftwatch.scratch import stage
+
+
+def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The distinct rows that carry their key's greatest ``version``. Null is older than any version.
+
+    Ordinary keys are ranked and de-duplicated within one shuffle. The few hot keys never reach that window:
+    their latest versions are found by an aggregation and broadcast to their rows.
+    """
+    is_hot = hot_keys(rows, keys)
+    hot = stage(rows.where(is_hot).distinct())
+    hot_versions = broadcast_if_small(hot.groupBy(*keys).agg(F.max(version).alias(version)))
+
+    age = F.rank().over(Window.partitionBy("_key_hash", *keys).orderBy(F.desc_nulls_last(version)))
+    ordinary = (
+        rows.where(~is_hot)
+        .select(F.xxhash64(*keys).alias("_key_hash"), "*")
+        .repartition("_key_hash")
+        .withColumn("_age", age)
+        .where(F.col("_age") == 1)
+        .distinct()
+    )
+    return ordinary.select(*rows.columns).union(join_on(hot, hot_versions, [*keys, version], "semi"))

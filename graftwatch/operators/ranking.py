@@ -10,8 +10,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwatch.operators.joins import broadcast_if_small, hot_keys, join_on, salts_for, shuffle_partitions
+from graftwatch.operators.joins import join_on
 from graftwatch.scratch import stage
+from graftwatch.session import shuffle_partitions
 
 _WORD_BITS = 6
 _WORDS_PER_SLICE_BITS = 16
@@ -75,24 +76,6 @@ def draw_per_stratum(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     )
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The distinct rows that carry their key's greatest ``version``. Null is older than any version.
-
-    The rows are shuffled once. The few hot keys are settled beforehand by an aggregation, so that what is
-    left of them can be spread over all tasks.
-    """
-    is_hot = hot_keys(rows, keys)
-    settled = stage(rows.where(is_hot).groupBy(*keys).agg(F.max(version).alias("_latest")))
-    salt = F.pmod(F.hash(*rows.columns), salts_for(is_hot, rows.sparkSession))
-    candidates = (
-        join_on(rows, broadcast_if_small(settled), keys, "left")
-        .where(F.col("_latest").isNull() | (F.col(version) == F.col("_latest")))
-        .select(F.xxhash64(*keys, salt).alias("_piece"), *rows.columns)
-    )
-    age = F.rank().over(Window.partitionBy("_piece", *keys).orderBy(F.desc_nulls_last(version)))
-    return candidates.repartition("_piece").withColumn("_age", age).where("_age = 1").distinct().select(*rows.columns)
-
-
 def _with_rows_before(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Column | None = None
 ) -> DataFrame:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwatch.session import shuffle_partitions
+
 ROWS_PER_CHUNK = 100_000
 
 
@@ -29,6 +31,15 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def deal_out(work: DataFrame, n_tasks: int) -> DataFrame:
+    """Spread small rows that each stand for much work over exactly ``n_tasks`` tasks.
+
+    Adaptive execution judges by bytes and would merge them into one. It leaves an explicit number alone,
+    unless an earlier shuffle on the same columns makes this one redundant, which hashing them rules out.
+    """
+    return work.repartition(n_tasks, F.xxhash64(*work.columns))
+
+
 def expand_ranges(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every number from its ``first`` to its ``last`` column, or once if these are null.
 
@@ -37,5 +48,5 @@ def expand_ranges(rows: DataFrame, first: str, last: str, name: str) -> DataFram
     """
     chunks = rows.withColumn(name, F.explode_outer(F.sequence(first, last, F.lit(ROWS_PER_CHUNK))))
     chunk_end = F.least(F.col(name) + (ROWS_PER_CHUNK - 1), F.col(last))
-    dealt = chunks.repartition(*chunks.columns)
+    dealt = deal_out(chunks, shuffle_partitions(rows.sparkSession))
     return dealt.withColumn(name, F.explode_outer(F.sequence(name, chunk_end))).drop(first, last)

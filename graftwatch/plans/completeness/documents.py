@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwatch.functions.facts import is_missing, is_required
-from graftwatch.model import DOCUMENT
+from graftwatch.model import BY_DOCUMENT, DOCUMENT
 from graftwatch.operators.rows import each_of
 from graftwatch.plans.completeness.rates import ok_and_missing
 from graftwatch.sources.manifest import with_form
@@ -27,12 +27,12 @@ def field_sets() -> list[Column]:
 
 def delivered_versions(facts: DataFrame) -> DataFrame:
     """One row per document and export date with its ``field_sets``, which are empty unless it is final."""
-    return facts.groupBy(*DOCUMENT, "export_date").agg(*field_sets())
+    return facts.groupBy(*BY_DOCUMENT, "export_date").agg(*field_sets())
 
 
 def open_documents(facts: DataFrame) -> DataFrame:
     """The documents whose newest version is final and still has empty mandatory fields, with their names."""
-    newest_first = Window.partitionBy(*DOCUMENT).orderBy(F.desc_nulls_last("export_date"))
+    newest_first = Window.partitionBy(*BY_DOCUMENT).orderBy(F.desc_nulls_last("export_date"))
     return (
         delivered_versions(facts)
         .withColumn("age", F.row_number().over(newest_first))
@@ -49,18 +49,22 @@ def open_documents(facts: DataFrame) -> DataFrame:
 
 def completeness_as_of(facts: DataFrame, days: Sequence[date]) -> DataFrame:
     """Completeness per centre and organ on each of ``days``, with each document in the version known then."""
-    replaced_on = F.lead("export_date").over(Window.partitionBy(*DOCUMENT).orderBy("export_date"))
+    replaced_on = F.lead("export_date").over(Window.partitionBy(*BY_DOCUMENT).orderBy("export_date"))
     as_of = F.col("as_of")
     is_current = (F.col("export_date") <= as_of) & F.coalesce(as_of < F.col("replaced_on"), F.lit(True))
     return (
         delivered_versions(facts.where(F.col("export_date") <= max(days)))
-        .select(*DOCUMENT, "export_date", F.array_size("required").alias("n_required"), F.array_size("open").alias("n_open"))
+        .withColumns({"n_required": F.array_size("required"), "n_open": F.array_size("open")})
         .withColumn("replaced_on", replaced_on)
         .where(F.col("n_required") > 0)
         .withColumn("as_of", each_of(days))
         .where(is_current)
         .groupBy("as_of", "center", "organ")
-        .agg(F.count("*").alias("n_documents"), F.sum("n_required").alias("n_facts"), F.sum("n_open").alias("n_missing"))
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.sum("n_required").alias("n_facts"),
+            F.sum("n_open").alias("n_missing"),
+        )
         .select("as_of", "center", "organ", "n_documents", *ok_and_missing())
     )
 
@@ -73,7 +77,7 @@ def missing_field_pairs(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> D
     """
     patterns = (
         with_form(facts.where(is_required()), study)
-        .groupBy(*DOCUMENT, "export_date", "form")
+        .groupBy(*BY_DOCUMENT, "export_date", "form")
         .agg(*field_sets())
         .groupBy("form", "required", "open")
         .count()

@@ -23,8 +23,8 @@ def save_missing_worklist(facts: DataFrame, result_dir: str | None) -> TableSet:
     """Replace the set ``missing_fields`` with the open documents, and a CSV copy in one folder per centre."""
     saved = result_set(facts.sparkSession, result_dir, "missing_fields")
     with saved.begin() as run:
-        worklist = run.replace("worklist", open_documents(facts))
-        run.hand_out("for_centers", worklist, folder_per="center")
+        run.replace("worklist", open_documents(facts))
+        run.hand_out("for_centers", run.read("worklist"), folder_per="center")
     return saved
 
 

@@ -18,7 +18,11 @@ def document_roots(facts: DataFrame) -> DataFrame:
     is_top = F.coalesce(root["parent"], F.lit(NO_CONTAINER)) == NO_CONTAINER
     outcome = F.when(root.isNull(), "cycle").when(is_top, "top").otherwise("broken")
     return find_roots(_container_links(facts), scope=["patient_id"]).select(
-        "patient_id", F.col("node").alias("document_id"), root["node"].alias("root_id"), "depth", outcome.alias("outcome")
+        "patient_id",
+        F.col("node").alias("document_id"),
+        root["node"].alias("root_id"),
+        "depth",
+        outcome.alias("outcome"),
     )
 
 
@@ -33,6 +37,6 @@ def _container_links(facts: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per document of a patient. Where its facts name several containers, the greatest counts."""
     return (
         facts.where(F.col("document_id").isNotNull())
-        .groupBy("patient_id", F.col("document_id").alias("node"))
+        .groupBy(F.col("document_id").alias("node"), "patient_id")
         .agg(F.max("container_id").alias("parent"), *aggregates)
     )

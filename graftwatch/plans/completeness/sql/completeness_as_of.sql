@@ -5,7 +5,8 @@ WITH known AS (
     QUALIFY rank() OVER (PARTITION BY as_of, patient_id, center, organ, document_id ORDER BY export_date DESC) = 1
 ),
 fields AS (
-    SELECT as_of, center, organ, (patient_id, document_id) AS document, field_name, bool_or(coalesce(entry_code, '3') <> '3') AS ok
+    SELECT as_of, center, organ, (patient_id, document_id) AS document, field_name,
+        bool_or(coalesce(entry_code, '3') <> '3') AS ok
     FROM known
     WHERE status = 2 AND mandatory = 'Ja'
     GROUP BY ALL

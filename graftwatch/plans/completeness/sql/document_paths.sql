@@ -1,5 +1,6 @@
 WITH RECURSIVE documents AS MATERIALIZED (
-    SELECT patient_id, dense_rank() OVER (ORDER BY patient_id) AS patient_no, document_id, max(container_id) AS container
+    SELECT patient_id, dense_rank() OVER (ORDER BY patient_id) AS patient_no, document_id,
+        max(container_id) AS container
     FROM form_facts
     WHERE document_id IS NOT NULL
     GROUP BY patient_id, document_id

@@ -1,6 +1,7 @@
 -- uses: required_facts
 WITH fields AS (
-    SELECT (patient_id, center, organ, document_id, export_date, form) AS sheet, form, field_name, bool_and(missing) AS gap
+    SELECT (patient_id, center, organ, document_id, export_date, form) AS sheet, form, field_name,
+        bool_and(missing) AS gap
     FROM required_facts
     GROUP BY ALL
 )

@@ -1,8 +1,10 @@
 -- uses: required_facts
 WITH counts AS (
-    SELECT center, form, field_name, count(*) AS n_facts, count(*) FILTER (missing) AS n_missing FROM required_facts GROUP BY ALL
+    SELECT center, form, field_name, count(*) AS n_facts, count(*) FILTER (missing) AS n_missing FROM required_facts
+    GROUP BY ALL
 )
-SELECT center, row_number() OVER (PARTITION BY center ORDER BY n_missing DESC, form NULLS LAST, field_name)::INT AS rank_no,
+SELECT center,
+    row_number() OVER (PARTITION BY center ORDER BY n_missing DESC, form NULLS LAST, field_name)::INT AS rank_no,
     form, field_name, n_missing, 100 * n_missing / n_facts AS missing_pct,
     (
         SELECT 100 * sum(o.n_missing) / sum(o.n_facts)

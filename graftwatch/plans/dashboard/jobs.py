@@ -14,6 +14,7 @@ from graftwatch.plans.population.jobs import save_population
 from graftwatch.plans.samples.jobs import save_biosamples
 from graftwatch.plans.samples.register import DIMENSIONS
 from graftwatch.scratch import transient_scratch
+from graftwatch.session import run_together
 from graftwatch.sources.export_folder import ExportFolder
 from graftwatch.sources.store import read_results
 from graftwatch.study import TRANSPLANT_COHORT, Study
@@ -52,10 +53,13 @@ def refresh_dashboard(
 
 def save_reports(exports: ExportFolder, facts: DataFrame, result_dir: str, cutoff: date | None = None) -> None:
     """Replace the population, biosample, follow-up and completeness sets."""
-    save_population(facts, result_dir, exports.study)
-    save_biosamples(exports, facts, result_dir)
-    save_followup(facts, result_dir, cutoff, exports.study.schedule)
-    save_completeness(facts, result_dir)
+    run_together(
+        exports.spark,
+        lambda: save_population(facts, result_dir, exports.study),
+        lambda: save_biosamples(exports, facts, result_dir),
+        lambda: save_followup(facts, result_dir, cutoff, exports.study.schedule),
+        lambda: save_completeness(facts, result_dir),
+    )
 
 
 def headline_numbers(spark: SparkSession, result_dir: str) -> DataFrame:

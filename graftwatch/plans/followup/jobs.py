@@ -17,8 +17,8 @@ def save_followup(
     """Replace the set ``followup`` with the report and its chart series. The cut-off defaults to today."""
     saved = result_set(facts.sparkSession, result_dir, "followup")
     with saved.begin() as run:
-        report = run.replace("report", adherence.report(timelines(events(facts)), cutoff or date.today(), schedule))
-        run.replace("series", pages.series(report))
+        run.replace("report", adherence.report(timelines(events(facts)), cutoff or date.today(), schedule))
+        run.replace("series", pages.series(run.read("report")))
     return saved
 
 

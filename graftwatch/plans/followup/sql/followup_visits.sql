@@ -13,6 +13,7 @@ SELECT patient_id, center, organ, visit_no, milestone, tx_date, visit_date,
     window_start + 56 AS window_end,
     visit_date BETWEEN window_start AND window_end AS in_window,
     window_end <= DATE '2024-06-30' AS due,
-    CASE WHEN in_window = due THEN 'ok' WHEN in_window > due THEN 'not needed' WHEN in_window < due THEN 'not done' END AS verdict
+    CASE WHEN in_window = due THEN 'ok' WHEN in_window > due THEN 'not needed'
+        WHEN in_window < due THEN 'not done' END AS verdict
 FROM (SELECT *, unnest([3, 6, 9, 12]) AS milestone FROM transplants) t
 LEFT JOIN numbered n ON n.enrolment IS NOT DISTINCT FROM t.enrolment

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftwatch.model import DOCUMENT
+from graftwatch.model import BY_DOCUMENT, DOCUMENT
 from graftwatch.operators.joins import join_on, join_skewed
-from graftwatch.operators.ranking import keep_latest
+from graftwatch.operators.latest import keep_latest
 from graftwatch.plans.history.versions import CELL, dated, value_history
 from graftwatch.plans.ingest.facts import is_kept, parse_forms
 from graftwatch.scratch import stage, transient_scratch
@@ -22,24 +22,27 @@ def merge_facts(saved: TableSet, incoming: DataFrame) -> DataFrame:
     table of stacked deliveries rewrites it; later ones write only the documents that they touch.
     """
     stored = saved.read("facts")
-    incoming = incoming.select(*stored.columns)
     with transient_scratch(), saved.begin() as run:
-        if not saved.is_keyed("facts"):
-            return run.replace("facts", keep_latest(stored.union(incoming), DOCUMENT, "export_date"), DOCUMENT)
-        touched = join_skewed(stored, stage(incoming.select(*DOCUMENT).distinct()), DOCUMENT, "semi")
-        return run.upsert("facts", keep_latest(touched.union(incoming), DOCUMENT, "export_date"), DOCUMENT)
+        incoming = stage(incoming.select(*stored.columns))
+        if saved.keys("facts"):
+            touched = stage(join_skewed(stored, incoming.select(*DOCUMENT).distinct(), BY_DOCUMENT, "semi"))
+            run.upsert("facts", keep_latest(touched.union(incoming), BY_DOCUMENT, "export_date"), BY_DOCUMENT)
+        else:
+            run.replace("facts", keep_latest(stored.union(incoming), BY_DOCUMENT, "export_date"), BY_DOCUMENT)
+    return saved.read("facts")
 
 
 def merge_history(saved: TableSet, facts: DataFrame) -> DataFrame:
     """Merge deliveries, in any order, into the stored ``value_history``. Only their documents are written."""
     delivered = dated(facts).select(*CELL, "field_value", "export_date")
     if "history" in saved.names():
-        touched = join_on(saved.read("history"), delivered.select(*DOCUMENT).distinct(), DOCUMENT, "semi")
+        touched = join_on(saved.read("history"), delivered.select(*DOCUMENT).distinct(), BY_DOCUMENT, "semi")
         delivered = delivered.unionByName(
             touched.select(*CELL, "field_value", F.explode("delivered_on").alias("export_date"))
         )
     with saved.begin() as run:
-        return run.upsert("history", value_history(delivered), DOCUMENT)
+        run.upsert("history", value_history(delivered), BY_DOCUMENT)
+    return saved.read("history")
 
 
 def discarded_documents(deliveries: Deliveries) -> DataFrame:
@@ -63,9 +66,10 @@ def purge_documents(saved: TableSet, documents: DataFrame) -> DataFrame:
     """
     stored = saved.read("facts")
     sizes = stored.groupBy(*DOCUMENT).agg(F.count("*").alias("n_deleted"))
-    deleted = stage(join_on(sizes, stage(documents), DOCUMENT, "semi"))
+    deleted = stage(join_on(sizes, stage(documents), BY_DOCUMENT, "semi"))
     if not deleted.isEmpty() or "deletion_log" not in saved.names():
-        with transient_scratch(), saved.begin() as run:
+        remaining = join_skewed(stored, deleted.select(*DOCUMENT), BY_DOCUMENT, "anti")
+        with saved.begin() as run:
             run.append("deletion_log", deleted)
-            run.replace("facts", join_skewed(stored, deleted.select(*DOCUMENT), DOCUMENT, "anti"))
+            run.replace("facts", remaining, saved.keys("facts"))
     return deleted

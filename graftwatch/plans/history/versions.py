@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from graftwatch.functions.dates import entry_date
 from graftwatch.functions.facts import is_final
-from graftwatch.model import DOCUMENT
+from graftwatch.model import BY_DOCUMENT, DOCUMENT
 
-CELL = (*DOCUMENT, "field_name")
+CELL = (*BY_DOCUMENT, "field_name")
 CONTENT = ("status", "field_name", "field_value", "entry_code")
 
 
@@ -37,6 +37,7 @@ def value_history(facts: DataFrame) -> DataFrame:
         .groupBy(*CELL, "version_no", "field_value")
         .agg(F.min("export_date").alias("valid_from"), F.collect_list("export_date").alias("delivered_on"))
         .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*CELL).orderBy("version_no")))
+        .select(*DOCUMENT, "field_name", "version_no", "field_value", "valid_from", "valid_to", "delivered_on")
     )
 
 
@@ -49,12 +50,12 @@ def delivery_changes(facts: DataFrame) -> DataFrame:
     # A hash skips nulls, so each column is preceded by whether it is null.
     content = [part for name in CONTENT for part in (F.isnull(name), F.col(name))]
     hashes = {"hash_a": F.xxhash64(F.lit("a"), *content), "hash_b": F.xxhash64(F.lit("b"), *content)}
-    previous = F.lag("fingerprint").over(Window.partitionBy(*DOCUMENT).orderBy("export_date"))
+    previous = F.lag("fingerprint").over(Window.partitionBy(*BY_DOCUMENT).orderBy("export_date"))
     return (
         dated(facts)
-        .select(*DOCUMENT, "export_date", *(value.alias(name) for name, value in hashes.items()))
+        .select(*BY_DOCUMENT, "export_date", *(value.alias(name) for name, value in hashes.items()))
         .distinct()
-        .groupBy(*DOCUMENT, "export_date")
+        .groupBy(*BY_DOCUMENT, "export_date")
         .agg(F.struct(*(F.bit_xor(name).alias(name) for name in hashes)).alias("fingerprint"))
         .withColumn("unchanged", F.col("fingerprint") == previous)
         .groupBy("center", "export_date")
@@ -72,9 +73,9 @@ def document_finalisation(facts: DataFrame) -> DataFrame:
     delivered, final = F.col("export_date"), F.col("final")
     documents = (
         dated(facts)
-        .groupBy(*DOCUMENT, delivered)
+        .groupBy(*BY_DOCUMENT, delivered)
         .agg(F.bool_or(is_final()).alias("final"))
-        .groupBy(*DOCUMENT)
+        .groupBy(*BY_DOCUMENT)
         .agg(
             F.min(delivered).alias("first_date"),
             F.min(F.when(final, delivered)).alias("first_final"),
@@ -101,7 +102,7 @@ def delivery_lag(facts: DataFrame, late_after_days: int = 120) -> DataFrame:
     waited = F.datediff("export_date", "entered")
     return (
         dated(facts)
-        .groupBy(*DOCUMENT)
+        .groupBy(*BY_DOCUMENT)
         .agg(F.min("export_date").alias("export_date"), F.min(entry_date(F.col("recorded_on"))).alias("entered"))
         .groupBy("center", "export_date")
         .agg(

@@ -23,6 +23,7 @@ from graftwatch.model import (
 )
 from graftwatch.operators.joins import broadcast_if_small, join_on, join_skewed
 from graftwatch.scratch import stage
+from graftwatch.session import run_together
 from graftwatch.sources.deliveries import Deliveries
 from graftwatch.sources.manifest import PATIENT_HEADER, has_role, is_clinical, is_usable
 from graftwatch.sources.records import split_records
@@ -39,7 +40,7 @@ KEY_HEADERS = {
     "status": STATUS_HEADER,
 }
 
-_PAIRING_KEY = ["entries_id", "patient_id", "document_id"]
+_PAIRING_KEY = ["document_id", "patient_id", "entries_id"]
 
 
 def form_files_to_import(manifest: DataFrame) -> DataFrame:
@@ -179,7 +180,8 @@ class FormImport:
 
     @cached_property
     def dictionary(self) -> DataFrame:
-        return stage(entry_state_dictionary(self.deliveries.table("export_files"), self.deliveries.table("entry_states")))
+        table = self.deliveries.table
+        return stage(entry_state_dictionary(table("export_files"), table("entry_states")))
 
     @cached_property
     def accepted(self) -> list[str]:
@@ -187,6 +189,8 @@ class FormImport:
 
         Records times fields is a lower bound that needs no pairing, and it settles all but tiny exports.
         """
+        if self._parse_once:
+            run_together(self.deliveries.spark, lambda: self.parsed, lambda: (self.fields, self.dictionary))
         n_records = self._parsed_where(has_role("values")).where(is_kept()).groupBy("file_id").count()
         per_field = n_records.join(self.fields.where(F.col("copy_no") == 1), "file_id")
         n_facts = dict(per_field.groupBy("export_dir").sum("count").collect())

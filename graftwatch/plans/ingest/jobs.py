@@ -1,6 +1,8 @@
-"""The import jobs: from a folder of exports to saved tables."""
+"""The import jobs: from a folder of exports to the saved set ``import``."""
 
 import logging
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from graftwatch.plans.ingest.checks import quarantined_records, unusable_files
 from graftwatch.plans.ingest.facts import FormImport
 from graftwatch.plans.ingest.persons import person_attributes
 from graftwatch.scratch import transient_scratch
+from graftwatch.session import run_together
 from graftwatch.sources.export_folder import ExportFolder
 from graftwatch.sources.store import Run, TableSet, result_set
 from graftwatch.study import TRANSPLANT_COHORT, Study
@@ -16,37 +19,35 @@ from graftwatch.study import TRANSPLANT_COHORT, Study
 log = logging.getLogger(__name__)
 
 IMPORT_SET = "import"
+LEDGER = "ledger"
+OUTPUTS = ("facts", "person_attributes", "unusable_files", "quarantine", "malformed_sidecar_records")
 
-OUTPUTS = {
-    "facts": FormImport.facts,
-    "person_attributes": person_attributes,
-    "unusable_files": lambda forms: unusable_files(forms.deliveries.manifest),
-    "quarantine": lambda forms: quarantined_records(forms.parsed, forms.parsed, forms.files),
-    "malformed_sidecar_records": lambda forms: forms.deliveries.malformed_sidecar_records(),
-}
 
-
-def import_exports(exports: ExportFolder, result_dir: str, outputs=tuple(OUTPUTS)) -> TableSet | None:
+def import_exports(exports: ExportFolder, result_dir: str, outputs: Collection[str] = OUTPUTS) -> TableSet | None:
     """Import all exports and save the chosen ``OUTPUTS`` in place of the last run.
 
-    Returns None, and writes nothing, if no export gives facts.
+    The facts are saved with a ledger, from which ``import_new_exports`` can carry on. Returns None, and
+    writes nothing, if no export gives facts.
     """
-    forms = FormImport(exports, parse_once="facts" in outputs)
+    with_facts = "facts" in outputs
+    forms = FormImport(exports, parse_once=with_facts)
     if not forms.accepted:
         log.warning("None of the %d exports gives any facts; nothing was written", len(exports.export_dirs))
         return None
     saved = result_set(exports.spark, result_dir, IMPORT_SET)
     with saved.begin() as run:
-        tables = {name: run.replace(name, OUTPUTS[name](forms)) for name in outputs}
-        if "facts" in outputs:
-            run.replace("ledger", _ledger(exports, forms))
-    if "unusable_files" in tables and (n_unusable := tables["unusable_files"].count()):
+        _write_tables(run.replace, exports, forms, [*outputs, LEDGER] if with_facts else outputs)
+    if "unusable_files" in outputs and (n_unusable := saved.read("unusable_files").count()):
         log.warning("%d files were skipped because of their header; see the table unusable_files", n_unusable)
     return saved
 
 
 def import_new_exports(
-    spark: SparkSession, input_dir: str, result_dir: str, study: Study = TRANSPLANT_COHORT, outputs=tuple(OUTPUTS)
+    spark: SparkSession,
+    input_dir: str,
+    result_dir: str,
+    study: Study = TRANSPLANT_COHORT,
+    outputs: Collection[str] = OUTPUTS,
 ) -> list[str]:
     """Add the exports that the saved ledger does not list yet, and return their names.
 
@@ -64,31 +65,47 @@ def import_new_exports(
     return exports.export_dirs
 
 
+def append_exports(run: Run, exports: ExportFolder, outputs: Collection[str] = OUTPUTS) -> None:
+    """Write the rows and the ledger entries of these exports. They count once the run is published."""
+    forms = FormImport(exports)
+    log.info("%d of %d new exports give facts", len(forms.accepted), len(exports.export_dirs))
+    _write_tables(run.append, exports, forms, [*outputs, LEDGER])
+
+
 def finished_exports(saved: TableSet) -> set[str]:
     """The names in the ledger, which has one row per delivery."""
-    if "ledger" not in saved.names():
+    if LEDGER not in saved.names():
         return set()
-    return {row.export_dir for row in saved.read("ledger").select("export_dir").collect()}
-
-
-def append_exports(run: Run, exports: ExportFolder, outputs=tuple(OUTPUTS)) -> None:
-    """Write the rows and the ledger entries of these exports. They count once the run is published."""
-    forms = FormImport(exports)
-    for name in outputs:
-        run.append(name, OUTPUTS[name](forms))
-    run.append("ledger", _ledger(exports, forms))
+    return {row.export_dir for row in saved.read(LEDGER).select("export_dir").collect()}
 
 
 def import_progress(saved: TableSet) -> DataFrame:
     """The ledger, with the number of facts and of patients that the stored table holds for each export."""
-    if "ledger" not in saved.names():
+    if LEDGER not in saved.names():
         return saved.spark.createDataFrame([], "export_dir string, accepted boolean, n_facts long, n_patients long")
-    stored = saved.read("facts").groupBy("export_dir").agg(
-        F.count("*").alias("n_facts"), F.count_distinct("patient_id").alias("n_patients")
+    stored = (
+        saved.read("facts")
+        .groupBy("export_dir")
+        .agg(F.count("*").alias("n_facts"), F.count_distinct("patient_id").alias("n_patients"))
     )
-    return saved.read("ledger").join(stored, "export_dir", "left").fillna(0)
+    return saved.read(LEDGER).join(stored, "export_dir", "left").fillna(0)
+
+
+def _write_tables(
+    write: Callable[[str, DataFrame], None], exports: ExportFolder, forms: FormImport, names: Collection[str]
+) -> None:
+    builders = {
+        "facts": forms.facts,
+        "person_attributes": lambda: person_attributes(forms),
+        "unusable_files": lambda: unusable_files(exports.manifest),
+        "quarantine": lambda: quarantined_records(forms.parsed, forms.parsed, forms.files),
+        "malformed_sidecar_records": exports.malformed_sidecar_records,
+        LEDGER: lambda: _ledger(exports, forms),
+    }
+    run_together(exports.spark, *(partial(write, name, builders[name]()) for name in names))
 
 
 def _ledger(exports: ExportFolder, forms: FormImport) -> DataFrame:
-    names = exports.spark.range(1, numPartitions=1).select(F.explode(F.lit(exports.export_dirs).cast("array<string>")).alias("export_dir"))
+    export_dirs = F.lit(exports.export_dirs).cast("array<string>")
+    names = exports.spark.range(1, numPartitions=1).select(F.explode(export_dirs).alias("export_dir"))
     return names.withColumn("accepted", forms.is_accepted())

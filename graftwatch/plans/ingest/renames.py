@@ -64,7 +64,10 @@ def _field_profiles(deliveries: Deliveries) -> DataFrame:
         .groupBy(*_FIELD, "value_class")
         .agg(F.sum("count").alias("n"))
         .groupBy(*_FIELD)
-        .agg(F.sum("n").alias("n_values"), F.map_from_entries(F.collect_list(F.struct("value_class", "n"))).alias("histogram"))
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.map_from_entries(F.collect_list(F.struct("value_class", "n"))).alias("histogram"),
+        )
     )
     forms = deliveries.manifest.select("file_id", "form")
     types = deliveries.table("field_metadata").join(forms, "file_id").groupBy(*_FIELD)

@@ -12,5 +12,6 @@ cleaned AS (
     FROM spread
 )
 SELECT file_id, column_no, raw_name,
-    stem || coalesce('_' || nullif(row_number() OVER (PARTITION BY file_id, stem ORDER BY column_no), 1), '') AS clean_name
+    stem || coalesce('_' || nullif(row_number() OVER (PARTITION BY file_id, stem ORDER BY column_no), 1),
+        '') AS clean_name
 FROM cleaned

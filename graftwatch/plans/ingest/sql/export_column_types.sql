@@ -13,6 +13,7 @@ SELECT file_id, column_no, column_name,
         ELSE 'text'
     END AS inferred_type,
     count(cell) AS n_cells,
-    CASE WHEN inferred_type = 'text' THEN 0 ELSE count(*) FILTER (regexp_matches(cell, '^-?0\d|\.\d*0$')) END AS n_altered
+    CASE WHEN inferred_type = 'text' THEN 0
+        ELSE count(*) FILTER (regexp_matches(cell, '^-?0\d|\.\d*0$')) END AS n_altered
 FROM spread
 GROUP BY file_id, column_no, column_name

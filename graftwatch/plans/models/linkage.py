@@ -66,7 +66,8 @@ def link_patients(profiles: DataFrame, false_link_rate: float = FALSE_LINK_RATE)
     best = links.groupBy(F.col("high").alias("patient_id")).agg(
         F.max(F.struct("evidence_bits", F.col("low").alias("matched_id"), "agreeing")).alias("best")
     )
-    people = with_components(profiles.select("patient_id"), "patient_id", links.select("high", "low"), "person_id", "n_ids")
+    ids = profiles.select("patient_id")
+    people = with_components(ids, "patient_id", links.select("high", "low"), "person_id", "n_ids")
     return people.join(best, "patient_id", "left").select(
         *people.columns, "best.matched_id", "best.agreeing", "best.evidence_bits"
     )

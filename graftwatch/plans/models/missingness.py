@@ -54,7 +54,7 @@ def completeness_clusters(facts: DataFrame, n_clusters: int = 4, restarts: int =
     shares = stage(
         facts.where(is_required())
         .groupBy(*ENROLMENT)
-        .agg(*(F.try_divide(F.count_if(sort & is_missing()), F.count_if(sort)).alias(name) for name, sort in sorts.items()))
+        .agg(*(F.avg(F.when(sort, is_missing().cast("int"))).alias(name) for name, sort in sorts.items()))
         .dropna(subset=list(sorts))
     )
     points = stage(shares.groupBy(*sorts).count())
@@ -62,7 +62,7 @@ def completeness_clusters(facts: DataFrame, n_clusters: int = 4, restarts: int =
         return shares.withColumn("cluster_no", F.lit(0))
 
     features = array_to_vector(F.array(*sorts)).alias("features")
-    starts = (KMeans(k=n_clusters, seed=seed, weightCol="count", predictionCol="cluster_no") for seed in range(restarts))
+    starts = (KMeans(k=n_clusters, seed=seed, weightCol="count") for seed in range(restarts))
     models = [start.fit(points.select(features, "count")) for start in starts]
     best = min(models, key=lambda model: model.summary.trainingCost)
     distances = F.array(

@@ -32,7 +32,8 @@ def impute_weights(facts: DataFrame) -> DataFrame:
     coefficients = F.get(F.array(*(F.lit(row) for row in _cross_fit(people).tolist())), "fold")
     estimate = TYPICAL_WEIGHT + sum(coefficients[at] * F.col("x")[at] for at in range(len(_features())))
     lightest, heaviest = (F.lit(float(bound)) for bound in PLAUSIBLE["weight"])
-    return people.select(*ENROLMENT, "weight", F.least(F.greatest(estimate, lightest), heaviest).alias("predicted_weight"))
+    predicted = F.least(F.greatest(estimate, lightest), heaviest)
+    return people.select(*ENROLMENT, "weight", predicted.alias("predicted_weight"))
 
 
 def _features() -> list[Column]:

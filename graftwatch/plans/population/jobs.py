@@ -22,15 +22,18 @@ def save_population(facts: DataFrame, result_dir: str | None, study: Study = TRA
     with transient_scratch(), saved.begin() as run:
         # All four tables ignore repeats, so one scan for the distinct enrolment forms serves them all.
         forms = stage(facts.where(on_enrolment_form()).select(*ENROLMENT, "recorded_on", "file_path").distinct())
-        counts = run.replace("cohort_counts", cohort_counts(forms))
-        run.replace("crosstab", cohort_crosstab(counts, study))
+        run.replace("cohort_counts", cohort_counts(forms))
+        run.replace("crosstab", cohort_crosstab(run.read("cohort_counts"), study))
         run.replace("enrolment_trend", enrolment_trend(forms))
-        counted_twice = run.replace("two_organ_patients", multi_organ_patients(forms))
-    log.warning("%d patients are entered with two organs and count twice in the totals", counted_twice.count())
+        run.replace("two_organ_patients", multi_organ_patients(forms))
+    n_counted_twice = saved.read("two_organ_patients").count()
+    log.warning("%d patients are entered with two organs and count twice in the totals", n_counted_twice)
     return saved
 
 
 def add_patient_sketches(facts: DataFrame, result_dir: str | None) -> DataFrame:
     """Add the sketches of these facts to the set ``patient_sketches``, and return all stored sketches."""
-    with result_set(facts.sparkSession, result_dir, "patient_sketches").begin() as run:
-        return run.append("sketches", patient_sketches(facts))
+    saved = result_set(facts.sparkSession, result_dir, "patient_sketches")
+    with saved.begin() as run:
+        run.append("sketches", patient_sketches(facts))
+    return saved.read("sketches")

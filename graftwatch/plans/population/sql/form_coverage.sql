@@ -4,7 +4,8 @@ WITH held AS (
     FROM form_facts JOIN path_forms USING (file_path)
     GROUP BY ALL
 )
-SELECT center, organ, f.form, count(*) AS n_enrolments, count(is_final) AS n_with_form, count(*) FILTER (is_final) AS n_final,
+SELECT center, organ, f.form, count(*) AS n_enrolments, count(is_final) AS n_with_form,
+    count(*) FILTER (is_final) AS n_final,
     100 * n_with_form / n_enrolments AS coverage_pct
 FROM enrolments
 JOIN (SELECT DISTINCT form FROM form_names WHERE clinical) f ON true

@@ -15,6 +15,8 @@ from graftwatch.scratch import stage
 # The type that field metadata gives a numeric field.
 NUMBER_TYPE = "Zahl"
 
+QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+
 # Leaves room for the arithmetic on the fences within Spark's 38 digits.
 _EXACT_TYPE = "decimal(32,16)"
 
@@ -32,28 +34,35 @@ def numeric_outliers(facts: DataFrame, field_metadata: DataFrame, fence: int = 3
         .where(value.rlike(NUMBER))
         .select(*DOCUMENT, "field_name", value)
     )
-    number = F.struct(as_number(value).alias("rough"), as_number(value, _EXACT_TYPE).alias("exact"))
-    per_text = measurements.distinct().groupBy("field_name", value).count()
-    quartiles = exact_quantiles(
-        per_text.withColumn("number", number), ["field_name"], "number", "count", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+    q1, q3, rough = F.col("q1"), F.col("q3"), F.col("rough")
+    side = F.coalesce(_side(as_number(value, _EXACT_TYPE), "exact_fences"), _side(rough, "rough_fences"))
+    return (
+        with_evaluated(measurements, rough=as_number(value))
+        .join(broadcast_if_small(stage(_field_limits(measurements, fence))), "field_name")
+        # Decimals are slow, so the numbers that are nowhere near a fence are dropped first.
+        .where(~(F.abs(2 * rough - q1 - q3) < (q3 - q1) * fence))
+        .select(*measurements.columns, q1, q3, side.alias("side"))
+        .where(F.col("side") != "within")
+        .distinct()
     )
 
+
+def _field_limits(measurements: DataFrame, fence: int) -> DataFrame:
+    """Each field's quartiles over its distinct measurements, and its fences in both precisions."""
+    value = F.col("field_value")
+    number = F.struct(as_number(value).alias("rough"), as_number(value, _EXACT_TYPE).alias("exact"))
+    histogram = measurements.distinct().groupBy("field_name", value).count().withColumn("number", number)
+
     def fences(precision: str) -> Column:
         q1, q3 = F.col("q1")[precision], F.col("q3")[precision]
-        return F.struct((q1 - (q3 - q1) * fence).alias("low"), (q3 + (q3 - q1) * fence).alias("high")).alias(precision)
-
-    def side(x: Column, bounds: Column) -> Column:
-        return F.when(x < bounds["low"], "low").when(x <= bounds["high"], "within").when(x > bounds["high"], "high")
+        reach = (q3 - q1) * fence
+        return F.struct((q1 - reach).alias("low"), (q3 + reach).alias("high")).alias(f"{precision}_fences")
 
-    limits = quartiles.select("field_name", fences("exact"), fences("rough"), F.col("q1.rough").alias("q1"), F.col("q3.rough").alias("q3"))
-    rough = F.col("number")
-    return (
-        with_evaluated(measurements, number=as_number(value))
-        .join(broadcast_if_small(stage(limits)), "field_name")
-        # Decimals are slow, so the numbers that are nowhere near a fence are dropped first.
-        .where(~(F.abs(2 * rough - F.col("q1") - F.col("q3")) < (F.col("q3") - F.col("q1")) * fence))
-        .withColumn("side", F.coalesce(side(as_number(value, _EXACT_TYPE), F.col("exact")), side(rough, F.col("rough"))))
-        .where(F.col("side") != "within")
-        .select(*measurements.columns, "q1", "q3", "side")
-        .distinct()
+    return exact_quantiles(histogram, ["field_name"], "number", "count", QUARTILES).select(
+        "field_name", fences("exact"), fences("rough"), *(F.col(name)["rough"].alias(name) for name in QUARTILES)
     )
+
+
+def _side(number: Column, fences: str) -> Column:
+    low, high = F.col(fences)["low"], F.col(fences)["high"]
+    return F.when(number < low, "low").when(number <= high, "within").when(number > high, "high")

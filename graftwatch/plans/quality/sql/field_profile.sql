@@ -1,7 +1,8 @@
 -- uses: path_forms, form_dates
 WITH read_values AS (
     SELECT form, field_name, field_value, read_date,
-        CASE WHEN regexp_full_match(field_value, '-?\d+([.,]\d+)?') THEN replace(field_value, ',', '.')::DOUBLE END AS amount,
+        CASE WHEN regexp_full_match(field_value, '-?\d+([.,]\d+)?') THEN replace(field_value, ',',
+            '.')::DOUBLE END AS amount,
         count(field_value) OVER (PARTITION BY form, field_name, field_value) AS frequency
     FROM form_facts
     LEFT JOIN path_forms USING (file_path)

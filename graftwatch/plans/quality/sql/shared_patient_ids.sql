@@ -1,6 +1,7 @@
 WITH numbers AS (
     SELECT patient_id, document_id,
-        CASE WHEN regexp_full_match(field_value, '-?\d+([.,]\d+)?') THEN replace(field_value, ',', '.')::DOUBLE END AS x,
+        CASE WHEN regexp_full_match(field_value, '-?\d+([.,]\d+)?') THEN replace(field_value, ',',
+            '.')::DOUBLE END AS x,
         CASE WHEN field_name = 'Sex' AND x BETWEEN 1 AND 2 THEN x END AS sex,
         CASE WHEN field_name = 'BirthYear' AND x BETWEEN 1900 AND 2100 THEN floor(x)::INT END AS born
     FROM form_facts

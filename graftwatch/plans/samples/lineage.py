@@ -32,5 +32,5 @@ def aliquot_lineage(blood_samples: DataFrame) -> DataFrame:
 def patient_id_clusters(samples: DataFrame) -> DataFrame:
     """Group the patient ids that chains of shared barcodes connect: re-keyed patients and mix-ups."""
     booked = samples.where(F.col("patient_id").isNotNull())
-    links = star_edges(booked.where(F.col("id_sample").isNotNull()), ["kind", "id_sample"], "patient_id")
+    links = star_edges(booked.where(F.col("id_sample").isNotNull()), ["id_sample", "kind"], "patient_id")
     return with_components(booked.select("patient_id").distinct(), "patient_id", links, "cluster_id", "cluster_size")

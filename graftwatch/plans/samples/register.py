@@ -54,7 +54,8 @@ def sample_types(deliveries: Deliveries) -> DataFrame:
     kind = first_match(F.col("file_path"), endings, F.endswith).alias("kind")
     lists = deliveries.table("export_files").select("file_id", kind).dropna()
     codes = deliveries.table("code_lists").where(F.col("field_name").contains(TYPE_FIELD_MARK))
-    return codes.join(lists, "file_id").select("kind", "code", "meaning").toDF("kind", "type_code", "sample_type").distinct()
+    entry = [F.col("code").alias("type_code"), F.col("meaning").alias("sample_type")]
+    return codes.join(lists, "file_id").select("kind", *entry).distinct()
 
 
 def patient_roster(facts: DataFrame) -> DataFrame:

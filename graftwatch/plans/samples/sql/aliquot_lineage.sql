@@ -10,8 +10,10 @@ descent AS (
     FROM tubes t
     ANTI JOIN tubes p ON p.id_sample = t.id_parent
     UNION ALL
-    SELECT t.id_sample, root_sample, root_patient, depth + 1, outcome FROM descent d JOIN tubes t ON t.id_parent = d.id_sample
+    SELECT t.id_sample, root_sample, root_patient, depth + 1, outcome FROM descent d JOIN tubes t
+        ON t.id_parent = d.id_sample
 )
-SELECT id_sample, patient_id, root_sample, depth, coalesce(outcome, 'cycle') AS outcome, patient_id = root_patient AS same_patient
+SELECT id_sample, patient_id, root_sample, depth, coalesce(outcome, 'cycle') AS outcome,
+    patient_id = root_patient AS same_patient
 FROM tubes
 LEFT JOIN descent USING (id_sample)

@@ -9,7 +9,8 @@ looked_up AS (
     LEFT JOIN known k ON k.patient_id IS NOT DISTINCT FROM s.patient_id
 )
 SELECT kind, patient_id, n_rows,
-    CASE WHEN NOT placed THEN 'no_center_or_organ' WHEN alike IS NOT NULL THEN 'leading_zeros' ELSE 'unknown_patient' END AS reason,
+    CASE WHEN NOT placed THEN 'no_center_or_organ' WHEN alike IS NOT NULL THEN 'leading_zeros'
+        ELSE 'unknown_patient' END AS reason,
     CASE WHEN reason = 'leading_zeros' THEN alike END AS suggested_id
 FROM looked_up
 WHERE placed IS NOT TRUE

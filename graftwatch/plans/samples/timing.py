@@ -27,11 +27,11 @@ def milestone_coverage(
 
     Each patient's samples shrink to two sets of days, bounded by the calendar, before the join.
     """
-    days_taken = (
-        dated_samples(samples)
-        .groupBy("patient_id")
-        .agg(*(F.collect_set(F.when(F.col("kind") == kind, F.col("taken_date"))).alias(kind) for kind in (BLOOD, OTHER)))
-    )
+
+    def days_of(kind: str) -> Column:
+        return F.collect_set(F.when(F.col("kind") == kind, F.col("taken_date"))).alias(kind)
+
+    days_taken = dated_samples(samples).groupBy("patient_id").agg(days_of(BLOOD), days_of(OTHER))
     rows, window = per_milestone(transplant_dates(events).join(days_taken, "patient_id", "left"), schedule)
     return (
         rows.where(window.is_due(cutoff))

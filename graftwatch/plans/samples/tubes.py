@@ -7,11 +7,12 @@ state can be merged with more of its kind in any order and any number of times.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graftwatch.model import STATUS_CREATED
 from graftwatch.operators.joins import broadcast_if_small
 from graftwatch.plans.samples.register import with_integer_status
 from graftwatch.sources.store import TableSet
 
-TUBE = ["kind", "id_sample"]
+TUBE = ["id_sample", "kind"]
 
 _TABLE = "tube_states"
 _WINNER_COLUMNS = ("arrived_at", "status", "patient_id", "type_code")
@@ -39,7 +40,8 @@ def merge_tubes(saved: TableSet, delivered: DataFrame) -> None:
 def current_tubes(saved: TableSet) -> DataFrame:
     """The stored tubes that are not discarded."""
     n_deliveries = F.array_size("file_ids").cast("long").alias("n_deliveries")
-    return saved.read(_TABLE).where(F.col("status") >= 0).select(*TUBE, "patient_id", "type_code", "status", n_deliveries)
+    kept = saved.read(_TABLE).where(F.col("status") >= STATUS_CREATED)
+    return kept.select("kind", "id_sample", "patient_id", "type_code", "status", n_deliveries)
 
 
 def _tube_states(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,10 @@
 """A Spark session tuned for these jobs. Results do not depend on any of its settings."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These can only be chosen before the session starts.
@@ -27,3 +32,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts, before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Submit independent Spark jobs side by side, so that a small one does not leave the cluster idle.
+
+    Returns when all have ended, and raises the first error if any failed.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

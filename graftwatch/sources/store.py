@@ -8,6 +8,7 @@ leaves the earlier tables as they were. Nothing that an earlier run wrote is ove
 
 import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from pyspark.sql.types import StructType
 
 from graftwatch.filesystem import Location
 from graftwatch.functions.cells import NULL_TEXT, SEPARATOR
-from graftwatch.operators.joins import join_on
+from graftwatch.operators.joins import join_skewed
 from graftwatch.operators.rows import union_all
 from graftwatch.scratch import fresh_folder
+from graftwatch.session import run_together
 
 MAX_UPSERT_PARTS = 16
 
@@ -45,9 +47,9 @@ class TableSet:
     def names(self) -> list[str]:
         return sorted(self.index()["tables"])
 
-    def is_keyed(self, name: str) -> bool:
-        """Whether the table was written with keys, and so holds only one version of each."""
-        return bool(self.index()["tables"][name]["keys"])
+    def keys(self, name: str) -> list[str]:
+        """The keys of which the table holds only one version each; none if it was written without."""
+        return self.index()["tables"][name]["keys"]
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands now. Later runs do not change what the returned DataFrame holds."""
@@ -56,8 +58,7 @@ class TableSet:
     def replace(self, **tables: DataFrame) -> "TableSet":
         """Save these tables together, in place of their earlier versions."""
         with self.begin() as run:
-            for name, rows in tables.items():
-                run.replace(name, rows)
+            run_together(self.spark, *(partial(run.replace, name, rows) for name, rows in tables.items()))
         return self
 
     def begin(self, batch_id: int | None = None) -> "Run":
@@ -91,10 +92,7 @@ class TableSet:
 
 
 class Run:
-    """One change to a table set. As a context manager it publishes on success and cleans up on failure.
-
-    Each method that writes a table returns the whole table as it will be published, read from its files.
-    """
+    """One change to a table set. As a context manager it publishes on success and cleans up on failure."""
 
     def __init__(self, tables: TableSet, batch_id: int | None) -> None:
         self._root = tables.location
@@ -113,28 +111,28 @@ class Run:
         else:
             self._folder.remove()
 
-    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = (), folder_per: str | None = None) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """The table as this run will publish it."""
+        return _read(self._root, self._index, name)
+
+    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = (), folder_per: str | None = None) -> None:
         """Write a table anew, optionally with a subfolder for each value of the column ``folder_per``."""
-        self._index["tables"][name] = {"schema": rows.schema.jsonValue(), "parts": [], "keys": list(keys)}
-        return self._add_part(name, rows, name, folder_per)
+        self._index["tables"].pop(name, None)
+        self._add_part(name, rows, keys, folder_per)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without touching those it has."""
-        return self._add_part(name, rows, name) if name in self._index["tables"] else self.replace(name, rows)
+        self._add_part(name, rows)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` take the place of all stored rows with the same keys.
 
         Only the new rows are written, and the merge is applied on reading. Once ``MAX_UPSERT_PARTS`` changes
         have piled up, the merged table is written out.
         """
-        table = self._index["tables"].setdefault(name, {"schema": rows.schema.jsonValue(), "parts": []})
-        table["keys"] = list(keys)
-        merged = self._add_part(name, rows, name)
-        if len(table["parts"]) < MAX_UPSERT_PARTS:
-            return merged
-        table["parts"] = []
-        return self._add_part(name, merged, f"{name}-merged")
+        self._add_part(name, rows, keys)
+        if len(self._index["tables"][name]["parts"]) >= MAX_UPSERT_PARTS:
+            self.replace(name, self.read(name), keys)
 
     def hand_out(self, name: str, rows: DataFrame, folder_per: str) -> None:
         """Write a list for people to work through, in the ``;``-separated format of the exports."""
@@ -146,10 +144,14 @@ class Run:
         draft.create_text(json.dumps(self._index))
         draft.move_to(self._root / _INDEX_FOLDER / f"{self._index['version']:012d}.json")
 
-    def _add_part(self, name: str, rows: DataFrame, part: str, folder_per: str | None = None) -> DataFrame:
-        _writer(rows, folder_per).parquet(f"{self._folder.path}/{part}")
-        self._index["tables"][name]["parts"].append(f"{self._folder.name}/{part}")
-        return _read(self._root, self._index, name)
+    def _add_part(self, name: str, rows: DataFrame, keys: Sequence[str] = (), folder_per: str | None = None) -> None:
+        new_table = {"schema": rows.schema.jsonValue(), "keys": list(keys), "parts": []}
+        table = self._index["tables"].setdefault(name, new_table)
+        if table["keys"] != list(keys):
+            raise ValueError(f"The table {name} has the keys {table['keys']}, not {list(keys)}")
+        part = f"{self._folder.name}/{name}-{len(table['parts'])}"
+        _writer(rows, folder_per).parquet(f"{self._root.path}/{part}")
+        table["parts"].append(part)
 
 
 def result_set(spark: SparkSession, result_dir: str | None, name: str) -> TableSet:
@@ -188,5 +190,5 @@ def _read(root: Location, index: dict, name: str) -> DataFrame:
 
     parts = [reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths)]
     changed = union_all(parts[1:]).groupBy(*table["keys"]).agg(F.max("_part").alias("_newest"))
-    versions = join_on(union_all(parts), changed, table["keys"], "left")
+    versions = join_skewed(union_all(parts), changed, table["keys"], "left")
     return versions.where(F.col("_part") == F.coalesce("_newest", F.lit(0))).drop("_part", "_newest")

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftwatch.operators.joins import join_on
+from graftwatch.operators.joins import join_skewed
 from graftwatch.plans.ingest.facts import FormImport, is_kept, label_entries, parse_forms, spread_fields
 from graftwatch.scratch import stage
 from graftwatch.sources.deliveries import Deliveries
 from graftwatch.sources.store import Run, TableSet
 from graftwatch.streaming.live_table import LiveTable
 
-DELIVERED_DOCUMENT = ("export_dir", "file_path", "patient_id", "document_id")
+DELIVERED_DOCUMENT = ("document_id", "patient_id", "export_dir", "file_path")
 
 
 def live_import(records: DataFrame, deliveries: Deliveries, saved: TableSet) -> LiveTable:
@@ -29,13 +29,16 @@ def live_import(records: DataFrame, deliveries: Deliveries, saved: TableSet) ->
         arrived = stage(parse_forms(batch, files, keep=("export_dir", "file_path")))
         run.append("quarantine", arrived.where(F.col("status").isNull()).select(*batch.columns))
         kept = arrived.where(is_kept()).drop("record_text")
-        affected = run.append("records", kept)
-        if "records" in saved.names():
-            # The names of a batch's few exports let Parquet skip the stored records of all the others.
-            exports = [row.export_dir for row in kept.select("export_dir").distinct().collect()]
-            touched = kept.select(*DELIVERED_DOCUMENT).distinct()
-            affected = stage(join_on(affected.where(F.col("export_dir").isin(exports)), touched, DELIVERED_DOCUMENT, "semi"))
+        run.append("records", kept)
+        affected = _of_same_documents(run.read("records"), kept) if "records" in saved.names() else kept
         facts = spread_fields(affected.drop("export_dir", "file_path"), fields)
         run.upsert("facts", label_entries(facts, dictionary), DELIVERED_DOCUMENT)
 
     return LiveTable(records, "append", saved, "facts", rebuild)
+
+
+def _of_same_documents(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The names of a batch's few exports let Parquet skip the stored records of all the others."""
+    exports = [row.export_dir for row in arrived.select("export_dir").distinct().collect()]
+    touched = arrived.select(*DELIVERED_DOCUMENT).distinct()
+    return stage(join_skewed(stored.where(F.col("export_dir").isin(exports)), touched, DELIVERED_DOCUMENT, "semi"))

@@ -72,11 +72,12 @@ class LiveTable:
             .trigger(**trigger)
         )
         # A query copies the session's settings when it starts, so the session can be put back at once.
-        conf = self.changes.sparkSession.conf
-        unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+        conf = self.saved.spark.conf
+        defaults = _state_settings(self.saved.spark)
+        unset = [key for key in defaults if conf.get(key, None) is None]
         try:
             for key in unset:
-                conf.set(key, STATE_SETTINGS[key])
+                conf.set(key, defaults[key])
             return writer.start()
         finally:
             for key in unset:
@@ -89,3 +90,11 @@ class LiveTable:
             return
         with transient_scratch(), self.saved.begin(batch_id) as run:
             self.apply(run, rows)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition opens a state store in every batch, so one machine gets one per core, not 200."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return STATE_SETTINGS
+    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from graftwatch.functions.dates import entry_date
 from graftwatch.functions.facts import is_required
-from graftwatch.model import DOCUMENT, ENROLMENT
+from graftwatch.model import BY_DOCUMENT, DOCUMENT, ENROLMENT
 from graftwatch.operators.rows import with_evaluated
 from graftwatch.plans.completeness.rates import gap_counts, missing_pct
 from graftwatch.plans.followup.timelines import events, on_time_flags, timelines
@@ -58,14 +58,15 @@ def followup_status(facts: DataFrame, saved: TableSet, schedule: Schedule = STAN
 
 def document_status(facts: DataFrame, saved: TableSet) -> LiveTable:
     """Each document's status in its newest delivery, and when and how often it was delivered."""
-    documents = facts.groupBy(*DOCUMENT).agg(
+    documents = facts.groupBy(*BY_DOCUMENT).agg(
         F.max(F.struct("export_date", "status"))["status"].alias("status"),
         F.min("export_date").alias("first_export"),
         F.max("export_date").alias("last_export"),
         # Wrapped in a struct, a null date counts as a delivery too.
         F.array_size(F.collect_set(F.struct("export_date"))).cast("long").alias("n_deliveries"),
     )
-    return LiveTable.upserting(documents, saved, "documents", DOCUMENT)
+    status = documents.select(*DOCUMENT, "status", "first_export", "last_export", "n_deliveries")
+    return LiveTable.upserting(status, saved, "documents", BY_DOCUMENT)
 
 
 def sample_inventory(

@@ -14,7 +14,6 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
         # A zone with daylight saving at midnight shows up any dependence on the session's time zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

@@ -19,7 +19,7 @@ AWKWARD = {
     "center": ["", "Total", "hd", "a/b=c"],
     "organ": ["", "NA", "Darm", "niere"],
     "recorded_on": ["", "1.1.20211", "31.02.2021", " 01.01.2021", "01.01.21", "01.01.0000", "04.11.2018\n"],
-    "field_value": ["", " ", " ", "1\n", "-0", "1,", "29021996", "1 2 69", "1-2/68", "31.12.2019\n", "１２", "😀"],
+    "field_value": ["", " ", "\u00a0", "1\n", "-0", "1,", "29021996", "1 2 69", "1-2/68", "31.12.2019\n", "１２", "😀"],
     "taken_on": ["", "01012021", " 1.1.21 ", "2021-01-01"],
     "entry_code": ["", "03", "3"],
     "mandatory": ["", "ja", "NA"],

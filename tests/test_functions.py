@@ -17,7 +17,8 @@ from tests.support import frame, session_settings, tuples
 CASES = {
     as_integer: {"02": 2, "-1": -1, "2147483647": 2147483647}
     | dict.fromkeys([None, "", "+2", " 2", "2\n", "2.0", "2147483648", "２"]),
-    as_number: {"1,5": 1.5, "-0.25": -0.25, "007": 7.0} | dict.fromkeys([None, "1,", ".5", "1e3", "NaN", "1 ", "1.2.3"]),
+    as_number: {"1,5": 1.5, "-0.25": -0.25, "007": 7.0}
+    | dict.fromkeys([None, "1,", ".5", "1e3", "NaN", "1 ", "1.2.3"]),
     form_date: {
         "29.02.2024": date(2024, 2, 29),
         " 1/2-2021 ": date(2021, 2, 1),
@@ -27,7 +28,8 @@ CASES = {
         "10.10.1582": date(1582, 10, 10),
         "1.1.0001": date(1, 1, 1),
     }
-    | dict.fromkeys([None, "29.02.2023", "2021-02-01", "1.2.2021 10:00", "1.2.021", "1.1.0000", "1.2.2021\n", "010221"]),
+    | dict.fromkeys([None, "29.02.2023", "1.1.0000"])
+    | dict.fromkeys(["2021-02-01", "1.2.2021 10:00", "1.2.021", "1.2.2021\n", "010221"]),
     entry_date: {"7.1.2024 10:15": date(2024, 1, 7), "07.01.20245": date(2024, 1, 7), "7.1.2024\nx": date(2024, 1, 7)}
     | dict.fromkeys([None, " 7.1.2024", "7.1.24", "7/1/2024", "31.4.2024", "1.1.0000"]),
     folder_date: {"Export_20240927_KUM": date(2024, 9, 27), "20240921 MHH 2": date(2024, 9, 21)}
@@ -36,11 +38,11 @@ CASES = {
         "a; b ;;NA": ["a", "b", None, None],
         '"a;b";"say ""hi""";" x ";"";"NA"': ["a;b", 'say "hi"', " x ", None, None],
         '"two\nlines";back\\': ["two\nlines", "back\\"],
-        "\ta ;": ["\ta ", None],
+        "\ta\u00a0;": ["\ta\u00a0", None],
         "": [None],
     }
     | dict.fromkeys(['5" tube;x', '"open;x', '"a"b', "a\nb"]),
-    header_names: {'﻿"Patient-ID";Status': ["Patient-ID", "Status"], None: None},
+    header_names: {'\ufeff"Patient-ID";Status': ["Patient-ID", "Status"], None: None},
     clean_name: {
         "PatientID": "patient_id",
         "HLAMismatch #": "hla_mismatch_number",
@@ -102,7 +104,8 @@ def test_weeks_start_on_sunday(spark):
 
 def test_window_clamps_to_the_end_of_the_month(spark):
     window = VisitWindow(F.lit(date(2023, 11, 30)), 3, 28)
-    ends = spark.range(1).select(window.start, window.end, window.is_due(date(2024, 3, 28)), window.is_due(date(2024, 3, 27)))
+    due = [window.is_due(date(2024, 3, day)) for day in (28, 27)]
+    ends = spark.range(1).select(window.start, window.end, *due)
     assert tuples(ends) == [(date(2024, 2, 1), date(2024, 3, 28), True, False)]
 
 

@@ -18,18 +18,21 @@ def saved(spark, tmp_path) -> TableSet:
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
 def test_merged_facts_do_not_depend_on_order_or_repetition(spark, saved, order):
-    saved.replace(facts=facts(spark, fact(), fact(field_name="Dropped"), *[fact(document_id=None, export_date=None)] * 2))
+    undated = fact(document_id=None, export_date=None)
+    saved.replace(facts=facts(spark, fact(), fact(field_name="Dropped"), undated, undated))
     deliveries = [
-        facts(spark, fact(field_value="71", export_date=JUNE), fact(document_id=None, field_value="5", export_date=None)),
+        facts(spark, fact(field_value="71", export_date=JUNE), undated | {"field_value": "5"}),
         facts(spark, fact(field_value="72", export_date=SEPTEMBER), fact(field_value="73", export_date=SEPTEMBER)),
     ]
     for number in order:
         jobs.merge_facts(saved, deliveries[number])
-    assert_rows(saved.read("facts").select("document_id", "field_value"), [("1", "72"), ("1", "73"), (None, "70"), (None, "5")])
+    values = saved.read("facts").select("document_id", "field_value")
+    assert_rows(values, [("1", "72"), ("1", "73"), (None, "70"), (None, "5")])
 
 
 def test_a_late_delivery_lands_in_the_middle_of_the_history(spark, saved):
-    jobs.merge_history(saved, facts(spark, fact(export_date=MARCH), fact(export_date=SEPTEMBER), fact(field_name="Height")))
+    on_time = facts(spark, fact(export_date=MARCH), fact(export_date=SEPTEMBER), fact(field_name="Height"))
+    jobs.merge_history(saved, on_time)
     for _ in range(2):
         history = jobs.merge_history(saved, facts(spark, fact(export_date=JUNE, field_value=None)))
         assert_rows(

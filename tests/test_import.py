@@ -25,14 +25,18 @@ EXPORT = {
     + "P4;13;1;06.01.2024;-1;01.01.2023;64;x\n"
     + "P5;14;1;06.01.2024;offen;01.01.2023;64;x\n"
     + "P6;15\n",
-    "Niere/General_information(E).csv": "Weight;TxDate;Status;Container;Dokument;patient_nr\n1;1;2;9;10;P1\n3;1;2;9;11;P2\n",
+    "Niere/General_information(E).csv": "Weight;TxDate;Status;Container;Dokument;patient_nr\n"
+    + "1;1;2;9;10;P1\n"
+    + "3;1;2;9;11;P2\n",
     "Niere/General_information(M).csv": "Feld;Pflichtfeld\nTxDate;Ja\nWeight;Ja\n",
     "Niere/_Recipient_Information.csv": "PatientID;Dokument;Container;Status;DateFU\nP1;20;10;1;01.02.2024\n",
     "Niere/_Recipient_Information(M).csv": "Feld;Pflichtfeld\nDateFU;Nein\n",
     "Niere/ParasiteComp.csv": "PatientID;Dokument;Status\nP1;30;2\n",
     "Niere/Personenvariablen.csv": "PatientID;Erfassungsdatum;Geschlecht\nP1;07.01.2024;w\n",
     "LabBio/Personenvariablen.csv": "PatientID;Geschlecht\nP1;m\n",
-    "LabBio/BloodSample.csv": "PatientID;Dokument;Container;Status;ID_Probe;Probenart\nP1;40;0;2;s1;1\nP9;41;0;2;s2;1\n",
+    "LabBio/BloodSample.csv": "PatientID;Dokument;Container;Status;ID_Probe;Probenart\n"
+    + "P1;40;0;2;s1;1\n"
+    + "P9;41;0;2;s2;1\n",
     "LabBio/BloodSample(C).csv": "Feld;Code;Bedeutung\nProbenart;1;Serum\n",
     "EntryStates.csv": "Nr;Beschreibung;Code;Bedeutung\n1;Zustand;1;filled\n2;Zustand;3;empty\n3;Status;1;draft\n",
 }
@@ -78,8 +82,10 @@ def test_refresh_takes_exports_to_all_reports_and_can_be_repeated(spark, tmp_pat
     )
     assert_rows(saved["import"]["quarantine"].select("record_no", "reason"), [(5, "bad_status"), (6, "malformed")])
     assert_rows(saved["import"]["unusable_files"].select("file_path"), [("Niere/ParasiteComp.csv",)])
-    assert_rows(saved["population"]["enrolment_trend"], [("HD", date(2023, 12, 31), 2, 2), ("HD", date(2024, 1, 7), 1, 3)])
-    assert_rows(saved["completeness"]["by_field"].select("field_name", "n_ok", "n_missing"), [("TxDate", 2, 1), ("Weight", 1, 2)])
+    trend = saved["population"]["enrolment_trend"]
+    assert_rows(trend, [("HD", date(2023, 12, 31), 2, 2), ("HD", date(2024, 1, 7), 1, 3)])
+    by_field = saved["completeness"]["by_field"].select("field_name", "n_ok", "n_missing")
+    assert_rows(by_field, [("TxDate", 2, 1), ("Weight", 1, 2)])
 
 
 def test_repeats_multiply_facts_and_tiny_exports_are_dropped(spark, tmp_path):
@@ -152,7 +158,8 @@ def test_typed_enrolment_forms_hold_every_well_formed_record(spark, rough_dir):
     sql = f"""SELECT patient_id, document_id, cells[list_position(names, 'Comment')] AS comment
         FROM ({sql_definition("file_records")})
         WHERE form = 'General_information' AND file_role = 'values' AND usable AND well_formed"""
-    assert_matches_sql(enrolment_forms_typed(spark, rough_dir).select("patient_id", "document_id", "comment"), sql, rough_dir)
+    table = enrolment_forms_typed(spark, rough_dir)
+    assert_matches_sql(table.select("patient_id", "document_id", "comment"), sql, rough_dir)
 
 
 def test_renamed_fields_are_matched_by_name_or_by_values(spark, tmp_path):

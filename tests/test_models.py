@@ -40,7 +40,8 @@ def test_expected_rates_beat_the_overall_share(spark, rough_dir):
 
 
 def test_center_effects_match_newtons_method(spark, rough_dir):
-    sql = f"SELECT center, (form, field_name), count(*), count(*) FILTER (missing) FROM ({sql_definition('required_facts')}) GROUP BY ALL"
+    sql = f"""SELECT center, (form, field_name), count(*), count(*) FILTER (missing)
+        FROM ({sql_definition("required_facts")}) GROUP BY ALL"""
     centers, fields, n, missing = zip(*run_sql(sql, rough_dir)[1])
     levels = [*set(centers), *set(fields)]
     design = np.array([[level in cell for level in levels] + [True] for cell in zip(centers, fields)], dtype=float)
@@ -74,7 +75,8 @@ def test_clusters_explain_the_spread(spark, cohort_dir):
 
 
 def test_predicted_weights_beat_the_median(spark, rough_dir):
-    weight, predicted = np.array(tuples(queries.weight_imputation(spark, rough_dir), "weight", "predicted_weight"), dtype=float).T
+    imputed = queries.weight_imputation(spark, rough_dir)
+    weight, predicted = np.array(tuples(imputed, "weight", "predicted_weight"), dtype=float).T
     assert np.all((predicted >= 20) & (predicted <= 250))
     assert np.nanmean(np.abs(weight - predicted)) <= 0.85 * np.nanmean(np.abs(weight - np.nanmedian(weight)))
 

@@ -12,7 +12,8 @@ from graftwatch.operators import joins, rows
 from graftwatch.operators.components import with_components
 from graftwatch.operators.hierarchy import find_roots, sum_subtrees
 from graftwatch.operators.joins import broadcast_if_small, join_on, join_skewed
-from graftwatch.operators.ranking import draw_per_stratum, exact_quantiles, keep_latest, positions
+from graftwatch.operators.latest import keep_latest
+from graftwatch.operators.ranking import draw_per_stratum, exact_quantiles, positions
 from graftwatch.operators.reshape import crosstab
 from tests.support import assert_rows, frame, session_settings, tuples
 
@@ -38,11 +39,13 @@ def test_salted_join_gives_the_rows_of_a_plain_join(spark, no_broadcast, how):
 
 
 def test_a_key_with_half_the_rows_is_spread_over_all_tasks(spark):
-    skewed = spark.range(20_000).withColumns({"key": F.greatest("id", F.lit(10_000)), "version": F.lit(1)})
+    numbers = spark.range(20_000, numPartitions=64)
+    skewed = numbers.withColumns({"key": F.greatest("id", F.lit(10_000)), "version": F.lit(1)})
     lookup = spark.range(20_000).toDF("key")
     with session_settings(spark, FIXED_PARTITIONS):
         assert largest_partition_share(join_on(skewed, lookup, ["key"])) > 0.5
         assert largest_partition_share(join_skewed(skewed, lookup, ["key"])) < 0.25
+        assert largest_partition_share(join_skewed(skewed.drop("id"), lookup, ["key"])) < 0.25
         assert largest_partition_share(keep_latest(skewed, ["key"], "version")) < 0.25
 
 
@@ -64,7 +67,8 @@ def test_long_ranges_are_expanded_in_chunks(spark, monkeypatch):
 
 
 def test_crosstab_tells_its_total_from_a_row_of_that_name(spark):
-    counts = frame(spark, "center string, organ string, n long", [("Total", "Herz", 1), (None, None, 2), (None, "Darm", 4)])
+    cells = [("Total", "Herz", 1), (None, None, 2), (None, "Darm", 4)]
+    counts = frame(spark, "center string, organ string, n long", cells)
     expected = [("Total", False, 1, 0, 1), (None, False, 0, 6, 6), ("Total", True, 1, 6, 7)]
     assert_rows(crosstab(counts, "center", "organ", ["Herz"]), expected)
     assert_rows(crosstab(counts.limit(0), "center", "organ", ["Herz"]), [("Total", True, 0, 0, 0)])
@@ -75,28 +79,33 @@ def test_positions_of_dense_sparse_and_extreme_ids(spark):
     ids = {*range(-70, 200), *(chance.randrange(2**40) for _ in range(200)), -(2**63), 2**63 - 1}
     everything = [(chance.randrange(3), row_id) for row_id in ids]
     picked = chance.sample(everything, 150)
-    found = positions(frame(spark, "g int, id long", picked), frame(spark, "g int, id long", everything), "g", "id", "no")
+    schema = "g int, id long"
+    found = positions(frame(spark, schema, picked), frame(spark, schema, everything), "g", "id", "no")
     assert_rows(found, [(g, i, sum(h == g and j <= i for h, j in everything)) for g, i in picked])
 
 
 def test_exact_quantiles(spark):
     chance = random.Random(2)
-    groups = {key: sorted(chance.choice([0, chance.randrange(500)]) for _ in range(n)) for key, n in [(None, 1), ("a", 4), ("b", 1001)]}
+    sizes = {None: 1, "a": 4, "b": 1001}
+    groups = {key: sorted(chance.choice([0, chance.randrange(500)]) for _ in range(n)) for key, n in sizes.items()}
     histogram = [(key, value, n) for key, values in groups.items() for value, n in Counter(values).items()]
     fractions = {"q1": Fraction(1, 4), "q3": Fraction(3, 4), "top": Fraction(1)}
     with session_settings(spark, FIXED_PARTITIONS):
         found = exact_quantiles(frame(spark, "key string, x int, n long", histogram), ["key"], "x", "n", fractions)
-    assert_rows(found, [(key, *(xs[math.ceil(len(xs) * q) - 1] for q in fractions.values())) for key, xs in groups.items()])
+    expected = [(key, *(xs[math.ceil(len(xs) * q) - 1] for q in fractions.values())) for key, xs in groups.items()]
+    assert_rows(found, expected)
 
 
 def test_draw_is_exact_even_and_repeatable(spark):
-    population = [(stratum, number) for stratum, size in [(None, 1), ("a", 20), ("b", 21), ("c", 10_000)] for number in range(size)]
+    sizes = {None: 1, "a": 20, "b": 21, "c": 10_000}
+    population = [(stratum, number) for stratum, size in sizes.items() for number in range(size)]
 
     def draw(members, seed=0):
         return sorted(tuples(draw_per_stratum(frame(spark, "s string, id int", members), ["s"], 20, seed)), key=str)
 
     drawn = draw(population)
-    assert Counter((stratum, size) for stratum, _, size, _ in drawn) == {(None, 1): 1, ("a", 20): 1, ("b", 21): 2, ("c", 10_000): 500}
+    assert {stratum: size for stratum, _, size, _ in drawn} == sizes
+    assert Counter(stratum for stratum, *_ in drawn) == {None: 1, "a": 1, "b": 2, "c": 500}
     assert 215 < sum(stratum == "c" and number < 5000 for stratum, number, *_ in drawn) < 285
     assert draw(population[::-1] + population[:500]) == drawn
     assert draw(population, seed=1) != drawn
@@ -115,7 +124,7 @@ def test_keep_latest(spark):
 
 @pytest.fixture(scope="module")
 def forest() -> dict:
-    """A long chain, a wide star, a ring with a tail, a self-reference and random links, in several scopes."""
+    """A long chain, a wide star, a ring with a tail, a loop and random links, in several scopes."""
     chance = random.Random(4)
     parents = {("chain", node): node - 1 for node in range(40)}
     parents |= {(None, node): 0 if node else None for node in range(300)}
@@ -140,7 +149,8 @@ def test_find_roots(spark, no_broadcast, forest):
 
 
 def test_sum_subtrees(spark, forest):
-    links = frame(spark, "scope string, node int, parent int, x int", [(*key, parent, key[1] + 1) for key, parent in forest.items()])
+    weighted = [(scope, node, parent, node + 1) for (scope, node), parent in forest.items()]
+    links = frame(spark, "scope string, node int, parent int, x int", weighted)
     totals = Counter()
     for scope, node in forest:
         totals.update({(scope, ancestor): node + 1 for ancestor in ancestry(forest, scope, node) or []})
@@ -151,5 +161,6 @@ def test_components_of_a_shuffled_chain_a_star_and_loners(spark):
     chain = random.Random(5).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 199)), (300, 300), (199, 100)]
     nodes = frame(spark, "node int", zip([*range(40), *range(100, 200), 300, 301]))
-    expected = [*((n, 0, 40) for n in range(40)), *((n, 100, 100) for n in range(100, 200)), (300, 300, 1), (301, 301, 1)]
+    components = [range(40), range(100, 200), [300], [301]]
+    expected = [(node, min(members), len(members)) for members in components for node in members]
     assert_rows(with_components(nodes, "node", frame(spark, "a int, b int", edges), "first", "size"), expected)

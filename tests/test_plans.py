@@ -5,6 +5,7 @@ import re
 import pytest
 
 from graftwatch.cli import available_queries
+from graftwatch.model import ENROLMENT
 
 # The most scans of the fact table, and the most shuffles, that each report may take.
 BUDGETS = {
@@ -45,4 +46,4 @@ def test_filters_and_columns_reach_the_scan(spark, cohort_dir, capsys):
     (pushed,), (read,) = re.findall("PushedFilters: (.*)", plan), re.findall("ReadSchema: (.*)", plan)
     assert "GreaterThan(status,0)" in pushed
     assert "StringContains(field_name,TxDate)" in pushed
-    assert re.findall(r"(\w+):", read) == ["patient_id", "status", "file_path", "center", "organ", "field_name", "field_value"]
+    assert set(re.findall(r"(\w+):", read)) == {*ENROLMENT, "status", "file_path", "field_name", "field_value"}

@@ -66,9 +66,10 @@ def test_live_import_pairs_records_across_batches(spark, rough_dir, tmp_path, sa
     for half in (0, 1):
         feed.deliver_half(rough_dir, half)
         live.catch_up()
-    assert_matches_sql(live.read(), f"SELECT * EXCLUDE (n_in_export) FROM ({sql_definition('delivered_facts')})", rough_dir)
+    delivered, failed = sql_definition("delivered_facts"), sql_definition("record_quarantine")
+    assert_matches_sql(live.read(), f"SELECT * EXCLUDE (n_in_export) FROM ({delivered})", rough_dir)
     set_aside = saved.read("quarantine").select("record_id", "record_text")
-    assert_matches_sql(set_aside, f"SELECT record_id, record_text FROM ({sql_definition('record_quarantine')})", rough_dir)
+    assert_matches_sql(set_aside, f"SELECT record_id, record_text FROM ({failed})", rough_dir)
 
 
 def test_inventory_is_not_doubled_by_a_crash_right_after_publishing(spark, rough_dir, tmp_path, saved, monkeypatch):
