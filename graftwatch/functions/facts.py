@@ -14,6 +14,11 @@ def on_visit_form() -> Column:
     return F.col("file_path").contains(VISIT_FORM_MARK)
 
 
+def form_section() -> Column:
+    """general for a fact of the enrolment form, visit for one of the visit form, else other."""
+    return F.when(on_enrolment_form(), "general").when(on_visit_form(), "visit").otherwise("other")
+
+
 def is_final() -> Column:
     return F.col("status") == STATUS_FINAL
 

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwatch.functions.aggregates import frequent_items
 from graftwatch.scratch import stage
 from graftwatch.session import shuffle_partitions
 
 CATALOGUE_LIMIT_BYTES = 16 * 1024 * 1024
-HOT_KEY_SHARE = 0.01
 MAX_SALTS = 1024
 
+# A key is hot if it holds more than one in n rows, n being the number of shuffle partitions within these bounds.
+MIN_HOT_ONE_IN = 100
+MAX_HOT_ONE_IN = 2000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, with null equal to null. ``how`` is inner, left, semi or anti."""
@@ -56,6 +60,8 @@ def join_skewed(
         return join_on(rows, join_on(lookup, rows.select(*keys), keys, "semi"), keys, how)
 
     is_hot = hot_keys(rows if key_source is None else key_source, keys)
+    if is_hot is None:
+        return join_on(rows, lookup, keys, how)
     n_salts = F.when(is_hot, min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)).otherwise(1)
     # The partition number parts identical rows. Unlike a random salt, it is the same when a task is rerun.
     spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
@@ -63,13 +69,18 @@ def join_skewed(
     return join_on(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for every key with more than ``HOT_KEY_SHARE`` of the rows, and for few others.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys large enough to unbalance a shuffle; None if there are none.
 
-    Takes one pass over the key columns, with a fixed number of counters and no shuffle of the rows.
+    Takes one pass over the key columns with a frequent-items sketch of fixed size, and shuffles no rows.
     """
+    spark = rows.sparkSession
+    one_in = min(max(shuffle_partitions(spark), MIN_HOT_ONE_IN), MAX_HOT_ONE_IN)
     key_hash = F.xxhash64(*keys)
-    return key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    n_sketches = max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    n_rows, top = rows.coalesce(n_sketches).agg(F.count("*"), frequent_items(key_hash, one_in)).first()
+    hot_hashes = [item for item, count in top if count * one_in > n_rows]
+    return key_hash.isin(hot_hashes) if hot_hashes else None
 
 
 def _is_broadcastable(table: DataFrame) -> bool:

@@ -16,16 +16,21 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     their latest versions are found by an aggregation and broadcast to their rows.
     """
     is_hot = hot_keys(rows, keys)
+    if is_hot is None:
+        return _by_ranking(rows, keys, version)
     hot = stage(rows.where(is_hot).distinct())
     hot_versions = broadcast_if_small(hot.groupBy(*keys).agg(F.max(version).alias(version)))
+    return _by_ranking(rows.where(~is_hot), keys, version).union(join_on(hot, hot_versions, [*keys, version], "semi"))
 
+
+def _by_ranking(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """Leading with a hash of the key lets the sort settle most comparisons on its first eight bytes."""
     age = F.rank().over(Window.partitionBy("_key_hash", *keys).orderBy(F.desc_nulls_last(version)))
-    ordinary = (
-        rows.where(~is_hot)
-        .select(F.xxhash64(*keys).alias("_key_hash"), "*")
+    return (
+        rows.select(F.xxhash64(*keys).alias("_key_hash"), "*")
         .repartition("_key_hash")
         .withColumn("_age", age)
         .where(F.col("_age") == 1)
         .distinct()
+        .select(*rows.columns)
     )
-    return ordinary.select(*rows.columns).union(join_on(hot, hot_versions, [*keys, version], "semi"))

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwatch.functions.aggregates import sum_where
+
 TOTAL = "Total"
 
 
@@ -24,10 +26,7 @@ def crosstab(
     ``is_total`` tells it from a row that happens to be called the same.
     """
     conditions = member_conditions(column, members) | {"total": F.lit(True)}
-    sums = [
-        F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).alias(name)
-        for name, condition in conditions.items()
-    ]
+    sums = [sum_where(F.col("n"), condition).alias(name) for name, condition in conditions.items()]
     body = counts.groupBy(*within, row).agg(F.lit(False).alias("is_total"), *sums)
     totals = counts.groupBy(*within).agg(F.lit(TOTAL).alias(row), F.lit(True).alias("is_total"), *sums)
     return body.unionByName(totals)

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftwatch.functions.aggregates import sum_where
 from graftwatch.functions.facts import is_missing, is_required
 from graftwatch.model import BY_DOCUMENT, DOCUMENT
 from graftwatch.operators.rows import each_of
@@ -83,20 +84,17 @@ def missing_field_pairs(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> D
         .count()
     )
     a_is_open, b_is_open = (F.array_contains("open", F.col(field)) for field in ("field_a", "field_b"))
-
-    def sheets_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    sheets = F.col("count")
     lift = F.try_divide(F.col("n_both").cast("double") * F.col("n_sheets"), F.col("n_a").cast("double") * F.col("n_b"))
     return (
         patterns.select("*", F.posexplode("required").alias("a_at", "field_a"))
         .withColumn("field_b", F.explode(F.slice("required", F.col("a_at") + 2, F.array_size("required"))))
         .groupBy("form", "field_a", "field_b")
         .agg(
-            F.sum("count").alias("n_sheets"),
-            sheets_where(a_is_open).alias("n_a"),
-            sheets_where(b_is_open).alias("n_b"),
-            sheets_where(a_is_open & b_is_open).alias("n_both"),
+            F.sum(sheets).alias("n_sheets"),
+            sum_where(sheets, a_is_open).alias("n_a"),
+            sum_where(sheets, b_is_open).alias("n_b"),
+            sum_where(sheets, a_is_open & b_is_open).alias("n_both"),
         )
         .withColumn("lift", lift)
     )

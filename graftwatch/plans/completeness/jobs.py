@@ -24,7 +24,7 @@ def save_missing_worklist(facts: DataFrame, result_dir: str | None) -> TableSet:
     saved = result_set(facts.sparkSession, result_dir, "missing_fields")
     with saved.begin() as run:
         run.replace("worklist", open_documents(facts))
-        run.hand_out("for_centers", run.read("worklist"), folder_per="center")
+        run.hand_out("for_centers", run.read("worklist"), folders={"for_center": F.col("center")})
     return saved
 
 

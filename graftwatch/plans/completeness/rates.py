@@ -7,6 +7,7 @@ These reports count facts, so a document counts again each time it is delivered.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftwatch.functions.aggregates import sum_where
 from graftwatch.functions.dates import entry_date
 from graftwatch.functions.facts import is_missing, is_required
 from graftwatch.functions.paths import form_label
@@ -61,7 +62,7 @@ def missing_by_field(counts: DataFrame) -> DataFrame:
 def missing_matrix(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
     """The missing percentage per organ and form, with a column per centre; null where a centre has no facts."""
     shares = [
-        percentage(F.sum(F.when(at, F.col("n_missing"))), F.sum(F.when(at, F.col("n_facts")))).alias(name)
+        percentage(sum_where(F.col("n_missing"), at), sum_where(F.col("n_facts"), at)).alias(name)
         for name, at in member_conditions("center", study.centers).items()
     ]
     return with_form(gap_counts(facts, *FORM_FILE), study).groupBy("organ", "form").agg(*shares)

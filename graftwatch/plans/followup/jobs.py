@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from graftwatch.plans.followup import adherence, pages
 from graftwatch.plans.followup.timelines import events, timelines
@@ -29,5 +30,5 @@ def save_overdue_worklist(
     saved = result_set(facts.sparkSession, result_dir, "overdue")
     missed = overdue_milestones(timelines(events(facts)), cutoff or date.today(), schedule)
     with saved.begin() as run:
-        run.replace("worklist", missed, folder_per="center")
+        run.replace("worklist", missed, folders={"for_center": F.col("center")})
     return saved

@@ -21,10 +21,10 @@ def merge_facts(saved: TableSet, incoming: DataFrame) -> DataFrame:
     changes nothing, and the distinct rows of deliveries with the same date all stay. The first merge into a
     table of stacked deliveries rewrites it; later ones write only the documents that they touch.
     """
-    stored = saved.read("facts")
     with transient_scratch(), saved.begin() as run:
+        stored = run.read("facts")
         incoming = stage(incoming.select(*stored.columns))
-        if saved.keys("facts"):
+        if run.index.tables["facts"].keys:
             touched = stage(join_skewed(stored, incoming.select(*DOCUMENT).distinct(), BY_DOCUMENT, "semi"))
             run.upsert("facts", keep_latest(touched.union(incoming), BY_DOCUMENT, "export_date"), BY_DOCUMENT)
         else:
@@ -35,12 +35,10 @@ def merge_facts(saved: TableSet, incoming: DataFrame) -> DataFrame:
 def merge_history(saved: TableSet, facts: DataFrame) -> DataFrame:
     """Merge deliveries, in any order, into the stored ``value_history``. Only their documents are written."""
     delivered = dated(facts).select(*CELL, "field_value", "export_date")
-    if "history" in saved.names():
-        touched = join_on(saved.read("history"), delivered.select(*DOCUMENT).distinct(), BY_DOCUMENT, "semi")
-        delivered = delivered.unionByName(
-            touched.select(*CELL, "field_value", F.explode("delivered_on").alias("export_date"))
-        )
     with saved.begin() as run:
+        if run.has("history"):
+            touched = join_on(run.read("history"), delivered.select(*DOCUMENT).distinct(), BY_DOCUMENT, "semi")
+            delivered = delivered.union(touched.select(*CELL, "field_value", F.explode("delivered_on")))
         run.upsert("history", value_history(delivered), BY_DOCUMENT)
     return saved.read("history")
 
@@ -64,12 +62,12 @@ def purge_documents(saved: TableSet, documents: DataFrame) -> DataFrame:
 
     That count is added to the table ``deletion_log``, which is published together with the deletion.
     """
-    stored = saved.read("facts")
-    sizes = stored.groupBy(*DOCUMENT).agg(F.count("*").alias("n_deleted"))
-    deleted = stage(join_on(sizes, stage(documents), BY_DOCUMENT, "semi"))
-    if not deleted.isEmpty() or "deletion_log" not in saved.names():
-        remaining = join_skewed(stored, deleted.select(*DOCUMENT), BY_DOCUMENT, "anti")
-        with saved.begin() as run:
-            run.append("deletion_log", deleted)
-            run.replace("facts", remaining, saved.keys("facts"))
+    with saved.begin() as run:
+        stored = run.read("facts")
+        sizes = stored.groupBy(*DOCUMENT).agg(F.count("*").alias("n_deleted"))
+        deleted = stage(join_on(sizes, stage(documents), BY_DOCUMENT, "semi"))
+        run.append("deletion_log", deleted)
+        if not deleted.isEmpty():
+            remaining = join_skewed(stored, deleted.select(*DOCUMENT), BY_DOCUMENT, "anti")
+            run.replace("facts", remaining, run.index.tables["facts"].keys)
     return deleted

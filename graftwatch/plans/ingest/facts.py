@@ -4,7 +4,6 @@ Records are paired with their entry codes before they are spread into fields, so
 a row per record and not per fact. All that is known per file travels in a small table, the field plan.
 """
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -127,7 +126,7 @@ def field_plan(manifest: DataFrame, field_metadata: DataFrame) -> DataFrame:
     )
 
 
-def spread_fields(parsed: DataFrame, fields: DataFrame, join: Callable[..., DataFrame] = join_skewed) -> DataFrame:
+def spread_fields(parsed: DataFrame, fields: DataFrame) -> DataFrame:
     """Pair the kept value records with their entry records, and emit the facts of the field plan.
 
     A record is paired on patient and document, whatever its container; several partners multiply its facts.
@@ -141,7 +140,7 @@ def spread_fields(parsed: DataFrame, fields: DataFrame, join: Callable[..., Data
     entries = kept.select(
         F.col("file_id").alias("entries_id"), "patient_id", "document_id", F.col("cells").alias("entry_cells")
     ).join(routes, "entries_id", "semi")
-    paired = join(values, entries, _PAIRING_KEY, "left")
+    paired = join_skewed(values, entries, _PAIRING_KEY, "left")
     return (
         join_on(paired, broadcast_if_small(fields), ["file_id", "entries_id"])
         .where((F.col("copy_no") == 1) | F.col("entry_cells").isNotNull())
@@ -196,7 +195,7 @@ class FormImport:
         n_facts = dict(per_field.groupBy("export_dir").sum("count").collect())
         if tiny := [name for name, at_least in n_facts.items() if at_least < MIN_FACTS_PER_EXPORT]:
             is_tiny = F.col("export_dir").isin(tiny)
-            facts = spread_fields(self._parsed_where(is_tiny), self.fields.where(is_tiny), join=join_on)
+            facts = spread_fields(stage(self._parsed_where(is_tiny)), self.fields.where(is_tiny))
             n_facts |= dict(facts.groupBy("export_dir").count().collect())
         return sorted(name for name, count in n_facts.items() if count >= MIN_FACTS_PER_EXPORT)
 
@@ -206,9 +205,11 @@ class FormImport:
     def facts(self, which: Column | None = None) -> DataFrame:
         """The facts of the accepted exports, each with its ``export_dir``; optionally of some files only."""
         wanted = self.is_accepted() if which is None else self.is_accepted() & which
-        return label_entries(spread_fields(self._parsed_where(wanted), self.fields.where(wanted)), self.dictionary)
+        parsed = self.parsed if which is None else stage(self._parsed_where(wanted))
+        return label_entries(spread_fields(parsed, self.fields.where(wanted)), self.dictionary)
 
     def _parsed_where(self, which: Column) -> DataFrame:
-        """The parsed records of at least these files."""
         files = self.files.where(which)
-        return self.parsed if self._parse_once else parse_forms(self.deliveries.records(files), files)
+        if self._parse_once:
+            return self.parsed.join(broadcast_if_small(files.select("file_id")), "file_id", "semi")
+        return parse_forms(self.deliveries.records(files), files)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwatch.functions.facts import form_section
 from graftwatch.plans.ingest.checks import quarantined_records, unusable_files
 from graftwatch.plans.ingest.facts import FormImport
 from graftwatch.plans.ingest.persons import person_attributes
@@ -91,9 +92,7 @@ def import_progress(saved: TableSet) -> DataFrame:
     return saved.read(LEDGER).join(stored, "export_dir", "left").fillna(0)
 
 
-def _write_tables(
-    write: Callable[[str, DataFrame], None], exports: ExportFolder, forms: FormImport, names: Collection[str]
-) -> None:
+def _write_tables(write: Callable[..., None], exports: ExportFolder, forms: FormImport, names: Collection[str]) -> None:
     builders = {
         "facts": forms.facts,
         "person_attributes": lambda: person_attributes(forms),
@@ -102,7 +101,9 @@ def _write_tables(
         "malformed_sidecar_records": exports.malformed_sidecar_records,
         LEDGER: lambda: _ledger(exports, forms),
     }
-    run_together(exports.spark, *(partial(write, name, builders[name]()) for name in names))
+    # With each section in files of its own, a report's filter on the file path lets Parquet skip the others.
+    folders = {"facts": {"section": form_section()}}
+    run_together(exports.spark, *(partial(write, name, builders[name](), folders=folders.get(name)) for name in names))
 
 
 def _ledger(exports: ExportFolder, forms: FormImport) -> DataFrame:

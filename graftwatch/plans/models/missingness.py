@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwatch.functions.facts import is_missing, is_required, on_enrolment_form, on_visit_form
+from graftwatch.functions.facts import form_section, is_missing, is_required
 from graftwatch.model import ENROLMENT
 from graftwatch.plans.completeness.rates import form_gap_counts, pooled
 from graftwatch.plans.models.logistic import RateModel
@@ -46,11 +46,7 @@ def completeness_clusters(facts: DataFrame, n_clusters: int = 4, restarts: int =
     K-means runs on the distinct points, weighted by how many enrolments share each, and the best of several
     starts is kept. Enrolments that lack one of the three sorts of form are left out.
     """
-    sorts = {
-        "general_share": on_enrolment_form(),
-        "visit_share": ~on_enrolment_form() & on_visit_form(),
-        "other_share": ~on_enrolment_form() & ~on_visit_form(),
-    }
+    sorts = {f"{section}_share": form_section() == section for section in ("general", "visit", "other")}
     shares = stage(
         facts.where(is_required())
         .groupBy(*ENROLMENT)

@@ -1,8 +1,9 @@
 """Enrolment over time. Weeks start on Sunday; windows only ever see one row per centre and week."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from graftwatch.functions.dates import entry_date, week_start
@@ -10,18 +11,15 @@ from graftwatch.functions.facts import on_enrolment_form
 from graftwatch.model import ENROLMENT
 
 
-def _by_week():
-    return Window.partitionBy("center").orderBy(F.asc_nulls_last("week_start"))
-
+def enrolment_entries(facts: DataFrame) -> DataFrame:
+    """The enrolment and the entry date, as text, of every fact of an enrolment form."""
+    return facts.where(on_enrolment_form()).select(*ENROLMENT, "recorded_on")
 
-def weekly_entries(facts: DataFrame, *keys: str) -> DataFrame:
-    """Count the distinct pairs of enrolment and entry date text per week. Also works on a stream.
 
-    An unreadable entry date gives a null week.
-    """
-    entries = facts.where(on_enrolment_form()).select(*ENROLMENT, "recorded_on").dropDuplicates()
+def weekly_entries(distinct_entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count ``enrolment_entries`` per key and week. An unreadable entry date gives a null week."""
     week = week_start(entry_date(F.col("recorded_on"))).alias("week_start")
-    return entries.groupBy(*keys, week).agg(F.count("*").alias("n"))
+    return distinct_entries.groupBy(*keys, week).agg(F.count("*").alias("n"))
 
 
 def enrolment_trend(facts: DataFrame) -> DataFrame:
@@ -29,7 +27,8 @@ def enrolment_trend(facts: DataFrame) -> DataFrame:
 
     A patient whose form has two entry dates counts twice, so the curve can end above ``cohort_counts``.
     """
-    return weekly_entries(facts, "center").withColumn("cumulative", F.sum("n").over(_by_week()))
+    weeks = weekly_entries(enrolment_entries(facts).distinct(), ["center"])
+    return weeks.withColumn("cumulative", F.sum("n").over(_by_week()))
 
 
 def weekly_starts(facts: DataFrame) -> DataFrame:
@@ -93,3 +92,7 @@ def forecast(starts: DataFrame, last_week: date, weeks_fitted: int = 104, weeks_
         .withColumn("forecast_total", F.col("enrolled") + F.sum("forecast_new").over(_by_week()))
         .select("center", "week_start", "slope", "forecast_new", "forecast_total")
     )
+
+
+def _by_week() -> WindowSpec:
+    return Window.partitionBy("center").orderBy(F.asc_nulls_last("week_start"))

@@ -1,8 +1,9 @@
 """What the fields really hold. Every report here counts all facts, repeats included."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftwatch.functions.aggregates import frequent_items, sum_where
 from graftwatch.functions.dates import form_date
 from graftwatch.functions.facts import is_final, is_missing
 from graftwatch.functions.text import as_number
@@ -14,8 +15,6 @@ from graftwatch.scratch import stage
 from graftwatch.sources.manifest import with_form
 from graftwatch.study import TRANSPLANT_COHORT, Study
 
-_TRACKED_VALUES = 2000
-
 
 def entry_code_contradictions(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
     """Per centre, form and field: how often the entry code is at odds with the value, absent or unexplained."""
@@ -65,21 +64,17 @@ def field_profile(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFra
     """
     value, n = F.col("field_value"), F.col("count")
     per_value = with_form(facts, study).groupBy("form", "field_name", value).count()
-
-    def facts_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, n).otherwise(0))
-
     return (
         with_evaluated(per_value, number=as_number(value), day=form_date(value))
         .groupBy("form", "field_name")
         .agg(
             F.sum(n).alias("n_facts"),
-            facts_where(value.isNull()).alias("n_null"),
+            sum_where(n, value.isNull()).alias("n_null"),
             F.count(value).alias("n_distinct"),
-            facts_where(F.col("number").isNotNull()).alias("n_numbers"),
+            sum_where(n, F.col("number").isNotNull()).alias("n_numbers"),
             F.min("number").alias("min_number"),
             F.max("number").alias("max_number"),
-            facts_where(F.col("day").isNotNull()).alias("n_dates"),
+            sum_where(n, F.col("day").isNotNull()).alias("n_dates"),
             F.min("day").alias("min_date"),
             F.max("day").alias("max_date"),
             F.max(F.length(value)).alias("max_length"),
@@ -91,9 +86,9 @@ def field_profile(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFra
 def frequent_values(facts: DataFrame, share: float = 0.015) -> DataFrame:
     """The values that make up about ``share`` of their field or more, from a frequent-items sketch per field.
 
-    The sketch has a fixed size, and its counts are off by less than 0.2% of the field's values.
+    The sketch has a fixed size, and its counts are off by less than a sixth of that share.
     """
-    top = F.call_function("approx_top_k", F.col("field_value"), F.lit(int(2 / share)), F.lit(_TRACKED_VALUES))
+    top = frequent_items(F.col("field_value"), one_in=int(2 / share))
     return (
         facts.where(F.col("field_value").isNotNull())
         .groupBy("field_name")

@@ -7,6 +7,7 @@ and once for each meaning that the code lists give its type. Samples of unknown
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwatch.functions.aggregates import sum_where
 from graftwatch.functions.facts import is_final
 from graftwatch.functions.text import as_integer, first_match
 from graftwatch.model import ENROLMENT, SAMPLE_FORMS, STATUS_CREATED
@@ -69,9 +70,9 @@ def sample_register(samples: DataFrame, types: DataFrame, roster: DataFrame) ->
     return _decoded(join_skewed(distinct, roster, ["patient_id"], "left", key_source=samples), types)
 
 
-def distinct_final_samples(samples: DataFrame) -> DataFrame:
-    """The final samples without their unchanged redeliveries. Also works on a stream."""
-    return final_samples(samples).select(*REGISTERED_COLUMNS).dropDuplicates()
+def registered_final_samples(samples: DataFrame) -> DataFrame:
+    """The final samples cut down to the columns in which an unchanged redelivery equals its original."""
+    return final_samples(samples).select(*REGISTERED_COLUMNS)
 
 
 def inventory(distinct_samples: DataFrame, types: DataFrame, roster: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def inventory(distinct_samples: DataFrame, types: DataFrame, roster: DataFrame)
 
 def placed_counts(samples: DataFrame, types: DataFrame, roster: DataFrame) -> DataFrame:
     """The ``inventory`` of those final rows of the register that have both a centre and an organ."""
-    return inventory(distinct_final_samples(samples), types, roster).where(is_placed())
+    return inventory(registered_final_samples(samples).distinct(), types, roster).where(is_placed())
 
 
 def is_placed() -> Column:
@@ -111,8 +112,8 @@ def type_by_organ(marginals: DataFrame, study: Study = TRANSPLANT_COHORT) -> Dat
 
 def totals(marginals: DataFrame) -> DataFrame:
     """One row for each kind, even one without samples."""
-    sums = [F.sum(F.when(F.col("kind") == kind, F.col("n"))).alias(kind) for kind in SAMPLE_FORMS]
-    return _by_organ(marginals).agg(*sums).fillna(0).unpivot([], list(SAMPLE_FORMS), "kind", "n")
+    sums = [sum_where(F.col("n"), F.col("kind") == kind).alias(kind) for kind in SAMPLE_FORMS]
+    return _by_organ(marginals).agg(*sums).unpivot([], list(SAMPLE_FORMS), "kind", "n")
 
 
 def _decoded(samples: DataFrame, types: DataFrame) -> DataFrame:

@@ -30,10 +30,10 @@ def delivered_tubes(samples: DataFrame, files: DataFrame) -> DataFrame:
 
 def merge_tubes(saved: TableSet, delivered: DataFrame) -> None:
     """Merge ``delivered_tubes`` into the stored table. Only the tubes that they name are written."""
-    if _TABLE in saved.names():
-        touched = saved.read(_TABLE).join(delivered.select(*TUBE).distinct(), TUBE, "semi")
-        delivered = delivered.unionByName(touched.withColumn("file_id", F.explode("file_ids")).drop("file_ids"))
     with saved.begin() as run:
+        if run.has(_TABLE):
+            touched = run.read(_TABLE).join(delivered.select(*TUBE).distinct(), TUBE, "semi")
+            delivered = delivered.unionByName(touched.withColumn("file_id", F.explode("file_ids")).drop("file_ids"))
         run.upsert(_TABLE, _tube_states(delivered), TUBE)
 
 

@@ -7,10 +7,12 @@ leaves the earlier tables as they were. Nothing that an earlier run wrote is ove
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,10 +35,38 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+Folders = Mapping[str, Column] | None
+"""Named expressions whose values each get a subfolder. They are not columns of the table, because a folder
+name can tell neither null from empty text nor ``007`` from a number."""
+
 _INDEX_FOLDER = "_index"
 _RUN_PREFIX = "run-"
 
 
+@dataclass
+class Table:
+    """Where a table lies. If it has ``keys``, the rows of a later part replace those with the same keys."""
+
+    schema: dict
+    keys: list[str]
+    parts: list[str] = field(default_factory=list)
+
+
+@dataclass
+class Index:
+    """The state of a table set after one run."""
+
+    version: int = 0
+    batch_id: int = -1
+    tables: dict[str, Table] = field(default_factory=dict)
+    handouts: dict[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        fields = json.loads(text)
+        return cls(**fields | {"tables": {name: Table(**table) for name, table in fields["tables"].items()}})
+
+
 class TableSet:
     """Named tables under one path. One job writes a set at a time; a second writer fails when it publishes."""
 
@@ -44,85 +74,80 @@ class TableSet:
         self.spark = spark
         self.location = Location(spark, path)
 
-    def names(self) -> list[str]:
-        return sorted(self.index()["tables"])
+    def index(self) -> Index:
+        """The newest published index."""
+        folder = self.location / _INDEX_FOLDER
+        published = folder.names()
+        return Index.from_json((folder / published[-1]).read_text()) if published else Index()
 
-    def keys(self, name: str) -> list[str]:
-        """The keys of which the table holds only one version each; none if it was written without."""
-        return self.index()["tables"][name]["keys"]
+    def names(self) -> list[str]:
+        return sorted(self.index().tables)
 
     def read(self, name: str) -> DataFrame:
         """The table as it stands now. Later runs do not change what the returned DataFrame holds."""
         return _read(self.location, self.index(), name)
 
-    def replace(self, **tables: DataFrame) -> "TableSet":
+    def replace(self, **tables: DataFrame) -> Self:
         """Save these tables together, in place of their earlier versions."""
         with self.begin() as run:
             run_together(self.spark, *(partial(run.replace, name, rows) for name, rows in tables.items()))
         return self
 
-    def begin(self, batch_id: int | None = None) -> "Run":
-        """Start a change. A stream passes its batch number, so that ``has_batch`` can spot a replay."""
-        return Run(self, batch_id)
-
-    def has_batch(self, batch_id: int) -> bool:
-        return batch_id <= self.index()["batch_id"]
+    def begin(self) -> "Run":
+        return Run(self)
 
     def folders(self, name: str) -> list[str]:
         """Where the files of a table, or of a hand-out, lie."""
         index = self.index()
-        parts = [index["handouts"][name]] if name in index["handouts"] else index["tables"][name]["parts"]
+        parts = [index.handouts[name]] if name in index.handouts else index.tables[name].parts
         return [f"{self.location.path}/{part}" for part in parts]
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and unfinished runs, which nothing current reads from."""
+        """The folders of replaced and of unpublished runs. Ask only while no job is writing the set."""
         index = self.index()
-        parts = [part for table in index["tables"].values() for part in table["parts"]]
-        used = {part.split("/")[0] for part in (*parts, *index["handouts"].values())}
+        parts = [part for table in index.tables.values() for part in table.parts]
+        used = {part.split("/")[0] for part in (*parts, *index.handouts.values())}
         runs = [name for name in self.location.names() if name.startswith(_RUN_PREFIX)]
         return [f"{self.location.path}/{name}" for name in runs if name not in used]
 
-    def index(self) -> dict:
-        """The newest published index."""
-        folder = self.location / _INDEX_FOLDER
-        published = folder.names()
-        if not published:
-            return {"version": 0, "batch_id": -1, "tables": {}, "handouts": {}}
-        return json.loads((folder / published[-1]).read_text())
-
 
 class Run:
-    """One change to a table set. As a context manager it publishes on success and cleans up on failure."""
+    """One change to a table set. As a context manager it publishes on success and cleans up on failure.
+
+    Attributes:
+        index: The state that the run started from, with its changes so far.
+    """
 
-    def __init__(self, tables: TableSet, batch_id: int | None) -> None:
+    def __init__(self, tables: TableSet) -> None:
+        self.index = tables.index()
+        self.index.version += 1
         self._root = tables.location
-        self._index = tables.index()
-        self._index["version"] += 1
-        if batch_id is not None:
-            self._index["batch_id"] = batch_id
-        self._folder = self._root.new_folder(f"{_RUN_PREFIX}{self._index['version']:06d}")
+        self._folder = self._root.new_folder(f"{_RUN_PREFIX}{self.index.version:06d}")
 
-    def __enter__(self) -> "Run":
+    def __enter__(self) -> Self:
         return self
 
-    def __exit__(self, error_type, error, traceback) -> None:
+    def __exit__(self, error_type: type[BaseException] | None, *details: object) -> None:
         if error_type is None:
             self.publish()
         else:
             self._folder.remove()
 
+    def has(self, name: str) -> bool:
+        return name in self.index.tables
+
     def read(self, name: str) -> DataFrame:
-        """The table as this run will publish it."""
-        return _read(self._root, self._index, name)
+        """The table as this run would publish it now."""
+        return _read(self._root, self.index, name)
 
-    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = (), folder_per: str | None = None) -> None:
-        """Write a table anew, optionally with a subfolder for each value of the column ``folder_per``."""
-        self._index["tables"].pop(name, None)
-        self._add_part(name, rows, keys, folder_per)
+    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = (), folders: Folders = None) -> None:
+        """Write a table anew. Give ``keys`` if later runs are to ``upsert`` into it."""
+        self.index.tables.pop(name, None)
+        self._add_part(name, rows, keys, folders)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, folders: Folders = None) -> None:
         """Add rows to a table without touching those it has."""
-        self._add_part(name, rows)
+        self._add_part(name, rows, folders=folders)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` take the place of all stored rows with the same keys.
@@ -131,27 +156,26 @@ class Run:
         have piled up, the merged table is written out.
         """
         self._add_part(name, rows, keys)
-        if len(self._index["tables"][name]["parts"]) >= MAX_UPSERT_PARTS:
+        if len(self.index.tables[name].parts) >= MAX_UPSERT_PARTS:
             self.replace(name, self.read(name), keys)
 
-    def hand_out(self, name: str, rows: DataFrame, folder_per: str) -> None:
+    def hand_out(self, name: str, rows: DataFrame, folders: Folders) -> None:
         """Write a list for people to work through, in the ``;``-separated format of the exports."""
-        _writer(rows, folder_per).options(**CSV_OPTIONS).csv(f"{self._folder.path}/{name}")
-        self._index["handouts"][name] = f"{self._folder.name}/{name}"
+        _writer(rows, folders).options(**CSV_OPTIONS).csv(f"{self._folder.path}/{name}")
+        self.index.handouts[name] = f"{self._folder.name}/{name}"
 
     def publish(self) -> None:
         draft = self._folder / "index.json"
-        draft.create_text(json.dumps(self._index))
-        draft.move_to(self._root / _INDEX_FOLDER / f"{self._index['version']:012d}.json")
+        draft.create_text(json.dumps(asdict(self.index)))
+        draft.move_to(self._root / _INDEX_FOLDER / f"{self.index.version:012d}.json")
 
-    def _add_part(self, name: str, rows: DataFrame, keys: Sequence[str] = (), folder_per: str | None = None) -> None:
-        new_table = {"schema": rows.schema.jsonValue(), "keys": list(keys), "parts": []}
-        table = self._index["tables"].setdefault(name, new_table)
-        if table["keys"] != list(keys):
-            raise ValueError(f"The table {name} has the keys {table['keys']}, not {list(keys)}")
-        part = f"{self._folder.name}/{name}-{len(table['parts'])}"
-        _writer(rows, folder_per).parquet(f"{self._root.path}/{part}")
-        table["parts"].append(part)
+    def _add_part(self, name: str, rows: DataFrame, keys: Sequence[str] = (), folders: Folders = None) -> None:
+        table = self.index.tables.setdefault(name, Table(rows.schema.jsonValue(), list(keys)))
+        if table.keys != list(keys):
+            raise ValueError(f"The table {name} has the keys {table.keys}, not {list(keys)}")
+        part = f"{self._folder.name}/{name}-{len(table.parts)}"
+        _writer(rows, folders).parquet(f"{self._root.path}/{part}")
+        table.parts.append(part)
 
 
 def result_set(spark: SparkSession, result_dir: str | None, name: str) -> TableSet:
@@ -161,8 +185,13 @@ def result_set(spark: SparkSession, result_dir: str | None, name: str) -> TableS
 
 def read_results(spark: SparkSession, result_dir: str) -> dict[str, dict[str, DataFrame]]:
     """Every table of every set in a result folder, by the name of the set and then of the table."""
-    sets = {name: result_set(spark, result_dir, name) for name in Location(spark, result_dir).names(True)}
-    return {name: {table: saved.read(table) for table in saved.names()} for name, saved in sets.items()}
+
+    def read_set(root: Location) -> dict[str, DataFrame]:
+        index = TableSet(spark, root.path).index()
+        return {name: _read(root, index, name) for name in index.tables}
+
+    folder = Location(spark, result_dir)
+    return {name: read_set(folder / name) for name in folder.names(folders_only=True)}
 
 
 def register_results(spark: SparkSession, result_dir: str) -> None:
@@ -172,23 +201,21 @@ def register_results(spark: SparkSession, result_dir: str) -> None:
             table.createOrReplaceTempView(f"{set_name}_{name}")
 
 
-def _writer(rows: DataFrame, folder_per: str | None) -> DataFrameWriter:
-    """Folders are named after a copy of the column, because a folder name cannot tell null from empty text."""
-    if folder_per is None:
-        return rows.write
-    return rows.withColumn(f"for_{folder_per}", F.col(folder_per)).write.partitionBy(f"for_{folder_per}")
+def _writer(rows: DataFrame, folders: Folders) -> DataFrameWriter:
+    return rows.withColumns(dict(folders)).write.partitionBy(*folders) if folders else rows.write
 
 
-def _read(root: Location, index: dict, name: str) -> DataFrame:
-    if name not in index["tables"]:
+def _read(root: Location, index: Index, name: str) -> DataFrame:
+    if name not in index.tables:
         raise FileNotFoundError(f"No table {name} has been saved in {root.path}")
-    table = index["tables"][name]
-    paths = [f"{root.path}/{part}" for part in table["parts"]]
-    reader = root.spark.read.schema(StructType.fromJson(table["schema"])).option("recursiveFileLookup", "true")
-    if not table["keys"] or len(paths) == 1:
+    table = index.tables[name]
+    paths = [f"{root.path}/{part}" for part in table.parts]
+    reader = root.spark.read.schema(StructType.fromJson(table.schema)).option("recursiveFileLookup", "true")
+    if not table.keys or len(paths) == 1:
         return reader.parquet(*paths)
 
-    parts = [reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths)]
-    changed = union_all(parts[1:]).groupBy(*table["keys"]).agg(F.max("_part").alias("_newest"))
-    versions = join_skewed(union_all(parts), changed, table["keys"], "left")
-    return versions.where(F.col("_part") == F.coalesce("_newest", F.lit(0))).drop("_part", "_newest")
+    *earlier, newest = (reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths))
+    changed = union_all([*earlier[1:], newest]).groupBy(*table.keys).agg(F.max("_part").alias("_changed_in"))
+    versions = join_skewed(union_all(earlier), changed, table.keys, "left")
+    current = versions.where(F.col("_part") == F.zeroifnull("_changed_in")).drop("_changed_in")
+    return current.union(newest).drop("_part")

@@ -29,14 +29,24 @@ def live_import(records: DataFrame, deliveries: Deliveries, saved: TableSet) ->
         arrived = stage(parse_forms(batch, files, keep=("export_dir", "file_path")))
         run.append("quarantine", arrived.where(F.col("status").isNull()).select(*batch.columns))
         kept = arrived.where(is_kept()).drop("record_text")
+        affected = kept.union(_of_same_documents(run.read("records"), kept)) if run.has("records") else kept
         run.append("records", kept)
-        affected = _of_same_documents(run.read("records"), kept) if "records" in saved.names() else kept
         facts = spread_fields(affected.drop("export_dir", "file_path"), fields)
         run.upsert("facts", label_entries(facts, dictionary), DELIVERED_DOCUMENT)
 
     return LiveTable(records, "append", saved, "facts", rebuild)
 
 
+def facts_per_file(facts: DataFrame) -> DataFrame:
+    """How far each file has come: its facts so far, and how many have an entry code, a label or no value."""
+    return facts.groupBy("export_dir", "file_path").agg(
+        F.count("*").alias("n_facts"),
+        F.count("entry_code").alias("n_coded"),
+        F.count("entry_label").alias("n_labelled"),
+        F.count_if(F.col("field_value").isNull()).alias("n_null_values"),
+    )
+
+
 def _of_same_documents(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The names of a batch's few exports let Parquet skip the stored records of all the others."""
     exports = [row.export_dir for row in arrived.select("export_dir").distinct().collect()]

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from graftwatch.model import SCHEMAS
@@ -44,15 +46,37 @@ class LiveTable:
     apply: Callable[[Run, DataFrame], object]
 
     @classmethod
-    def replacing(cls, result: DataFrame, saved: TableSet, name: str) -> "LiveTable":
+    def replacing(cls, result: DataFrame, saved: TableSet, name: str) -> Self:
         """For an aggregate with few rows, which is written whole after each batch."""
         return cls(result, "complete", saved, name, lambda run, rows: run.replace(name, rows))
 
     @classmethod
-    def upserting(cls, result: DataFrame, saved: TableSet, name: str, keys: tuple[str, ...]) -> "LiveTable":
+    def upserting(cls, result: DataFrame, saved: TableSet, name: str, keys: tuple[str, ...]) -> Self:
         """For an aggregate that grows with the cohort, of which only the changed rows are written."""
         return cls(result, "update", saved, name, lambda run, rows: run.upsert(name, rows, keys))
 
+    @classmethod
+    def counting_distinct(
+        cls, rows: DataFrame, count: Callable[[DataFrame], DataFrame], saved: TableSet, name: str
+    ) -> Self:
+        """For counts ``n`` in which a row counts once, however often and however far apart it arrives.
+
+        ``count`` is applied to the rows that a batch is the first to bring, and added to the stored counts.
+        These rows are found by an aggregation, which unlike ``dropDuplicates`` collapses copies before the
+        shuffle: a row is new if it has only ever been seen at one batch time.
+        """
+
+        def add(run: Run, new_rows: DataFrame) -> None:
+            counts = count(new_rows)
+            if run.has(name):
+                keys = [column for column in counts.columns if column != "n"]
+                counts = counts.unionByName(run.read(name)).groupBy(*keys).agg(F.sum("n").alias("n"))
+            run.replace(name, counts)
+
+        is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+        seen = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*rows.columns).agg(is_new)
+        return cls(seen.where("_is_new").drop("_is_new"), "update", saved, name, add)
+
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, and stop."""
         self._start(availableNow=True).awaitTermination()
@@ -84,11 +108,12 @@ class LiveTable:
                 conf.unset(key)
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        if self.saved.has_batch(batch_id):
+        if batch_id <= self.saved.index().batch_id:
             # The batch still has to run, or the stream's state would not take it in.
             rows.write.format("noop").mode("append").save()
             return
-        with transient_scratch(), self.saved.begin(batch_id) as run:
+        with transient_scratch(), self.saved.begin() as run:
+            run.index.batch_id = batch_id
             self.apply(run, rows)
 
 

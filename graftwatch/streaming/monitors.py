@@ -1,5 +1,7 @@
 """Live versions of the reports. Each takes streams from ``read_feed`` and a table set of its own."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +11,19 @@ from graftwatch.model import BY_DOCUMENT, DOCUMENT, ENROLMENT
 from graftwatch.operators.rows import with_evaluated
 from graftwatch.plans.completeness.rates import gap_counts, missing_pct
 from graftwatch.plans.followup.timelines import events, on_time_flags, timelines
-from graftwatch.plans.population.recruitment import weekly_entries
-from graftwatch.plans.samples.register import distinct_final_samples, inventory
+from graftwatch.plans.population.recruitment import enrolment_entries, weekly_entries
+from graftwatch.plans.samples.register import inventory, registered_final_samples
 from graftwatch.scratch import stage
 from graftwatch.sources.deliveries import stack_samples
-from graftwatch.sources.store import Run, TableSet
+from graftwatch.sources.store import TableSet
 from graftwatch.streaming.live_table import LiveTable
 from graftwatch.study import STANDARD_SCHEDULE, Schedule
 
 
 def enrolment_counts(facts: DataFrame, saved: TableSet) -> LiveTable:
     """Enrolment forms per centre, organ and week of entry. A redelivered form counts once."""
-    return LiveTable.replacing(weekly_entries(facts, "center", "organ"), saved, "enrolment_counts")
+    count = partial(weekly_entries, keys=("center", "organ"))
+    return LiveTable.counting_distinct(enrolment_entries(facts), count, saved, "enrolment_counts")
 
 
 def completeness_windows(facts: DataFrame, saved: TableSet, weeks: int = 4) -> LiveTable:
@@ -74,20 +77,11 @@ def sample_inventory(
 ) -> LiveTable:
     """Final samples per kind, centre, organ and type, those of unknown patients included.
 
-    The stream only drops the samples that it has seen before. The new ones of each batch are counted as in
-    the batch report and added to the stored counts. ``types`` and ``roster`` are read once, here.
+    ``types`` and ``roster`` are read once, here, and not again for every batch.
     """
-    name = "sample_inventory"
-    types, roster = stage(types), stage(roster)
-
-    def add(run: Run, new_samples: DataFrame) -> None:
-        counts = inventory(new_samples, types, roster)
-        if name in saved.names():
-            keys = [column for column in counts.columns if column != "n"]
-            counts = counts.unionByName(saved.read(name)).groupBy(*keys).agg(F.sum("n").alias("n"))
-        run.replace(name, counts)
-
-    return LiveTable(distinct_final_samples(stack_samples(blood, other)), "append", saved, name, add)
+    count = partial(inventory, types=stage(types), roster=stage(roster))
+    samples = registered_final_samples(stack_samples(blood, other))
+    return LiveTable.counting_distinct(samples, count, saved, "sample_inventory")
 
 
 def upload_sessions(files: DataFrame, saved: TableSet, gap: str = "60 minutes") -> LiveTable:

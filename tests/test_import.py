@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from graftwatch import Study
 from graftwatch.cli import main
 from graftwatch.definitions import sql_definition
 from graftwatch.plans.dashboard.jobs import refresh_dashboard
@@ -109,6 +110,15 @@ def test_repeats_multiply_facts_and_tiny_exports_are_dropped(spark, tmp_path):
     )
 
 
+def test_another_study_brings_its_own_centres_organs_and_forms(spark, tmp_path):
+    study = Study(center_rules=(("HDP", "HDP"),), organ_rules=(("Darm", "Darm"),), clinical_forms=("Diet",))
+    general = bundle("P;1;0;2;a;b\n", "", "A;Ja\nB;Ja\n")
+    diet = {path.replace("General_information", "Darm/Diet"): text for path, text in general.items()}
+    exports = ExportFolder(spark, write_files(tmp_path, export("HDP", general | diet)), study)
+    facts = FormImport(exports).facts().select("center", "organ", "file_path")
+    assert_rows(facts, [("HDP", "Darm", "Darm/Diet.csv")] * 2)
+
+
 def test_nothing_is_written_if_no_export_gives_facts(spark, tmp_path, caplog):
     (tmp_path / "in").mkdir()
     numbers = refresh_dashboard(spark, str(tmp_path / "in"), str(tmp_path / "out"))

@@ -69,8 +69,8 @@ def test_upserts_replace_whole_keys_and_are_compacted(spark, saved, monkeypatch)
 def test_folders_per_value_keep_null_and_empty_text_apart(spark, saved):
     rows = [("007", "x"), (None, "y"), ("", "z")]
     with saved.begin() as run:
-        run.replace("full", pairs(spark, *rows), folder_per="key")
-        run.replace("empty", pairs(spark), folder_per="key")
+        run.replace("full", pairs(spark, *rows), folders={"for_key": F.col("key")})
+        run.replace("empty", pairs(spark), folders={"for_key": F.col("key")})
     assert_rows(saved.read("full"), rows)
     assert_rows(saved.read("empty"), [])
     assert (Path(saved.folders("full")[0]) / "for_key=007").is_dir()
@@ -78,7 +78,8 @@ def test_folders_per_value_keep_null_and_empty_text_apart(spark, saved):
 
 def test_hand_outs_use_the_format_of_the_exports(spark, saved):
     with saved.begin() as run:
-        run.hand_out("list", pairs(spark, ("HD", None), ("HD", ' ä;"b"')).coalesce(1), folder_per="key")
+        rows = pairs(spark, ("HD", None), ("HD", ' ä;"b"')).coalesce(1)
+        run.hand_out("list", rows, folders={"for_key": F.col("key")})
     (file,) = Path(saved.folders("list")[0]).glob("for_key=HD/*.csv")
     assert file.read_text(encoding="utf-8") == 'key;value\nHD;NA\nHD;" ä;""b"""\n'
 
