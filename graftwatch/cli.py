@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     resume = commands.add_parser("import", help="import the exports that have not been imported yet")
     resume.add_argument("input_dir")
     resume.add_argument("result_dir")
+    resume.add_argument("--quiet-hours", type=float, default=0, help="skip exports with a file younger than this")
     resume.set_defaults(run=_import)
 
     check = commands.add_parser("check", help="list the problems of the exports' files, without importing")
@@ -84,7 +85,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(f"New exports: {', '.join(import_new_exports(spark, args.input_dir, args.result_dir)) or 'none'}")
+    names = import_new_exports(spark, args.input_dir, args.result_dir, quiet_for=timedelta(hours=args.quiet_hours))
+    print(f"New exports: {', '.join(names) or 'none'}")
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -18,8 +18,8 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def qualified(self) -> str:
-        """The absolute path with its scheme, such as ``hdfs://cluster/exports``."""
-        return self._fs.makeQualified(self._hadoop_path).toString()
+        """Where an existing path really lies, mount points resolved, such as ``hdfs://cluster/exports``."""
+        return self._fs.resolvePath(self._hadoop_path).toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)

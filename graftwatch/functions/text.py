@@ -25,7 +25,7 @@ def within(value: Column, low: float, high: float) -> Column:
 
 
 def without_leading_zeros(text: Column) -> Column:
-    return F.ltrim(text, F.lit("0"))
+    return F.regexp_replace(text, r"\A0+", "")
 
 
 def first_match(

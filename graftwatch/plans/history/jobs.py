@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from graftwatch.model import BY_DOCUMENT, DOCUMENT
 from graftwatch.operators.joins import join_on, join_skewed
 from graftwatch.operators.latest import keep_latest
-from graftwatch.plans.history.versions import CELL, dated, value_history
+from graftwatch.plans.history.versions import CELL, dated, delivered_values, value_history
 from graftwatch.plans.ingest.facts import is_kept, parse_forms
 from graftwatch.scratch import stage, transient_scratch
 from graftwatch.sources.deliveries import Deliveries
@@ -38,7 +38,7 @@ def merge_history(saved: TableSet, facts: DataFrame) -> DataFrame:
     with saved.begin() as run:
         if run.has("history"):
             touched = join_on(run.read("history"), delivered.select(*DOCUMENT).distinct(), BY_DOCUMENT, "semi")
-            delivered = delivered.union(touched.select(*CELL, "field_value", F.explode("delivered_on")))
+            delivered = delivered.union(delivered_values(touched))
         run.upsert("history", value_history(delivered), BY_DOCUMENT)
     return saved.read("history")
 

@@ -22,22 +22,38 @@ def dated(facts: DataFrame) -> DataFrame:
 def value_history(facts: DataFrame) -> DataFrame:
     """Every value that a field of a document has held, numbered, with the dates between which it was valid.
 
-    Of conflicting values in one delivery the greatest counts. ``delivered_on`` lists the deliveries that
-    carried a version, which is what lets a late delivery be merged into the middle of the history.
+    Of conflicting values in one delivery the greatest counts. ``delivered_on`` lists all deliveries of the
+    field, unchanged ones too, which is what lets a late delivery be merged into the middle of the history.
     """
-    by_date = Window.partitionBy(*CELL).orderBy("export_date")
+    cell = Window.partitionBy(*CELL).orderBy("export_date")
+    whole_cell = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     value = F.col("field_value")
-    starts_version = (F.row_number().over(by_date) == 1) | ~value.eqNullSafe(F.lag(value).over(by_date))
+    starts_version = F.lag("export_date").over(cell).isNull() | ~value.eqNullSafe(F.lag(value).over(cell))
     return (
         dated(facts)
         .groupBy(*CELL, "export_date")
         .agg(F.max(value).alias("field_value"))
-        .withColumn("starts_version", starts_version)
-        .withColumn("version_no", F.count_if("starts_version").over(by_date).cast("int"))
-        .groupBy(*CELL, "version_no", "field_value")
-        .agg(F.min("export_date").alias("valid_from"), F.collect_list("export_date").alias("delivered_on"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*CELL).orderBy("version_no")))
-        .select(*DOCUMENT, "field_name", "version_no", "field_value", "valid_from", "valid_to", "delivered_on")
+        .withColumns({"starts_version": starts_version, "delivered_on": F.collect_list("export_date").over(whole_cell)})
+        .where("starts_version")
+        .select(
+            *DOCUMENT,
+            "field_name",
+            F.row_number().over(cell).alias("version_no"),
+            value,
+            F.col("export_date").alias("valid_from"),
+            F.lead("export_date").over(cell).alias("valid_to"),
+            "delivered_on",
+        )
+    )
+
+
+def delivered_values(history: DataFrame) -> DataFrame:
+    """The inverse of ``value_history``: each field's value in each of its deliveries."""
+    day = F.col("export_date")
+    return (
+        history.withColumn("export_date", F.explode("delivered_on"))
+        .where((day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to"))))
+        .select(*CELL, "field_value", day)
     )
 
 

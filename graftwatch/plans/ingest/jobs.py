@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Collection
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,15 +50,22 @@ def import_new_exports(
     result_dir: str,
     study: Study = TRANSPLANT_COHORT,
     outputs: Collection[str] = OUTPUTS,
+    quiet_for: timedelta | None = None,
 ) -> list[str]:
     """Add the exports that the saved ledger does not list yet, and return their names.
 
     Their rows and their ledger entries are published in one step. A run that is stopped before that has
     changed nothing, and the next run takes the same exports again. A finished export, accepted or not, is
-    never listed, read or rewritten.
+    never listed, read or rewritten, so files that straggle in afterwards are not imported.
+
+    Args:
+        quiet_for: Leave an export for a later run if any of its files is younger than this.
     """
     saved = result_set(spark, result_dir, IMPORT_SET)
-    exports = ExportFolder(spark, input_dir, study, skip=finished_exports(saved))
+    finished = finished_exports(saved)
+    exports = ExportFolder(spark, input_dir, study, skip=finished)
+    if quiet_for and exports.export_dirs:
+        exports = ExportFolder(spark, input_dir, study, skip=finished | _still_uploading(exports, quiet_for))
     if not exports.export_dirs:
         log.info("No new exports in %s", input_dir)
         return []
@@ -92,6 +100,14 @@ def import_progress(saved: TableSet) -> DataFrame:
     return saved.read(LEDGER).join(stored, "export_dir", "left").fillna(0)
 
 
+def _still_uploading(exports: ExportFolder, quiet_for: timedelta) -> set[str]:
+    """The exports with a recent file, or with none yet. A folder's times of arrival are in UTC."""
+    settled_by = F.lit(f"{datetime.now(UTC) - quiet_for:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+    with transient_scratch():
+        is_quiet = exports.manifest.groupBy("export_dir").agg(F.max("arrived_at") <= settled_by).collect()
+    return set(exports.export_dirs) - {name for name, quiet in is_quiet if quiet}
+
+
 def _write_tables(write: Callable[..., None], exports: ExportFolder, forms: FormImport, names: Collection[str]) -> None:
     builders = {
         "facts": forms.facts,

@@ -1,12 +1,13 @@
-"""Ridge logistic regression on categories, fitted to counts.
+"""Ridge logistic regression on categories and small counts, fitted to pre-aggregated rows.
 
-Rows that agree in every category carry the same information, so they are counted first. The optimizer then
+Rows that agree in every term carry the same information, so they are counted first. The optimizer then
 iterates over a table whose size does not grow with the cohort.
 """
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -17,70 +18,76 @@ from graftwatch.operators.rows import each_of
 from graftwatch.scratch import stage, transient_scratch
 from graftwatch.sources.store import TableSet
 
-Factor = Sequence[str]
-"""A group of columns. Every combination of their values, nulls too, is a level with an effect of its own."""
-
 _INTERCEPT = "intercept"
 
 
+@dataclass(frozen=True)
+class Terms:
+    """What the log-odds are made of, besides an intercept.
+
+    Attributes:
+        factors: Groups of columns. Every combination of a group's values, nulls too, has its own effect.
+        counters: Columns of small counts. Each has one effect, which applies that many times.
+    """
+
+    factors: Sequence[Sequence[str]]
+    counters: Sequence[str] = ()
+
+    def of_row(self) -> Column:
+        """The names of the effects that apply to a row, each as often as it applies."""
+        levels = (F.to_json(F.struct(*factor), {"ignoreNullFields": "false"}) for factor in self.factors)
+        repeats = (F.array_repeat(F.lit(name), F.col(name)) for name in self.counters)
+        return F.concat(F.array(F.lit(_INTERCEPT), *levels), *repeats)
+
+
 @dataclass(frozen=True)
 class RateModel:
-    """Log-odds as an intercept plus one effect per factor. A level that was never seen has no effect."""
+    """The chance of a hit. A level that was never seen in training has no effect."""
 
-    factors: Sequence[Factor]
+    terms: Terms
     effects: dict[str, float]
 
     @classmethod
     def fit(
-        cls,
-        counts: DataFrame,
-        factors: Sequence[Factor],
-        trials: str,
-        hits: str,
-        penalty: float = 1.0,
-        prior_trials: float = 1.0,
-    ) -> "RateModel":
+        cls, counts: DataFrame, terms: Terms, trials: str, hits: str, penalty: float = 1.0, prior_trials: float = 1.0
+    ) -> Self:
         """Minimise the log loss over all trials plus ``penalty`` times half the sum of the squared effects.
 
         Args:
             prior_trials: The weight of an imagined trial with an even outcome. It keeps the intercept finite
                 when there are no trials, or all have the same outcome.
         """
-        levels = F.array(F.lit(_INTERCEPT), *map(_level, factors)).alias("levels")
-        weight = F.when(F.col("label") == 1, F.col(hits)).otherwise(F.col(trials) - F.col(hits)).alias("weight")
-        outcomes = counts.withColumn("label", each_of([0.0, 1.0])).select(levels, "label", weight)
+        weight = F.when(F.col("label") == 1, F.col(hits)).otherwise(F.col(trials) - F.col(hits))
+        outcomes = counts.withColumn("label", each_of([0.0, 1.0])).select(
+            terms.of_row().alias("terms"), "label", weight.alias("weight")
+        )
         prior = counts.sparkSession.range(2).select(F.lit([_INTERCEPT]), "id", F.lit(prior_trials / 2))
         with transient_scratch():
             training = stage(outcomes.union(prior).hint("rebalance"))
             total_weight = training.agg(F.sum("weight")).first()[0]
-            encoder = CountVectorizer(inputCol="levels", outputCol="features").fit(training)
+            encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(training)
             fitted = LogisticRegression(
                 weightCol="weight", regParam=penalty / total_weight, standardization=False, maxIter=300, tol=1e-9
             ).fit(encoder.transform(training))
-        effects = dict(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist()))
+        effects = dict(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist(), strict=True))
         effects[_INTERCEPT] += fitted.intercept
-        return cls(factors, effects)
+        return cls(terms, effects)
 
     @classmethod
-    def load(cls, saved: TableSet) -> "RateModel":
-        return cls(*saved.read("model").first())
+    def load(cls, saved: TableSet) -> Self:
+        fields = json.loads(saved.read("model").first()["json"])
+        return cls(Terms(**fields["terms"]), fields["effects"])
 
     def save(self, saved: TableSet) -> None:
-        factors = F.array(*(F.lit(list(factor)) for factor in self.factors))
-        saved.replace(model=saved.spark.range(1, numPartitions=1).select(factors.alias("factors"), self._lookup()))
+        one_row = saved.spark.range(1, numPartitions=1)
+        saved.replace(model=one_row.select(F.lit(json.dumps(asdict(self))).alias("json")))
 
-    def effect(self, factor: Factor) -> Column:
-        """What a row's level of one factor adds to the log-odds."""
-        return F.zeroifnull(F.try_element_at(self._lookup(), _level(factor)))
+    def log_odds(self, terms: Terms | None = None) -> Column:
+        """The intercept plus a row's effects, or only those of some of the model's ``terms``."""
+        effects = F.from_json(F.lit(json.dumps(self.effects)), "map<string, double>")
+        names = (terms or self.terms).of_row()
+        return F.aggregate(names, F.lit(0.0), lambda total, name: total + F.zeroifnull(F.try_element_at(effects, name)))
 
     def rate(self) -> Column:
         """A row's predicted chance of a hit."""
-        log_odds = sum(map(self.effect, self.factors), F.lit(self.effects[_INTERCEPT]))
-        return 1 / (1 + F.exp(-log_odds))
-
-    def _lookup(self) -> Column:
-        return F.from_json(F.lit(json.dumps(self.effects)), "map<string, double>").alias("effects")
-
-
-def _level(factor: Factor) -> Column:
-    return F.to_json(F.struct(*factor), {"ignoreNullFields": "false"})
+        return 1 / (1 + F.exp(-self.log_odds()))

@@ -1,6 +1,7 @@
 """The risk of missing the last milestone of the schedule, known in time to remind the patient."""
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 from graftwatch.functions.dates import VisitWindow
 from graftwatch.model import ENROLMENT
 from graftwatch.plans.followup.timelines import on_time_flags
-from graftwatch.plans.models.logistic import RateModel
+from graftwatch.plans.models.logistic import RateModel, Terms
 from graftwatch.study import STANDARD_SCHEDULE, Schedule
 
-FACTORS = (("center",), ("organ",), ("earlier_missed",), ("previous_missed",), ("lost_contact",))
+TERMS = Terms(factors=[("center",), ("organ",), ("lost_contact",)], counters=["earlier_missed"])
 
-PENALTY = 4.0
+PENALTY = 20.0
+"""Strong enough that a centre or organ with a few dozen patients cannot outweigh their own attendance."""
 
 
 def attendance(timelines: DataFrame, cutoff: date, schedule: Schedule = STANDARD_SCHEDULE) -> DataFrame:
-    """Per transplanted enrolment: the ``FACTORS``, all known before the last window opens, and the outcome.
+    """Per transplanted enrolment: the ``TERMS``, all known before the last window opens, and the outcome.
 
     ``missed`` is null while that window is still open, and ``ready`` says that all earlier ones have closed.
     """
@@ -33,7 +35,6 @@ def attendance(timelines: DataFrame, cutoff: date, schedule: Schedule = STANDARD
         *ENROLMENT,
         "tx_date",
         sum(missed[month] for month in earlier).alias("earlier_missed"),
-        missed[earlier[-1]].alias("previous_missed"),
         (~seen_lately).alias("lost_contact"),
         previous_window.is_due(cutoff).alias("ready"),
         F.when(last_window.is_due(cutoff), missed[last]).alias("missed"),
@@ -42,10 +43,10 @@ def attendance(timelines: DataFrame, cutoff: date, schedule: Schedule = STANDARD
 
 def train_risk_model(attendance: DataFrame) -> RateModel:
     """Fit the model to the enrolments with a known outcome."""
-    counts = attendance.groupBy(*(column for (column,) in FACTORS)).agg(
+    counts = attendance.groupBy(*chain(*TERMS.factors, TERMS.counters)).agg(
         F.count("missed").alias("n_known"), F.count_if(F.col("missed") == 1).alias("n_missed")
     )
-    return RateModel.fit(counts, FACTORS, "n_known", "n_missed", penalty=PENALTY)
+    return RateModel.fit(counts, TERMS, "n_known", "n_missed", penalty=PENALTY)
 
 
 def score_risk(attendance: DataFrame, model: RateModel) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graftwatch.functions.facts import form_section, is_missing, is_required
 from graftwatch.model import ENROLMENT
 from graftwatch.plans.completeness.rates import form_gap_counts, pooled
-from graftwatch.plans.models.logistic import RateModel
+from graftwatch.plans.models.logistic import RateModel, Terms
 from graftwatch.scratch import stage
 from graftwatch.study import TRANSPLANT_COHORT, Study
 
@@ -22,8 +22,8 @@ def expected_missing_rates(facts: DataFrame, recent_from: date, study: Study = T
     """The gaps in recent deliveries per centre, organ and field, beside the rate that earlier ones predict."""
     periods = facts.withColumn("is_recent", F.col("export_date") >= recent_from)
     counts = stage(form_gap_counts(periods, study, "is_recent", "center", "organ", "field_name"))
-    factors = (_CENTER, ("organ",), ("field_name",), _FIELD)
-    model = RateModel.fit(counts.where(~F.col("is_recent")), factors, "n_facts", "n_missing", penalty=2.0)
+    terms = Terms([_CENTER, ("organ",), ("field_name",), _FIELD])
+    model = RateModel.fit(counts.where(~F.col("is_recent")), terms, "n_facts", "n_missing", penalty=2.0)
     return counts.where("is_recent").select(
         "center", "organ", *_FIELD, "n_facts", "n_missing", model.rate().alias("expected_rate")
     )
@@ -32,11 +32,11 @@ def expected_missing_rates(facts: DataFrame, recent_from: date, study: Study = T
 def adjusted_center_effects(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
     """Each centre's odds of leaving a field empty against the typical centre, allowing for its mix of fields."""
     counts = stage(form_gap_counts(facts, study, "center", "field_name"))
-    model = RateModel.fit(counts, (_CENTER, _FIELD), "n_facts", "n_missing", prior_trials=1e-6)
+    model = RateModel.fit(counts, Terms([_CENTER, _FIELD]), "n_facts", "n_missing", prior_trials=1e-6)
     # At the optimum the centre effects sum to zero. The loss hardly changes when all shift against the
     # intercept, so the optimizer is slow to find that, and centring them finishes the job.
     centred = F.col("effect") - F.avg("effect").over(Window.partitionBy())
-    per_center = pooled(counts, "center").withColumn("effect", model.effect(_CENTER))
+    per_center = pooled(counts, "center").withColumn("effect", model.log_odds(Terms([_CENTER])))
     return per_center.select("center", "n_facts", "n_missing", F.exp(centred).alias("odds_ratio"))
 
 

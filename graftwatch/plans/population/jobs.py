@@ -19,13 +19,15 @@ log = logging.getLogger(__name__)
 def save_population(facts: DataFrame, result_dir: str | None, study: Study = TRANSPLANT_COHORT) -> TableSet:
     """Replace the set ``population``, and warn how many patients its totals count twice."""
     saved = result_set(facts.sparkSession, result_dir, "population")
-    with transient_scratch(), saved.begin() as run:
+    with transient_scratch():
         # All four tables ignore repeats, so one scan for the distinct enrolment forms serves them all.
         forms = stage(facts.where(on_enrolment_form()).select(*ENROLMENT, "recorded_on", "file_path").distinct())
-        run.replace("cohort_counts", cohort_counts(forms))
-        run.replace("crosstab", cohort_crosstab(run.read("cohort_counts"), study))
-        run.replace("enrolment_trend", enrolment_trend(forms))
-        run.replace("two_organ_patients", multi_organ_patients(forms))
+        saved.replace(
+            cohort_counts=cohort_counts(forms),
+            crosstab=cohort_crosstab(cohort_counts(forms), study),
+            enrolment_trend=enrolment_trend(forms),
+            two_organ_patients=multi_organ_patients(forms),
+        )
     n_counted_twice = saved.read("two_organ_patients").count()
     log.warning("%d patients are entered with two organs and count twice in the totals", n_counted_twice)
     return saved

@@ -1,9 +1,13 @@
 """Dated snapshots of the fact table, side by side in one folder and found by their names."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwatch.filesystem import Location
+from graftwatch.session import run_together
 from graftwatch.sources.store import TableSet
 
 PREFIX = "facts_"
@@ -14,13 +18,16 @@ def write_yearly_snapshots(facts: DataFrame, folder: str) -> list[str]:
 
     Each year is read by a date range, which Parquet statistics can prune, and is published on its own.
     """
-    years = facts.select(F.year("export_date")).dropna().distinct().collect()
-    names = []
-    for (year,) in sorted(years):
-        in_year = F.col("export_date").between(F.lit(f"{year:04d}-01-01"), F.lit(f"{year:04d}-12-31"))
-        names.append(f"{PREFIX}{year:04d}")
-        TableSet(facts.sparkSession, f"{folder}/{names[-1]}").replace(facts=facts.where(in_year))
-    return names
+    spark = facts.sparkSession
+    years = sorted(year for (year,) in facts.select(F.year("export_date")).dropna().distinct().collect())
+    names = {year: f"{PREFIX}{year:04d}" for year in years}
+
+    def write(year: int) -> None:
+        in_year = F.col("export_date").between(date(year, 1, 1), date(year, 12, 31))
+        TableSet(spark, f"{folder}/{names[year]}").replace(facts=facts.where(in_year))
+
+    run_together(spark, *(partial(write, year) for year in years))
+    return list(names.values())
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> tuple[str, DataFrame] | None:

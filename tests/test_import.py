@@ -1,6 +1,8 @@
 """The import and the refresh, on small exports. All patients and values are made up for the tests."""
 
-from datetime import date
+import os
+import time
+from datetime import date, timedelta
 
 import pytest
 
@@ -130,14 +132,17 @@ def test_nothing_is_written_if_no_export_gives_facts(spark, tmp_path, caplog):
 def test_resumed_import_neither_loses_nor_doubles_facts(spark, tmp_path, monkeypatch):
     input_dir, result_dir = tmp_path / "in", str(tmp_path / "out")
 
-    def resume() -> list[str]:
-        return jobs.import_new_exports(spark, str(input_dir), result_dir, outputs=("facts",))
+    def resume(quiet_for: timedelta | None = None) -> list[str]:
+        return jobs.import_new_exports(spark, str(input_dir), result_dir, outputs=("facts",), quiet_for=quiet_for)
 
     def die(run: Run) -> None:
         raise InterruptedError
 
     write_files(input_dir, export("first") | {"rejected/note.txt": ""})
-    assert resume() == ["first", "rejected"]
+    assert resume(quiet_for=timedelta(hours=1)) == []
+    for path in input_dir.rglob("*"):
+        os.utime(path, (time.time() - 7200,) * 2)
+    assert resume(quiet_for=timedelta(hours=1)) == ["first", "rejected"]
 
     # Changing a finished export shows that it is not read again.
     write_files(input_dir, export("second") | export("rejected"))

@@ -9,7 +9,7 @@ import pytest
 from graftwatch.definitions import sql_definition
 from graftwatch.plans.models import queries
 from graftwatch.plans.models.linkage import link_patients, match_keys
-from graftwatch.plans.models.logistic import RateModel
+from graftwatch.plans.models.logistic import RateModel, Terms
 from graftwatch.plans.models.weights import impute_weights
 from graftwatch.sources.store import TableSet
 from tests.support import fact, facts, frame, run_sql, tuples
@@ -58,7 +58,7 @@ def test_center_effects_match_newtons_method(spark, rough_dir):
 @pytest.mark.parametrize("counts", [[], [("a", 5, 0)], [(None, 5, 5)]])
 def test_a_saved_rate_model_copes_with_degenerate_training_data(spark, tmp_path, counts):
     saved = TableSet(spark, str(tmp_path))
-    RateModel.fit(frame(spark, "x string, n int, hits int", counts), [["x"]], "n", "hits").save(saved)
+    RateModel.fit(frame(spark, "x string, n int, hits int", counts), Terms([["x"]]), "n", "hits").save(saved)
     rates = frame(spark, "x string", [("a",), (None,), ("unseen",)]).select(RateModel.load(saved).rate())
     assert all(0 < rate < 1 for (rate,) in tuples(rates))
 
