@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graftwatch import plans
 from graftwatch.plans.dashboard.jobs import refresh_dashboard
 from graftwatch.plans.ingest.checks import bundle_problems
-from graftwatch.plans.ingest.jobs import import_new_exports
+from graftwatch.plans.ingest.jobs import import_new_exports, land_exports
 from graftwatch.session import build_session
 from graftwatch.sources.export_folder import ExportFolder
 
@@ -70,9 +70,15 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--output", help="a new folder to write the result to as Parquet")
     check.set_defaults(run=_check)
 
+    land = commands.add_parser("land", help="copy the exports into the tables of a new data folder")
+    land.add_argument("input_dir")
+    land.add_argument("data_dir")
+    land.set_defaults(run=_land)
+
     query = commands.add_parser("query", help="run one query on the tables of a data folder")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="for queries that have one; default the data lock")
     query.add_argument("--output", help="a new folder to write the result to as Parquet")
     query.set_defaults(run=_query)
 
@@ -93,8 +99,16 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(bundle_problems(ExportFolder(spark, args.input_dir).manifest), args.output)
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    land_exports(ExportFolder(spark, args.input_dir), args.data_dir)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(available_queries()[args.name](spark, args.data_dir), args.output)
+    query = available_queries()[args.name]
+    if args.cutoff and "cutoff" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} has no cut-off")
+    options = {"cutoff": args.cutoff} if args.cutoff else {}
+    _deliver(query(spark, args.data_dir, **options), args.output)
 
 
 def _deliver(result: DataFrame, output: str | None = None) -> None:

@@ -1,4 +1,4 @@
-"""Equi-joins in which null keys match each other, in three strengths of protection against skew."""
+"""Equi-joins in which null keys match each other, with checked broadcasts and protection against skew."""
 
 from collections.abc import Sequence
 
@@ -69,6 +69,21 @@ def join_skewed(
     return join_on(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``join_skewed`` for when a key may have a huge number of rows on either side.
+
+    The right side of a left join cannot be split. But a key that is hot there is sure to match, so for such
+    keys an inner join with the sides swapped gives the same rows.
+    """
+    is_hot = None if _is_broadcastable(right) else hot_keys(right, keys)
+    if is_hot is None:
+        return join_skewed(left, right, keys, "left")
+    crowded = right.where(is_hot)
+    others = join_on(left, broadcast_if_small(crowded.select(*keys).distinct()), keys, "anti")
+    swapped = join_skewed(crowded, left.where(is_hot), keys)
+    return join_skewed(others, right.where(~is_hot), keys, "left").unionByName(swapped)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the keys large enough to unbalance a shuffle; None if there are none.
 

@@ -20,7 +20,7 @@ from graftwatch.model import (
     STATUS_CREATED,
     STATUS_HEADER,
 )
-from graftwatch.operators.joins import broadcast_if_small, join_on, join_skewed
+from graftwatch.operators.joins import broadcast_if_small, join_on, left_join_many
 from graftwatch.scratch import stage
 from graftwatch.session import run_together
 from graftwatch.sources.deliveries import Deliveries
@@ -140,7 +140,7 @@ def spread_fields(parsed: DataFrame, fields: DataFrame) -> DataFrame:
     entries = kept.select(
         F.col("file_id").alias("entries_id"), "patient_id", "document_id", F.col("cells").alias("entry_cells")
     ).join(routes, "entries_id", "semi")
-    paired = join_skewed(values, entries, _PAIRING_KEY, "left")
+    paired = left_join_many(values, entries, _PAIRING_KEY)
     return (
         join_on(paired, broadcast_if_small(fields), ["file_id", "entries_id"])
         .where((F.col("copy_no") == 1) | F.col("entry_cells").isNotNull())

@@ -1,4 +1,4 @@
-"""The import jobs: from a folder of exports to the saved set ``import``."""
+"""The import jobs: from a folder of exports to saved tables."""
 
 import logging
 from collections.abc import Callable, Collection
@@ -14,8 +14,11 @@ from graftwatch.plans.ingest.facts import FormImport
 from graftwatch.plans.ingest.persons import person_attributes
 from graftwatch.scratch import transient_scratch
 from graftwatch.session import run_together
-from graftwatch.sources.export_folder import ExportFolder
+from graftwatch.sources.deliveries import LandedTables
+from graftwatch.sources.export_folder import SAMPLE_TABLES, SIDECAR_TABLES, ExportFolder
+from graftwatch.sources.manifest import has_role, is_clinical
 from graftwatch.sources.store import Run, TableSet, result_set
+from graftwatch.sources.tables import write_table
 from graftwatch.study import TRANSPLANT_COHORT, Study
 
 log = logging.getLogger(__name__)
@@ -100,6 +103,18 @@ def import_progress(saved: TableSet) -> DataFrame:
     return saved.read(LEDGER).join(stored, "export_dir", "left").fillna(0)
 
 
+def land_exports(exports: ExportFolder, data_dir: str) -> None:
+    """Copy the exports into the tables of a new data folder, and import their facts as its archive.
+
+    Every query can then run on them without reading the delivered files again.
+    """
+    unparsed = exports.manifest.where(is_clinical("values", "entries") | has_role("persons"))
+    write_table(exports.records(unparsed), data_dir, "export_records")
+    for name in ("export_files", *SIDECAR_TABLES, *SAMPLE_TABLES):
+        write_table(exports.table(name), data_dir, name)
+    write_table(FormImport(LandedTables(exports.spark, data_dir, exports.study)).facts(), data_dir, "form_facts")
+
+
 def _still_uploading(exports: ExportFolder, quiet_for: timedelta) -> set[str]:
     """The exports with a recent file, or with none yet. A folder's times of arrival are in UTC."""
     settled_by = F.lit(f"{datetime.now(UTC) - quiet_for:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")

@@ -39,7 +39,7 @@ class Deliveries(ABC):
 
 
 class LandedTables(Deliveries):
-    """Exports that an upload service has already copied into the tables of a data folder."""
+    """Exports that have already been copied into the tables of a data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, study: Study = TRANSPLANT_COHORT) -> None:
         super().__init__(spark, study)

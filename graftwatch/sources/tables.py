@@ -1,6 +1,7 @@
 """A data folder: the cohort's input tables, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from graftwatch.filesystem import Location
 from graftwatch.model import SCHEMAS
@@ -8,12 +9,21 @@ from graftwatch.model import SCHEMAS
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    table = Location(spark, f"{data_dir}/{name}.parquet")
+    table = Location(spark, _table_path(data_dir, name))
     if not table.exists():
         raise FileNotFoundError(f"The table {name} does not exist: {table.path}")
     return spark.read.schema(SCHEMAS[name]).parquet(table.path)
 
 
+def write_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write one input table, which must not exist yet, with the columns of its declared schema."""
+    rows.select(*StructType.fromDDL(SCHEMAS[name]).names).write.parquet(_table_path(data_dir, name))
+
+
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived fact table: one row per export, file, document and field."""
     return read_table(spark, data_dir, "form_facts")
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

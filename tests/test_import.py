@@ -189,11 +189,14 @@ def test_renamed_fields_are_matched_by_name_or_by_values(spark, tmp_path):
     assert_rows(renamed, [("patient_nr", "PatientID"), ("SZ_TxDate", "TxDate"), ("Gewicht", "Weight")])
 
 
-def test_command_line(spark, tmp_path, cohort_dir, capsys):
+def test_command_line(spark, tmp_path, capsys):
+    input_dir, data_dir = write_files(tmp_path / "in", export("no date HD")), str(tmp_path / "tables")
     assert main(["list"]) == 0
     assert "followup_report" in capsys.readouterr().out
-    assert main(["check", write_files(tmp_path / "in", export("no date HD"))]) == 0
+    assert main(["check", input_dir]) == 0
     assert "no_date" in capsys.readouterr().out
-    assert main(["query", "cohort_counts", cohort_dir, "--output", str(tmp_path / "counts")]) == 0
-    assert spark.read.parquet(str(tmp_path / "counts")).columns == ["center", "organ", "n"]
+
+    assert main(["land", input_dir, data_dir]) == 0
+    assert main(["query", "center_scorecard", data_dir, "--output", str(tmp_path / "scores")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "scores")), [("HD", 3, 1, 50.0, 50.0, 1, 1)])
     assert main(["refresh", str(tmp_path / "absent"), str(tmp_path / "out")]) == 1

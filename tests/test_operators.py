@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from graftwatch.operators import joins, rows
 from graftwatch.operators.components import with_components
 from graftwatch.operators.hierarchy import find_roots, sum_subtrees
-from graftwatch.operators.joins import broadcast_if_small, join_on, join_skewed
+from graftwatch.operators.joins import broadcast_if_small, join_on, join_skewed, left_join_many
 from graftwatch.operators.latest import keep_latest
 from graftwatch.operators.ranking import draw_per_stratum, exact_quantiles, positions
 from graftwatch.operators.reshape import crosstab
@@ -49,6 +49,17 @@ def test_a_key_with_half_the_rows_is_spread_over_all_tasks(spark):
         assert largest_partition_share(keep_latest(skewed, ["key"], "version")) < 0.25
 
 
+def test_left_join_spreads_a_key_that_is_hot_on_the_right(spark):
+    # The keys (1, null) and (null, 1) have the same hash, but only the first has partners.
+    left = frame(spark, "a int, b int", [(1, None), (None, 1), *((number, 0) for number in range(300))])
+    partners = [(1, None, number) if number % 2 else (number, 0, number) for number in range(4000)]
+    right = frame(spark, "a int, b int, id int", partners)
+    with session_settings(spark, FIXED_PARTITIONS):
+        joined = left_join_many(left, right, ["a", "b"])
+        assert_rows(joined, tuples(join_on(left, right, ["a", "b"], "left")))
+        assert largest_partition_share(joined) < 0.35
+
+
 def test_a_catalogue_beyond_the_limit_is_not_broadcast(spark, no_broadcast, monkeypatch, capsys):
     def plan() -> str:
         spark.range(10).join(broadcast_if_small(spark.range(1000)), "id").explain()
