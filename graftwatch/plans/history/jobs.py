@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwatch.model import BY_DOCUMENT, DOCUMENT
+from graftwatch.operators.grouping import keep_latest
 from graftwatch.operators.joins import join_on, join_skewed
-from graftwatch.operators.latest import keep_latest
 from graftwatch.plans.history.versions import CELL, dated, delivered_values, value_history
 from graftwatch.plans.ingest.facts import is_kept, parse_forms
 from graftwatch.scratch import stage, transient_scratch
@@ -35,10 +35,10 @@ def merge_facts(saved: TableSet, incoming: DataFrame) -> DataFrame:
 def merge_history(saved: TableSet, facts: DataFrame) -> DataFrame:
     """Merge deliveries, in any order, into the stored ``value_history``. Only their documents are written."""
     delivered = dated(facts).select(*CELL, "field_value", "export_date")
-    with saved.begin() as run:
+    with transient_scratch(), saved.begin() as run:
         if run.has("history"):
             touched = join_on(run.read("history"), delivered.select(*DOCUMENT).distinct(), BY_DOCUMENT, "semi")
-            delivered = delivered.union(delivered_values(touched))
+            delivered = delivered.union(stage(delivered_values(touched)))
         run.upsert("history", value_history(delivered), BY_DOCUMENT)
     return saved.read("history")
 

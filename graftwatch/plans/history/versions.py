@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from graftwatch.functions.dates import entry_date
 from graftwatch.functions.facts import is_final
 from graftwatch.model import BY_DOCUMENT, DOCUMENT
+from graftwatch.operators.grouping import per_key
 
 CELL = (*BY_DOCUMENT, "field_name")
 CONTENT = ("status", "field_name", "field_value", "entry_code")
@@ -25,13 +26,16 @@ def value_history(facts: DataFrame) -> DataFrame:
     Of conflicting values in one delivery the greatest counts. ``delivered_on`` lists all deliveries of the
     field, unchanged ones too, which is what lets a late delivery be merged into the middle of the history.
     """
+    return per_key(dated(facts), CELL, _versions)
+
+
+def _versions(facts: DataFrame) -> DataFrame:
     cell = Window.partitionBy(*CELL).orderBy("export_date")
     whole_cell = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     value = F.col("field_value")
     starts_version = F.lag("export_date").over(cell).isNull() | ~value.eqNullSafe(F.lag(value).over(cell))
     return (
-        dated(facts)
-        .groupBy(*CELL, "export_date")
+        facts.groupBy(*CELL, "export_date")
         .agg(F.max(value).alias("field_value"))
         .withColumns({"starts_version": starts_version, "delivered_on": F.collect_list("export_date").over(whole_cell)})
         .where("starts_version")
@@ -66,14 +70,19 @@ def delivery_changes(facts: DataFrame) -> DataFrame:
     # A hash skips nulls, so each column is preceded by whether it is null.
     content = [part for name in CONTENT for part in (F.isnull(name), F.col(name))]
     hashes = {"hash_a": F.xxhash64(F.lit("a"), *content), "hash_b": F.xxhash64(F.lit("b"), *content)}
-    previous = F.lag("fingerprint").over(Window.partitionBy(*BY_DOCUMENT).orderBy("export_date"))
+    hashed = dated(facts).select(*BY_DOCUMENT, "export_date", *(value.alias(name) for name, value in hashes.items()))
+
+    def compare(rows: DataFrame) -> DataFrame:
+        previous = F.lag("fingerprint").over(Window.partitionBy(*BY_DOCUMENT).orderBy("export_date"))
+        return (
+            rows.distinct()
+            .groupBy(*BY_DOCUMENT, "export_date")
+            .agg(F.struct(*(F.bit_xor(name).alias(name) for name in hashes)).alias("fingerprint"))
+            .withColumn("unchanged", F.col("fingerprint") == previous)
+        )
+
     return (
-        dated(facts)
-        .select(*BY_DOCUMENT, "export_date", *(value.alias(name) for name, value in hashes.items()))
-        .distinct()
-        .groupBy(*BY_DOCUMENT, "export_date")
-        .agg(F.struct(*(F.bit_xor(name).alias(name) for name in hashes)).alias("fingerprint"))
-        .withColumn("unchanged", F.col("fingerprint") == previous)
+        per_key(hashed, BY_DOCUMENT, compare)
         .groupBy("center", "export_date")
         .agg(
             F.count("*").alias("n_documents"),

@@ -108,6 +108,7 @@ def _respelled(text: Column) -> Column:
         (r"([0-9]{4})([0-9]{2})([0-9]{2})", "$1-$2-$3"),
         *with_month_names,
     )
+    # Filtering an array of one keeps the long expression from being repeated in each condition.
     return F.get(F.filter(F.array(day), lambda candidate: _problem(candidate).isNull() & (F.year(candidate) > 0)), 0)
 
 

@@ -19,6 +19,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even if the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the large side of a join its sort when every partition of the other side turns out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sets of dates and of field names are small, so many fit in memory before a task has to sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000",
 }

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from graftwatch.operators import joins, rows
 from graftwatch.operators.components import with_components
+from graftwatch.operators.grouping import keep_latest
 from graftwatch.operators.hierarchy import find_roots, sum_subtrees
 from graftwatch.operators.joins import broadcast_if_small, join_on, join_skewed, left_join_many
-from graftwatch.operators.latest import keep_latest
 from graftwatch.operators.ranking import draw_per_stratum, exact_quantiles, positions
 from graftwatch.operators.reshape import crosstab
 from tests.support import assert_rows, frame, session_settings, tuples

@@ -96,18 +96,28 @@ def test_inventory_is_not_doubled_by_a_crash_right_after_publishing(spark, rough
 def test_status_follows_dates_that_arrive_out_of_order(spark, tmp_path, saved):
     feed = Feed(spark, tmp_path, "form_facts")
     live = monitors.followup_status(feed.stream, saved)
+    for row, status in [
+        (visit("P1", "01.07.2023"), (None, None, None)),
+        (transplant("P1", "01.04.2023"), (date(2023, 4, 1), True, False)),
+        (transplant("P1", "01.01.2023"), (date(2023, 1, 1), False, True)),
+    ]:
+        feed.deliver(row)
+        live.catch_up()
+        assert_rows(live.read().select("tx_date", "on_time_3", "on_time_6"), [status])
+
+
+def test_a_running_stream_counts_a_form_once_over_back_to_back_batches(spark, tmp_path, saved):
+    feed = Feed(spark, tmp_path, "form_facts")
+    for patient in ("P1", "P1", "P2"):
+        feed.deliver(transplant(patient, "01.01.2023"))
+    live = monitors.enrolment_counts(read_feed(spark, str(feed.folder), "form_facts", max_batch_bytes=1), saved)
     query = live.follow("0 seconds")
     try:
-        for row, status in [
-            (visit("P1", "01.07.2023"), (None, None, None)),
-            (transplant("P1", "01.04.2023"), (date(2023, 4, 1), True, False)),
-            (transplant("P1", "01.01.2023"), (date(2023, 1, 1), False, True)),
-        ]:
-            feed.deliver(row)
-            query.processAllAvailable()
-            assert_rows(live.read().select("tx_date", "on_time_3", "on_time_6"), [status])
+        query.processAllAvailable()
     finally:
         query.stop()
+    assert saved.index().batch_id == 2
+    assert_rows(live.read(), [("HD", "Niere", date(2024, 1, 7), 2)])
 
 
 def test_a_late_file_joins_two_sessions_at_exactly_the_gap(spark, tmp_path, saved):
