@@ -1,38 +1,38 @@
 """Samples that the counts drop or count twice, and why."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwatch.functions.text import without_leading_zeros
+from graftwatch.model import SAMPLE_FORMS
 from graftwatch.operators.joins import join_on
+from graftwatch.operators.rows import union_all
 from graftwatch.plans.samples.register import final_samples, is_placed, kept_samples
 
 
 def unmatched_samples(samples: DataFrame, facts: DataFrame) -> DataFrame:
-    """The patient ids of final samples that have no centre and organ in the facts, with the likely reason."""
-    bare_id = without_leading_zeros(F.col("patient_id")).alias("bare_id")
-    patients = facts.groupBy("patient_id").agg(F.bool_or(is_placed()).alias("placed"))
-    spellings = patients.groupBy(bare_id).agg(F.min("patient_id").alias("similar_id"))
+    """The patient ids of final samples that have no centre and organ in the facts, with the likely reason.
 
+    Facts and samples are reduced together to one row per id, so the window sees only an id's spellings.
+    """
+    mentions = union_all([facts.select("patient_id", is_placed().alias("placed")), final_samples(samples)])
+    per_kind = [F.count_if(F.col("kind") == kind).alias(kind) for kind in SAMPLE_FORMS]
     is_known = F.col("placed").isNotNull()
+    spellings = Window.partitionBy(without_leading_zeros(F.col("patient_id")))
+    suggested_id = F.when(~is_known, F.min(F.when(is_known, F.col("patient_id"))).over(spellings))
     reason = (
         F.when(is_known, "no_center_or_organ")
-        .when(F.col("similar_id").isNotNull(), "leading_zeros")
+        .when(F.col("suggested_id").isNotNull(), "leading_zeros")
         .otherwise("unknown_patient")
     )
-    per_patient = final_samples(samples).groupBy("kind", "patient_id").agg(F.count("*").alias("n_rows"))
     return (
-        join_on(per_patient, patients, ["patient_id"], "left")
+        mentions.groupBy("patient_id")
+        .agg(F.bool_or("placed").alias("placed"), *per_kind)
+        .withColumn("suggested_id", suggested_id)
         .where(~F.coalesce("placed", F.lit(False)))
-        .select("*", bare_id)
-        .join(spellings, "bare_id", "left")
-        .select(
-            "kind",
-            "patient_id",
-            "n_rows",
-            reason.alias("reason"),
-            F.when(~is_known, F.col("similar_id")).alias("suggested_id"),
-        )
+        .unpivot(["patient_id", "placed", "suggested_id"], list(SAMPLE_FORMS), "kind", "n_rows")
+        .where(F.col("n_rows") > 0)
+        .select("kind", "patient_id", "n_rows", reason.alias("reason"), "suggested_id")
     )
 
 
