@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graftwatch.model import DOCUMENT
 from graftwatch.operators.joins import join_on
 from graftwatch.plans.followup import adherence
 from graftwatch.plans.followup.timelines import events, timelines
 from graftwatch.plans.quality import dates, enrolment_forms, outliers, values
 from graftwatch.plans.quality.audit import audit_sample
 from graftwatch.plans.quality.date_repair import date_repairs, repaired_events
+from graftwatch.scratch import stage
 from graftwatch.sources.deliveries import LandedTables
 from graftwatch.sources.tables import read_facts, read_table
 from graftwatch.study import DATA_LOCK
@@ -79,7 +81,8 @@ def unreadable_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def followup_after_repair(spark: SparkSession, data_dir: str, cutoff: date = DATA_LOCK) -> DataFrame:
     """The follow-up report if all proposed dates were accepted, beside the counts as they are reported now."""
-    delivered = events(read_facts(spark, data_dir))
+    needed = [*DOCUMENT, "recorded_on", "export_date", "field_value", "event_kind", "event_date"]
+    delivered = stage(events(read_facts(spark, data_dir)).select(needed).distinct())
     repaired = adherence.report(timelines(repaired_events(delivered, date_repairs(delivered))), cutoff)
     reported = adherence.report(timelines(delivered), cutoff).select(
         *adherence.REPORT_KEY, F.col("actual").alias("actual_before"), F.col("expected").alias("expected_before")
