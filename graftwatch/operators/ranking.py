@@ -40,6 +40,12 @@ def positions(picked: DataFrame, rows: DataFrame, group: str, row_id: str, name:
     )
 
 
+def row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 0 in the given order."""
+    sliced = stage(rows.repartitionByRange(*order).withColumns({"_slice": F.spark_partition_id(), "_n": F.lit(1)}))
+    return _with_rows_before(sliced, [], order).select(*rows.columns, F.col("_before").alias(name))
+
+
 def exact_quantiles(
     histogram: DataFrame, keys: Sequence[str], value: str, count: str, fractions: Mapping[str, Fraction]
 ) -> DataFrame:
@@ -77,7 +83,7 @@ def draw_per_stratum(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
 
 
 def _with_rows_before(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Column | None = None
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str | Column], wanted: Column | None = None
 ) -> DataFrame:
     """Sum the weights ``_n`` of a row's predecessors as ``_before``, and of its whole group as ``_total``.
 

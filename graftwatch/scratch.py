@@ -15,6 +15,8 @@ from graftwatch.filesystem import Location, OwnFolder
 
 SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _transient: ContextVar[list[OwnFolder] | None] = ContextVar("transient_folders", default=None)
 
 
@@ -59,6 +61,17 @@ def transient_scratch() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, free each job's shuffle files when it ends, not when they happen to be garbage-collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return the written copy."""
     spark = rows.sparkSession
