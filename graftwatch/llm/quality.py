@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from graftwatch.llm.columns import doc_id, text_bytes
 from graftwatch.llm.sampling import bounded_sample
 from graftwatch.llm.words import AT_PUNCTUATION, Batches, extend_hashes, split_words, text_blocks, text_slices
-from graftwatch.scratch import stage, transient_scratch
+from graftwatch.scratch import stage, transient_scratch, transient_shuffles
 
 _BLOCK_BYTES = 512 * 1024
 _REPEAT_MARK = 0
@@ -74,7 +74,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     """
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy(doc_id()).agg(F.avg("quality").alias("label"))
     texts = docs.select(doc_id(), text_bytes())
-    with transient_scratch():
+    with transient_scratch(), transient_shuffles(docs.sparkSession):
         chosen = bounded_sample(stage(marks.join(texts.select("doc_id"), "doc_id", "semi")), training.max_examples)
         learner = F.pmod(F.hash("doc_id"), F.lit(training.n_learners))
         labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
