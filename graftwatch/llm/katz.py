@@ -38,12 +38,14 @@ from graftwatch.operators.rows import union_all
 from graftwatch.scratch import stage, temporary_folder, transient_scratch, transient_shuffles
 from graftwatch.session import shuffle_partitions
 
-TOKENS_PER_SHARD = 2_000_000
+TOKENS_PER_SHARD = 1_250_000
 # An n-gram is hot if it alone would fill this share of a shard, so there are at most four per shard.
 HOT_SHARE = 0.25
+# A text gains at most one term per token, and usually far fewer, so fewer tasks are needed to add these up.
+_PARTITIONS_PER_ADDER = 8
 
 # The kinds of blocks. A shard's tables reach its task before the rows that consult them.
-_GRAMS, _CONTEXTS, _VISITORS = range(3)
+_GRAMS, _CONTEXTS, _VISITORS, _GAINS = range(4)
 
 _TALLY = pa.schema(
     {
@@ -54,7 +56,7 @@ _TALLY = pa.schema(
         "covered": pa.float64(),
     }
 )
-_ANSWERS = pa.schema([*BLOCKS, pa.field("key", pa.int64()), pa.field("score", pa.float64())])
+_SCORES = pa.schema({"key": pa.int64(), "score": pa.float64()})
 
 Visit = Callable[[Lookup, Iterable[np.ndarray]], Iterator[pa.RecordBatch]]
 
@@ -66,10 +68,9 @@ class Order:
     head: Head
     shards: DataFrame
 
-    def serve(self, visitors: DataFrame, visit: Visit, schema: pa.Schema = BLOCKS) -> DataFrame:
+    def serve(self, visitors: DataFrame, visit: Visit) -> DataFrame:
         """Bring blocks of rows together with their shards' tables, and stream them through ``visit``."""
-        work = partial(_serve, self.head, visit)
-        return map_shards(self.shards.unionByName(visitors), self.head.n_shards, work, schema)
+        return map_shards(self.shards.unionByName(visitors), self.head.n_shards, partial(_serve, self.head, visit))
 
 
 @dataclass(frozen=True)
@@ -121,17 +122,19 @@ def score_documents(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.1
     scored by their own text. Other columns are ignored.
     """
     texts = _keyed_texts(docs)
+    n_adders = ceil(shuffle_partitions(docs.sparkSession) / _PARTITIONS_PER_ADDER)
     with transient_shuffles(docs.sparkSession):
-        terms = [additive_terms(texts, model.vocabulary, pseudo_count)]
+        yardstick = additive_terms(texts, model.vocabulary, pseudo_count)
         ask = partial(_ask, model.vocabulary.lexicon, len(model.orders), model.orders[-1].head.routing())
-        questions = map_batches(texts, ask)
+        questions, gains = map_batches(texts, ask), []
         for order, shorter in reversed(list(zip(model.orders, [None, *model.orders]))):
-            answers = stage(order.serve(questions, partial(_answer, shorter and shorter.head.routing()), _ANSWERS))
-            terms.append(answers.where(F.col("key").isNotNull()).select("key", "score"))
-            questions = answers.where(F.col("shard").isNotNull()).select(*BLOCKS.names)
+            answers = stage(order.serve(questions, partial(_answer, shorter and shorter.head.routing(), n_adders)))
+            gains.append(answers.where(F.col("kind") == _GAINS))
+            questions = answers.where(F.col("kind") == _VISITORS)
+    scores = map_shards(union_all(gains), n_adders, _add_gains, _SCORES)
 
     copies = F.count("n_tokens")
-    totals = union_all(terms).groupBy("key").agg(
+    totals = union_all([yardstick, scores]).groupBy("key").agg(
         copies.alias("copies"),
         F.max("doc_id").alias("doc_id"),
         *((F.sum(name) / copies).cast("long").alias(name) for name in ("n_tokens", "n_known")),
@@ -282,15 +285,27 @@ def _questions(rows: np.ndarray, routing: Routing) -> pa.RecordBatch:
     return deal(rows, routing.shard_of(rows[:-1], salt=backoff.keys_of(rows[-1:])), _VISITORS)
 
 
-def _answer(shorter: Routing | None, tables: Lookup, blocks: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _answer(
+    shorter: Routing | None, n_adders: int, tables: Lookup, blocks: Iterable[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     """One step of the recursion: what each text gains here, and the shortened n-grams of the tokens that back off."""
     for rows in joined(blocks, TOKENS_PER_SHARD // 4):
         factors = tables.probability(rows[:-1])
         unseen = np.flatnonzero(factors == 0)
         backing_off = rows.take(unseen, axis=1)
         factors[unseen] = tables.backoff_weight(backing_off[:-2])
-        text, keys = pd.factorize(rows[-1])
-        yield padded_batch(_ANSWERS, key=keys, score=np.bincount(text, np.log10(factors)))
+        gains = _summed_by_text(rows[-1], np.log10(factors))
+        yield deal(gains, backoff.keys_of(gains[:1]) % n_adders, _GAINS)
         if shorter is not None:
-            onward = _questions(backing_off[1:], shorter)
-            yield padded_batch(_ANSWERS, **{name: onward[name] for name in BLOCKS.names})
+            yield _questions(backing_off[1:], shorter)
+
+
+def _add_gains(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for keys, gains in joined((block for _, block in received(batches)), TOKENS_PER_SHARD):
+        keys, gains = _summed_by_text(keys, gains.view(np.float64))
+        yield pa.record_batch([keys, gains.view(np.float64)], _SCORES)
+
+
+def _summed_by_text(keys: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    text, distinct = pd.factorize(keys)
+    return np.vstack([distinct, np.bincount(text, gains).view(np.int64)])

@@ -23,7 +23,7 @@ from graftwatch.operators.rows import union_all
 from graftwatch.scratch import stage
 
 LEXICON_SIZE = 1 << 20
-TOKEN_BLOCK_BYTES = 8 * 1024 * 1024
+TOKEN_BLOCK_BYTES = 4 * 1024 * 1024
 
 _TERMS = pa.schema(
     {
