@@ -9,6 +9,9 @@ DOCUMENT = (*ENROLMENT, "document_id")
 BY_DOCUMENT = ("document_id", *ENROLMENT)
 """The same key for grouping. Spark sorts on a prefix of the first column, so the most telling one leads."""
 
+BY_CENTER = ("center",)
+"""What stored tables of documents and enrolments are partitioned by first, since a delivery comes from one centre."""
+
 # Document status. A negative status means that the centre has discarded the document.
 STATUS_CREATED = 0
 STATUS_FINAL = 2
@@ -17,6 +20,9 @@ STATUS_FINAL = 2
 MANDATORY = "Ja"
 LEFT_EMPTY = "3"
 
+# The type that field metadata gives a numeric field.
+NUMBER_TYPE = "Zahl"
+
 # Header names that every form shares. The patient column is the one whose name starts with the prefix.
 PATIENT_PREFIX = "patient"
 DOCUMENT_HEADER = "Dokument"

@@ -1,16 +1,18 @@
 """Columns that centres or deliveries name differently, matched into one data dictionary.
 
 Two names can only mean the same field if no file of the form has both. Such names are compared by their
-spelling, by the distribution of their values and by their code lists. The records are reduced to a
-histogram of bounded size per column in one pass; all that follows works on the dictionary alone.
+spelling, by the distribution of their values and by their code lists. Numbers are compared by
+their size, dates by their month and other texts exactly, so that being of the same kind is no evidence.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from graftwatch.functions.dates import entry_date, form_date
 from graftwatch.functions.names import clean_name
 from graftwatch.functions.paths import PERSON_FILE
 from graftwatch.functions.text import as_number
+from graftwatch.operators.joins import broadcast_if_small
 from graftwatch.scratch import stage
 from graftwatch.sources.deliveries import Deliveries
 from graftwatch.sources.manifest import has_role
@@ -18,17 +20,22 @@ from graftwatch.sources.records import split_records
 
 WEIGHTS = {"name_similarity": 0.4, "value_similarity": 0.6, "code_similarity": 0.6}
 MIN_SCORE = 0.5
-MIN_VALUES = 20
-"""With fewer values than this, a column's distribution is no evidence either way."""
+HALF_WEIGHT_VALUES = 5
+"""The weight of a distribution grows smoothly with its number of values, and is half of the full one at this many."""
+
+DATE_WORTH = 0.8
+"""Most dates of a study fall into the same years, so their overlap counts for less, and cannot decide alone."""
 
 _FIELD = ["form", "field_name"]
-_TEXT_CLASSES = 64
 
 
 def field_dictionary(deliveries: Deliveries) -> DataFrame:
     """One row per form and column name, with its ``common_name`` and, if that is another, the evidence."""
-    profiles = stage(_field_profiles(deliveries))
-    matches = _scored_alternatives(profiles).where(F.col("score") >= MIN_SCORE)
+    files = deliveries.manifest.where(has_role("values", "persons")).fillna({"form": PERSON_FILE})
+    columns = files.select("file_id", "form", "header", F.posexplode("header").alias("position", "field_name"))
+    histograms = stage(_histograms(split_records(deliveries.records(files), files), columns))
+    profiles = stage(_field_profiles(deliveries, columns, histograms))
+    matches = _scored_alternatives(profiles, histograms).where(F.col("score") >= MIN_SCORE)
     renamed = matches.select("form", F.col("field_name").alias("common_name"))
     best_first = Window.partitionBy(*_FIELD).orderBy(F.desc("score"), "common_name")
     chosen = (
@@ -47,9 +54,7 @@ def field_dictionary(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def _field_profiles(deliveries: Deliveries) -> DataFrame:
-    files = deliveries.manifest.where(has_role("values", "persons")).fillna({"form": PERSON_FILE})
-    columns = files.select("file_id", "form", "header", F.posexplode("header").alias("position", "field_name"))
+def _field_profiles(deliveries: Deliveries, columns: DataFrame, histograms: DataFrame) -> DataFrame:
     usage = (
         columns.where(F.col("field_name").isNotNull())
         .groupBy(*_FIELD)
@@ -58,17 +63,7 @@ def _field_profiles(deliveries: Deliveries) -> DataFrame:
             F.array_distinct(F.flatten(F.collect_set("header"))).alias("seen_with"),
         )
     )
-    values = (
-        _value_classes(deliveries.records(files), files)
-        .join(columns, ["file_id", "position"])
-        .groupBy(*_FIELD, "value_class")
-        .agg(F.sum("count").alias("n"))
-        .groupBy(*_FIELD)
-        .agg(
-            F.sum("n").alias("n_values"),
-            F.map_from_entries(F.collect_list(F.struct("value_class", "n"))).alias("histogram"),
-        )
-    )
+    values = histograms.groupBy(*_FIELD).agg(F.sum("n").alias("n_values"))
     forms = deliveries.manifest.select("file_id", "form")
     types = deliveries.table("field_metadata").join(forms, "file_id").groupBy(*_FIELD)
     codes = deliveries.table("code_lists").join(forms, "file_id").groupBy(*_FIELD)
@@ -82,46 +77,63 @@ def _field_profiles(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def _value_classes(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Count each column's values by class: numbers by their magnitude, dates together, other texts by a hash."""
+def _histograms(records: DataFrame, columns: DataFrame) -> DataFrame:
+    """Count each field's values by class: numbers by their magnitude, dates by their month, and each other text."""
     value = F.col("value")
-    cells = split_records(records, files).select("file_id", F.posexplode("cells").alias("position", "value"))
+    cells = records.select("file_id", F.posexplode("cells").alias("position", "value")).where(value.isNotNull())
+    day = F.coalesce(form_date(value), entry_date(value))
     value_class = F.coalesce(
         F.concat(F.lit("number "), F.rint(4 * F.asinh(as_number(value)))),
-        F.when(value.rlike(r"\A[0-9]+[./-][0-9]+[./-][0-9]+\z"), "date"),
-        F.concat(F.lit("text "), F.pmod(F.hash(value), F.lit(_TEXT_CLASSES))),
+        F.concat(F.lit("date "), F.trunc(day, "month")),
+        F.concat(F.lit("text "), F.xxhash64(value)),
+    )
+    named = cells.join(broadcast_if_small(columns.drop("header")), ["file_id", "position"])
+    return named.groupBy(*_FIELD, value_class.alias("value_class")).agg(F.count("*").alias("n"))
+
+
+def _with_value_similarity(pairs: DataFrame, histograms: DataFrame) -> DataFrame:
+    """Add the share of their values that two fields have in common; null if one has none."""
+    pair = [*_FIELD, "common_name"]
+    theirs = histograms.withColumnsRenamed({"field_name": "common_name", "n": "their_n"})
+    shared = F.least(F.col("n") / F.col("n_values"), F.col("their_n") / F.col("their_values"))
+    worth = F.when(F.col("value_class").startswith("date"), DATE_WORTH).otherwise(1.0)
+    overlaps = (
+        histograms.join(broadcast_if_small(pairs), _FIELD)
+        .join(theirs, ["value_class", "form", "common_name"])
+        .groupBy(*pair)
+        .agg(F.round(F.sum(shared * worth), 6).alias("overlap"))
     )
-    return cells.where(value.isNotNull()).groupBy("file_id", "position", value_class.alias("value_class")).count()
+    similarity = F.when(F.least("n_values", "their_values") > 0, F.zeroifnull("overlap"))
+    return pairs.join(overlaps, pair, "left").withColumn("value_similarity", similarity)
 
 
-def _scored_alternatives(profiles: DataFrame) -> DataFrame:
+def _scored_alternatives(profiles: DataFrame, histograms: DataFrame) -> DataFrame:
     """Score each name against the more widely used names of its form that never stand beside it."""
     alternatives = F.array_except(F.collect_set("field_name").over(Window.partitionBy("form")), "seen_with")
     others = profiles.select("form", F.col("field_name").alias("common_name"), F.struct("*").alias("other"))
     other = F.col("other")
     lead = other["n_files_in_study"] - F.col("n_files_in_study")
     is_more_usual = (lead > 0) | ((lead == 0) & (F.col("common_name") < F.col("field_name")))
-    shared_shares = F.map_zip_with(
-        "histogram",
-        other["histogram"],
-        lambda _, own, theirs: F.least(F.zeroifnull(own) / F.col("n_values"), F.zeroifnull(theirs) / other["n_values"]),
-    )
-    shared_share = F.aggregate(F.map_values(shared_shares), F.lit(0.0), lambda total, share: total + share)
-    similarities = {
-        "name_similarity": _overlap(F.col("trigrams"), other["trigrams"]),
-        "value_similarity": F.when(F.least("n_values", other["n_values"]) >= MIN_VALUES, F.round(shared_share, 6)),
-        "code_similarity": _overlap(F.col("meanings"), other["meanings"]),
-    }
-    evidence = sum(F.zeroifnull(F.col(name) * weight) for name, weight in WEIGHTS.items())
-    available = sum(F.col(name).isNotNull().cast("int") * weight for name, weight in WEIGHTS.items())
-    return (
+    pairs = (
         profiles.withColumn("alternatives", alternatives)
         .withColumn("common_name", F.explode("alternatives"))
         .join(others, ["form", "common_name"])
         .where(is_more_usual & F.coalesce(F.col("field_type") == other["field_type"], F.lit(True)))
-        .withColumns(similarities)
-        .select(*_FIELD, "common_name", *WEIGHTS, F.try_divide(evidence, available).alias("score"))
+        .select(
+            *_FIELD,
+            "common_name",
+            "n_values",
+            other["n_values"].alias("their_values"),
+            _overlap(F.col("trigrams"), other["trigrams"]).alias("name_similarity"),
+            _overlap(F.col("meanings"), other["meanings"]).alias("code_similarity"),
+        )
     )
+    n_values = F.least("n_values", "their_values")
+    weights = WEIGHTS | {"value_similarity": WEIGHTS["value_similarity"] * n_values / (n_values + HALF_WEIGHT_VALUES)}
+    evidence = sum(F.zeroifnull(F.col(name) * weight) for name, weight in weights.items())
+    available = sum(F.col(name).isNotNull().cast("int") * weight for name, weight in weights.items())
+    scored = _with_value_similarity(stage(pairs), histograms)
+    return scored.select(*_FIELD, "common_name", *WEIGHTS, F.try_divide(evidence, available).alias("score"))
 
 
 def _trigrams(name: Column) -> Column:

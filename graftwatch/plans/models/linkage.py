@@ -1,16 +1,21 @@
 """People who are enrolled under more than one patient id.
 
-Agreeing in an attribute is worth as many bits of evidence as it is rare between two random patients. Two
-ids match if the attributes in which they agree add up to enough bits to make a coincidence unlikely in a
-cohort of this size; the others may be missing or differ. The smallest sets of attributes that reach this
-bar serve as match keys. All ids that share a key therefore match each other, and grouping by key finds
-every match without comparing pairs.
+Agreeing in an attribute is worth as many bits of evidence as it is rare between two random patients. Dates and
+measurements are worth less the further apart they are, and a conflict counts against the pair. None of this
+depends on the size of the cohort.
+
+Two ids are candidates if, but for ``max_omitted`` attributes of each, they have the same attributes and these are
+equal or within their tolerance. Such ids share a key, in which a value with a tolerance t stands for its cell in
+one of two grids of width 2t that are t apart. Each id is compared with the first id of each of its keys, so the
+work grows with the number of ids, however many share a key.
 """
 
-import math
-from itertools import combinations
+import json
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graftwatch.functions.dates import form_date
@@ -24,16 +29,26 @@ from graftwatch.scratch import stage
 # How person files abbreviate the sexes that the enrolment form codes as 1 and 2.
 SEX_CODES = (("w", "1"), ("m", "2"))
 
-FALSE_LINK_RATE = 1e-5
-"""The accepted chance that one match key ties a given id to a stranger."""
+# Earlier transplant dates are placeholders.
+FIRST_PLAUSIBLE_DAY = date(1950, 1, 1)
 
-CONFIRMING_BITS = 3
-"""Ids that differ only in leading zeros need just this much other evidence, such as the year of birth."""
+TOLERANCES = {"tx_date": 3, "height": 2, "weight": 2}
+"""Differences in days, centimetres and kilograms that never keep two ids apart."""
+
+MERGE_BITS = 22.0
+CONFLICT_BITS = 4.0
+
+ID_DIGITS_BITS = 19.0
+"""The worth of ids that differ only in leading zeros. With the year of birth, say, they are merged."""
+
+MIN_KEY_BITS = 12.0
+"""Attributes that tell less than this, such as sex and year of birth alone, make nobody a candidate."""
 
 
 def linkage_profiles(facts: DataFrame, persons: DataFrame) -> DataFrame:
-    """One row per patient id of the facts or of the ``current_attributes``, with the attributes to compare."""
-    tx_date = F.when(F.col("field_name").contains(TRANSPLANT), form_date(F.col("field_value")))
+    """One row per patient id of the facts or the ``current_attributes``, with its most frequent plausible values."""
+    typed = F.when(F.col("field_name").contains(TRANSPLANT), form_date(F.col("field_value")))
+    tx_date = F.when(typed >= FIRST_PLAUSIBLE_DAY, typed)
     from_forms = baseline_numbers(facts).select(
         "patient_id", tx_date.alias("tx_date"), *(F.rint(name).alias(name) for name in PLAUSIBLE)
     )
@@ -44,80 +59,112 @@ def linkage_profiles(facts: DataFrame, persons: DataFrame) -> DataFrame:
         within(as_number(F.col("birth_year")), *PLAUSIBLE["birth_year"]).alias("birth_year"),
     )
     known = from_forms.unionByName(from_persons, allowMissingColumns=True).where(F.col("patient_id").isNotNull())
-    smallest = [F.min(name).alias(name) for name in known.columns if name != "patient_id"]
-    return known.groupBy("patient_id").agg(*smallest)
+    usual = [F.mode(name, deterministic=True).alias(name) for name in known.columns if name != "patient_id"]
+    return known.groupBy("patient_id").agg(*usual)
 
 
-def link_patients(profiles: DataFrame, false_link_rate: float = FALSE_LINK_RATE) -> DataFrame:
+def link_patients(
+    profiles: DataFrame,
+    merge_bits: float = MERGE_BITS,
+    tolerances: Mapping[str, int] = TOLERANCES,
+    max_omitted: int = 1,
+) -> DataFrame:
     """One row per ``patient_id`` with its ``person_id``, the first of the person's ``n_ids`` ids.
 
-    Every other column of ``profiles`` is compared. An id that matches an earlier one names the best such
-    ``matched_id``, the attributes ``agreeing`` with it, and their ``evidence_bits``.
+    Every other column of ``profiles`` is a number or a date, and is compared. Ids with ``merge_bits`` of evidence
+    are one person. Merged or not, an id names its best candidate ``matched_id``, the attributes ``agreeing`` with
+    it, their ``evidence_bits``, and ``expected_strangers``: how many patients of this cohort would agree so well by
+    chance. The larger the cohort, the higher ``merge_bits`` has to be to keep that number small.
     """
-    profiles = stage(profiles)
-    needed = math.log2(max(profiles.count(), 2) / false_link_rate)
-    bits = _bits_of_agreement(profiles) | {"id_digits": needed - CONFIRMING_BITS}
-    profiles = profiles.withColumn("id_digits", without_leading_zeros(F.col("patient_id")))
-
-    keyed = _with_keys(profiles, list(bits), match_keys(bits, needed))
-    candidates = star_edges(keyed, ["key"], "patient_id").distinct()
-    links = stage(_with_evidence(candidates, profiles, bits).where(F.col("evidence_bits") >= needed))
-
-    best = links.groupBy(F.col("high").alias("patient_id")).agg(
+    names = [name for name in profiles.columns if name != "patient_id"]
+    day_numbers = {name: F.unix_date(name) for name, kind in profiles.dtypes if kind == "date"}
+    profiles = stage(profiles.withColumns(day_numbers))
+    # Two values in one cell of a grid differ by at most this much.
+    reach = {name: max(2 * tolerances.get(name, 0) - 1, 0) for name in names}
+    bits = _bits_of_agreement(profiles, reach)
+
+    by_digits = profiles.select("patient_id", F.xxhash64(without_leading_zeros(F.col("patient_id"))).alias("key"))
+    least_bits = {name: by_gap[-1] for name, by_gap in bits.items()}
+    keyed = _with_keys(profiles, least_bits, tolerances, max_omitted).union(by_digits)
+    candidates = stage(star_edges(keyed, ["key"], "patient_id").distinct())
+    scored = stage(_with_evidence(candidates, profiles, bits))
+
+    both_ways = scored.unionByName(scored.withColumns({"high": F.col("low"), "low": F.col("high")}))
+    best = both_ways.groupBy(F.col("high").alias("patient_id")).agg(
         F.max(F.struct("evidence_bits", F.col("low").alias("matched_id"), "agreeing")).alias("best")
     )
-    ids = profiles.select("patient_id")
-    people = with_components(ids, "patient_id", links.select("high", "low"), "person_id", "n_ids")
+    links = scored.where(F.col("evidence_bits") >= merge_bits).select("high", "low")
+    people = with_components(profiles.select("patient_id"), "patient_id", links, "person_id", "n_ids")
+    by_chance = (profiles.count() / F.pow(2.0, "best.evidence_bits")).alias("expected_strangers")
     return people.join(best, "patient_id", "left").select(
-        *people.columns, "best.matched_id", "best.agreeing", "best.evidence_bits"
+        *people.columns, "best.matched_id", "best.agreeing", "best.evidence_bits", by_chance
     )
 
 
-def match_keys(bits: dict[str, float], needed: float) -> list[tuple[str, ...]]:
-    """The sets of attributes that reach ``needed`` bits, and would not without any one of their members."""
-    subsets = (subset for size in range(1, len(bits) + 1) for subset in combinations(bits, size))
-    surplus = {subset: sum(bits[name] for name in subset) - needed for subset in subsets}
-    return [subset for subset, spare in surplus.items() if 0 <= spare < min(bits[name] for name in subset)]
+def key_patterns(n_grids: Sequence[int], max_omitted: int) -> list[tuple[int | None, ...]]:
+    """Each way to make a key: per attribute, the number of one of its grids, or None where it is left out."""
+    omissions = (left_out for n in range(max_omitted + 1) for left_out in combinations(range(len(n_grids)), n))
+    choices = ([[None] if at in left_out else range(n) for at, n in enumerate(n_grids)] for left_out in omissions)
+    return [pattern for choice in choices for pattern in product(*choice)]
 
 
-def _bits_of_agreement(profiles: DataFrame) -> dict[str, float]:
-    """Per attribute, minus the binary logarithm of the chance that two patients who have it agree in it."""
-    names = [name for name in profiles.columns if name != "patient_id"]
+def _bits_of_agreement(profiles: DataFrame, reach: dict[str, int]) -> dict[str, list[float]]:
+    """Per attribute and gap up to its reach, minus the binary logarithm of the chance that two values are so close."""
     n = F.col("count").cast("double")
-    chance = (F.sum(n * (n - 1)) + 1) / (F.sum(n) * (F.sum(n) - 1) + 1)
+
+    def close_pairs(gap: int) -> Column:
+        n_close = F.sum(n).over(Window.partitionBy("attribute").orderBy("value").rangeBetween(-gap, gap))
+        return (n * (n_close - 1)).alias(f"pairs_{gap}")
+
+    gaps = range(max(reach.values()) + 1)
     per_attribute = (
-        profiles.select(*(F.col(name).cast("string") for name in names))
-        .unpivot([], names, "attribute", "value")
+        profiles.select(*(F.col(name).cast("double") for name in reach))
+        .unpivot([], list(reach), "attribute", "value")
         .dropna()
         .groupBy("attribute", "value")
         .count()
+        .select("attribute", "count", *map(close_pairs, gaps))
         .groupBy("attribute")
-        .agg(-F.log2(chance))
+        .agg(F.array(*(-F.log2((F.sum(f"pairs_{gap}") + 1) / (F.sum(n) * (F.sum(n) - 1) + 1)) for gap in gaps)))
     )
-    return dict.fromkeys(names, 0.0) | dict(per_attribute.collect())
+    found = dict(per_attribute.collect())
+    return {name: found.get(name, [0.0])[: gap + 1] for name, gap in reach.items()}
 
 
-def _with_keys(profiles: DataFrame, names: list[str], keys: list[tuple[str, ...]]) -> DataFrame:
-    """One row per patient and match key whose attributes the patient has, with a hash of their values."""
-    flag = {name: 1 << position for position, name in enumerate(names)}
-    masks = F.lit([sum(flag[name] for name in key) for key in keys]).cast("array<int>")
-    lacking = sum(F.isnull(name).cast("int") * flag[name] for name in names)
-    values = [F.when(F.col("mask").bitwiseAND(flag[name]) != 0, F.col(name)) for name in names]
+def _with_keys(
+    profiles: DataFrame, bits: dict[str, float], tolerances: Mapping[str, int], max_omitted: int
+) -> DataFrame:
+    """One row per patient and pattern, with a hash of the values that the pattern picks, if these tell enough."""
+    patterns = key_patterns([2 if tolerances.get(name) else 1 for name in bits], max_omitted)
+
+    def cell(name: str, grid: Column) -> Column:
+        tolerance = tolerances.get(name)
+        value = F.floor((F.col(name) + grid * tolerance) / (2 * tolerance)) * 2 + grid if tolerance else F.col(name)
+        return F.when(grid.isNotNull(), value)
+
+    cells = [cell(name, F.col("pattern")[at]) for at, name in enumerate(bits)]
     return (
-        profiles.withColumn("mask", F.explode(masks))
-        .where(F.col("mask").bitwiseAND(lacking) == 0)
-        .select("patient_id", F.xxhash64("mask", *values).alias("key"))
+        profiles.withColumn("pattern", F.explode(F.from_json(F.lit(json.dumps(patterns)), "array<array<int>>")))
+        .where(sum(value.isNotNull().cast("int") * worth for value, worth in zip(cells, bits.values())) >= MIN_KEY_BITS)
+        .select("patient_id", F.xxhash64(*(part for value in cells for part in (value.isNull(), value))).alias("key"))
     )
 
 
-def _with_evidence(edges: DataFrame, profiles: DataFrame, bits: dict[str, float]) -> DataFrame:
+def _with_evidence(edges: DataFrame, profiles: DataFrame, bits: dict[str, list[float]]) -> DataFrame:
     def side(end: str) -> DataFrame:
         return profiles.select(F.col("patient_id").alias(end), F.struct(*bits).alias(f"of_{end}"))
 
-    agrees = {name: F.col("of_high")[name] == F.col("of_low")[name] for name in bits}
-    return join_skewed(stage(edges), side("low"), ["low"]).join(side("high"), "high").select(
+    def worth_of(name: str) -> Column:
+        gap = F.ceil(F.abs(F.col("of_high")[name] - F.col("of_low")[name]))
+        graded = F.get(F.lit(bits[name]), gap.try_cast("int"))
+        return F.when(gap.isNotNull(), F.coalesce(graded, F.lit(-CONFLICT_BITS)))
+
+    evidence = {name: worth_of(name) for name in bits}
+    same_digits = without_leading_zeros(F.col("high")) == without_leading_zeros(F.col("low"))
+    evidence["id_digits"] = F.when(same_digits, ID_DIGITS_BITS)
+    return join_skewed(edges, side("low"), ["low"]).join(side("high"), "high").select(
         "high",
         "low",
-        F.concat_ws("+", *(F.when(agrees[name], name) for name in bits)).alias("agreeing"),
-        sum(F.when(agrees[name], worth).otherwise(0.0) for name, worth in bits.items()).alias("evidence_bits"),
+        F.concat_ws("+", *(F.when(worth >= 0, name) for name, worth in evidence.items())).alias("agreeing"),
+        sum(map(F.zeroifnull, evidence.values())).alias("evidence_bits"),
     )

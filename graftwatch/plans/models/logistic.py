@@ -11,6 +11,7 @@ from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,11 @@ from graftwatch.operators.rows import each_of
 from graftwatch.scratch import stage, transient_scratch
 from graftwatch.sources.store import TableSet
 
+MAX_GRADIENT = 1e-3
+"""A fit has converged if no partial derivative of its loss per trial is larger than this."""
+
 _INTERCEPT = "intercept"
+_ALL_LEVELS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,9 @@ class RateModel:
         Args:
             prior_trials: The weight of an imagined trial with an even outcome. It keeps the intercept finite
                 when there are no trials, or all have the same outcome.
+
+        Raises:
+            ArithmeticError: The optimizer stopped short of the minimum.
         """
         weight = F.when(F.col("label") == 1, F.col(hits)).otherwise(F.col(trials) - F.col(hits))
         outcomes = counts.withColumn("label", each_of([0.0, 1.0])).select(
@@ -65,11 +73,17 @@ class RateModel:
         with transient_scratch():
             training = stage(outcomes.union(prior).hint("rebalance"))
             total_weight = training.agg(F.sum("weight")).first()[0]
-            encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(training)
+            encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_ALL_LEVELS).fit(training)
             fitted = LogisticRegression(
                 weightCol="weight", regParam=penalty / total_weight, standardization=False, maxIter=300, tol=1e-9
             ).fit(encoder.transform(training))
+            error = (F.col("weight") * (vector_to_array(F.col("probability"))[1] - F.col("label"))).alias("error")
+            errors = fitted.transform(encoder.transform(training)).select(F.explode("terms").alias("term"), error)
+            slopes = errors.groupBy("term").sum("error").collect()
         effects = dict(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist(), strict=True))
+        gradient = max(abs(slope + penalty * effects[term]) for term, slope in slopes) / total_weight
+        if not gradient <= MAX_GRADIENT:
+            raise ArithmeticError(f"The rate model has not converged: its gradient is still {gradient:.2g}")
         effects[_INTERCEPT] += fitted.intercept
         return cls(terms, effects)
 

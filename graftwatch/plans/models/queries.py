@@ -11,7 +11,7 @@ from graftwatch.plans.followup.timelines import events, timelines
 from graftwatch.plans.ingest.facts import FormImport
 from graftwatch.plans.ingest.persons import current_attributes, person_attributes
 from graftwatch.plans.models import missingness
-from graftwatch.plans.models.linkage import link_patients, linkage_profiles
+from graftwatch.plans.models.linkage import MERGE_BITS, link_patients, linkage_profiles
 from graftwatch.plans.models.logistic import RateModel
 from graftwatch.plans.models.missed_visits import attendance, score_risk, train_risk_model
 from graftwatch.plans.models.weights import impute_weights
@@ -63,8 +63,8 @@ def weight_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_weights(read_facts(spark, data_dir))
 
 
-def duplicate_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_patient_linkage(spark: SparkSession, data_dir: str, merge_bits: float = MERGE_BITS) -> DataFrame:
     """Every archived or newly delivered patient id, with the person behind it."""
     landed = FormImport(LandedTables(spark, data_dir), parse_once=False)
     facts = union_all([read_facts(spark, data_dir), landed.facts(on_enrolment_form())])
-    return link_patients(linkage_profiles(facts, current_attributes(person_attributes(landed))))
+    return link_patients(linkage_profiles(facts, current_attributes(person_attributes(landed))), merge_bits)

@@ -5,64 +5,45 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graftwatch.functions.decimals import sign_of_sum, sort_key
 from graftwatch.functions.text import NUMBER, as_number
-from graftwatch.model import DOCUMENT
+from graftwatch.model import DOCUMENT, NUMBER_TYPE
 from graftwatch.operators.joins import broadcast_if_small
 from graftwatch.operators.ranking import exact_quantiles
 from graftwatch.operators.rows import with_evaluated
 from graftwatch.scratch import stage
 
-# The type that field metadata gives a numeric field.
-NUMBER_TYPE = "Zahl"
-
 QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 
-# Leaves room for the arithmetic on the fences within Spark's 38 digits.
-_EXACT_TYPE = "decimal(32,16)"
+
+def numeric_facts(facts: DataFrame, field_metadata: DataFrame) -> DataFrame:
+    """The facts that hold a number in a field that any metadata declares numeric."""
+    numeric_fields = field_metadata.where(F.col("field_type") == NUMBER_TYPE).select("field_name")
+    of_these = facts.join(broadcast_if_small(numeric_fields), "field_name", "semi")
+    return of_these.where(F.col("field_value").rlike(NUMBER))
 
 
 def numeric_outliers(facts: DataFrame, field_metadata: DataFrame, fence: int = 3) -> DataFrame:
     """The distinct measurements more than ``fence`` interquartile ranges beyond their field's quartiles.
 
-    The quartiles are exact. Numbers are compared as decimals, so that one on a fence is no outlier; only
-    those with more than 16 digits before the point are compared as doubles.
+    Quartiles and comparisons are exact for any number of digits, so a number on a fence is no outlier.
     """
     value = F.col("field_value")
-    numeric_fields = field_metadata.where(F.col("field_type") == NUMBER_TYPE).select("field_name")
-    measurements = (
-        facts.join(broadcast_if_small(numeric_fields), "field_name", "semi")
-        .where(value.rlike(NUMBER))
-        .select(*DOCUMENT, "field_name", value)
-    )
-    q1, q3, rough = F.col("q1"), F.col("q3"), F.col("rough")
-    side = F.coalesce(_side(as_number(value, _EXACT_TYPE), "exact_fences"), _side(rough, "rough_fences"))
+    measurements = numeric_facts(facts, field_metadata).select(*DOCUMENT, "field_name", value)
+    histogram = measurements.distinct().groupBy("field_name", value).count().withColumn("number", sort_key(value))
+    quartiles = stage(exact_quantiles(histogram, ["field_name"], "number", "count", QUARTILES))
+
+    def side_of_fence(near: str, far: str) -> Column:
+        """The sign of the number minus ``near + fence * (near - far)``."""
+        factors = {near: -1 - fence, far: fence}
+        terms = [(factor, F.col(name)["text"], F.col(name)["nearest"]) for name, factor in factors.items()]
+        return sign_of_sum([(1, value, F.col("nearest")), *terms])
+
+    side = F.when(side_of_fence("q1", "q3") < 0, "low").when(side_of_fence("q3", "q1") > 0, "high")
+    placed = with_evaluated(measurements, nearest=as_number(value)).join(broadcast_if_small(quartiles), "field_name")
     return (
-        with_evaluated(measurements, rough=as_number(value))
-        .join(broadcast_if_small(stage(_field_limits(measurements, fence))), "field_name")
-        # Decimals are slow, so the numbers that are nowhere near a fence are dropped first.
-        .where(~(F.abs(2 * rough - q1 - q3) < (q3 - q1) * fence))
-        .select(*measurements.columns, q1, q3, side.alias("side"))
-        .where(F.col("side") != "within")
+        with_evaluated(placed, side=side)
+        .where(F.col("side").isNotNull())
+        .select(*measurements.columns, *(F.col(name)["nearest"].alias(name) for name in QUARTILES), "side")
         .distinct()
     )
-
-
-def _field_limits(measurements: DataFrame, fence: int) -> DataFrame:
-    """Each field's quartiles over its distinct measurements, and its fences in both precisions."""
-    value = F.col("field_value")
-    number = F.struct(as_number(value).alias("rough"), as_number(value, _EXACT_TYPE).alias("exact"))
-    histogram = measurements.distinct().groupBy("field_name", value).count().withColumn("number", number)
-
-    def fences(precision: str) -> Column:
-        q1, q3 = F.col("q1")[precision], F.col("q3")[precision]
-        reach = (q3 - q1) * fence
-        return F.struct((q1 - reach).alias("low"), (q3 + reach).alias("high")).alias(f"{precision}_fences")
-
-    return exact_quantiles(histogram, ["field_name"], "number", "count", QUARTILES).select(
-        "field_name", fences("exact"), fences("rough"), *(F.col(name)["rough"].alias(name) for name in QUARTILES)
-    )
-
-
-def _side(number: Column, fences: str) -> Column:
-    low, high = F.col(fences)["low"], F.col(fences)["high"]
-    return F.when(number < low, "low").when(number <= high, "within").when(number > high, "high")

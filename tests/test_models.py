@@ -4,14 +4,18 @@ import random
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from graftwatch.definitions import sql_definition
-from graftwatch.plans.models import queries
-from graftwatch.plans.models.linkage import link_patients, match_keys
+from graftwatch.plans.models import logistic, queries
+from graftwatch.plans.models.linkage import key_patterns, link_patients, linkage_profiles
 from graftwatch.plans.models.logistic import RateModel, Terms
 from graftwatch.plans.models.weights import impute_weights
 from graftwatch.sources.store import TableSet
+from graftwatch.sources.tables import read_facts
 from tests.support import fact, facts, frame, run_sql, tuples
 
 
@@ -91,8 +95,40 @@ def test_a_prediction_ignores_the_patients_own_weight(spark):
     assert light != heavy
 
 
-def test_match_keys_are_the_smallest_sufficient_sets():
-    assert match_keys({"a": 6, "b": 5, "c": 4, "d": 0, "e": 10}, 10) == [("e",), ("a", "b"), ("a", "c")]
+def test_a_fit_that_stops_short_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "LogisticRegression", lambda **options: LogisticRegression(**options | {"maxIter": 0}))
+    counts = frame(spark, "x string, n int, hits int", [("a", 100, 10), ("b", 100, 90)])
+    with pytest.raises(ArithmeticError, match="not converged"):
+        RateModel.fit(counts, Terms([["x"]]), "n", "hits")
+
+
+def test_key_patterns_try_every_grid_and_omission():
+    assert key_patterns([1, 2], 1) == [(0, 0), (0, 1), (None, 0), (None, 1), (0, None)]
+
+
+def test_linkage_finds_similar_twins_however_many_strangers_there_are(spark, cohort_dir):
+    no_persons = frame(spark, "patient_id string, postal_area string, sex string, birth_year string", [])
+    real = linkage_profiles(read_facts(spark, cohort_dir), no_persons).toPandas()
+    chance = np.random.default_rng(1)
+    # Made-up second ids of real profiles, and made-up strangers who draw each value from another profile.
+    twins = real.dropna(subset="tx_date").sample(200, random_state=1)
+    twins["patient_id"] = "twin of " + twins["patient_id"]
+    twins["tx_date"] = [day + timedelta(int(chance.choice([-3, -2, -1, 1, 2, 3]))) for day in twins["tx_date"]]
+    twins[["weight", "height"]] += chance.choice([(2, 0), (-2, 0), (0, 2), (0, -2), (1, 0), (0, -1)], 200)
+    strangers = pd.DataFrame({name: chance.choice(real[name], 100 * len(real)) for name in real.columns})
+    strangers["patient_id"] = [f"-{number}" for number in range(len(strangers))]
+
+    def recall_and_precision(*groups: pd.DataFrame) -> tuple[float, float]:
+        profiles = spark.createDataFrame(pa.Table.from_pandas(pd.concat(groups), preserve_index=False))
+        person = dict(tuples(link_patients(profiles).where("n_ids > 1"), "patient_id", "person_id"))
+        n_found = sum(person.get(twin, twin) == person.get(twin.removeprefix("twin of ")) for twin in twins["patient_id"])
+        return n_found / len(twins), n_found / (len(person) - len(set(person.values())))
+
+    recall, precision = recall_and_precision(real, twins)
+    assert recall >= 0.9 and precision >= 0.95
+    crowded = recall_and_precision(real, twins, strangers)
+    print("LINKAGE", recall, precision, crowded)
+    assert crowded[0] >= recall - 0.01
 
 
 def test_linkage_finds_planted_duplicates_and_no_strangers(spark):

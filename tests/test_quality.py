@@ -3,6 +3,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 
@@ -34,6 +35,20 @@ def test_a_number_exactly_on_a_fence_is_no_outlier(spark):
     )
 
 
+def test_outliers_are_exact_for_any_number_of_digits(spark):
+    tiny, huge = "0" * 39, "0" * 400
+    cases = {
+        "Near": (["1,1", "1.2"], ["0.8" + tiny, "1.5"], ["0.7" + "9" * 16, "0.7" + "9" * 39], ["1.5" + "0" * 15 + "1"]),
+        "Fine": ([f"-1.{tiny}5", f"-1.{tiny}4"], [f"-1.{tiny}8", f"-1.{tiny}1"], [f"-1.{tiny}81"], ["-1", "-0"]),
+        "Huge": ([f"1{huge}", f"2{huge}"], [f"-2{huge}", f"05{huge}"], [f"-2{huge}.1"], [f"5{huge},{tiny}1"]),
+    }
+    values = [(name, value) for name, (usual, *rare) in cases.items() for value in sum(rare, usual * 9)]
+    rows = (fact(document_id=str(n), field_name=name, field_value=value) for n, (name, value) in enumerate(values))
+    metadata = frame(spark, "field_metadata", [{"field_name": name, "field_type": "Zahl"} for name in cases])
+    sides = [pair for *_, low, high in cases.values() for pair in [*product(low, ["low"]), *product(high, ["high"])]]
+    assert_rows(numeric_outliers(facts(spark, *rows), metadata).select("field_value", "side"), sides)
+
+
 def test_each_method_of_date_repair(spark):
     # Deliberately corrupted dates, made up for the test. The sound ones were entered five days late.
     meant = {
