@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from graftwatch import plans
-from graftwatch.plans.dashboard.jobs import refresh_dashboard
+from graftwatch.plans.dashboard.jobs import headline_numbers, refresh_dashboard, report_on_saved_import
 from graftwatch.plans.ingest.checks import bundle_problems
 from graftwatch.plans.ingest.jobs import import_new_exports, land_exports
 from graftwatch.session import build_session
@@ -65,6 +65,12 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("--quiet-hours", type=float, default=0, help="skip exports with a file younger than this")
     resume.set_defaults(run=_import)
 
+    report = commands.add_parser("report", help="replace all four reports from the facts that are imported already")
+    report.add_argument("input_dir")
+    report.add_argument("result_dir")
+    report.add_argument("--cutoff", type=date.fromisoformat, help="the cut-off day for follow-up; default today")
+    report.set_defaults(run=_report)
+
     check = commands.add_parser("check", help="list the problems of the exports' files, without importing")
     check.add_argument("input_dir")
     check.add_argument("--output", help="a new folder to write the result to as Parquet")
@@ -78,7 +84,8 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query on the tables of a data folder")
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--cutoff", type=date.fromisoformat, help="for queries that have one; default the data lock")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="for queries that have one; default today")
+    query.add_argument("--result-dir", help="where a query that saves tables keeps them from one call to the next")
     query.add_argument("--output", help="a new folder to write the result to as Parquet")
     query.set_defaults(run=_query)
 
@@ -95,6 +102,11 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"New exports: {', '.join(names) or 'none'}")
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    report_on_saved_import(spark, args.input_dir, args.result_dir, args.cutoff)
+    _deliver(headline_numbers(spark, args.result_dir))
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(bundle_problems(ExportFolder(spark, args.input_dir).manifest), args.output)
 
@@ -105,9 +117,13 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = available_queries()[args.name]
-    if args.cutoff and "cutoff" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} has no cut-off")
-    options = {"cutoff": args.cutoff} if args.cutoff else {}
+    accepted = inspect.signature(query).parameters
+    options = {}
+    for name, default in {"cutoff": date.today(), "result_dir": None}.items():
+        if name in accepted:
+            options[name] = getattr(args, name) or default
+        elif getattr(args, name):
+            raise SystemExit(f"{args.name} takes no --{name.replace('_', '-')}")
     _deliver(query(spark, args.data_dir, **options), args.output)
 
 

@@ -34,6 +34,10 @@ class Location:
         entries = self._fs.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._hadoop_path)
         try:

@@ -1,10 +1,13 @@
 """Conditions on a row of the fact table that several reports share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwatch.model import ENROLMENT_FORM_MARK, LEFT_EMPTY, MANDATORY, STATUS_FINAL, VISIT_FORM_MARK
 
+SECTION = "section"
+"""The column in which a saved import holds each fact's ``form_section``, and by which it is partitioned."""
+
 
 def on_enrolment_form() -> Column:
     return F.col("file_path").contains(ENROLMENT_FORM_MARK)
@@ -19,6 +22,14 @@ def form_section() -> Column:
     return F.when(on_enrolment_form(), "general").when(on_visit_form(), "visit").otherwise("other")
 
 
+def enrolment_form_facts(facts: DataFrame) -> DataFrame:
+    return _pruned(facts, "general").where(on_enrolment_form())
+
+
+def enrolment_and_visit_form_facts(facts: DataFrame) -> DataFrame:
+    return _pruned(facts, "general", "visit").where(on_enrolment_form() | on_visit_form())
+
+
 def is_final() -> Column:
     return F.col("status") == STATUS_FINAL
 
@@ -36,3 +47,7 @@ def is_missing() -> Column:
 def value_of(field_name: str) -> Column:
     """The fact's value if it belongs to this field; else null."""
     return F.when(F.col("field_name") == field_name, F.col("field_value"))
+
+
+def _pruned(facts: DataFrame, *sections: str) -> DataFrame:
+    return facts.where(F.col(SECTION).isin(*sections)) if SECTION in facts.columns else facts

@@ -1,5 +1,7 @@
 """The completeness jobs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,13 @@ from graftwatch.sources.snapshots import latest_snapshot
 from graftwatch.sources.store import TableSet, result_set
 
 
-def save_completeness(facts: DataFrame, result_dir: str | None) -> TableSet:
+def save_completeness(facts: DataFrame, result_dir: str | None, cutoff: date | None = None) -> TableSet:
     """Replace the set ``completeness`` with the reports per form and per field."""
     saved = result_set(facts.sparkSession, result_dir, "completeness")
-    with transient_scratch():
+    with transient_scratch(), saved.begin(cutoff) as run:
         counts = stage(rates.gap_counts(facts, *rates.FORM_FIELD))
-        return saved.replace(by_form=rates.missing_by_form(counts), by_field=rates.missing_by_field(counts))
+        run.replace_all(by_form=rates.missing_by_form(counts), by_field=rates.missing_by_field(counts))
+    return saved
 
 
 def save_missing_worklist(facts: DataFrame, result_dir: str | None) -> TableSet:

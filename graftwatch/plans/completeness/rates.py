@@ -61,11 +61,16 @@ def missing_by_field(counts: DataFrame) -> DataFrame:
 
 def missing_matrix(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:
     """The missing percentage per organ and form, with a column per centre; null where a centre has no facts."""
+    return matrix_of_counts(gap_counts(facts, *FORM_FILE), study)
+
+
+def matrix_of_counts(counts: DataFrame, study: Study) -> DataFrame:
+    """The ``missing_matrix`` from ``gap_counts`` by ``FORM_FILE``."""
     shares = [
         percentage(sum_where(F.col("n_missing"), at), sum_where(F.col("n_facts"), at)).alias(name)
         for name, at in member_conditions("center", study.centers).items()
     ]
-    return with_form(gap_counts(facts, *FORM_FILE), study).groupBy("organ", "form").agg(*shares)
+    return with_form(counts, study).groupBy("organ", "form").agg(*shares)
 
 
 def missing_totals_cube(facts: DataFrame, study: Study = TRANSPLANT_COHORT) -> DataFrame:

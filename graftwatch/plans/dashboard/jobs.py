@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from graftwatch.model import BLOOD, OTHER
 from graftwatch.operators.rows import each_of, union_all
 from graftwatch.plans.completeness.jobs import save_completeness
+from graftwatch.plans.dashboard.pages import save_pages
 from graftwatch.plans.followup.jobs import save_followup
 from graftwatch.plans.ingest.jobs import IMPORT_SET, import_exports
 from graftwatch.plans.population.jobs import save_population
@@ -16,7 +17,8 @@ from graftwatch.plans.samples.register import DIMENSIONS
 from graftwatch.scratch import transient_scratch
 from graftwatch.session import run_together
 from graftwatch.sources.export_folder import ExportFolder
-from graftwatch.sources.store import read_results
+from graftwatch.sources.manifest import is_sample_form
+from graftwatch.sources.store import read_results, result_set
 from graftwatch.study import TRANSPLANT_COHORT, Study
 
 # Each headline number: the saved set and table that it comes from, and its aggregate.
@@ -51,15 +53,32 @@ def refresh_dashboard(
     return headline_numbers(spark, result_dir)
 
 
+def report_on_saved_import(
+    spark: SparkSession, input_dir: str, result_dir: str, cutoff: date | None = None, study: Study = TRANSPLANT_COHORT
+) -> None:
+    """Run the reports on the facts that are saved already. Of the exports only the sample forms are opened.
+
+    Raises FileNotFoundError, and writes nothing, if no facts are saved.
+    """
+    facts = result_set(spark, result_dir, IMPORT_SET).read("facts")
+    with transient_scratch():
+        save_reports(ExportFolder(spark, input_dir, study, only=is_sample_form()), facts, result_dir, cutoff)
+
+
 def save_reports(exports: ExportFolder, facts: DataFrame, result_dir: str, cutoff: date | None = None) -> None:
-    """Replace the population, biosample, follow-up and completeness sets."""
+    """Replace the population, biosample, follow-up and completeness sets, and the tables that the pages show.
+
+    Each set records the cut-off, which defaults to today.
+    """
+    cutoff, study = cutoff or date.today(), exports.study
     run_together(
         exports.spark,
-        lambda: save_population(facts, result_dir, exports.study),
-        lambda: save_biosamples(exports, facts, result_dir),
-        lambda: save_followup(facts, result_dir, cutoff, exports.study.schedule),
-        lambda: save_completeness(facts, result_dir),
+        lambda: save_population(facts, result_dir, study, cutoff),
+        lambda: save_biosamples(exports, facts, result_dir, cutoff),
+        lambda: save_followup(facts, result_dir, cutoff, study.schedule),
+        lambda: save_completeness(facts, result_dir, cutoff),
     )
+    save_pages(exports.spark, result_dir, cutoff, study)
 
 
 def headline_numbers(spark: SparkSession, result_dir: str) -> DataFrame:
@@ -68,4 +87,5 @@ def headline_numbers(spark: SparkSession, result_dir: str) -> DataFrame:
     return union_all(
         saved[set_name][table].agg(F.lit(metric).alias("metric"), F.zeroifnull(F.expr(aggregate)).alias("amount"))
         for metric, (set_name, table, aggregate) in HEADLINES.items()
+        if table in saved[set_name]
     )

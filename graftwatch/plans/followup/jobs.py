@@ -16,9 +16,10 @@ def save_followup(
     facts: DataFrame, result_dir: str | None, cutoff: date | None = None, schedule: Schedule = STANDARD_SCHEDULE
 ) -> TableSet:
     """Replace the set ``followup`` with the report and its chart series. The cut-off defaults to today."""
+    cutoff = cutoff or date.today()
     saved = result_set(facts.sparkSession, result_dir, "followup")
-    with saved.begin() as run:
-        run.replace("report", adherence.report(timelines(events(facts)), cutoff or date.today(), schedule))
+    with saved.begin(cutoff) as run:
+        run.replace("report", adherence.report(timelines(events(facts)), cutoff, schedule))
         run.replace("series", pages.series(run.read("report")))
     return saved
 
@@ -27,8 +28,9 @@ def save_overdue_worklist(
     facts: DataFrame, result_dir: str | None, cutoff: date | None = None, schedule: Schedule = STANDARD_SCHEDULE
 ) -> TableSet:
     """Replace the set ``overdue`` with the missed milestones, in one folder per centre."""
+    cutoff = cutoff or date.today()
     saved = result_set(facts.sparkSession, result_dir, "overdue")
-    missed = overdue_milestones(timelines(events(facts)), cutoff or date.today(), schedule)
-    with saved.begin() as run:
+    missed = overdue_milestones(timelines(events(facts)), cutoff, schedule)
+    with saved.begin(cutoff) as run:
         run.replace("worklist", missed, folders={"for_center": F.col("center")})
     return saved

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graftwatch.functions.dates import VisitWindow, form_date
-from graftwatch.functions.facts import on_enrolment_form, on_visit_form
+from graftwatch.functions.facts import enrolment_and_visit_form_facts
 from graftwatch.model import ENROLMENT, STATUS_CREATED, TRANSPLANT, VISIT
 from graftwatch.operators.rows import each_of, with_evaluated
 from graftwatch.study import Schedule
@@ -24,10 +24,8 @@ def events(facts: DataFrame) -> DataFrame:
     Adds ``event_kind``, and ``event_date``, which is null where the value is unreadable.
     """
     name = F.col("field_name")
-    date_fields = facts.where(
-        (F.col("status") > STATUS_CREATED)
-        & (name.contains(TRANSPLANT) | name.contains(VISIT))
-        & (on_enrolment_form() | on_visit_form())
+    date_fields = enrolment_and_visit_form_facts(facts).where(
+        (F.col("status") > STATUS_CREATED) & (name.contains(TRANSPLANT) | name.contains(VISIT))
     )
     with_kind = date_fields.withColumn("event_kind", F.when(name.contains(TRANSPLANT), TRANSPLANT).otherwise(VISIT))
     return with_evaluated(with_kind, event_date=form_date(F.col("field_value")))

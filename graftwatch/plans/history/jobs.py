@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftwatch.model import BY_DOCUMENT, DOCUMENT
+from graftwatch.model import BY_CENTER, BY_DOCUMENT, DOCUMENT
 from graftwatch.operators.grouping import keep_latest
 from graftwatch.operators.joins import join_on, join_skewed
 from graftwatch.plans.history.versions import CELL, dated, delivered_values, value_history
@@ -14,21 +14,33 @@ from graftwatch.sources.manifest import is_clinical, is_usable
 from graftwatch.sources.store import TableSet
 
 
+def store_facts(saved: TableSet, facts: DataFrame) -> TableSet:
+    """Start the table ``facts`` with all these rows, partitioned by centre and by a hash of the document."""
+    with saved.begin() as run:
+        run.drop("facts")
+        run.index.notes["versions"] = "stacked"
+        run.upsert("facts", facts, BY_DOCUMENT, BY_CENTER)
+    return saved
+
+
 def merge_facts(saved: TableSet, incoming: DataFrame) -> DataFrame:
     """Merge facts into the stored table ``facts``, so that it holds each document once, in its newest version.
 
     A redelivery replaces the whole document, including fields that it no longer has. An older delivery
     changes nothing, and the distinct rows of deliveries with the same date all stay. The first merge into a
-    table of stacked deliveries rewrites it; later ones write only the documents that they touch.
+    table of stacked deliveries rewrites it; later ones read only the buckets, and write only the documents, that
+    they touch.
     """
     with transient_scratch(), saved.begin() as run:
-        stored = run.read("facts")
-        incoming = stage(incoming.select(*stored.columns))
-        if run.index.tables["facts"].keys:
-            touched = stage(join_skewed(stored, incoming.select(*DOCUMENT).distinct(), BY_DOCUMENT, "semi"))
-            run.upsert("facts", keep_latest(touched.union(incoming), BY_DOCUMENT, "export_date"), BY_DOCUMENT)
+        incoming = stage(incoming.select(*(column["name"] for column in run.index.tables["facts"].schema["fields"])))
+        if run.index.tables["facts"].keys and run.index.notes.get("versions") == "newest":
+            documents = incoming.select(*DOCUMENT).distinct()
+            stored = stage(join_skewed(run.read_around("facts", incoming), documents, BY_DOCUMENT, "semi"))
         else:
-            run.replace("facts", keep_latest(stored.union(incoming), BY_DOCUMENT, "export_date"), BY_DOCUMENT)
+            stored = run.read("facts")
+            run.drop("facts")
+        run.index.notes["versions"] = "newest"
+        run.upsert("facts", keep_latest(stored.union(incoming), BY_DOCUMENT, "export_date"), BY_DOCUMENT, BY_CENTER)
     return saved.read("facts")
 
 
@@ -37,9 +49,10 @@ def merge_history(saved: TableSet, facts: DataFrame) -> DataFrame:
     delivered = dated(facts).select(*CELL, "field_value", "export_date")
     with transient_scratch(), saved.begin() as run:
         if run.has("history"):
-            touched = join_on(run.read("history"), delivered.select(*DOCUMENT).distinct(), BY_DOCUMENT, "semi")
+            documents = stage(delivered.select(*DOCUMENT).distinct())
+            touched = join_on(run.read_around("history", documents), documents, BY_DOCUMENT, "semi")
             delivered = delivered.union(stage(delivered_values(touched)))
-        run.upsert("history", value_history(delivered), BY_DOCUMENT)
+        run.upsert("history", value_history(delivered), BY_DOCUMENT, BY_CENTER)
     return saved.read("history")
 
 
@@ -60,14 +73,15 @@ def discarded_documents(deliveries: Deliveries) -> DataFrame:
 def purge_documents(saved: TableSet, documents: DataFrame) -> DataFrame:
     """Delete these distinct documents from the stored ``facts``, and return how many rows each one lost.
 
-    That count is added to the table ``deletion_log``, which is published together with the deletion.
+    That count is added to the table ``deletion_log``, which is published together with the deletion. Only the
+    documents' buckets are read, and only those that lose rows are rewritten. A table without buckets gets them first.
     """
+    if not saved.index().tables["facts"].keys:
+        store_facts(saved, saved.read("facts"))
     with saved.begin() as run:
-        stored = run.read("facts")
-        sizes = stored.groupBy(*DOCUMENT).agg(F.count("*").alias("n_deleted"))
-        deleted = stage(join_on(sizes, stage(documents), BY_DOCUMENT, "semi"))
+        documents = stage(documents)
+        doomed = join_skewed(run.read_around("facts", documents).select(*DOCUMENT), documents, BY_DOCUMENT, "semi")
+        deleted = stage(doomed.groupBy(*DOCUMENT).agg(F.count("*").alias("n_deleted")))
         run.append("deletion_log", deleted)
-        if not deleted.isEmpty():
-            remaining = join_skewed(stored, deleted.select(*DOCUMENT), BY_DOCUMENT, "anti")
-            run.replace("facts", remaining, run.index.tables["facts"].keys)
+        run.rewrite_around("facts", deleted, lambda stored: join_skewed(stored, documents, BY_DOCUMENT, "anti"))
     return deleted

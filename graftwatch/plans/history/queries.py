@@ -57,4 +57,4 @@ def discarded_documents_purge(spark: SparkSession, data_dir: str, result_dir: st
 def _working_copy(spark: SparkSession, data_dir: str, result_dir: str | None) -> TableSet:
     """The set ``current_facts``. It starts as a copy of the archive, which itself is never changed."""
     saved = result_set(spark, result_dir, "current_facts")
-    return saved if "facts" in saved.names() else saved.replace(facts=read_facts(spark, data_dir))
+    return saved if "facts" in saved.names() else jobs.store_facts(saved, read_facts(spark, data_dir))

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graftwatch.functions.facts import form_section
+from graftwatch.functions.facts import SECTION, form_section
+from graftwatch.model import FACT_COLUMNS
 from graftwatch.plans.ingest.checks import quarantined_records, unusable_files
 from graftwatch.plans.ingest.facts import FormImport
 from graftwatch.plans.ingest.persons import person_attributes
@@ -27,6 +28,9 @@ IMPORT_SET = "import"
 LEDGER = "ledger"
 OUTPUTS = ("facts", "person_attributes", "unusable_files", "quarantine", "malformed_sidecar_records")
 
+# The population and follow-up reports open only the folders of their sections.
+_PARTITIONS = {"facts": (SECTION, "export_date")}
+
 
 def import_exports(exports: ExportFolder, result_dir: str, outputs: Collection[str] = OUTPUTS) -> TableSet | None:
     """Import all exports and save the chosen ``OUTPUTS`` in place of the last run.
@@ -47,6 +51,16 @@ def import_exports(exports: ExportFolder, result_dir: str, outputs: Collection[s
     return saved
 
 
+def start_from_archive(archive: DataFrame, result_dir: str) -> TableSet:
+    """Save archived facts, whose files are gone, for ``import_new_exports`` to add to; unless facts are saved."""
+    saved = result_set(archive.sparkSession, result_dir, IMPORT_SET)
+    if "facts" not in saved.names():
+        facts = archive.select(F.lit(None).cast("string").alias("export_dir"), *FACT_COLUMNS)
+        with saved.begin() as run:
+            run.replace("facts", facts.withColumn(SECTION, form_section()), _PARTITIONS["facts"])
+    return saved
+
+
 def import_new_exports(
     spark: SparkSession,
     input_dir: str,
@@ -125,16 +139,14 @@ def _still_uploading(exports: ExportFolder, quiet_for: timedelta) -> set[str]:
 
 def _write_tables(write: Callable[..., None], exports: ExportFolder, forms: FormImport, names: Collection[str]) -> None:
     builders = {
-        "facts": forms.facts,
+        "facts": lambda: forms.facts().withColumn(SECTION, form_section()),
         "person_attributes": lambda: person_attributes(forms),
         "unusable_files": lambda: unusable_files(exports.manifest),
         "quarantine": lambda: quarantined_records(forms.parsed, forms.parsed, forms.files),
         "malformed_sidecar_records": exports.malformed_sidecar_records,
         LEDGER: lambda: _ledger(exports, forms),
     }
-    # With each section in files of its own, a report's filter on the file path lets Parquet skip the others.
-    folders = {"facts": {"section": form_section()}}
-    run_together(exports.spark, *(partial(write, name, builders[name](), folders=folders.get(name)) for name in names))
+    run_together(exports.spark, *(partial(write, name, builders[name](), _PARTITIONS.get(name, ())) for name in names))
 
 
 def _ledger(exports: ExportFolder, forms: FormImport) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwatch.functions.cells import position_matching
-from graftwatch.functions.facts import on_enrolment_form, value_of
+from graftwatch.functions.facts import enrolment_form_facts, value_of
 from graftwatch.functions.paths import PERSON_FILE, is_person_file
 from graftwatch.model import RECORDED_HEADER
 from graftwatch.operators.joins import broadcast_if_small
@@ -62,5 +62,5 @@ def current_attributes(attributes: DataFrame) -> DataFrame:
 
 def person_profiles(attributes: DataFrame, facts: DataFrame) -> DataFrame:
     """The current attributes, and ``in_cohort``: whether the facts hold an enrolment form of the patient."""
-    enrolled = facts.where(on_enrolment_form()).select("patient_id", F.lit(True).alias("in_cohort")).distinct()
+    enrolled = enrolment_form_facts(facts).select("patient_id", F.lit(True).alias("in_cohort")).distinct()
     return current_attributes(attributes).join(enrolled, "patient_id", "left").fillna({"in_cohort": False})

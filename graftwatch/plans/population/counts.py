@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwatch.functions.facts import is_final, on_enrolment_form
+from graftwatch.functions.facts import enrolment_form_facts, is_final, on_enrolment_form
 from graftwatch.functions.ratios import percentage
 from graftwatch.model import ENROLMENT
 from graftwatch.operators.reshape import crosstab
@@ -14,7 +14,7 @@ UNKNOWN_ORGAN = "NA"
 
 
 def enrolments(facts: DataFrame) -> DataFrame:
-    return facts.where(on_enrolment_form()).select(*ENROLMENT).distinct()
+    return enrolment_form_facts(facts).select(*ENROLMENT).distinct()
 
 
 def cohort_counts(facts: DataFrame) -> DataFrame:

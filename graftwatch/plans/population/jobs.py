@@ -1,10 +1,11 @@
 """The population job."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from graftwatch.functions.facts import on_enrolment_form
+from graftwatch.functions.facts import enrolment_form_facts
 from graftwatch.model import ENROLMENT
 from graftwatch.plans.population.counts import cohort_counts, cohort_crosstab, multi_organ_patients
 from graftwatch.plans.population.recruitment import enrolment_trend
@@ -16,13 +17,15 @@ from graftwatch.study import TRANSPLANT_COHORT, Study
 log = logging.getLogger(__name__)
 
 
-def save_population(facts: DataFrame, result_dir: str | None, study: Study = TRANSPLANT_COHORT) -> TableSet:
+def save_population(
+    facts: DataFrame, result_dir: str | None, study: Study = TRANSPLANT_COHORT, cutoff: date | None = None
+) -> TableSet:
     """Replace the set ``population``, and warn how many patients its totals count twice."""
     saved = result_set(facts.sparkSession, result_dir, "population")
-    with transient_scratch():
+    with transient_scratch(), saved.begin(cutoff) as run:
         # All four tables ignore repeats, so one scan for the distinct enrolment forms serves them all.
-        forms = stage(facts.where(on_enrolment_form()).select(*ENROLMENT, "recorded_on", "file_path").distinct())
-        saved.replace(
+        forms = stage(enrolment_form_facts(facts).select(*ENROLMENT, "recorded_on", "file_path").distinct())
+        run.replace_all(
             cohort_counts=cohort_counts(forms),
             crosstab=cohort_crosstab(cohort_counts(forms), study),
             enrolment_trend=enrolment_trend(forms),

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from graftwatch.functions.dates import entry_date, week_start
-from graftwatch.functions.facts import on_enrolment_form
+from graftwatch.functions.facts import enrolment_form_facts
 from graftwatch.model import ENROLMENT
 
 
 def enrolment_entries(facts: DataFrame) -> DataFrame:
     """The enrolment and the entry date, as text, of every fact of an enrolment form."""
-    return facts.where(on_enrolment_form()).select(*ENROLMENT, "recorded_on")
+    return enrolment_form_facts(facts).select(*ENROLMENT, "recorded_on")
 
 
 def weekly_entries(distinct_entries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,7 +35,7 @@ def weekly_starts(facts: DataFrame) -> DataFrame:
     """Count each enrolment once, in the week of its earliest readable entry date."""
     started = F.min(entry_date(F.col("recorded_on"))).alias("started")
     return (
-        facts.where(on_enrolment_form())
+        enrolment_form_facts(facts)
         .groupBy(*ENROLMENT)
         .agg(started)
         .where(F.col("started").isNotNull())

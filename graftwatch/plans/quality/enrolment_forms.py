@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftwatch.functions.facts import on_enrolment_form, value_of
+from graftwatch.functions.facts import enrolment_form_facts, value_of
 from graftwatch.functions.text import as_number, within
 from graftwatch.model import DOCUMENT, TRANSPLANT
 from graftwatch.operators.reshape import pivot_unique
@@ -34,12 +34,12 @@ def wide_forms(facts: DataFrame) -> DataFrame:
     """One row per document and delivery, with its values as text. A field with conflicting values is null."""
     values = {"tx_date_text": F.when(F.col("field_name").contains(TRANSPLANT), F.col("field_value"))}
     values |= {column: value_of(field) for column, field in BASELINE_FIELDS.items()}
-    return pivot_unique(facts.where(on_enrolment_form()), [*DOCUMENT, "export_date"], values)
+    return pivot_unique(enrolment_form_facts(facts), [*DOCUMENT, "export_date"], values)
 
 
 def baseline_numbers(facts: DataFrame) -> DataFrame:
     """The facts of enrolment forms with a column per baseline value, filled where a fact gives a plausible one."""
-    numbered = with_evaluated(facts.where(on_enrolment_form()), number=as_number(F.col("field_value")))
+    numbered = with_evaluated(enrolment_form_facts(facts), number=as_number(F.col("field_value")))
     return numbered.withColumns(
         {
             column: F.when(F.col("field_name") == field, within(F.col("number"), *PLAUSIBLE[column]))

@@ -1,15 +1,36 @@
 """The biosample job."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from graftwatch.plans.samples import register
+from graftwatch.session import run_together
 from graftwatch.sources.export_folder import ExportFolder
 from graftwatch.sources.store import TableSet, result_set
 
 
-def save_biosamples(exports: ExportFolder, facts: DataFrame, result_dir: str | None) -> TableSet:
-    """Replace the set ``biosamples`` with the counts of both kinds. A kind without files has no rows."""
-    counts = register.placed_counts(exports.samples(), register.sample_types(exports), register.patient_roster(facts))
-    return result_set(exports.spark, result_dir, "biosamples").replace(
-        counts=register.marginals(counts), malformed_records=exports.malformed_sample_records()
-    )
+def save_biosamples(
+    exports: ExportFolder,
+    facts: DataFrame,
+    result_dir: str | None,
+    cutoff: date | None = None,
+    with_register: bool = False,
+) -> TableSet:
+    """Replace the set ``biosamples`` with the counts of both kinds, and on request the register behind them.
+
+    Tubes are told apart by every identifier column that the forms have. A kind without files has no rows.
+    """
+    identifiers = exports.sample_identifiers
+    run_together(exports.spark, exports.identified_samples, lambda: exports.table("code_lists"))
+    inputs = exports.identified_samples(), register.sample_types(exports), register.patient_roster(facts), identifiers
+    saved = result_set(exports.spark, result_dir, "biosamples")
+    with saved.begin(cutoff) as run:
+        if with_register:
+            run.replace("register", register.sample_register(*inputs))
+            counts = register.register_counts(run.read("register"))
+        else:
+            run.drop("register")
+            counts = register.placed_counts(*inputs)
+        run.replace_all(counts=register.marginals(counts), malformed_records=exports.malformed_sample_records())
+    return saved

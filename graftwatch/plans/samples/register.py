@@ -4,6 +4,8 @@ A sample knows only its patient. It counts once for each centre and organ at whi
 and once for each meaning that the code lists give its type. Samples of unknown patients are not counted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +25,8 @@ UNKNOWN_TYPE = "keine Angabe"
 # The label of each dimension along which samples are counted.
 DIMENSIONS = {"center": "Zentrum", "organ": "Organ"}
 
-REGISTERED_COLUMNS = (
-    "kind",
-    "patient_id",
-    "document_id",
-    "container_id",
-    "recorded_on",
-    "status",
-    "id_sample",
-    "id_parent",
-    "type_code",
-)
+# The columns that identify a tube in the landed tables. Delivered files may bring others.
+IDENTIFIERS = ("id_sample", "id_parent")
 
 
 def with_integer_status(samples: DataFrame) -> DataFrame:
@@ -64,15 +57,17 @@ def patient_roster(facts: DataFrame) -> DataFrame:
     return facts.select(*ENROLMENT).distinct()
 
 
-def sample_register(samples: DataFrame, types: DataFrame, roster: DataFrame) -> DataFrame:
+def sample_register(
+    samples: DataFrame, types: DataFrame, roster: DataFrame, identifiers: Sequence[str] = IDENTIFIERS
+) -> DataFrame:
     """The distinct kept samples with centre, organ and decoded type, each null where it is not known."""
-    distinct = kept_samples(samples).select(*REGISTERED_COLUMNS).distinct()
+    distinct = kept_samples(samples).select(*_registered_columns(identifiers)).distinct()
     return _decoded(join_skewed(distinct, roster, ["patient_id"], "left", key_source=samples), types)
 
 
-def registered_final_samples(samples: DataFrame) -> DataFrame:
+def registered_final_samples(samples: DataFrame, identifiers: Sequence[str] = IDENTIFIERS) -> DataFrame:
     """The final samples cut down to the columns in which an unchanged redelivery equals its original."""
-    return final_samples(samples).select(*REGISTERED_COLUMNS)
+    return final_samples(samples).select(*_registered_columns(identifiers))
 
 
 def inventory(distinct_samples: DataFrame, types: DataFrame, roster: DataFrame) -> DataFrame:
@@ -86,9 +81,17 @@ def inventory(distinct_samples: DataFrame, types: DataFrame, roster: DataFrame)
     return placed.groupBy("kind", "center", "organ", sample_type).agg(F.sum("count").alias("n"))
 
 
-def placed_counts(samples: DataFrame, types: DataFrame, roster: DataFrame) -> DataFrame:
+def placed_counts(
+    samples: DataFrame, types: DataFrame, roster: DataFrame, identifiers: Sequence[str] = IDENTIFIERS
+) -> DataFrame:
     """The ``inventory`` of those final rows of the register that have both a centre and an organ."""
-    return inventory(registered_final_samples(samples).distinct(), types, roster).where(is_placed())
+    return inventory(registered_final_samples(samples, identifiers).distinct(), types, roster).where(is_placed())
+
+
+def register_counts(register: DataFrame) -> DataFrame:
+    """The same as ``placed_counts``, from a ``sample_register`` that is there already."""
+    placed = register.where(is_final() & is_placed()).fillna({"sample_type": UNKNOWN_TYPE})
+    return placed.groupBy("kind", "center", "organ", "sample_type").agg(F.count("*").alias("n"))
 
 
 def is_placed() -> Column:
@@ -116,6 +119,10 @@ def totals(marginals: DataFrame) -> DataFrame:
     return _by_organ(marginals).agg(*sums).unpivot([], list(SAMPLE_FORMS), "kind", "n")
 
 
+def _registered_columns(identifiers: Sequence[str]) -> list[str]:
+    return ["kind", "patient_id", "document_id", "container_id", "recorded_on", "status", *identifiers, "type_code"]
+
+
 def _decoded(samples: DataFrame, types: DataFrame) -> DataFrame:
     return join_on(samples, broadcast_if_small(types), ["kind", "type_code"], "left")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from graftwatch.model import STATUS_CREATED
 from graftwatch.operators.joins import broadcast_if_small
 from graftwatch.plans.samples.register import with_integer_status
+from graftwatch.scratch import stage, transient_scratch
 from graftwatch.sources.store import TableSet
 
 TUBE = ["id_sample", "kind"]
@@ -30,9 +31,10 @@ def delivered_tubes(samples: DataFrame, files: DataFrame) -> DataFrame:
 
 def merge_tubes(saved: TableSet, delivered: DataFrame) -> None:
     """Merge ``delivered_tubes`` into the stored table. Only the tubes that they name are written."""
-    with saved.begin() as run:
+    with transient_scratch(), saved.begin() as run:
         if run.has(_TABLE):
-            touched = run.read(_TABLE).join(delivered.select(*TUBE).distinct(), TUBE, "semi")
+            named = stage(delivered.select(*TUBE).distinct())
+            touched = run.read_around(_TABLE, named).join(named, TUBE, "semi")
             delivered = delivered.unionByName(touched.withColumn("file_id", F.explode("file_ids")).drop("file_ids"))
         run.upsert(_TABLE, _tube_states(delivered), TUBE)
 

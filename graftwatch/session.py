@@ -1,8 +1,10 @@
 """A Spark session tuned for these jobs. Results do not depend on any of its settings."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,6 +27,9 @@ SQL_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing = RLock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. ``SQL_SETTINGS`` apply only where neither ``settings`` nor the cluster has chosen."""
@@ -42,6 +47,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let a reader of many paths list them in one task per core, not in one per path."""
+    with _listing:
+        before = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.set(_LISTING_TASKS, before)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent Spark jobs side by side, so that a small one does not leave the cluster idle.
 

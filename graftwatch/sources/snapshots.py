@@ -1,13 +1,9 @@
 """Dated snapshots of the fact table, side by side in one folder and found by their names."""
 
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graftwatch.filesystem import Location
-from graftwatch.session import run_together
 from graftwatch.sources.store import TableSet
 
 PREFIX = "facts_"
@@ -16,18 +12,22 @@ PREFIX = "facts_"
 def write_yearly_snapshots(facts: DataFrame, folder: str) -> list[str]:
     """Save the facts of each delivery year as ``facts_YYYY``. Facts without an export date are in none.
 
-    Each year is read by a date range, which Parquet statistics can prune, and is published on its own.
+    The facts are scanned and written once, into a folder per year. Each of these is then published on its own.
     """
     spark = facts.sparkSession
-    years = sorted(year for (year,) in facts.select(F.year("export_date")).dropna().distinct().collect())
-    names = {year: f"{PREFIX}{year:04d}" for year in years}
-
-    def write(year: int) -> None:
-        in_year = F.col("export_date").between(date(year, 1, 1), date(year, 12, 31))
-        TableSet(spark, f"{folder}/{names[year]}").replace(facts=facts.where(in_year))
-
-    run_together(spark, *(partial(write, year) for year in years))
-    return list(names.values())
+    draft = Location(spark, folder).new_folder("draft")
+    try:
+        written = draft / "years"
+        name = F.format_string(f"{PREFIX}%04d", F.year("export_date"))
+        dated = facts.where(F.col("export_date").isNotNull())
+        dated.withColumn("snapshot", name).write.partitionBy("snapshot").parquet(written.path)
+        names = [year.removeprefix("snapshot=") for year in written.names(folders_only=True)]
+        for name in names:
+            with TableSet(spark, f"{folder}/{name}").begin() as run:
+                run.adopt("facts", written / f"snapshot={name}", facts.schema)
+        return names
+    finally:
+        draft.remove()
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> tuple[str, DataFrame] | None:

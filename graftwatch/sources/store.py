@@ -4,12 +4,16 @@ A run writes into a new subfolder, and then publishes a small index that says wh
 table. Readers follow the newest index, so they never see a half-written run, and a run that is stopped
 leaves the earlier tables as they were. Nothing that an earlier run wrote is overwritten or deleted;
 ``TableSet.unused_folders`` tells a retention job what may go.
+
+A table with keys is partitioned into buckets, so that a change reads and writes only the buckets of its keys.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import partial
+from itertools import count, zip_longest
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,10 +25,14 @@ from graftwatch.functions.cells import NULL_TEXT, SEPARATOR
 from graftwatch.operators.joins import join_skewed
 from graftwatch.operators.rows import union_all
 from graftwatch.scratch import fresh_folder
-from graftwatch.session import run_together
+from graftwatch.session import listing_in_few_tasks, run_together
 
 MAX_UPSERT_PARTS = 16
 
+# The setting for the number of buckets per area. A table keeps the number that it was first written with.
+BUCKETS_SETTING = "spark.graftwatch.buckets"
+DEFAULT_BUCKETS = 4
+
 CSV_OPTIONS = {
     "sep": SEPARATOR,
     "header": "true",
@@ -41,15 +49,33 @@ name can tell neither null from empty text nor ``007`` from a number."""
 
 _INDEX_FOLDER = "_index"
 _RUN_PREFIX = "run-"
+_BUCKET = "key_bucket"
 
 
 @dataclass
 class Table:
-    """Where a table lies. If it has ``keys``, the rows of a later part replace those with the same keys."""
+    """Where a table lies.
+
+    Attributes:
+        parts: The folders of a table without keys. Each is partitioned by the columns ``partition_by``.
+        buckets: The folders of each bucket of a table with keys. Rows of a later one replace those with their keys.
+        area: Those of the keys, such as the centre, whose values each get ``n_buckets`` buckets of their own.
+    """
 
     schema: dict
-    keys: list[str]
+    keys: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    buckets: dict[str, list[str]] = field(default_factory=dict)
+    area: list[str] = field(default_factory=list)
+    n_buckets: int = 1
+
+    def folders(self) -> list[str]:
+        return self.parts + [folder for folders in self.buckets.values() for folder in folders]
+
+    def bucket_of_row(self) -> Column:
+        area = [F.hex(F.hash(*self.area))] if self.area else []
+        return F.concat_ws("-", *area, F.pmod(F.xxhash64(*self.keys), F.lit(self.n_buckets)))
 
 
 @dataclass
@@ -58,6 +84,7 @@ class Index:
 
     version: int = 0
     batch_id: int = -1
+    notes: dict[str, str] = field(default_factory=dict)
     tables: dict[str, Table] = field(default_factory=dict)
     handouts: dict[str, str] = field(default_factory=dict)
 
@@ -90,22 +117,29 @@ class TableSet:
     def replace(self, **tables: DataFrame) -> Self:
         """Save these tables together, in place of their earlier versions."""
         with self.begin() as run:
-            run_together(self.spark, *(partial(run.replace, name, rows) for name, rows in tables.items()))
+            run.replace_all(**tables)
         return self
 
-    def begin(self) -> "Run":
-        return Run(self)
+    def begin(self, cutoff: date | None = None) -> "Run":
+        """Start a change. A report records the ``cutoff`` that it is made for."""
+        run = Run(self)
+        run.index.notes["cutoff"] = cutoff.isoformat() if cutoff else ""
+        return run
+
+    def cutoff(self) -> date | None:
+        recorded = self.index().notes.get("cutoff")
+        return date.fromisoformat(recorded) if recorded else None
 
     def folders(self, name: str) -> list[str]:
         """Where the files of a table, or of a hand-out, lie."""
         index = self.index()
-        parts = [index.handouts[name]] if name in index.handouts else index.tables[name].parts
+        parts = [index.handouts[name]] if name in index.handouts else index.tables[name].folders()
         return [f"{self.location.path}/{part}" for part in parts]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and of unpublished runs. Ask only while no job is writing the set."""
         index = self.index()
-        parts = [part for table in index.tables.values() for part in table.parts]
+        parts = [part for table in index.tables.values() for part in table.folders()]
         used = {part.split("/")[0] for part in (*parts, *index.handouts.values())}
         runs = [name for name in self.location.names() if name.startswith(_RUN_PREFIX)]
         return [f"{self.location.path}/{name}" for name in runs if name not in used]
@@ -123,6 +157,7 @@ class Run:
         self.index.version += 1
         self._root = tables.location
         self._folder = self._root.new_folder(f"{_RUN_PREFIX}{self.index.version:06d}")
+        self._part_numbers = count()
 
     def __enter__(self) -> Self:
         return self
@@ -140,24 +175,58 @@ class Run:
         """The table as this run would publish it now."""
         return _read(self._root, self.index, name)
 
-    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = (), folders: Folders = None) -> None:
-        """Write a table anew. Give ``keys`` if later runs are to ``upsert`` into it."""
+    def read_around(self, name: str, rows: DataFrame) -> DataFrame:
+        """The buckets of a keyed table that hold any stored rows with the keys of ``rows``."""
+        table = self.index.tables[name]
+        return _merged(self._root, table, [table.buckets[bucket] for bucket in _touched(table, rows)])
+
+    def drop(self, name: str) -> None:
         self.index.tables.pop(name, None)
-        self._add_part(name, rows, keys, folders)
 
-    def append(self, name: str, rows: DataFrame, folders: Folders = None) -> None:
-        """Add rows to a table without touching those it has."""
-        self._add_part(name, rows, folders=folders)
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), folders: Folders = None) -> None:
+        """Write a table without keys anew."""
+        self.drop(name)
+        self.append(name, rows, partition_by, folders)
+
+    def replace_all(self, **tables: DataFrame) -> None:
+        run_together(self._root.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
+
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), folders: Folders = None) -> None:
+        """Add rows to a table without touching those it has. Filters on ``partition_by`` skip whole folders."""
+        table = self._table(name, Table(rows.schema.jsonValue(), partition_by=list(partition_by)))
+        writer = rows.write.partitionBy(*table.partition_by) if table.partition_by else _writer(rows, folders)
+        table.parts.append(self._write(name, writer))
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def adopt(self, name: str, written: Location, schema: StructType) -> None:
+        """Move a folder of Parquet files that this job has just written into the set, as a whole table."""
+        written.move_to(self._folder / name)
+        self.index.tables[name] = Table(schema.jsonValue(), parts=[f"{self._folder.name}/{name}"])
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], area: Sequence[str] = ()) -> None:
         """Let ``rows`` take the place of all stored rows with the same keys.
 
-        Only the new rows are written, and the merge is applied on reading. Once ``MAX_UPSERT_PARTS`` changes
-        have piled up, the merged table is written out.
+        Only the new rows are written, and the merge is applied on reading. In a bucket with ``MAX_UPSERT_PARTS``
+        folders the changes are merged into one. Its first folder is rewritten only once they are as large as it.
         """
-        self._add_part(name, rows, keys)
-        if len(self.index.tables[name].parts) >= MAX_UPSERT_PARTS:
-            self.replace(name, self.read(name), keys)
+        n_buckets = int(self._root.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        table = self._table(name, Table(rows.schema.jsonValue(), list(keys), area=list(area), n_buckets=n_buckets))
+        self._add_to_buckets(name, rows)
+
+        piled_up = []
+        for folders in table.buckets.values():
+            if len(folders) >= MAX_UPSERT_PARTS:
+                base, *changes = ((self._root / folder).size() for folder in folders)
+                n_kept = int(sum(changes) < base)
+                piled_up.append(folders[n_kept:])
+                del folders[n_kept:]
+        if piled_up:
+            self._add_to_buckets(name, _merged(self._root, table, piled_up))
+
+    def rewrite_around(self, name: str, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets that ``read_around`` gives by what ``change`` leaves of them."""
+        table = self.index.tables[name]
+        stored = _merged(self._root, table, [table.buckets.pop(bucket) for bucket in _touched(table, rows)])
+        self._add_to_buckets(name, change(stored))
 
     def hand_out(self, name: str, rows: DataFrame, folders: Folders) -> None:
         """Write a list for people to work through, in the ``;``-separated format of the exports."""
@@ -169,13 +238,23 @@ class Run:
         draft.create_text(json.dumps(asdict(self.index)))
         draft.move_to(self._root / _INDEX_FOLDER / f"{self.index.version:012d}.json")
 
-    def _add_part(self, name: str, rows: DataFrame, keys: Sequence[str] = (), folders: Folders = None) -> None:
-        table = self.index.tables.setdefault(name, Table(rows.schema.jsonValue(), list(keys)))
-        if table.keys != list(keys):
-            raise ValueError(f"The table {name} has the keys {table.keys}, not {list(keys)}")
-        part = f"{self._folder.name}/{name}-{len(table.parts)}"
-        _writer(rows, folders).parquet(f"{self._root.path}/{part}")
-        table.parts.append(part)
+    def _table(self, name: str, if_new: Table) -> Table:
+        table = self.index.tables.setdefault(name, if_new)
+        if table.keys != if_new.keys:
+            raise ValueError(f"The table {name} has the keys {table.keys}, not {if_new.keys}")
+        return table
+
+    def _write(self, name: str, writer: DataFrameWriter) -> str:
+        part = f"{self._folder.name}/{name}-{next(self._part_numbers)}"
+        writer.parquet(f"{self._root.path}/{part}")
+        return part
+
+    def _add_to_buckets(self, name: str, rows: DataFrame) -> None:
+        table = self.index.tables[name]
+        bucketed = rows.withColumn(_BUCKET, table.bucket_of_row()).hint("rebalance", _BUCKET)
+        part = self._write(name, bucketed.write.partitionBy(_BUCKET))
+        for folder in (self._root / part).names(folders_only=True):
+            table.buckets.setdefault(folder.removeprefix(f"{_BUCKET}="), []).append(f"{part}/{folder}")
 
 
 def result_set(spark: SparkSession, result_dir: str | None, name: str) -> TableSet:
@@ -202,19 +281,48 @@ def register_results(spark: SparkSession, result_dir: str) -> None:
 
 
 def _writer(rows: DataFrame, folders: Folders) -> DataFrameWriter:
-    return rows.withColumns(dict(folders)).write.partitionBy(*folders) if folders else rows.write
+    labels = {name: _folder_label(value) for name, value in (folders or {}).items()}
+    return rows.withColumns(labels).write.partitionBy(*labels) if labels else rows.write
+
+
+def _folder_label(value: Column) -> Column:
+    """Spark would put null and empty text into one folder. A value that looks like their labels is bracketed."""
+    special = F.when(value.isNull(), "none").when(value == "", "empty").when(value.startswith("("), value)
+    return F.coalesce(F.concat(F.lit("("), special, F.lit(")")), value)
+
+
+def _touched(table: Table, rows: DataFrame) -> set[str]:
+    return table.buckets.keys() & {bucket for (bucket,) in rows.select(table.bucket_of_row()).distinct().collect()}
 
 
 def _read(root: Location, index: Index, name: str) -> DataFrame:
     if name not in index.tables:
         raise FileNotFoundError(f"No table {name} has been saved in {root.path}")
     table = index.tables[name]
-    paths = [f"{root.path}/{part}" for part in table.parts]
+    if table.keys:
+        return _merged(root, table, table.buckets.values())
+    if not table.partition_by:
+        return _scan(root, table, table.parts)
+    schema = StructType.fromJson(table.schema)
+    parts = (root.spark.read.schema(schema).parquet(f"{root.path}/{part}") for part in table.parts)
+    return union_all(parts).select(*schema.names)
+
+
+def _scan(root: Location, table: Table, folders: Sequence[str]) -> DataFrame:
     reader = root.spark.read.schema(StructType.fromJson(table.schema)).option("recursiveFileLookup", "true")
-    if not table.keys or len(paths) == 1:
-        return reader.parquet(*paths)
+    with listing_in_few_tasks(root.spark):
+        return reader.parquet(*(f"{root.path}/{folder}" for folder in folders))
+
+
+def _merged(root: Location, table: Table, buckets: Collection[list[str]]) -> DataFrame:
+    """The current rows of some buckets. The n-th folders of all of them are read in one scan."""
+    if table.parts:
+        raise ValueError(f"A keyed table in {root.path} was saved without buckets, and has to be built again")
+    layers = [_scan(root, table, [folder for folder in layer if folder]) for layer in zip_longest(*buckets)]
+    if len(layers) < 2:
+        return layers[0] if layers else _scan(root, table, [])
 
-    *earlier, newest = (reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths))
+    *earlier, newest = (layer.withColumn("_part", F.lit(number)) for number, layer in enumerate(layers))
     changed = union_all([*earlier[1:], newest]).groupBy(*table.keys).agg(F.max("_part").alias("_changed_in"))
     versions = join_skewed(union_all(earlier), changed, table.keys, "left")
     current = versions.where(F.col("_part") == F.zeroifnull("_changed_in")).drop("_changed_in")

@@ -11,6 +11,7 @@ from graftwatch.sources.store import Run, TableSet
 from graftwatch.streaming.live_table import LiveTable
 
 DELIVERED_DOCUMENT = ("document_id", "patient_id", "export_dir", "file_path")
+BY_EXPORT = ("export_dir",)
 
 
 def live_import(records: DataFrame, deliveries: Deliveries, saved: TableSet) -> LiveTable:
@@ -29,10 +30,10 @@ def live_import(records: DataFrame, deliveries: Deliveries, saved: TableSet) ->
         arrived = stage(parse_forms(batch, files, keep=("export_dir", "file_path")))
         run.append("quarantine", arrived.where(F.col("status").isNull()).select(*batch.columns))
         kept = arrived.where(is_kept()).drop("record_text")
-        affected = kept.union(_of_same_documents(run.read("records"), kept)) if run.has("records") else kept
-        run.append("records", kept)
+        affected = kept.union(_of_same_documents(run, kept)) if run.has("records") else kept
+        run.upsert("records", affected, DELIVERED_DOCUMENT, BY_EXPORT)
         facts = spread_fields(affected.drop("export_dir", "file_path"), fields)
-        run.upsert("facts", label_entries(facts, dictionary), DELIVERED_DOCUMENT)
+        run.upsert("facts", label_entries(facts, dictionary), DELIVERED_DOCUMENT, BY_EXPORT)
 
     return LiveTable(records, "append", saved, "facts", rebuild)
 
@@ -47,8 +48,6 @@ def facts_per_file(facts: DataFrame) -> DataFrame:
     )
 
 
-def _of_same_documents(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The names of a batch's few exports let Parquet skip the stored records of all the others."""
-    exports = [row.export_dir for row in arrived.select("export_dir").distinct().collect()]
+def _of_same_documents(run: Run, arrived: DataFrame) -> DataFrame:
     touched = arrived.select(*DELIVERED_DOCUMENT).distinct()
-    return stage(join_skewed(stored.where(F.col("export_dir").isin(exports)), touched, DELIVERED_DOCUMENT, "semi"))
+    return stage(join_skewed(run.read_around("records", arrived), touched, DELIVERED_DOCUMENT, "semi"))

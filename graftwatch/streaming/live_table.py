@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from graftwatch.model import SCHEMAS
+from graftwatch.model import BY_CENTER, SCHEMAS
 from graftwatch.scratch import transient_scratch
 from graftwatch.sources.store import Run, TableSet
 
@@ -52,8 +52,8 @@ class LiveTable:
 
     @classmethod
     def upserting(cls, result: DataFrame, saved: TableSet, name: str, keys: tuple[str, ...]) -> Self:
-        """For an aggregate that grows with the cohort, of which only the changed rows are written."""
-        return cls(result, "update", saved, name, lambda run, rows: run.upsert(name, rows, keys))
+        """For an aggregate per enrolment or document, of which only the changed rows are written."""
+        return cls(result, "update", saved, name, lambda run, rows: run.upsert(name, rows, keys, BY_CENTER))
 
     @classmethod
     def counting_distinct(

@@ -25,6 +25,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def cohort_dir() -> str:
     """A data folder with about a thousand patients."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -56,6 +56,18 @@ def test_a_second_purge_deletes_nothing(spark, saved):
     assert_rows(saved.read("facts").select("center"), [("HD",), ("HD",)])
 
 
+def test_a_purge_and_a_merge_touch_only_the_buckets_of_their_documents(spark, saved):
+    rows = [fact(center=center, document_id=str(number)) for center in ("HD", "KUM") for number in range(30)]
+    jobs.merge_facts(jobs.store_facts(saved, facts(spark, *rows)), facts(spark))
+    before = set(saved.folders("facts"))
+    assert len(before) == 8 and len(saved.begin().read_around("facts", facts(spark, fact())).inputFiles()) == 1
+
+    jobs.purge_documents(saved, facts(spark, fact()).select(*DOCUMENT))
+    merged = jobs.merge_facts(saved, facts(spark, fact(center="KUM", export_date=JUNE)))
+    after = set(saved.folders("facts"))
+    assert (len(before - after), len(after - before), merged.count()) == (1, 2, 59)
+
+
 def test_a_text_that_moves_to_another_column_is_a_change(spark):
     versions = facts(
         spark,

@@ -1,6 +1,7 @@
 """The import and the refresh, on small exports. All patients and values are made up for the tests."""
 
 import os
+import re
 import time
 from datetime import date, timedelta
 
@@ -10,14 +11,18 @@ from graftwatch import Study
 from graftwatch.cli import main
 from graftwatch.definitions import sql_definition
 from graftwatch.plans.dashboard.jobs import refresh_dashboard
+from graftwatch.plans.dashboard.pages import page_cells, report_figures
+from graftwatch.plans.followup.timelines import events
 from graftwatch.plans.ingest import jobs
 from graftwatch.plans.ingest.facts import FormImport
 from graftwatch.plans.ingest.forms import read_form
-from graftwatch.plans.ingest.queries import enrolment_forms_typed
+from graftwatch.plans.ingest.queries import enrolment_forms_typed, renamed_field_matching
 from graftwatch.plans.ingest.renames import field_dictionary
+from graftwatch.plans.population.counts import cohort_counts
+from graftwatch.plans.samples.jobs import save_biosamples
 from graftwatch.sources.export_folder import ExportFolder
 from graftwatch.sources.store import Run, read_results, result_set
-from tests.support import assert_matches_sql, assert_rows, write_files
+from tests.support import assert_matches_sql, assert_rows, fact, frame, tuples, write_files
 
 HEADER = "PatientID;Dokument;Container;Erfassungsdatum;Status;TxDate;Weight;Comment\n"
 EXPORT = {
@@ -91,6 +96,35 @@ def test_refresh_takes_exports_to_all_reports_and_can_be_repeated(spark, tmp_pat
     assert_rows(by_field, [("TxDate", 2, 1), ("Weight", 1, 2)])
 
 
+def test_import_and_then_report_equals_a_refresh_and_opens_few_folders(spark, tmp_path, capsys):
+    input_dir, at_once, in_steps = write_files(tmp_path / "in", export("20240107_HD")), tmp_path / "a", tmp_path / "b"
+    report = ["report", input_dir, str(in_steps), "--cutoff", "2024-06-30"]
+    assert main(report) == 1 and not in_steps.exists()
+    assert main(["import", input_dir, str(in_steps)]) == main(report) == 0
+    refresh_dashboard(spark, input_dir, str(at_once), date(2024, 6, 30))
+    for view in (report_figures, page_cells):
+        assert_rows(view(spark, str(in_steps)), tuples(view(spark, str(at_once))))
+    totals = page_cells(spark, str(in_steps)).where("is_total AND column_name = 'total'")
+    assert_rows(totals.select("section", "amount", "report_date"), [(None, 3, "30.06.2024"), ("Blut", 1, "30.06.2024")])
+
+    saved = result_set(spark, str(in_steps), jobs.IMPORT_SET).read("facts")
+    for job in (cohort_counts, events):
+        capsys.readouterr()
+        job(saved.where("export_date > '2024-01-01'")).explain("formatted")
+        filters = re.search("PartitionFilters: .*", capsys.readouterr().out)[0]
+        assert "section" in filters and "export_date" in filters
+
+
+def test_tubes_that_differ_in_any_identifier_count_twice(spark, tmp_path):
+    header = "PatientID;Dokument;Container;Status;ID_Probe;Probenart;ID_Aliquot;RackID\n"
+    files = {"e/BloodSample.csv": header + "P1;1;0;2;s;1;01;a\nP1;1;0;2;s;1;01;b\nP1;1;0;2;s;1;02;a\n"}
+    exports, roster = ExportFolder(spark, write_files(tmp_path, files)), frame(spark, "form_facts", [fact()])
+    assert_rows(save_biosamples(exports, roster, None).read("counts").select("member", "n"), [("HD", 2), ("Niere", 2)])
+    saved = save_biosamples(exports, roster, None, with_register=True)
+    assert_rows(saved.read("register").select("id_probe", "id_aliquot"), [("s", "01"), ("s", "02")])
+    assert_rows(saved.read("counts").select("n"), [(2,), (2,)])
+
+
 def test_repeats_multiply_facts_and_tiny_exports_are_dropped(spark, tmp_path):
     files = (
         export("two_entries", bundle("NA;NA;0;2;a;b\n", "NA;NA;1;2;1\nNA;NA;2;2;3\nNA;NA;3;-1;9\n", "A;Ja\nB;Ja\n"))
@@ -165,10 +199,21 @@ def test_a_form_is_stacked_over_all_headers_and_typed_where_that_is_safe(spark,
     assert table.columns[7:] == ["grosse", "leer", "score", "score_2", "status_2"]
     assert_rows(
         table.select("patient_id", "status", *table.columns[7:]),
-        [("007", "2", 1.5, None, 1, "1,5", None), ("8", "-1", 2.0, None, None, None, "x")],
+        [("007", "2", "1.50", None, "01", "1,5", None), ("8", "-1", "2", None, None, None, "x")],
     )
 
 
+def test_typed_forms_lose_no_column_and_no_digit(spark, tmp_path):
+    files = {
+        "General_information.csv": "Patient;Dokument;Container;Status;a;A;a_2;Weight\n"
+        + "1;1;0;2;1;1.5;01067;070,5\n2;2;0;2;2;2;10115;n. b.\n",
+        "General_information(M).csv": "Feld;Pflichtfeld;Typ\nWeight;Ja;Zahl\n",
+    }
+    table = read_form(ExportFolder(spark, write_files(tmp_path, export("e", files))), "General_information", typed=True)
+    assert table.columns[7:] == ["a", "a_2", "a_2__2", "weight", "weight__text"]
+    assert_rows(table.select(table.columns[7:]), [(1, 1.5, "01067", 70.5, "070,5"), (2, 2.0, "10115", None, "n. b.")])
+
+
 def test_typed_enrolment_forms_hold_every_well_formed_record(spark, rough_dir):
     sql = f"""SELECT patient_id, document_id, cells[list_position(names, 'Comment')] AS comment
         FROM ({sql_definition("file_records")})
@@ -189,6 +234,23 @@ def test_renamed_fields_are_matched_by_name_or_by_values(spark, tmp_path):
     assert_rows(renamed, [("patient_nr", "PatientID"), ("SZ_TxDate", "TxDate"), ("Gewicht", "Weight")])
 
 
+@pytest.mark.parametrize("n_records", [30, 30_000])
+def test_fields_of_the_same_kind_are_not_taken_for_renamed(spark, tmp_path, n_records):
+    def form(names: str, year: int, text: str) -> dict[str, str]:
+        records = "".join(f"{n};{n};0;2;{n % 28 + 1}.{n % 12 + 1}.{year};{text} {n}\n" for n in range(n_records))
+        return {"General_information.csv": f"PatientID;Dokument;Container;Status;{names}\n{records}"}
+
+    usual, other = form("TxDate;Comment", 2024, "note"), form("Geburtstag;Surgeon", 1950, "Dr.")
+    exports = ExportFolder(spark, write_files(tmp_path, export("a", usual) | export("b", usual) | export("c", other)))
+    assert_rows(field_dictionary(exports).where("field_name <> common_name"), [])
+
+
+def test_the_cohorts_own_renames_are_found(spark, cohort_dir):
+    dictionary = renamed_field_matching(spark, cohort_dir).where("field_name <> common_name")
+    found = set(tuples(dictionary.where("lower(field_name) NOT LIKE 'patient%'"), "field_name", "common_name"))
+    assert found == {("SZ_TxDate", "TxDate"), ("DateFU_Ambulanz", "DateFU")}
+
+
 def test_command_line(spark, tmp_path, capsys):
     input_dir, data_dir = write_files(tmp_path / "in", export("no date HD")), str(tmp_path / "tables")
     assert main(["list"]) == 0
@@ -197,6 +259,10 @@ def test_command_line(spark, tmp_path, capsys):
     assert "no_date" in capsys.readouterr().out
 
     assert main(["land", input_dir, data_dir]) == 0
-    assert main(["query", "center_scorecard", data_dir, "--output", str(tmp_path / "scores")]) == 0
+    scores = ["--cutoff", "2024-06-30", "--output", str(tmp_path / "scores")]
+    assert main(["query", "center_scorecard", data_dir, *scores]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "scores")), [("HD", 3, 1, 50.0, 50.0, 1, 1)])
+    for n_runs in (2, 3):
+        assert main(["query", "facts_upsert", data_dir, "--result-dir", str(tmp_path / "kept")]) == 0
+        assert result_set(spark, str(tmp_path / "kept"), "current_facts").index().version == n_runs
     assert main(["refresh", str(tmp_path / "absent"), str(tmp_path / "out")]) == 1

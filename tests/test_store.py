@@ -59,21 +59,34 @@ def test_the_second_of_two_writers_fails(spark, saved):
 def test_upserts_replace_whole_keys_and_are_compacted(spark, saved, monkeypatch):
     monkeypatch.setattr(store, "MAX_UPSERT_PARTS", 3)
     changes = [[("a", "1"), ("a", "2"), (None, "1"), ("b", "1"), ("b", "1")], [("a", "3")], [(None, "4"), ("a", "5")]]
-    for change, n_parts in zip(changes, [1, 2, 1]):
+    for change in changes:
         with saved.begin() as run:
             run.upsert("t", pairs(spark, *change), ["key"])
-        assert len(saved.folders("t")) == n_parts
+        assert max(map(len, saved.index().tables["t"].buckets.values())) < 3
     assert_rows(saved.read("t"), [("a", "5"), (None, "4"), ("b", "1"), ("b", "1")])
 
 
+def test_forty_small_batches_leave_the_bulk_of_a_table_alone(spark, saved, monkeypatch):
+    monkeypatch.setattr(store, "MAX_UPSERT_PARTS", 9)
+    with saved.begin() as run:
+        run.upsert("t", spark.range(20_000).selectExpr("id", "md5(string(id)) AS value"), ["id"])
+    bulk = set(saved.folders("t"))
+    for number in range(40):
+        with saved.begin() as run:
+            run.upsert("t", spark.range(number, number + 1, numPartitions=1).selectExpr("id", "'new' AS value"), ["id"])
+    assert bulk < set(saved.folders("t")) and len(saved.folders("t")) < 40
+    assert_rows(saved.read("t").selectExpr("count(*)", "count_if(value = 'new')"), [(20_000, 40)])
+
+
 def test_folders_per_value_keep_null_and_empty_text_apart(spark, saved):
-    rows = [("007", "x"), (None, "y"), ("", "z")]
+    rows = [("007", "x"), (None, "y"), ("", "z"), ("(none)", "w")]
     with saved.begin() as run:
         run.replace("full", pairs(spark, *rows), folders={"for_key": F.col("key")})
         run.replace("empty", pairs(spark), folders={"for_key": F.col("key")})
     assert_rows(saved.read("full"), rows)
     assert_rows(saved.read("empty"), [])
-    assert (Path(saved.folders("full")[0]) / "for_key=007").is_dir()
+    labels = {folder.name.removeprefix("for_key=") for folder in Path(saved.folders("full")[0]).glob("for_key=*")}
+    assert labels == {"007", "(none)", "(empty)", "((none))"}
 
 
 def test_hand_outs_use_the_format_of_the_exports(spark, saved):
