@@ -46,6 +46,13 @@ def row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return _with_rows_before(sliced, [], order).select(*rows.columns, F.col("_before").alias(name))
 
 
+def running_sums(rows: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:
+    """Replace each row's ``amount`` by its sum over the group's rows up to this one. ``order`` has no ties."""
+    ranged = rows.withColumn("_n", F.col(amount)).repartitionByRange(*keys, order)
+    summed = _with_rows_before(stage(ranged.withColumn("_slice", F.spark_partition_id())), keys, [order])
+    return summed.withColumn(amount, F.col("_before") + F.col("_n")).select(*rows.columns)
+
+
 def exact_quantiles(
     histogram: DataFrame, keys: Sequence[str], value: str, count: str, fractions: Mapping[str, Fraction]
 ) -> DataFrame:

@@ -9,9 +9,11 @@ from graftwatch.model import DOCUMENT
 from graftwatch.operators.joins import join_on
 from graftwatch.plans.followup import adherence
 from graftwatch.plans.followup.timelines import events, timelines
+from graftwatch.plans.ingest.facts import FormImport
 from graftwatch.plans.quality import dates, enrolment_forms, outliers, values
 from graftwatch.plans.quality.audit import audit_sample
 from graftwatch.plans.quality.date_repair import date_repairs, repaired_events
+from graftwatch.plans.quality.drift import value_drift
 from graftwatch.scratch import stage
 from graftwatch.sources.deliveries import LandedTables
 from graftwatch.sources.tables import read_facts, read_table
@@ -93,3 +95,9 @@ def followup_after_repair(spark: SparkSession, data_dir: str, cutoff: date = DAT
 def audit_document_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random twentieth of each centre's and organ's final documents."""
     return audit_sample(read_facts(spark, data_dir), seed=seed)
+
+
+def delivery_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the measurements of each landed delivery lie from those that its centre has archived."""
+    landed = LandedTables(spark, data_dir)
+    return value_drift(FormImport(landed).facts(), read_facts(spark, data_dir), landed.table("field_metadata"))
