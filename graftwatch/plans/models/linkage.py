@@ -6,8 +6,8 @@ depends on the size of the cohort.
 
 Two ids are candidates if, but for ``max_omitted`` attributes of each, they have the same attributes and these are
 equal or within their tolerance. Such ids share a key, in which a value with a tolerance t stands for its cell in
-one of two grids of width 2t that are t apart. Each id is compared with the first id of each of its keys, so the
-work grows with the number of ids, however many share a key.
+one of two grids of width 2t that are t apart. Each id is compared with two ids drawn from each of its keys,
+so the work grows with the number of ids, however many share a key.
 """
 
 import json
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from graftwatch.functions.dates import form_date
 from graftwatch.functions.text import as_number, first_match, within, without_leading_zeros
 from graftwatch.model import TRANSPLANT
-from graftwatch.operators.components import star_edges, with_components
+from graftwatch.operators.components import with_components
 from graftwatch.operators.joins import join_skewed
 from graftwatch.plans.quality.enrolment_forms import PLAUSIBLE, baseline_numbers
 from graftwatch.scratch import stage
@@ -68,6 +68,7 @@ def link_patients(
     merge_bits: float = MERGE_BITS,
     tolerances: Mapping[str, int] = TOLERANCES,
     max_omitted: int = 1,
+    rarity_from: DataFrame | None = None,
 ) -> DataFrame:
     """One row per ``patient_id`` with its ``person_id``, the first of the person's ``n_ids`` ids.
 
@@ -75,19 +76,21 @@ def link_patients(
     are one person. Merged or not, an id names its best candidate ``matched_id``, the attributes ``agreeing`` with
     it, their ``evidence_bits``, and ``expected_strangers``: how many patients of this cohort would agree so well by
     chance. The larger the cohort, the higher ``merge_bits`` has to be to keep that number small.
+
+    Args:
+        rarity_from: The profiles on which rarity is measured, if scores are to stay the same from run to run.
     """
     names = [name for name in profiles.columns if name != "patient_id"]
     day_numbers = {name: F.unix_date(name) for name, kind in profiles.dtypes if kind == "date"}
     profiles = stage(profiles.withColumns(day_numbers))
     # Two values in one cell of a grid differ by at most this much.
     reach = {name: max(2 * tolerances.get(name, 0) - 1, 0) for name in names}
-    bits = _bits_of_agreement(profiles, reach)
+    bits = _bits_of_agreement(profiles if rarity_from is None else rarity_from.withColumns(day_numbers), reach)
 
     by_digits = profiles.select("patient_id", F.xxhash64(without_leading_zeros(F.col("patient_id"))).alias("key"))
     least_bits = {name: by_gap[-1] for name, by_gap in bits.items()}
     keyed = _with_keys(profiles, least_bits, tolerances, max_omitted).union(by_digits)
-    candidates = stage(star_edges(keyed, ["key"], "patient_id").distinct())
-    scored = stage(_with_evidence(candidates, profiles, bits))
+    scored = stage(_with_evidence(stage(_candidates(keyed)), profiles, bits))
 
     both_ways = scored.unionByName(scored.withColumns({"high": F.col("low"), "low": F.col("high")}))
     best = both_ways.groupBy(F.col("high").alias("patient_id")).agg(
@@ -150,6 +153,19 @@ def _with_keys(
     )
 
 
+def _candidates(keyed: DataFrame) -> DataFrame:
+    """Pair each id with the two hubs of each of its keys.
+
+    Hubs are drawn anew for every key, so strangers hide a pair only if they are both hubs of all keys it shares.
+    """
+    lot = F.xxhash64("key", "patient_id")
+    hubs = keyed.groupBy("key").agg(F.array(F.min_by("patient_id", lot), F.max_by("patient_id", lot)).alias("hubs"))
+    shared = stage(hubs.where(F.col("hubs")[0] != F.col("hubs")[1]))
+    pairs = join_skewed(keyed, shared, ["key"]).select("patient_id", F.explode("hubs").alias("hub"))
+    ends = [F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")]
+    return pairs.where(F.col("patient_id") != F.col("hub")).select(*ends).distinct()
+
+
 def _with_evidence(edges: DataFrame, profiles: DataFrame, bits: dict[str, list[float]]) -> DataFrame:
     def side(end: str) -> DataFrame:
         return profiles.select(F.col("patient_id").alias(end), F.struct(*bits).alias(f"of_{end}"))

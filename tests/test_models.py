@@ -118,17 +118,21 @@ def test_linkage_finds_similar_twins_however_many_strangers_there_are(spark, coh
     strangers = pd.DataFrame({name: chance.choice(real[name], 100 * len(real)) for name in real.columns})
     strangers["patient_id"] = [f"-{number}" for number in range(len(strangers))]
 
-    def recall_and_precision(*groups: pd.DataFrame) -> tuple[float, float]:
-        profiles = spark.createDataFrame(pa.Table.from_pandas(pd.concat(groups), preserve_index=False))
-        person = dict(tuples(link_patients(profiles).where("n_ids > 1"), "patient_id", "person_id"))
-        n_found = sum(person.get(twin, twin) == person.get(twin.removeprefix("twin of ")) for twin in twins["patient_id"])
-        return n_found / len(twins), n_found / (len(person) - len(set(person.values())))
+    small, crowded = (
+        spark.createDataFrame(pa.Table.from_pandas(pd.concat(groups), preserve_index=False))
+        for groups in ([real, twins], [real, twins, strangers])
+    )
+
+    def recall_and_precision(linked) -> tuple[float, float]:
+        person = dict(tuples(linked.where("n_ids > 1"), "patient_id", "person_id"))
+        found = [person.get(twin, twin) == person.get(twin.removeprefix("twin of ")) for twin in twins["patient_id"]]
+        return np.mean(found), sum(found) / (len(person) - len(set(person.values())))
 
-    recall, precision = recall_and_precision(real, twins)
+    recall, precision = recall_and_precision(link_patients(small))
     assert recall >= 0.9 and precision >= 0.95
-    crowded = recall_and_precision(real, twins, strangers)
-    print("LINKAGE", recall, precision, crowded)
-    assert crowded[0] >= recall - 0.01
+    assert recall_and_precision(link_patients(crowded, rarity_from=small))[0] >= recall
+    # The strangers reuse the cohort's own values, which makes these look a little less rare.
+    assert recall_and_precision(link_patients(crowded))[0] >= 0.9
 
 
 def test_linkage_finds_planted_duplicates_and_no_strangers(spark):
