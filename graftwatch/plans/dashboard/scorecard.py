@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graftwatch.functions.facts import on_enrolment_form
+from graftwatch.functions.facts import is_missing, is_required, on_enrolment_form
 from graftwatch.functions.ratios import percentage
 from graftwatch.model import ENROLMENT
 from graftwatch.operators.rows import union_all
-from graftwatch.plans.completeness.rates import gap_counts
 from graftwatch.plans.followup.adherence import report
 from graftwatch.plans.followup.timelines import events, timelines
 from graftwatch.plans.samples.register import placed_counts, sample_types
@@ -19,13 +18,18 @@ from graftwatch.sources.deliveries import Deliveries
 
 def center_scorecard(facts: DataFrame, deliveries: Deliveries, cutoff: date) -> DataFrame:
     """One row per centre with its enrolments, samples, adherence and missing share, and two ranks."""
-    roster = stage(facts.groupBy(*ENROLMENT).agg(F.bool_or(on_enrolment_form()).alias("enrolled")))
+    roster = stage(
+        facts.groupBy(*ENROLMENT).agg(
+            F.bool_or(on_enrolment_form()).alias("enrolled"),
+            F.count_if(is_required()).alias("n_facts"),
+            F.count_if(is_required() & is_missing()).alias("n_missing"),
+        )
+    )
     figures = union_all(
         [
-            roster.select("center", "enrolled"),
+            roster.select("center", "enrolled", "n_facts", "n_missing"),
             placed_counts(deliveries.samples(), sample_types(deliveries), roster).select("center", "n"),
             report(timelines(events(facts)), cutoff, deliveries.study.schedule).select("center", "actual", "expected"),
-            gap_counts(facts, "center"),
         ]
     )
     per_center = figures.groupBy("center").agg(

@@ -96,7 +96,7 @@ def test_a_prediction_ignores_the_patients_own_weight(spark):
 
 
 def test_a_fit_that_stops_short_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(logistic, "LogisticRegression", lambda **options: LogisticRegression(**options | {"maxIter": 0}))
+    monkeypatch.setattr(logistic, "LogisticRegression", lambda **given: LogisticRegression(**given | {"maxIter": 0}))
     counts = frame(spark, "x string, n int, hits int", [("a", 100, 10), ("b", 100, 90)])
     with pytest.raises(ArithmeticError, match="not converged"):
         RateModel.fit(counts, Terms([["x"]]), "n", "hits")

@@ -15,6 +15,7 @@ from graftwatch.plans.population import counts, recruitment
 from graftwatch.plans.quality.drift import value_drift
 from graftwatch.plans.quality.enrolment_forms import shared_patient_ids
 from graftwatch.plans.quality.queries import followup_after_repair
+from graftwatch.plans.quality.values import mandatory_flag_conflicts
 from graftwatch.sources.manifest import describe_files
 from graftwatch.sources.tables import write_table
 from graftwatch.study import Schedule
@@ -29,15 +30,16 @@ def gap(**changes) -> dict:
 
 
 def test_scorecard_places_centres_within_their_organ(spark):
-    shares = [("HD", "Herz", 50.0), ("KUM", "Herz", 75.0), (None, "Herz", 150.0), ("MRI", "Herz", None), ("HD", None, 9.0)]
-    report = frame(spark, "center string, organ string, performance double", shares)
+    shares = [("HD", "Herz", 50.0), ("KUM", "Herz", 75.0), (None, "Herz", 150.0), ("MRI", "Herz", None)]
+    report = frame(spark, "center string, organ string, performance double", [*shares, ("HD", None, 9.0)])
     card = pages.scorecard(report.selectExpr("*", "3 AS milestone", "1 AS actual", "2 AS expected"), Schedule((3,)))
-    assert_rows(card.select("center", "score_3"), [("HD", 0.0), ("KUM", 0.25), (None, 1.0), ("MRI", None), ("HD", None)])
+    assert_rows(card.select("center", "score_3"), [("HD", 0), ("KUM", 0.25), (None, 1), ("MRI", None), ("HD", None)])
 
 
 def test_upcoming_windows_at_both_borders(spark):
     days = {"closed": "02.03.2024", "last day": "03.03.2024", "opens": "25.05.2024", "later": "26.05.2024"}
-    rows = [*(transplant(*each) for each in days.items()), transplant("seen", "01.04.2024"), visit("seen", "03.06.2024")]
+    rows = [transplant(*each) for each in days.items()]
+    rows += [transplant("seen", "01.04.2024"), visit("seen", "03.06.2024")]
     upcoming = visits.upcoming_milestones(timelines(events(facts(spark, *rows))), JUNE)
     assert_rows(upcoming.select("patient_id", "milestone", "days_left"), [("last day", 3, 1), ("opens", 3, 84)])
 
@@ -89,7 +91,8 @@ def test_forecast_follows_the_line_and_stops_at_zero(spark):
     weeks = [date(2024, 1, 7) + timedelta(weeks=number) for number in range(6)]
     entered = [week for week, n in zip(weeks, [4, 3, 2, 9]) for _ in range(n)]
     rows = [fact(patient_id=str(number), recorded_on=f"{day:%d.%m.%Y}") for number, day in enumerate(entered)]
-    ahead = recruitment.forecast(recruitment.weekly_starts(facts(spark, *rows)), weeks[2], weeks_fitted=3, weeks_ahead=3)
+    starts = recruitment.weekly_starts(facts(spark, *rows))
+    ahead = recruitment.forecast(starts, weeks[2], weeks_fitted=3, weeks_ahead=3)
     found = tuples(ahead.orderBy("week_start"), "slope", "forecast_new", "forecast_total")
     assert found == [pytest.approx(row) for row in [(-1, 1, 10), (-1, 0, 10), (-1, 0, 10)]]
 
@@ -122,6 +125,12 @@ def test_a_document_is_late_only_beyond_the_limit_and_only_once(spark):
     assert_rows(lag, [("HD", MARCH, 3, 1, 10.5, 11)])
 
 
+def test_a_flag_conflicts_only_if_a_final_document_of_the_form_has_it_mandatory(spark):
+    rows = [fact(), fact(), gap(center=None, mandatory="ja"), fact(center=None, mandatory="ja")]
+    rows += [gap(file_path=VISITS, mandatory="Nein"), fact(file_path=VISITS, status=1)]
+    assert_rows(mandatory_flag_conflicts(facts(spark, *rows)), [(ENROLMENT_FORM, "Weight", None, "ja", 2, 1, 2)])
+
+
 def test_only_plausible_values_make_an_id_shared(spark):
     years = [("P1", "1950"), ("P1", "1961"), ("P2", "1950"), ("P2", "1950,0"), ("P2", "195"), (None, "1950")]
     rows = [fact(patient_id=patient, field_name="BirthYear", field_value=year) for patient, year in years]
@@ -130,7 +139,7 @@ def test_only_plausible_values_make_an_id_shared(spark):
 
 def test_a_repaired_visit_brings_its_patient_into_the_report(spark, tmp_path):
     # The first visit date is deliberately misspelled.
-    rows = [visit(patient, day, recorded_on="05.04.2023") for patient, day in [("P1", "2023-04-01"), ("P2", "1.2.2023")]]
+    rows = [visit(*each, recorded_on="05.04.2023") for each in [("P1", "2023-04-01"), ("P2", "1.2.2023")]]
     rows += [transplant(patient, "01.01.2023", recorded_on="05.01.2023") for patient in ("P1", "P2")]
     write_table(facts(spark, *rows), str(tmp_path), "form_facts")
     report = followup_after_repair(spark, str(tmp_path)).where("milestone = 3")
@@ -161,6 +170,6 @@ def test_drift_compares_a_delivery_with_its_own_centre_and_form(spark):
     new = facts(spark, *weights("3", "5", "n. b."), *weights("3,0"), fact(file_path=VISITS))
     stored = facts(spark, *weights("1", "2", "3", "4"), fact(center="KUM"))
     metadata = frame(spark, "field_metadata", [{"field_name": "Weight", "field_type": "Zahl"}])
-    drift = tuples(value_drift(new, stored, metadata).orderBy("form").drop("center", "export_date", "form", "field_name"))
+    drift = [row[4:] for row in tuples(value_drift(new, stored, metadata).orderBy("form"))]
     assert drift[0] == pytest.approx((2, 4, 3, 2, 0.5, 0.5 * (8 / 6) ** 0.5))
     assert drift[1:] == [(1, 0, 70.0, None, None, None)]
