@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,7 +63,7 @@ class LiveTable:
 
         ``count`` is applied to the rows that a batch is the first to bring, and added to the stored counts.
         These rows are found by an aggregation, which unlike ``dropDuplicates`` collapses copies before the
-        shuffle: a row is new if it has only ever been seen at one batch time.
+        shuffle: a row is new if all its copies so far bear the mark of one batch.
         """
 
         def add(run: Run, new_rows: DataFrame) -> None:
@@ -73,8 +73,8 @@ class LiveTable:
                 counts = counts.unionByName(run.read(name)).groupBy(*keys).agg(F.sum("n").alias("n"))
             run.replace(name, counts)
 
-        is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-        seen = rows.withColumn("_batch_time", F.current_timestamp()).groupBy(*rows.columns).agg(is_new)
+        is_new = (F.min("_mark") == F.max("_mark")).alias("_is_new")
+        seen = rows.withColumn("_mark", _batch_mark(rows.sparkSession)).groupBy(*rows.columns).agg(is_new)
         return cls(seen.where("_is_new").drop("_is_new"), "update", saved, name, add)
 
     def catch_up(self) -> None:
@@ -117,6 +117,12 @@ class LiveTable:
             self.apply(run, rows)
 
 
+def _batch_mark(spark: SparkSession) -> Column:
+    """A random 64-bit number without a seed, drawn once per batch. The clock could give two batches one time."""
+    drawn = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    return spark.range(1, numPartitions=1).select(drawn).scalar()
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Each shuffle partition opens a state store in every batch, so one machine gets one per core, not 200."""
     context = spark.sparkContext

@@ -1,6 +1,7 @@
 """Streams fed in scrambled batches, with a stop and a restart after each."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -120,6 +121,29 @@ def test_a_running_stream_counts_a_form_once_over_back_to_back_batches(spark, tm
     assert_rows(live.read(), [("HD", "Niere", date(2024, 1, 7), 2)])
 
 
+def test_two_batches_with_the_same_time_count_a_form_once(spark, tmp_path, saved, monkeypatch):
+    feed = Feed(spark, tmp_path, "form_facts")
+    live = monitors.enrolment_counts(feed.stream, saved)
+    feed.deliver(transplant("P1", "01.01.2023"))
+    live.catch_up()
+
+    def die(run: Run) -> None:
+        raise InterruptedError
+
+    feed.deliver(transplant("P1", "01.01.2023"), transplant("P2", "01.01.2023"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Run, "publish", die)
+        live.catch_up()
+    # The unfinished batch is replayed at its logged time, which is set back to that of the first.
+    first, second = (saved.location / f"_progress/offsets/{batch_id}" for batch_id in (0, 1))
+    logged_time = re.compile(r'"batchTimestampMs":\d+')
+    set_back = logged_time.sub(logged_time.search(first.read_text())[0], second.read_text())
+    Path(second.path).unlink()
+    second.create_text(set_back)
+    live.catch_up()
+    assert_rows(live.read(), [("HD", "Niere", date(2024, 1, 7), 2)])
+
+
 def test_a_late_file_joins_two_sessions_at_exactly_the_gap(spark, tmp_path, saved):
     start, hour = datetime(2018, 11, 3, 23, 30), timedelta(hours=1)
     too_late = start + 3 * hour + timedelta(microseconds=1)
