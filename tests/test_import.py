@@ -15,7 +15,7 @@ from graftwatch.plans.dashboard.pages import page_cells, report_figures
 from graftwatch.plans.followup.timelines import events
 from graftwatch.plans.ingest import jobs
 from graftwatch.plans.ingest.facts import FormImport
-from graftwatch.plans.ingest.forms import read_form
+from graftwatch.plans.ingest.forms import cleaned_header_names, read_form
 from graftwatch.plans.ingest.queries import enrolment_forms_typed, renamed_field_matching
 from graftwatch.plans.ingest.renames import field_dictionary
 from graftwatch.plans.population.counts import cohort_counts
@@ -203,6 +203,20 @@ def test_a_form_is_stacked_over_all_headers_and_typed_where_that_is_safe(spark,
     )
 
 
+def test_header_names_are_numbered_until_all_differ(spark):
+    cleaned = {
+        "a;A;a_2": ["a", "a_2", "a_2_2"],
+        "a;a;a;a_2;a_2_2": ["a", "a_2", "a_3", "a_2_2", "a_2_2_2"],
+        "a_2_2;a_2;a;a": ["a_2_2", "a_2", "a", "a_2_2_2"],
+        "NA;;x;PatientID": ["x", "x_2", "x_3", "patient_id"],
+        'a;"b': [],
+        None: [],
+    }
+    files = frame(spark, "file_id long, header_text string", list(enumerate(cleaned)))
+    expected = [(file, *column) for file, names in enumerate(cleaned.values()) for column in enumerate(names, 1)]
+    assert_rows(cleaned_header_names(files).drop("raw_name"), expected)
+
+
 def test_typed_forms_lose_no_column_and_no_digit(spark, tmp_path):
     files = {
         "General_information.csv": "Patient;Dokument;Container;Status;a;A;a_2;Weight\n"
@@ -210,7 +224,7 @@ def test_typed_forms_lose_no_column_and_no_digit(spark, tmp_path):
         "General_information(M).csv": "Feld;Pflichtfeld;Typ\nWeight;Ja;Zahl\n",
     }
     table = read_form(ExportFolder(spark, write_files(tmp_path, export("e", files))), "General_information", typed=True)
-    assert table.columns[7:] == ["a", "a_2", "a_2__2", "weight", "weight__text"]
+    assert table.columns[7:] == ["a", "a_2", "a_2_2", "weight", "weight__text"]
     assert_rows(table.select(table.columns[7:]), [(1, 1.5, "01067", 70.5, "070,5"), (2, 2.0, "10115", None, "n. b.")])
 
 
