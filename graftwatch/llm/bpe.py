@@ -7,11 +7,12 @@ until no pair is left in the table. Decoding is an ordered aggregation. Nothing
 
 import os
 from base64 import b64decode
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import count, islice, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -31,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 LONG_WORD_BYTES = 128
 
-_BLOCK_BYTES = 1024 * 1024
+_BLOCK_BYTES = 2 * 1024 * 1024
 _BLOCK_TOKENS = 256 * 1024
 _REMEMBERED_BYTES = 4 * 1024 * 1024
 
@@ -91,7 +92,7 @@ SELECT word, token FROM tokens WHERE done ORDER BY start
 """
 
 _DECODE = """
-SELECT text, if(count(hex) = count(*), unhex(string_agg(hex, '' ORDER BY position)), NULL) AS decoded
+SELECT text, if(count(hex) = count(*), unhex(array_to_string(list(hex ORDER BY position), '')), NULL) AS decoded
 FROM positions LEFT JOIN spellings USING (token)
 GROUP BY text
 """
@@ -154,10 +155,10 @@ class Codec:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._ranks = tokenizer.ranks
-        self._split = regex.compile(tokenizer.pattern).findall
+        # By default the interpreter's lock is released and taken again for every word.
+        self._split = partial(regex.compile(tokenizer.pattern).findall, concurrent=False)
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.execute("SET enable_progress_bar = false")
         self._database.from_arrow(tokenizer.merges).create("merges")
@@ -169,12 +170,13 @@ class Codec:
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [self._split(text.decode(errors="surrogateescape")) for text in texts]
-        self._learn([word for word in set(chain.from_iterable(split)) if word not in self._known])
-        packed = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        offsets = np.cumsum([0, *map(len, packed)]) // np.dtype(np.int32).itemsize
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
+            self._forget()
+        numbers = [self._numbered_words(text) for text in texts]
+        new = [word.encode(errors="surrogateescape") for word in islice(self._numbers, len(self._known), None)]
+        self._known = pa.concat_arrays([self._known, self._contract(new)])
+        self._known_bytes += sum(map(len, new))
+        per_word = self._known.take(pa.chunked_array(numbers, pa.int32()).combine_chunks())
+        return pa.ListArray.from_arrays(per_word.offsets.take(np.cumsum([0, *map(len, numbers)])), per_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         decoded = [b"" if is_valid else None for is_valid in ids.is_valid().to_pylist()]
@@ -187,32 +189,35 @@ class Codec:
                 decoded[number] = content
         return pa.array(decoded, pa.binary())
 
-    def _learn(self, words: Sequence[str]) -> None:
-        """Remember the ids of new words. One that is a token itself needs no merges."""
-        pending: dict[str, dict[str, bytes]] = {_CONTRACT: {}, _CONTRACT_LONG: {}}
-        for word in words:
-            spelling = word.encode(errors="surrogateescape")
-            self._known_bytes += len(spelling)
-            if spelling in self._ranks:
-                self._known[word] = np.int32(self._ranks[spelling]).tobytes()
-            else:
-                pending[_CONTRACT_LONG if len(spelling) > LONG_WORD_BYTES else _CONTRACT][word] = spelling
-        for query, spellings in pending.items():
-            if spellings:
-                self._known.update(zip(spellings, self._contract(query, list(spellings.values()))))
-
-    def _contract(self, query: str, words: Sequence[bytes]) -> list[bytes]:
-        """The ids of each word, as packed 32-bit integers."""
+    def _forget(self) -> None:
+        """Start afresh. Words are numbered as they are first met, and ``_known`` has their ids in that order."""
+        self._numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self._known = pa.array([], pa.list_(pa.int32()))
+        self._known_bytes = 0
+
+    def _numbered_words(self, text: bytes) -> np.ndarray:
+        words = self._split(text.decode(errors="surrogateescape"))
+        return np.fromiter(map(self._numbers.__getitem__, words), np.int32, len(words))
+
+    def _contract(self, words: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each word. One that is a token itself needs no merges."""
         lengths = np.fromiter(map(len, words), np.int64)
         tokens = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         successors = np.roll(tokens, -1)
         successors[np.cumsum(lengths) - 1] = -1
-        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        start = np.arange(len(tokens), dtype=np.int32)
-        rows = self._run(query, word=word, start=start, token=tokens, successor=successors)
-        ids = rows["token"].to_numpy()
-        packed, ends = ids.tobytes(), np.cumsum(np.bincount(rows["word"].to_numpy())) * ids.itemsize
-        return [packed[start:stop] for start, stop in pairwise([0, *ends.tolist()])]
+        numbers = np.arange(len(words), dtype=np.int32)
+        owners = np.repeat(numbers, lengths)
+
+        own_ids = np.fromiter((self._ranks.get(word, -1) for word in words), np.int32)
+        is_token, is_long = own_ids >= 0, lengths > LONG_WORD_BYTES
+        found = [pa.table({"word": numbers[is_token], "token": own_ids[is_token]})]
+        for query, chosen in ((_CONTRACT, ~is_token & ~is_long), (_CONTRACT_LONG, ~is_token & is_long)):
+            if chosen.any():
+                at = np.flatnonzero(chosen[owners]).astype(np.int32)
+                found.append(self._run(query, word=owners[at], start=at, token=tokens[at], successor=successors[at]))
+        rows = pa.concat_tables(found).sort_by("word")
+        offsets = np.searchsorted(rows["word"].to_numpy(), np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), rows["token"].combine_chunks())
 
     def _run(self, query: str, **positions: np.ndarray | pa.Array) -> pa.Table:
         return self._database.register("positions", pa.table(positions)).sql(query).to_arrow_table()

@@ -54,6 +54,12 @@ def test_very_long_words(codec, expected_ids):
     assert codec.decode(codec.encode([b"ha" * 500_000])).to_pylist() == [b"ha" * 500_000]
 
 
+def test_words_are_learnt_again_once_the_memory_has_been_cleared(codec, expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 1000)
+    for seed in (1, 1, 2, 3, 1, 2):
+        assert_round_trip(codec, [prose(seed, 200), "", "b" * 200 + prose(seed, 9)], expected_ids)
+
+
 def test_ranks_in_any_order():
     rng = random.Random(3)
     tokens = [bytes(token) for length in range(2, 6) for token in product(b"ab", repeat=length)]
