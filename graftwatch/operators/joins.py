@@ -32,9 +32,9 @@ def broadcast_if_small(catalogue: DataFrame) -> DataFrame:
     The optimizer's estimate is far too high for the result of a join, so a table that fails the check is
     staged and judged by its written size. One that still fails is left to a shuffle join.
     """
-    if _estimated_bytes(catalogue) > CATALOGUE_LIMIT_BYTES:
+    if estimated_bytes(catalogue) > CATALOGUE_LIMIT_BYTES:
         catalogue = stage(catalogue)
-        if _estimated_bytes(catalogue) > CATALOGUE_LIMIT_BYTES:
+        if estimated_bytes(catalogue) > CATALOGUE_LIMIT_BYTES:
             return catalogue
     return F.broadcast(catalogue)
 
@@ -100,9 +100,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def _is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark would broadcast the table by its own size check."""
-    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     """The size that the optimizer derives from the table's input files. Runs no job."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -189,14 +189,13 @@ class FormImport:
         Records times fields is a lower bound that needs no pairing, and it settles all but tiny exports.
         """
         if self._parse_once:
-            run_together(self.deliveries.spark, lambda: self.parsed, lambda: (self.fields, self.dictionary))
-        n_records = self._parsed_where(has_role("values")).where(is_kept()).groupBy("file_id").count()
-        per_field = n_records.join(self.fields.where(F.col("copy_no") == 1), "file_id")
+            run_together(self.deliveries.spark, lambda: self.parsed, self._read_sidecars)
+        n_records = self._kept_records(has_role("values")).groupBy("file_id").count()
+        fields = self.fields.where(F.col("copy_no") == 1)
+        per_field = n_records.join(broadcast_if_small(fields), "file_id")
         n_facts = dict(per_field.groupBy("export_dir").sum("count").collect())
         if tiny := [name for name, at_least in n_facts.items() if at_least < MIN_FACTS_PER_EXPORT]:
-            is_tiny = F.col("export_dir").isin(tiny)
-            facts = spread_fields(stage(self._parsed_where(is_tiny)), self.fields.where(is_tiny))
-            n_facts |= dict(facts.groupBy("export_dir").count().collect())
+            n_facts |= self._count_pairs(F.col("export_dir").isin(tiny))
         return sorted(name for name, count in n_facts.items() if count >= MIN_FACTS_PER_EXPORT)
 
     def is_accepted(self) -> Column:
@@ -205,11 +204,24 @@ class FormImport:
     def facts(self, which: Column | None = None) -> DataFrame:
         """The facts of the accepted exports, each with its ``export_dir``; optionally of some files only."""
         wanted = self.is_accepted() if which is None else self.is_accepted() & which
-        parsed = self.parsed if which is None else stage(self._parsed_where(wanted))
+        parsed = self.parsed if which is None or self._parse_once else stage(self._kept_records(wanted))
         return label_entries(spread_fields(parsed, self.fields.where(wanted)), self.dictionary)
 
-    def _parsed_where(self, which: Column) -> DataFrame:
+    def _read_sidecars(self) -> None:
+        # Both tables come from one scan of the sidecars, which must not be started twice.
+        self.deliveries.table("field_metadata")
+        run_together(self.deliveries.spark, lambda: self.fields, lambda: self.dictionary)
+
+    def _kept_records(self, which: Column) -> DataFrame:
+        """The parsed and kept records of at least these files."""
         files = self.files.where(which)
-        if self._parse_once:
-            return self.parsed.join(broadcast_if_small(files.select("file_id")), "file_id", "semi")
-        return parse_forms(self.deliveries.records(files), files)
+        parsed = self.parsed if self._parse_once else parse_forms(self.deliveries.records(files), files)
+        return parsed.where(is_kept())
+
+    def _count_pairs(self, is_tiny: Column) -> dict[str, int]:
+        """The facts of exports that have a single value: one for each entry record that it is paired with."""
+        kept = self._kept_records(is_tiny)
+        values = kept.join(broadcast_if_small(self.fields.where(is_tiny)), "file_id")
+        entries = kept.select("document_id", "patient_id", F.col("file_id").alias("entries_id"))
+        pairs = join_on(entries, F.broadcast(values.select(*_PAIRING_KEY, "export_dir")), _PAIRING_KEY)
+        return dict(pairs.groupBy("export_dir").count().collect())

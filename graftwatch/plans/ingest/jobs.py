@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from graftwatch.functions.facts import SECTION, form_section
 from graftwatch.model import FACT_COLUMNS
+from graftwatch.operators.joins import estimated_bytes
 from graftwatch.plans.ingest.checks import quarantined_records, unusable_files
 from graftwatch.plans.ingest.facts import FormImport
 from graftwatch.plans.ingest.persons import person_attributes
@@ -31,6 +32,9 @@ OUTPUTS = ("facts", "person_attributes", "unusable_files", "quarantine", "malfor
 # The population and follow-up reports open only the folders of their sections.
 _PARTITIONS = {"facts": (SECTION, "export_date")}
 
+# Up to this size of the parsed records, a file per task and folder would be tiny.
+SMALL_IMPORT_BYTES = 256 * 1024 * 1024
+
 
 def import_exports(exports: ExportFolder, result_dir: str, outputs: Collection[str] = OUTPUTS) -> TableSet | None:
     """Import all exports and save the chosen ``OUTPUTS`` in place of the last run.
@@ -139,14 +143,26 @@ def _still_uploading(exports: ExportFolder, quiet_for: timedelta) -> set[str]:
 
 def _write_tables(write: Callable[..., None], exports: ExportFolder, forms: FormImport, names: Collection[str]) -> None:
     builders = {
-        "facts": lambda: forms.facts().withColumn(SECTION, form_section()),
+        "facts": lambda: _facts_to_store(forms),
         "person_attributes": lambda: person_attributes(forms),
         "unusable_files": lambda: unusable_files(exports.manifest),
         "quarantine": lambda: quarantined_records(forms.parsed, forms.parsed, forms.files),
         "malformed_sidecar_records": exports.malformed_sidecar_records,
         LEDGER: lambda: _ledger(exports, forms),
     }
-    run_together(exports.spark, *(partial(write, name, builders[name](), _PARTITIONS.get(name, ())) for name in names))
+
+    def build_and_write(name: str) -> None:
+        write(name, builders[name](), _PARTITIONS.get(name, ()))
+
+    run_together(exports.spark, *(partial(build_and_write, name) for name in names))
+
+
+def _facts_to_store(forms: FormImport) -> DataFrame:
+    """The facts with their section. Those of a small import are brought together by folder; others are not shuffled."""
+    facts = forms.facts().withColumn(SECTION, form_section())
+    if estimated_bytes(forms.parsed) > SMALL_IMPORT_BYTES:
+        return facts
+    return facts.hint("rebalance", *_PARTITIONS["facts"])
 
 
 def _ledger(exports: ExportFolder, forms: FormImport) -> DataFrame:

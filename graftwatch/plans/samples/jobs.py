@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from graftwatch.plans.samples import register
+from graftwatch.scratch import stage
 from graftwatch.session import run_together
 from graftwatch.sources.export_folder import ExportFolder
 from graftwatch.sources.store import TableSet, result_set
@@ -22,8 +23,13 @@ def save_biosamples(
     Tubes are told apart by every identifier column that the forms have. A kind without files has no rows.
     """
     identifiers = exports.sample_identifiers
-    run_together(exports.spark, exports.identified_samples, lambda: exports.table("code_lists"))
-    inputs = exports.identified_samples(), register.sample_types(exports), register.patient_roster(facts), identifiers
+    samples, types, roster = run_together(
+        exports.spark,
+        exports.identified_samples,
+        lambda: stage(register.sample_types(exports)),
+        lambda: stage(register.patient_roster(facts)),
+    )
+    inputs = samples, types, roster, identifiers
     saved = result_set(exports.spark, result_dir, "biosamples")
     with saved.begin(cutoff) as run:
         if with_register:

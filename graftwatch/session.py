@@ -59,12 +59,11 @@ def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_LISTING_TASKS, before)
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Submit independent Spark jobs side by side, so that a small one does not leave the cluster idle.
 
-    Returns when all have ended, and raises the first error if any failed.
+    Returns their results when all have ended, and raises the first error if any failed.
     """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

@@ -146,6 +146,15 @@ def test_repeats_multiply_facts_and_tiny_exports_are_dropped(spark, tmp_path):
     )
 
 
+def test_small_and_large_imports_store_the_same_facts(spark, tmp_path, monkeypatch):
+    exports = ExportFolder(spark, write_files(tmp_path / "in", export("20240107_HD") | export("20240107_MHH")))
+    small = jobs.import_exports(exports, str(tmp_path / "small"), ["facts"]).read("facts")
+    monkeypatch.setattr(jobs, "SMALL_IMPORT_BYTES", 0)
+    large = jobs.import_exports(exports, str(tmp_path / "large"), ["facts"]).read("facts")
+    assert_rows(large, tuples(small))
+    assert (small.count(), len(small.inputFiles())) == (14, 2)
+
+
 def test_another_study_brings_its_own_centres_organs_and_forms(spark, tmp_path):
     study = Study(center_rules=(("HDP", "HDP"),), organ_rules=(("Darm", "Darm"),), clinical_forms=("Diet",))
     general = bundle("P;1;0;2;a;b\n", "", "A;Ja\nB;Ja\n")
