@@ -6,9 +6,10 @@ until no pair is left in the table. Decoding is an ordered aggregation. Nothing
 """
 
 import os
+import re
 from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +31,20 @@ from graftwatch.llm.words import Batches, slices, text_blocks
 # The split pattern that the rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16. The regex module knows them; to tiktoken they are punctuation.
+_RECENT_CHARACTERS = (
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    r"\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    r"\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f"
+)
+_RECENT = re.compile(f"[{_RECENT_CHARACTERS}]")
+
 LONG_WORD_BYTES = 128
 
 _BLOCK_BYTES = 2 * 1024 * 1024
@@ -155,8 +170,8 @@ class Codec:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._ranks = tokenizer.ranks
-        # By default the interpreter's lock is released and taken again for every word.
-        self._split = partial(regex.compile(tokenizer.pattern).findall, concurrent=False)
+        self._split = _splitter(tokenizer.pattern)
+        self._strict_split = _splitter(_without_recent_characters(tokenizer.pattern))
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._forget()
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -169,10 +184,16 @@ class Codec:
         self._database.close()
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each text. The slower, strict split takes over with the first character that needs it."""
         if self._known_bytes > _REMEMBERED_BYTES:
             self._forget()
         numbers = [self._numbered_words(text) for text in texts]
-        new = [word.encode(errors="surrogateescape") for word in islice(self._numbers, len(self._known), None)]
+        unknown = list(islice(self._numbers, len(self._known), None))
+        if self._split is not self._strict_split and _RECENT.search("".join(unknown)):
+            self._split = self._strict_split
+            self._forget()
+            return self.encode(texts)
+        new = [word.encode(errors="surrogateescape") for word in unknown]
         self._known = pa.concat_arrays([self._known, self._contract(new)])
         self._known_bytes += sum(map(len, new))
         per_word = self._known.take(pa.chunked_array(numbers, pa.int32()).combine_chunks())
@@ -223,6 +244,16 @@ class Codec:
         return self._database.register("positions", pa.table(positions)).sql(query).to_arrow_table()
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    # By default the interpreter's lock is released and taken again for every word.
+    return partial(regex.compile(pattern).findall, concurrent=False)
+
+
+def _without_recent_characters(pattern: str) -> str:
+    """The pattern with its classes of letters and of digits as they were in Unicode 16."""
+    return "(?V1)" + re.sub(r"\\p\{[LN][a-z]?\}", lambda found: f"[{found[0]}--{_RECENT.pattern}]", pattern)
+
+
 def _parents(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int] | None:
     """The pair whose merge makes this token, which a rank file does not state. It is the same in every word."""
     parts = [token[place : place + 1] for place in range(len(token))]

@@ -1,9 +1,11 @@
 import random
+import sys
 from contextlib import closing
 from hashlib import sha256
 from itertools import product
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from graftwatch.llm import bpe, queries
 from tests.llm.corpus import ODD_ROWS, prose
 from tests.support import assert_rows, frame, tuples
 
-CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n\x1c\x85'sea1")
+CHARACTERS = st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n\x1c\x85'sea1")
 
 
 def library_encoder(tokenizer):
@@ -48,6 +50,20 @@ def test_any_text_is_encoded_like_the_library(codec, expected_ids, texts):
     assert_round_trip(codec, texts, expected_ids)
 
 
+def test_recent_letters_and_digits_are_split_like_the_library(tokenizer, expected_ids):
+    with closing(bpe.Codec(tokenizer)) as codec:
+        for texts in (["it's plain"], ["it's", "a\ua7ce's \U000323b0'll", "1\U00011de0't"], ["a\ua7ce's", "it's"]):
+            assert_round_trip(codec, texts, expected_ids)
+
+
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_character_classes_equal_the_librarys_for_every_code_point(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    bytes_only = bpe.Tokenizer.from_ranks({bytes([byte]): byte for byte in range(256)}, pattern)
+    expected = bytes(library_encoder(bytes_only)(everything)).decode()
+    assert not set(regex.findall(bpe._without_recent_characters(pattern), everything)) ^ set(expected)
+
+
 def test_very_long_words(codec, expected_ids):
     texts = ["a" * 20_001, " " * 9_000 + "x", "ab" * 5_000, "!" * 999, prose(1, 900, "etaoiné").replace(" ", "")]
     assert_round_trip(codec, [*texts, "<|endoftext|>"], expected_ids)
