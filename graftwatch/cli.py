@@ -21,6 +21,15 @@ log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 50
 
+# The days that single queries take besides a cut-off. Their defaults suit an archive that ends in mid-2024.
+_FURTHER_DAYS = {
+    "last_week": "the Sunday that starts the last week for which every centre has delivered",
+    "training_end": "the risk model learns from the transplants before this day",
+    "recent_from": "deliveries from this day on are held against the earlier ones",
+    "first_merge_day": "deliveries before this day are the initial load",
+    "days": "the past days to report on",
+}
+
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The entry points of all ``queries`` modules, by name."""
@@ -85,6 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=available_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--cutoff", type=date.fromisoformat, help="for queries that have one; default today")
+    for name, meaning in _FURTHER_DAYS.items():
+        query.add_argument(_flag(name), type=date.fromisoformat, nargs="+" if name == "days" else None, help=meaning)
     query.add_argument("--result-dir", help="where a query that saves tables keeps them from one call to the next")
     query.add_argument("--output", help="a new folder to write the result to as Parquet")
     query.set_defaults(run=_query)
@@ -118,15 +129,21 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = available_queries()[args.name]
     accepted = inspect.signature(query).parameters
-    options = {}
-    for name, default in {"cutoff": date.today(), "result_dir": None}.items():
-        if name in accepted:
-            options[name] = getattr(args, name) or default
-        elif getattr(args, name):
-            raise SystemExit(f"{args.name} takes no --{name.replace('_', '-')}")
+    options = {"cutoff": date.today()} if "cutoff" in accepted else {}
+    for name in ("cutoff", "result_dir", *_FURTHER_DAYS):
+        if given := getattr(args, name):
+            if name not in accepted:
+                raise SystemExit(f"{args.name} takes no {_flag(name)}")
+            options[name] = given
+        elif name in accepted and name in _FURTHER_DAYS:
+            log.warning("%s is not given, so %s uses a default that may not suit these data", _flag(name), args.name)
     _deliver(query(spark, args.data_dir, **options), args.output)
 
 
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
 def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
