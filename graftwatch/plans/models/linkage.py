@@ -4,16 +4,15 @@ Agreeing in an attribute is worth as many bits of evidence as it is rare between
 measurements are worth less the further apart they are, and a conflict counts against the pair. None of this
 depends on the size of the cohort.
 
-Two ids are candidates if, but for ``max_omitted`` attributes of each, they have the same attributes and these are
-equal or within their tolerance. Such ids share a key, in which a value with a tolerance t stands for its cell in
-one of two grids of width 2t that are t apart. Each id is compared with two ids drawn from each of its keys,
-so the work grows with the number of ids, however many share a key.
+Two ids are candidates if the attributes in which they agree tell enough, whether the others are missing or in
+conflict. Such ids share a key, since there is one for every minimal way to agree so well.
+Each id is compared with two ids drawn from each of its keys.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import combinations, product
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +43,11 @@ ID_DIGITS_BITS = 19.0
 MIN_KEY_BITS = 12.0
 """Attributes that tell less than this, such as sex and year of birth alone, make nobody a candidate."""
 
+# What a key asks of an attribute: nothing, values within reach of each other, or the same value.
+ANY, NEAR, EQUAL = range(3)
+
+_ROUNDING_BITS = 1e-9
+
 
 def linkage_profiles(facts: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per patient id of the facts or the ``current_attributes``, with its most frequent plausible values."""
@@ -67,7 +71,6 @@ def link_patients(
     profiles: DataFrame,
     merge_bits: float = MERGE_BITS,
     tolerances: Mapping[str, int] = TOLERANCES,
-    max_omitted: int = 1,
     rarity_from: DataFrame | None = None,
 ) -> DataFrame:
     """One row per ``patient_id`` with its ``person_id``, the first of the person's ``n_ids`` ids.
@@ -83,14 +86,16 @@ def link_patients(
     names = [name for name in profiles.columns if name != "patient_id"]
     day_numbers = {name: F.unix_date(name) for name, kind in profiles.dtypes if kind == "date"}
     profiles = stage(profiles.withColumns(day_numbers))
-    # Two values in one cell of a grid differ by at most this much.
+    # Values that differ by more than this are in conflict.
     reach = {name: max(2 * tolerances.get(name, 0) - 1, 0) for name in names}
     bits = _bits_of_agreement(profiles if rarity_from is None else rarity_from.withColumns(day_numbers), reach)
 
     by_digits = profiles.select("patient_id", F.xxhash64(without_leading_zeros(F.col("patient_id"))).alias("key"))
-    least_bits = {name: by_gap[-1] for name, by_gap in bits.items()}
-    keyed = _with_keys(profiles, least_bits, tolerances, max_omitted).union(by_digits)
-    scored = stage(_with_evidence(stage(_candidates(keyed)), profiles, bits))
+    level = min(merge_bits, MIN_KEY_BITS)
+    seeking, keyed = (
+        _with_keys(profiles, bits, level, steps).select(*by_digits.columns).union(by_digits) for steps in ([-1, 1], [0])
+    )
+    scored = stage(_with_evidence(stage(_candidates(seeking, keyed)), profiles, bits))
 
     both_ways = scored.unionByName(scored.withColumns({"high": F.col("low"), "low": F.col("high")}))
     best = both_ways.groupBy(F.col("high").alias("patient_id")).agg(
@@ -104,11 +109,19 @@ def link_patients(
     )
 
 
-def key_patterns(n_grids: Sequence[int], max_omitted: int) -> list[tuple[int | None, ...]]:
-    """Each way to make a key: per attribute, the number of one of its grids, or None where it is left out."""
-    omissions = (left_out for n in range(max_omitted + 1) for left_out in combinations(range(len(n_grids)), n))
-    choices = ([[None] if at in left_out else range(n) for at, n in enumerate(n_grids)] for left_out in omissions)
-    return [pattern for choice in choices for pattern in product(*choice)]
+def key_patterns(bits: Sequence[Sequence[float]], level: float) -> list[tuple[int, ...]]:
+    """Each minimal way to agree that can be worth ``level``, given each attribute's bits by gap."""
+    # Per attribute and grade, the most that it can be worth, and the most that the grade below can.
+    ladders = [
+        [(ANY, 0, 0), (NEAR, near[0], 0), (EQUAL, equal, near[0])] if near else [(ANY, 0, 0), (EQUAL, equal, 0)]
+        for equal, *near in bits
+    ]
+    patterns = []
+    for choice in product(*ladders):
+        spare = sum(worth for _, worth, _ in choice) - level + _ROUNDING_BITS
+        if spare >= 0 and all(grade == ANY or worth - below > spare for grade, worth, below in choice):
+            patterns.append(tuple(grade for grade, _, _ in choice))
+    return patterns
 
 
 def _bits_of_agreement(profiles: DataFrame, reach: dict[str, int]) -> dict[str, list[float]]:
@@ -134,34 +147,39 @@ def _bits_of_agreement(profiles: DataFrame, reach: dict[str, int]) -> dict[str,
     return {name: found.get(name, [0.0])[: gap + 1] for name, gap in reach.items()}
 
 
-def _with_keys(
-    profiles: DataFrame, bits: dict[str, float], tolerances: Mapping[str, int], max_omitted: int
-) -> DataFrame:
-    """One row per patient and pattern, with a hash of the values that the pattern picks, if these tell enough."""
-    patterns = key_patterns([2 if tolerances.get(name) else 1 for name in bits], max_omitted)
-
-    def cell(name: str, grid: Column) -> Column:
-        tolerance = tolerances.get(name)
-        value = F.floor((F.col(name) + grid * tolerance) / (2 * tolerance)) * 2 + grid if tolerance else F.col(name)
-        return F.when(grid.isNotNull(), value)
-
-    cells = [cell(name, F.col("pattern")[at]) for at, name in enumerate(bits)]
-    return (
-        profiles.withColumn("pattern", F.explode(F.from_json(F.lit(json.dumps(patterns)), "array<array<int>>")))
-        .where(sum(value.isNotNull().cast("int") * worth for value, worth in zip(cells, bits.values())) >= MIN_KEY_BITS)
-        .select("patient_id", F.xxhash64(*(part for value in cells for part in (value.isNull(), value))).alias("key"))
-    )
-
+def _with_keys(profiles: DataFrame, bits: dict[str, list[float]], level: float, steps: Sequence[int]) -> DataFrame:
+    """Each profile with a ``key`` for each of the ``key_patterns`` whose attributes it has.
 
-def _candidates(keyed: DataFrame) -> DataFrame:
+    A value that only has to be near is moved by each of ``steps`` times its reach r, and stands for its cell in a
+    grid of width 2r. The steps -1 and 1 thus give the two cells in which all values within its reach lie.
+    """
+    patterns = [
+        list(zip(grades, moves))
+        for grades in key_patterns(list(bits.values()), level)
+        for moves in product(*(steps if grade == NEAR else [0] for grade in grades))
+    ]
+    parts, is_known = [], F.lit(True)
+    for at, name in enumerate(bits):
+        grade, step = F.col("pattern")[at][0], F.col("pattern")[at][1]
+        cell = F.when(grade == EQUAL, F.col(name))
+        if reach := len(bits[name]) - 1:
+            cell = cell.when(grade == NEAR, F.floor((F.col(name) + step * reach) / (2 * reach)))
+        parts += [grade, cell]
+        is_known &= (grade == ANY) | F.col(name).isNotNull()
+    listed = F.from_json(F.lit(json.dumps(patterns)), "array<array<array<int>>>")
+    keyed = profiles.withColumn("pattern", F.explode(listed)).where(is_known)
+    return keyed.select(*profiles.columns, F.xxhash64(*parts).alias("key"))
+
+
+def _candidates(seeking: DataFrame, keyed: DataFrame) -> DataFrame:
     """Pair each id with the two hubs of each of its keys.
 
     Hubs are drawn anew for every key, so strangers hide a pair only if they are both hubs of all keys it shares.
     """
     lot = F.xxhash64("key", "patient_id")
     hubs = keyed.groupBy("key").agg(F.array(F.min_by("patient_id", lot), F.max_by("patient_id", lot)).alias("hubs"))
-    shared = stage(hubs.where(F.col("hubs")[0] != F.col("hubs")[1]))
-    pairs = join_skewed(keyed, shared, ["key"]).select("patient_id", F.explode("hubs").alias("hub"))
+    shared = stage(hubs)
+    pairs = join_skewed(seeking, shared, ["key"]).select("patient_id", F.explode("hubs").alias("hub"))
     ends = [F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")]
     return pairs.where(F.col("patient_id") != F.col("hub")).select(*ends).distinct()
 

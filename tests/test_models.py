@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 
 from graftwatch.definitions import sql_definition
 from graftwatch.plans.models import logistic, queries
-from graftwatch.plans.models.linkage import key_patterns, link_patients, linkage_profiles
+from graftwatch.plans.models.linkage import ANY, EQUAL, NEAR, key_patterns, link_patients, linkage_profiles
 from graftwatch.plans.models.logistic import RateModel, Terms
 from graftwatch.plans.models.weights import impute_weights
 from graftwatch.sources.store import TableSet
@@ -102,8 +102,11 @@ def test_a_fit_that_stops_short_is_an_error(spark, monkeypatch):
         RateModel.fit(counts, Terms([["x"]]), "n", "hits")
 
 
-def test_key_patterns_try_every_grid_and_omission():
-    assert key_patterns([1, 2], 1) == [(0, 0), (0, 1), (None, 0), (None, 1), (0, None)]
+def test_key_patterns_are_the_minimal_ways_to_reach_a_level():
+    bits = [[5.0], [6.0, 4.0, 3.0], [3.0]]
+    assert key_patterns(bits, 9) == [(ANY, EQUAL, EQUAL), (EQUAL, NEAR, ANY)]
+    assert key_patterns(bits, 0) == [(ANY, ANY, ANY)]
+    assert key_patterns(bits, 15) == []
 
 
 def test_linkage_finds_similar_twins_however_many_strangers_there_are(spark, cohort_dir):
