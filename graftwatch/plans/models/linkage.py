@@ -6,15 +6,19 @@ depends on the size of the cohort.
 
 Two ids are candidates if the attributes in which they agree tell enough, whether the others are missing or in
 conflict. Such ids share a key, since there is one for every minimal way to agree so well.
-Each id is compared with two ids drawn from each of its keys.
+
+Equal profiles are searched once. All profiles of a key are compared, those of a large key in tiles that go to
+different tasks, so the result is that of scoring every pair of candidates.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from itertools import product
+from math import inf
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graftwatch.functions.dates import form_date
@@ -22,8 +26,10 @@ from graftwatch.functions.text import as_number, first_match, within, without_le
 from graftwatch.model import TRANSPLANT
 from graftwatch.operators.components import with_components
 from graftwatch.operators.joins import join_skewed
+from graftwatch.operators.rows import union_all
 from graftwatch.plans.quality.enrolment_forms import PLAUSIBLE, baseline_numbers
 from graftwatch.scratch import stage
+from graftwatch.session import shuffle_partitions
 
 # How person files abbreviate the sexes that the enrolment form codes as 1 and 2.
 SEX_CODES = (("w", "1"), ("m", "2"))
@@ -46,7 +52,12 @@ MIN_KEY_BITS = 12.0
 # What a key asks of an attribute: nothing, values within reach of each other, or the same value.
 ANY, NEAR, EQUAL = range(3)
 
+# Profiles per tile of a key, and the bits by which each search widens the last. Neither affects the result.
+TILE_SIZE = 1000
+_WIDENING_BITS = 5.0
+
 _ROUNDING_BITS = 1e-9
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 def linkage_profiles(facts: DataFrame, persons: DataFrame) -> DataFrame:
@@ -90,18 +101,20 @@ def link_patients(
     reach = {name: max(2 * tolerances.get(name, 0) - 1, 0) for name in names}
     bits = _bits_of_agreement(profiles if rarity_from is None else rarity_from.withColumns(day_numbers), reach)
 
-    by_digits = profiles.select("patient_id", F.xxhash64(without_leading_zeros(F.col("patient_id"))).alias("key"))
-    level = min(merge_bits, MIN_KEY_BITS)
-    seeking, keyed = (
-        _with_keys(profiles, bits, level, steps).select(*by_digits.columns).union(by_digits) for steps in ([-1, 1], [0])
-    )
-    scored = stage(_with_evidence(stage(_candidates(seeking, keyed)), profiles, bits))
+    own_bits = sum(F.when(F.col(name).isNotNull(), by_gap[0]).otherwise(0) for name, by_gap in bits.items())
+    telling = profiles.where(own_bits >= min(merge_bits, MIN_KEY_BITS))
+    distinct = stage(telling.groupBy(*names).agg(F.max("patient_id").alias("patient_id")))
+    with _small_methods(profiles.sparkSession):
+        matches, partners = _search(distinct, bits, merge_bits)
+    members = join_skewed(telling, distinct.withColumnRenamed("patient_id", "seeker"), names)
+    candidates = _candidates(profiles, stage(members.select("patient_id", "seeker")), partners)
+    scored = stage(_with_evidence(stage(candidates), profiles, bits))
 
     both_ways = scored.unionByName(scored.withColumns({"high": F.col("low"), "low": F.col("high")}))
     best = both_ways.groupBy(F.col("high").alias("patient_id")).agg(
         F.max(F.struct("evidence_bits", F.col("low").alias("matched_id"), "agreeing")).alias("best")
     )
-    links = scored.where(F.col("evidence_bits") >= merge_bits).select("high", "low")
+    links = scored.where(F.col("evidence_bits") >= merge_bits).select("high", "low").union(matches)
     people = with_components(profiles.select("patient_id"), "patient_id", links, "person_id", "n_ids")
     by_chance = (profiles.count() / F.pow(2.0, "best.evidence_bits")).alias("expected_strangers")
     return people.join(best, "patient_id", "left").select(
@@ -153,47 +166,108 @@ def _with_keys(profiles: DataFrame, bits: dict[str, list[float]], level: float,
     A value that only has to be near is moved by each of ``steps`` times its reach r, and stands for its cell in a
     grid of width 2r. The steps -1 and 1 thus give the two cells in which all values within its reach lie.
     """
+    fields = [f"_{kind}_{name}" for kind in ("grade", "step") for name in bits]
     patterns = [
-        list(zip(grades, moves))
+        dict(zip(fields, grades + moves))
         for grades in key_patterns(list(bits.values()), level)
         for moves in product(*(steps if grade == NEAR else [0] for grade in grades))
     ]
     parts, is_known = [], F.lit(True)
-    for at, name in enumerate(bits):
-        grade, step = F.col("pattern")[at][0], F.col("pattern")[at][1]
+    for name in bits:
+        grade, step = F.col(f"_grade_{name}"), F.col(f"_step_{name}")
         cell = F.when(grade == EQUAL, F.col(name))
         if reach := len(bits[name]) - 1:
             cell = cell.when(grade == NEAR, F.floor((F.col(name) + step * reach) / (2 * reach)))
         parts += [grade, cell]
         is_known &= (grade == ANY) | F.col(name).isNotNull()
-    listed = F.from_json(F.lit(json.dumps(patterns)), "array<array<array<int>>>")
-    keyed = profiles.withColumn("pattern", F.explode(listed)).where(is_known)
+    schema = "array<struct<" + ", ".join(f"`{field}`: int" for field in fields) + ">>"
+    keyed = profiles.select("*", F.inline(F.from_json(F.lit(json.dumps(patterns)), schema))).where(is_known)
     return keyed.select(*profiles.columns, F.xxhash64(*parts).alias("key"))
 
 
-def _candidates(seeking: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Pair each id with the two hubs of each of its keys.
+@contextmanager
+def _small_methods(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a join is not fused with its scoring if that exceeds the 8,000 bytes that the JVM compiles."""
+    before = spark.conf.get(_METHOD_LIMIT)
+    spark.conf.set(_METHOD_LIMIT, "8000")
+    try:
+        yield
+    finally:
+        spark.conf.set(_METHOD_LIMIT, before)
+
+
+def _search(profiles: DataFrame, bits: dict[str, list[float]], merge_bits: float) -> tuple[DataFrame, DataFrame]:
+    """Two tables ``(seeker, partner)``: all pairs with ``merge_bits``, and a few per profile that include its best.
+
+    Keys for less evidence are more crowded, so only profiles that may not have met their best partner look them up.
+    """
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        best = F.max(F.struct("evidence_bits", "partner")).alias("best")
+        return stage(pairs.groupBy("seeker").agg(best).select("seeker", "best.*"))
+
+    level = merge_bits
+    matches = stage(_agreeing_pairs(profiles.withColumn("_least", F.lit(level)), profiles, bits, level).distinct())
+    seekers, found = profiles, [best_of(matches)]
+    most_bits = sum(by_gap[0] for by_gap in bits.values())
+    while level > MIN_KEY_BITS:
+        so_far = found[-1].select(F.col("seeker").alias("patient_id"), F.col("evidence_bits").alias("_least"))
+        rated = seekers.drop("_least").join(so_far, "patient_id", "left").fillna(-inf, "_least")
+        seekers = rated.where(F.col("_least") < level)
+        level = max(min(level, most_bits) - _WIDENING_BITS, MIN_KEY_BITS)
+        found.append(best_of(_agreeing_pairs(seekers, profiles, bits, level)))
+    ends = ["seeker", "partner"]
+    return matches.where(F.col("seeker") > F.col("partner")).select(*ends), union_all(found).select(*ends)
 
-    Hubs are drawn anew for every key, so strangers hide a pair only if they are both hubs of all keys it shares.
+
+def _agreeing_pairs(seekers: DataFrame, profiles: DataFrame, bits: dict[str, list[float]], level: float) -> DataFrame:
+    """``(seeker, partner, evidence_bits)``, once per shared key, for the pairs that have ``level`` before conflicts.
+
+    A seeker asks only for partners that give at least the evidence in its column ``_least``.
     """
-    lot = F.xxhash64("key", "patient_id")
-    hubs = keyed.groupBy("key").agg(F.array(F.min_by("patient_id", lot), F.max_by("patient_id", lot)).alias("hubs"))
-    shared = stage(hubs)
-    pairs = join_skewed(seeking, shared, ["key"]).select("patient_id", F.explode("hubs").alias("hub"))
+
+    def side(keyed: DataFrame, end: str, tile: Column) -> DataFrame:
+        names = {"patient_id": end} | {name: f"{end}_{name}" for name in bits}
+        tiled = join_skewed(keyed, crowded, ["key"], "left").withColumn("tile", tile).withColumnsRenamed(names)
+        return tiled.repartition(shuffle_partitions(profiles.sparkSession), "key", "tile")
+
+    listed = _with_keys(profiles, bits, level, [0])
+    crowded = stage(listed.groupBy("key").agg(F.count("*").alias("_size")).where(F.col("_size") > TILE_SIZE))
+    n_tiles = F.coalesce(F.ceil(F.col("_size") / TILE_SIZE), F.lit(1))
+    partners = side(listed, "partner", F.pmod(F.xxhash64("patient_id"), n_tiles))
+    asking = side(_with_keys(seekers, bits, level, [-1, 1]), "seeker", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    worths = [_worth(F.col(f"seeker_{name}"), F.col(f"partner_{name}"), bits[name]).otherwise(0.0) for name in bits]
+    # The optimizer does not see that the keys multiply the rows, and would broadcast them.
+    return (
+        asking.join(partners.hint("merge"), ["key", "tile"])
+        .where((sum(worths) >= F.col("_least")) & (F.col("seeker") != F.col("partner")))
+        .where(sum(F.greatest(worth, F.lit(0.0)) for worth in worths) >= level)
+        .select("seeker", "partner", sum(worths).alias("evidence_bits"))
+    )
+
+
+def _candidates(profiles: DataFrame, members: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pair each id with the seeker that stands for its profile, with that one's partners, and by its digits."""
+    digits = profiles.select("patient_id", without_leading_zeros(F.col("patient_id")).alias("digits"))
+    padded = digits.join(digits.withColumnRenamed("patient_id", "partner"), "digits").drop("digits")
+    similar = join_skewed(members, partners, ["seeker"]).drop("seeker")
+    pairs = union_all([members.withColumnRenamed("seeker", "partner"), similar, padded])
     ends = [F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")]
-    return pairs.where(F.col("patient_id") != F.col("hub")).select(*ends).distinct()
+    return pairs.where(F.col("patient_id") != F.col("partner")).select(*ends).distinct()
+
+
+def _worth(one: Column, other: Column, by_gap: list[float]) -> Column:
+    """The evidence that two values of an attribute give, or null if either is missing."""
+    gap, reach = F.abs(one - other), len(by_gap) - 1
+    graded = F.get(F.lit(by_gap), F.ceil(gap).cast("int")) if reach else by_gap[0]
+    return F.when(gap > reach, -CONFLICT_BITS).when(one.isNotNull() & other.isNotNull(), graded)
 
 
 def _with_evidence(edges: DataFrame, profiles: DataFrame, bits: dict[str, list[float]]) -> DataFrame:
     def side(end: str) -> DataFrame:
         return profiles.select(F.col("patient_id").alias(end), F.struct(*bits).alias(f"of_{end}"))
 
-    def worth_of(name: str) -> Column:
-        gap = F.ceil(F.abs(F.col("of_high")[name] - F.col("of_low")[name]))
-        graded = F.get(F.lit(bits[name]), gap.try_cast("int"))
-        return F.when(gap.isNotNull(), F.coalesce(graded, F.lit(-CONFLICT_BITS)))
-
-    evidence = {name: worth_of(name) for name in bits}
+    evidence = {name: _worth(F.col("of_high")[name], F.col("of_low")[name], by_gap) for name, by_gap in bits.items()}
     same_digits = without_leading_zeros(F.col("high")) == without_leading_zeros(F.col("low"))
     evidence["id_digits"] = F.when(same_digits, ID_DIGITS_BITS)
     return join_skewed(edges, side("low"), ["low"]).join(side("high"), "high").select(

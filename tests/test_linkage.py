@@ -6,7 +6,7 @@ from itertools import permutations
 import pytest
 
 from graftwatch.plans.models import linkage
-from tests.support import frame, tuples
+from tests.support import assert_rows, frame, tuples
 
 # Fixed rarities that add up without rounding.
 BITS = {
@@ -54,3 +54,27 @@ def test_twins_are_linked_however_many_attributes_they_lack(spark):
     person, _ = plain_linkage(people)
     assert len(set(person.values())) == 40
     assert dict(tuples(linked(spark, people), "patient_id", "person_id")) == person
+
+
+def crowded_cohort():
+    """Twins among strangers with the same default values, beside copies, padded ids and random near misses."""
+    chance = random.Random(1)
+    people = {f"{twin}{n}": [0, 0, n, 10 * n, 10 * n, 0] for twin in "ab" for n in range(20)}
+    for n in range(60):
+        people[f"c{n}"] = [100, 1, 500, 10 * n, None, 0]
+        people[f"d{n}"] = [100, 1, 500, 1000 + 10 * n, 10 * n, 1]
+    for n in range(150):
+        values = [200 + chance.randrange(25), *(chance.randrange(size) for size in (4, 5, 12, 12, 2))]
+        people[str(n + 1)] = [value if chance.random() < 0.75 else None for value in values]
+    people |= {f"copy{n}": people[str(n % 10 + 1)] for n in range(30)}
+    return people | {"0" * n + "999": [None, n // 2, None, None, None, None] for n in range(8)}
+
+
+@pytest.mark.parametrize("merge_bits", [10.0, 22.0])
+def test_crowded_keys_give_every_link_and_best_candidate(spark, monkeypatch, merge_bits):
+    monkeypatch.setattr(linkage, "TILE_SIZE", 16)
+    people = crowded_cohort()
+    person, best = plain_linkage(people, merge_bits)
+    found = linked(spark, people, merge_bits=merge_bits)
+    expected = [(name, person[name], *best[name]) for name in people]
+    assert_rows(found.select("patient_id", "person_id", "evidence_bits", "matched_id"), expected)
