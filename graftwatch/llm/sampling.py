@@ -14,8 +14,8 @@ def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
 
 
 def bounded_sample_by(rows: DataFrame, stratum: str, size: int) -> DataFrame:
-    """A ``bounded_sample`` of each stratum, numbered from 1 in ``draw``."""
-    totals = stage(rows.groupBy(stratum).agg(F.count("*").alias("_total")))
+    """A ``bounded_sample`` of each stratum, numbered from 1 in ``draw``. Copies share a lot, so they count once."""
+    totals = stage(rows.groupBy(stratum).agg(F.count_distinct(F.xxhash64(*rows.columns)).alias("_total")))
     counted = join_skewed(rows, totals, [stratum])
     shortlist = counted.where(_lot(rows) * F.col("_total") < _shortlist_size(size)).drop("_total").distinct()
     draw = F.row_number().over(Window.partitionBy(stratum).orderBy(_lot(rows)))
