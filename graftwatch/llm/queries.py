@@ -13,6 +13,7 @@ from graftwatch.scratch import stage
 
 log = logging.getLogger(__name__)
 
+LANGUAGE_MODEL_ORDER = 3
 MIN_QUALITY = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -32,7 +33,7 @@ TRIAL_KEY = "a public key for trial runs"
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a Katz model of nine tenths of them, beside a unigram yardstick."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = katz.train_model(docs.where(~is_held_out(10)))
+    model = katz.train_model(docs.where(~is_held_out(10)), LANGUAGE_MODEL_ORDER)
     return katz.score_documents(docs, model).select(
         "doc_id",
         is_held_out(10).alias("held_out"),

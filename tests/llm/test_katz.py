@@ -108,7 +108,7 @@ def test_good_turing_frees_the_share_of_the_singletons():
 
 def test_query_learns_only_from_the_training_documents(spark, corpus_dir, corpus_rows):
     held_out = {key: crc32(str(key).encode()) % 10 == 0 for key in corpus_rows}
-    plain = PlainKatz([row["text"] for key, row in corpus_rows.items() if not held_out[key]], 2)
+    plain = PlainKatz([row["text"] for key, row in corpus_rows.items() if not held_out[key]], 3)
     scored = queries.language_model_scores(spark, corpus_dir).collect()
     assert {row.doc_id: row.held_out for row in scored} == held_out
     assert {row.train_tokens for row in scored} == {plain.followers[()].total()}
