@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from graftwatch.filesystem import Location
 from graftwatch.sources.store import TableSet
+from graftwatch.writing import write_partitioned
 
 PREFIX = "facts_"
 
@@ -20,7 +21,7 @@ def write_yearly_snapshots(facts: DataFrame, folder: str) -> list[str]:
         written = draft / "years"
         name = F.format_string(f"{PREFIX}%04d", F.year("export_date"))
         dated = facts.where(F.col("export_date").isNotNull())
-        dated.withColumn("snapshot", name).write.partitionBy("snapshot").parquet(written.path)
+        write_partitioned(dated.withColumn("snapshot", name), written.path, "snapshot")
         names = [year.removeprefix("snapshot=") for year in written.names(folders_only=True)]
         for name in names:
             with TableSet(spark, f"{folder}/{name}").begin() as run:

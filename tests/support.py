@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -110,6 +111,26 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stage_metrics(spark: SparkSession) -> Iterator[list]:
+    """A list that holds the metrics of the block's stages once the block has ended."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages.extend(map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, sorted(ids))))
+
+
+def writers_memory(stages: list) -> int:
+    """The bytes that the stages which wrote files took for sorting and hashing."""
+    return max(stage.peakExecutionMemory() for stage in stages if stage.outputRecords())
+
+
 def _sort_key(row: tuple) -> list[str]:
     return [repr(value) for value in row if not isinstance(value, float)]
 
