@@ -61,7 +61,7 @@ def start_from_archive(archive: DataFrame, result_dir: str) -> TableSet:
     if "facts" not in saved.names():
         facts = archive.select(F.lit(None).cast("string").alias("export_dir"), *FACT_COLUMNS)
         with saved.begin() as run:
-            run.replace("facts", facts.withColumn(SECTION, form_section()), _PARTITIONS["facts"])
+            run.replace("facts", _by_folder(facts), _PARTITIONS["facts"])
     return saved
 
 
@@ -165,6 +165,11 @@ def _facts_to_store(forms: FormImport) -> DataFrame:
     return facts.hint("rebalance", *_PARTITIONS["facts"])
 
 
+def _by_folder(facts: DataFrame) -> DataFrame:
+    """The facts with their section, brought together so that a task writes a part of one folder or some small ones."""
+    return facts.withColumn(SECTION, form_section()).hint("rebalance", *_PARTITIONS["facts"])
+
+
 def _ledger(exports: ExportFolder, forms: FormImport) -> DataFrame:
     export_dirs = F.lit(exports.export_dirs).cast("array<string>")
     names = exports.spark.range(1, numPartitions=1).select(F.explode(export_dirs).alias("export_dir"))

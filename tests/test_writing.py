@@ -1,8 +1,9 @@
 """What saving a table costs in memory, files and shuffled rows."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
+from graftwatch.plans.ingest.jobs import start_from_archive
 from graftwatch.session import run_together
 from graftwatch.sources.snapshots import write_yearly_snapshots
 from graftwatch.writing import MAX_OPEN_FILES, write_partitioned
@@ -23,3 +24,12 @@ def test_writes_to_many_folders_keep_all_rows_and_the_settings(spark, tmp_path):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     for path in paths:
         assert_rows(spark.read.parquet(path), tuples(rows))
+
+
+def test_an_archive_is_saved_by_folder_without_sorting(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(number % 5) for number in range(100)]
+    archive = facts(spark, *(fact(export_date=day) for day in days)).repartition(4)
+    with stage_metrics(spark) as stages:
+        saved = start_from_archive(archive, str(tmp_path)).read("facts")
+    assert (writers_memory(stages), len(saved.inputFiles())) == (0, 5)
+    assert_rows(saved.select(*archive.columns), tuples(archive))
