@@ -22,6 +22,7 @@ from graftwatch.sources.manifest import has_role, is_clinical
 from graftwatch.sources.store import Run, TableSet, result_set
 from graftwatch.sources.tables import write_table
 from graftwatch.study import TRANSPLANT_COHORT, Study
+from graftwatch.writing import MAX_OPEN_FILES
 
 log = logging.getLogger(__name__)
 
@@ -158,11 +159,11 @@ def _write_tables(write: Callable[..., None], exports: ExportFolder, forms: Form
 
 
 def _facts_to_store(forms: FormImport) -> DataFrame:
-    """The facts with their section. Those of a small import are brought together by folder; others are not shuffled."""
-    facts = forms.facts().withColumn(SECTION, form_section())
-    if estimated_bytes(forms.parsed) > SMALL_IMPORT_BYTES:
-        return facts
-    return facts.hint("rebalance", *_PARTITIONS["facts"])
+    """The facts ``_by_folder``. A large import is not shuffled if a task can keep a file open in all its folders."""
+    folders = forms.fields.withColumn(SECTION, form_section()).select(*_PARTITIONS["facts"]).distinct()
+    if estimated_bytes(forms.parsed) > SMALL_IMPORT_BYTES and folders.count() <= MAX_OPEN_FILES:
+        return forms.facts().withColumn(SECTION, form_section())
+    return _by_folder(forms.facts())
 
 
 def _by_folder(facts: DataFrame) -> DataFrame:

@@ -22,7 +22,17 @@ from graftwatch.plans.population.counts import cohort_counts
 from graftwatch.plans.samples.jobs import save_biosamples
 from graftwatch.sources.export_folder import ExportFolder
 from graftwatch.sources.store import Run, read_results, result_set
-from tests.support import assert_matches_sql, assert_rows, fact, frame, tuples, write_files
+from graftwatch.writing import MAX_OPEN_FILES
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    fact,
+    frame,
+    session_settings,
+    stage_metrics,
+    tuples,
+    write_files,
+)
 
 HEADER = "PatientID;Dokument;Container;Erfassungsdatum;Status;TxDate;Weight;Comment\n"
 EXPORT = {
@@ -155,6 +165,20 @@ def test_small_and_large_imports_store_the_same_facts(spark, tmp_path, monkeypat
     assert (small.count(), len(small.inputFiles())) == (14, 2)
 
 
+def test_a_large_import_of_many_deliveries_is_written_without_sorting(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SMALL_IMPORT_BYTES", 0)
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(MAX_OPEN_FILES + 5)]
+    files = bundle("".join(f"P;{number};0;2;a;b\n" for number in range(7)), "", "A;Ja\nB;Ja\n")
+    for day in days:
+        input_dir = write_files(tmp_path / "in", export(f"{day:%Y%m%d}_HD", files))
+    # The partitions of a large import are too full to be merged.
+    unmerged = session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with unmerged, stage_metrics(spark) as stages:
+        saved = jobs.import_exports(ExportFolder(spark, input_dir), str(tmp_path / "out"), ["facts"]).read("facts")
+    assert (saved.count(), len(saved.inputFiles())) == (14 * len(days), len(days))
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == 14 * len(days)] == [0]
+
+
 def test_another_study_brings_its_own_centres_organs_and_forms(spark, tmp_path):
     study = Study(center_rules=(("HDP", "HDP"),), organ_rules=(("Darm", "Darm"),), clinical_forms=("Diet",))
     general = bundle("P;1;0;2;a;b\n", "", "A;Ja\nB;Ja\n")
