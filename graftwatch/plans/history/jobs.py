@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from graftwatch.model import BY_CENTER, BY_DOCUMENT, DOCUMENT
 from graftwatch.operators.grouping import keep_latest
-from graftwatch.operators.joins import join_on, join_skewed
+from graftwatch.operators.joins import join_skewed, with_keys_in
 from graftwatch.plans.history.versions import CELL, dated, delivered_values, value_history
 from graftwatch.plans.ingest.facts import is_kept, parse_forms
 from graftwatch.scratch import stage, transient_scratch
+from graftwatch.session import shuffles_sized_for
 from graftwatch.sources.deliveries import Deliveries
 from graftwatch.sources.manifest import is_clinical, is_usable
 from graftwatch.sources.store import TableSet
@@ -50,9 +51,10 @@ def merge_history(saved: TableSet, facts: DataFrame) -> DataFrame:
     with transient_scratch(), saved.begin() as run:
         if run.has("history"):
             documents = stage(delivered.select(*DOCUMENT).distinct())
-            touched = join_on(run.read_around("history", documents), documents, BY_DOCUMENT, "semi")
+            touched = with_keys_in(run.read_around("history", documents), documents, BY_DOCUMENT)
             delivered = delivered.union(stage(delivered_values(touched)))
-        run.upsert("history", value_history(delivered), BY_DOCUMENT, BY_CENTER)
+        with shuffles_sized_for(delivered):
+            run.upsert("history", value_history(delivered), BY_DOCUMENT, BY_CENTER)
     return saved.read("history")
 
 

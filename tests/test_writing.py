@@ -3,9 +3,11 @@
 from datetime import date, timedelta
 from functools import partial
 
+from graftwatch.plans.history import jobs
 from graftwatch.plans.ingest.jobs import start_from_archive
-from graftwatch.session import run_together
+from graftwatch.session import STORED_BYTES_PER_PARTITION, run_together, shuffle_partitions, shuffles_sized_for
 from graftwatch.sources.snapshots import write_yearly_snapshots
+from graftwatch.sources.store import TableSet
 from graftwatch.writing import MAX_OPEN_FILES, write_partitioned
 from tests.support import assert_rows, fact, facts, stage_metrics, tuples, writers_memory
 
@@ -33,3 +35,21 @@ def test_an_archive_is_saved_by_folder_without_sorting(spark, tmp_path):
         saved = start_from_archive(archive, str(tmp_path)).read("facts")
     assert (writers_memory(stages), len(saved.inputFiles())) == (0, 5)
     assert_rows(saved.select(*archive.columns), tuples(archive))
+
+
+def test_the_history_of_untouched_documents_is_not_shuffled(spark, tmp_path, no_broadcast):
+    saved, ids = TableSet(spark, str(tmp_path)), [None, *map(str, range(4999))]
+    jobs.merge_history(saved, facts(spark, *(fact(document_id=name) for name in ids)))
+    later = facts(spark, *(fact(document_id=name, field_value="71", export_date=date(2025, 1, 1)) for name in ids[:20]))
+    with stage_metrics(spark) as stages:
+        history = jobs.merge_history(saved, later)
+        versions = [(1, None, 4980), (1, date(2025, 1, 1), 20), (2, None, 20)]
+        assert_rows(history.groupBy("version_no", "valid_to").count(), versions)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(ids) / 2
+
+
+def test_large_tables_get_more_shuffle_partitions(spark):
+    before, rows = shuffle_partitions(spark), spark.range(250 * STORED_BYTES_PER_PARTITION // 8)
+    with shuffles_sized_for(rows.join(rows, "id")):
+        assert shuffle_partitions(spark) == 500
+    assert shuffle_partitions(spark) == before
