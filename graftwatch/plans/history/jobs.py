@@ -20,7 +20,7 @@ def store_facts(saved: TableSet, facts: DataFrame) -> TableSet:
     with saved.begin() as run:
         run.drop("facts")
         run.index.notes["versions"] = "stacked"
-        run.upsert("facts", facts, BY_DOCUMENT, BY_CENTER)
+        run.upsert("facts", facts, BY_DOCUMENT, BY_CENTER, source=facts)
     return saved
 
 
@@ -36,12 +36,14 @@ def merge_facts(saved: TableSet, incoming: DataFrame) -> DataFrame:
         incoming = stage(incoming.select(*(column["name"] for column in run.index.tables["facts"].schema["fields"])))
         if run.index.tables["facts"].keys and run.index.notes.get("versions") == "newest":
             documents = incoming.select(*DOCUMENT).distinct()
-            stored = stage(join_skewed(run.read_around("facts", incoming), documents, BY_DOCUMENT, "semi"))
+            stored = stage(with_keys_in(run.read_around("facts", incoming), documents, BY_DOCUMENT))
         else:
             stored = run.read("facts")
             run.drop("facts")
         run.index.notes["versions"] = "newest"
-        run.upsert("facts", keep_latest(stored.union(incoming), BY_DOCUMENT, "export_date"), BY_DOCUMENT, BY_CENTER)
+        both = stored.union(incoming)
+        with shuffles_sized_for(both):
+            run.upsert("facts", keep_latest(both, BY_DOCUMENT, "export_date"), BY_DOCUMENT, BY_CENTER, source=both)
     return saved.read("facts")
 
 

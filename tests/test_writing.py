@@ -6,6 +6,7 @@ from functools import partial
 from graftwatch.plans.history import jobs
 from graftwatch.plans.ingest.jobs import start_from_archive
 from graftwatch.session import STORED_BYTES_PER_PARTITION, run_together, shuffle_partitions, shuffles_sized_for
+from graftwatch.sources import store
 from graftwatch.sources.snapshots import write_yearly_snapshots
 from graftwatch.sources.store import TableSet
 from graftwatch.writing import MAX_OPEN_FILES, write_partitioned
@@ -53,3 +54,14 @@ def test_large_tables_get_more_shuffle_partitions(spark):
     with shuffles_sized_for(rows.join(rows, "id")):
         assert shuffle_partitions(spark) == 500
     assert shuffle_partitions(spark) == before
+
+
+def test_storing_and_merging_many_facts_shuffles_them_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "SMALL_CHANGE_BYTES", 0)
+    rows = [fact(center=center, document_id=str(number)) for center in ("HD", None) for number in range(1000)]
+    newer = [row | {"export_date": date(2025, 1, 1)} for row in rows[:10]]
+    with stage_metrics(spark) as stages:
+        saved = jobs.store_facts(TableSet(spark, str(tmp_path)), facts(spark, *rows))
+        merged = jobs.merge_facts(saved, facts(spark, *newer, *newer))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * len(rows)
+    assert_rows(merged, tuples(facts(spark, *newer, *rows[10:])))
