@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graftwatch.operators.joins import join_skewed
+from graftwatch.operators.joins import with_keys_in
 from graftwatch.plans.ingest.facts import FormImport, is_kept, label_entries, parse_forms, spread_fields
 from graftwatch.scratch import stage
 from graftwatch.sources.deliveries import Deliveries
@@ -31,7 +31,7 @@ def live_import(records: DataFrame, deliveries: Deliveries, saved: TableSet) ->
         run.append("quarantine", arrived.where(F.col("status").isNull()).select(*batch.columns))
         kept = arrived.where(is_kept()).drop("record_text")
         affected = kept.union(_of_same_documents(run, kept)) if run.has("records") else kept
-        run.upsert("records", affected, DELIVERED_DOCUMENT, BY_EXPORT)
+        run.insert("records", kept, DELIVERED_DOCUMENT, BY_EXPORT)
         facts = spread_fields(affected.drop("export_dir", "file_path"), fields)
         run.upsert("facts", label_entries(facts, dictionary), DELIVERED_DOCUMENT, BY_EXPORT)
 
@@ -50,4 +50,4 @@ def facts_per_file(facts: DataFrame) -> DataFrame:
 
 def _of_same_documents(run: Run, arrived: DataFrame) -> DataFrame:
     touched = arrived.select(*DELIVERED_DOCUMENT).distinct()
-    return stage(join_skewed(run.read_around("records", arrived), touched, DELIVERED_DOCUMENT, "semi"))
+    return stage(with_keys_in(run.read_around("records", arrived), touched, DELIVERED_DOCUMENT))

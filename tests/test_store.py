@@ -66,6 +66,21 @@ def test_upserts_replace_whole_keys_and_are_compacted(spark, saved, monkeypatch)
     assert_rows(saved.read("t"), [("a", "5"), (None, "4"), ("b", "1"), ("b", "1")])
 
 
+def test_inserts_keep_stored_rows_through_compaction_and_between_upserts(spark, saved, monkeypatch):
+    monkeypatch.setattr(store, "MAX_UPSERT_PARTS", 3)
+    for value in "12":
+        with saved.begin() as run:
+            run.upsert("t", pairs(spark, ("a", value)), ["key"])
+    for _ in range(3):
+        with saved.begin() as run:
+            run.insert("t", pairs(spark, ("a", "3"), (None, "4")), ["key"])
+        assert max(map(len, saved.index().tables["t"].buckets.values())) < 3
+    assert_rows(saved.read("t"), [("a", "2"), *[("a", "3"), (None, "4")] * 3])
+    with saved.begin() as run:
+        run.upsert("t", pairs(spark, ("a", "5")), ["key"])
+    assert_rows(saved.read("t"), [("a", "5"), *[(None, "4")] * 3])
+
+
 def test_forty_small_batches_leave_the_bulk_of_a_table_alone(spark, saved, monkeypatch):
     monkeypatch.setattr(store, "MAX_UPSERT_PARTS", 9)
     with saved.begin() as run:

@@ -73,6 +73,16 @@ def test_live_import_pairs_records_across_batches(spark, rough_dir, tmp_path, sa
     assert_matches_sql(set_aside, f"SELECT record_id, record_text FROM ({failed})", rough_dir)
 
 
+def test_live_import_writes_each_record_once(spark, rough_dir, tmp_path, saved):
+    feed = Feed(spark, tmp_path, "export_records")
+    live = live_import(feed.stream, LandedTables(spark, rough_dir), saved)
+    for half in (0, 1):
+        feed.deliver_half(rough_dir, half)
+        live.catch_up()
+    written = spark.read.option("recursiveFileLookup", True).parquet(*saved.folders("records"))
+    assert written.count() == saved.read("records").count() > 0
+
+
 def test_inventory_is_not_doubled_by_a_crash_right_after_publishing(spark, rough_dir, tmp_path, saved, monkeypatch):
     blood, other = Feed(spark, tmp_path, "blood_samples"), Feed(spark, tmp_path, "other_samples")
     types, roster = sample_types(LandedTables(spark, rough_dir)), patient_roster(read_facts(spark, rough_dir))
