@@ -1,12 +1,14 @@
 """Record linkage against the scoring of every pair. All patients here are made up for the tests."""
 
 import random
-from itertools import permutations
+from itertools import permutations, product
+from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from graftwatch.plans.models import linkage
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame, stage_metrics, tuples
 
 # Fixed rarities that add up without rounding.
 BITS = {
@@ -78,3 +80,20 @@ def test_crowded_keys_give_every_link_and_best_candidate(spark, monkeypatch, mer
     found = linked(spark, people, merge_bits=merge_bits)
     expected = [(name, person[name], *best[name]) for name in people]
     assert_rows(found.select("patient_id", "person_id", "evidence_bits", "matched_id"), expected)
+
+
+@pytest.mark.parametrize("name", ["sex", "weight"])
+def test_agreement_is_the_worth_before_conflicts(spark, name):
+    values = frame(spark, "a double, b double", product([None, nan, inf, -1e300, 0.0, 0.5, 1.0, 3.0, 3.5], repeat=2))
+    compared = F.col("a"), F.col("b"), BITS[name]
+    both = values.select(linkage._agreement(*compared), F.greatest(linkage._worth(*compared), F.lit(0.0)))
+    assert all(quick == full for quick, full in both.collect())
+
+
+def test_more_profiles_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "PROFILES_PER_TASK", 2)
+    profiles = frame(spark, SCHEMA, [(f"{twin}{n}", 20 * n, n, n, None, None, 0) for twin in "ab" for n in range(37)])
+    with stage_metrics(spark) as stages:
+        matches, _ = linkage._search(profiles, BITS, linkage.MIN_KEY_BITS)
+    assert 37 in {stage.numTasks() for stage in stages}
+    assert_rows(matches, [(f"b{n}", f"a{n}") for n in range(37)])
