@@ -23,6 +23,10 @@ MAX_DISCOUNTED = 5
 # Counts are tallied up to the one that the last discount needs, and all higher ones together.
 N_COUNT_CLASSES = MAX_DISCOUNTED + 3
 
+# So many hashes stay in the processor's cache while they are mixed.
+_CACHED_ROWS = 15_000
+_RANK_BITS = 21
+
 
 def good_turing(n_with_count: np.ndarray) -> np.ndarray:
     """How much an n-gram gives up of each count, from the number of n-grams that have each count.
@@ -74,7 +78,17 @@ def ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
 
 def keys_of(tokens: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each sequence of tokens."""
-    return reduce(extend_hashes, tokens, np.zeros(tokens.shape[1], np.int64))
+    keys = np.zeros(tokens.shape[1], np.int64)
+    for start in range(0, len(keys), _CACHED_ROWS):
+        part = slice(start, start + _CACHED_ROWS)
+        keys[part] = reduce(extend_hashes, tokens[:, part], keys[part])
+    return keys
+
+
+def ordered(rows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The rows roughly in the order of their ``tokens``, in which they pack into far fewer bytes."""
+    ranks = np.minimum(tokens[:3].view(np.uint64), (1 << _RANK_BITS) - 1)
+    return rows.take(np.argsort(reduce(lambda key, rank: key << _RANK_BITS | rank, ranks)), axis=1)
 
 
 def grouped(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,9 @@ below. Scoring goes down: each token visits the shard of its longest n-gram, and
 does it pick up the context's weight and move on to the next shorter one. What the unigrams give up is the
 probability of an unknown token.
 
+Texts are turned into token codes once. Their n-grams take several times that space, so they are made and shuffled
+for one wave of shards at a time.
+
 A model's folder holds the table ``vocabulary``, and for each order ``order-<n>/head`` and ``order-<n>/shards``.
 """
 
@@ -24,21 +27,36 @@ from pyspark.sql import functions as F
 from graftwatch.llm import backoff
 from graftwatch.llm.backoff import N_COUNT_CLASSES, Head, Lookup, Routing
 from graftwatch.llm.columns import doc_id, text_bytes
-from graftwatch.llm.shards import BLOCKS, deal, joined, map_batches, map_shards, pack, padded_batch, received, unpack
+from graftwatch.llm.shards import (
+    BLOCKS,
+    deal,
+    in_wave,
+    joined,
+    map_batches,
+    map_shards,
+    map_wave,
+    pack,
+    padded_batch,
+    received,
+    unpack,
+    waves,
+)
 from graftwatch.llm.vocabulary import (
     LEXICON_SIZE,
-    TOKEN_BLOCK_BYTES,
     Lexicon,
     Vocabulary,
     additive_terms,
     count_tokens,
+    encode_texts,
+    encoded_blocks,
 )
-from graftwatch.llm.words import Batches, text_blocks
+from graftwatch.llm.words import Batches
 from graftwatch.operators.rows import union_all
-from graftwatch.scratch import stage, temporary_folder, transient_scratch, transient_shuffles
+from graftwatch.scratch import shared_folder, stage, temporary_folder, transient_scratch, transient_shuffles
 from graftwatch.session import shuffle_partitions
 
 TOKENS_PER_SHARD = 1_250_000
+MIN_TOKENS_PER_WAVE = 4 * TOKENS_PER_SHARD
 # An n-gram is hot if it alone would fill this share of a shard, so there are at most four per shard.
 HOT_SHARE = 0.25
 # A text gains at most one term per token, and usually far fewer, so fewer tasks are needed to add these up.
@@ -68,9 +86,9 @@ class Order:
     head: Head
     shards: DataFrame
 
-    def serve(self, visitors: DataFrame, visit: Visit) -> DataFrame:
-        """Bring blocks of rows together with their shards' tables, and stream them through ``visit``."""
-        return map_shards(self.shards.unionByName(visitors), self.head.n_shards, partial(_serve, self.head, visit))
+    def serve(self, visitors: DataFrame, wave: range, visit: Visit) -> DataFrame:
+        """Bring blocks of rows together with the tables of a wave's shards, and stream them through ``visit``."""
+        return map_wave(self.shards.unionByName(visitors), wave, partial(_serve, self.head, visit))
 
 
 @dataclass(frozen=True)
@@ -96,12 +114,7 @@ def train_model(
     with transient_shuffles(spark):
         count_tokens(docs).write.parquet(f"{folder}/vocabulary")
         vocabulary = Vocabulary.of(spark.read.parquet(f"{folder}/vocabulary"), lexicon_size)
-        n_shards = max(shuffle_partitions(spark), ceil(vocabulary.n_tokens / TOKENS_PER_SHARD))
-        orders: list[Order] = []
-        for length in range(1, order + 1):
-            with transient_scratch():
-                _write_order(docs, vocabulary, orders, n_shards, f"{folder}/order-{length}")
-            orders.append(_read_order(spark, f"{folder}/order-{length}"))
+        orders = _train_orders(docs, vocabulary, order, folder)
     _write_row(spark, f"{folder}/settings", order=order, lexicon_size=lexicon_size)
     return KatzModel(vocabulary, orders)
 
@@ -124,13 +137,19 @@ def score_documents(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.1
     texts = _keyed_texts(docs)
     n_adders = ceil(shuffle_partitions(docs.sparkSession) / _PARTITIONS_PER_ADDER)
     with transient_shuffles(docs.sparkSession):
-        yardstick = additive_terms(texts, model.vocabulary, pseudo_count)
-        ask = partial(_ask, model.vocabulary.lexicon, len(model.orders), model.orders[-1].head.routing())
-        questions, gains = map_batches(texts, ask), []
-        for order, shorter in reversed(list(zip(model.orders, [None, *model.orders]))):
-            answers = stage(order.serve(questions, partial(_answer, shorter and shorter.head.routing(), n_adders)))
+        encoded = stage(encode_texts(texts, model.vocabulary.lexicon))
+        yardstick = additive_terms(encoded, model.vocabulary, pseudo_count)
+        backing_off, gains = None, []
+        for length, order in reversed(list(enumerate(model.orders, 1))):
+            answer = partial(_answer, model.orders[length - 2].head.routing() if length > 1 else None, n_adders)
+            parts = []
+            for wave in waves(order.head.n_shards, _n_waves(model.vocabulary, length)):
+                ask = partial(_ask, length, order.head.routing(), wave)
+                questions = map_batches(encoded, ask) if backing_off is None else backing_off
+                parts.append(stage(order.serve(questions, wave, answer)))
+            answers = union_all(parts)
             gains.append(answers.where(F.col("kind") == _GAINS))
-            questions = answers.where(F.col("kind") == _VISITORS)
+            backing_off = answers.where(F.col("kind") == _VISITORS)
     scores = map_shards(union_all(gains), n_adders, _add_gains, _SCORES)
 
     copies = F.count("n_tokens")
@@ -150,25 +169,55 @@ def _keyed_texts(docs: DataFrame) -> DataFrame:
     return texts.withColumn("key", F.col("doc_id") if n_rows == n_ids else F.xxhash64("doc_id", "text"))
 
 
-def _write_order(docs: DataFrame, vocabulary: Vocabulary, below: list[Order], n_shards: int, path: str) -> None:
-    """Estimate and store the order that follows those ``below``."""
-    hot_contexts = np.full((len(below), 1), backoff.START)
-    if below:
-        shorter = below[-1]
-        hot_contexts = np.hstack([hot_contexts, shorter.head.grams[:-1]])
-        count = partial(_count_in_blocks, vocabulary.lexicon, len(below) + 1, shorter.head.routing())
-        per_block = map_batches(docs.select(text_bytes()), count)
-        counted = stage(shorter.serve(per_block, partial(_add_up, Routing(n_shards, hot_contexts))))
-    else:
-        unigrams = partial(_unigrams, vocabulary.lexicon, Routing(n_shards, hot_contexts))
-        counted = stage(map_batches(vocabulary.table, unigrams))
-
-    head = _estimate_head(counted, hot_contexts, n_shards, HOT_SHARE * vocabulary.n_tokens / n_shards)
-    map_shards(counted, n_shards, partial(_estimate_shard, head)).write.parquet(f"{path}/shards")
+def _n_waves(vocabulary: Vocabulary, length: int) -> int:
+    """Enough waves for the n-grams of each to take about as much space as the tokens, unless these are few."""
+    return max(min(length, vocabulary.n_tokens // MIN_TOKENS_PER_WAVE), 1)
+
+
+def _train_orders(docs: DataFrame, vocabulary: Vocabulary, order: int, folder: str) -> list[Order]:
+    spark = docs.sparkSession
+    n_shards = max(shuffle_partitions(spark), ceil(vocabulary.n_tokens / TOKENS_PER_SHARD))
+    orders: list[Order] = []
+    hot_contexts = np.full((0, 1), backoff.START)
+    scratch = shared_folder(spark).new_folder("tokens")
+    try:
+        encode_texts(docs.select(text_bytes()), vocabulary.lexicon).write.parquet(f"{scratch.path}/rows")
+        encoded = spark.read.parquet(f"{scratch.path}/rows")
+        for length in range(1, order + 1):
+            with transient_scratch():
+                counted = _count_order(encoded, vocabulary, orders, Routing(n_shards, hot_contexts))
+                if length == order:
+                    # This makes room for the largest tables.
+                    scratch.remove()
+                head = _estimate_head(counted, hot_contexts, n_shards, HOT_SHARE * vocabulary.n_tokens / n_shards)
+                # The counts and the tables are on disk together, and here a further wave costs only a scan.
+                _write_order(counted, head, _n_waves(vocabulary, 2 * length), f"{folder}/order-{length}")
+            orders.append(_read_order(spark, f"{folder}/order-{length}"))
+            hot_contexts = np.hstack([np.full((length, 1), backoff.START), head.grams[:-1]])
+    finally:
+        scratch.remove()
+    return orders
+
+
+def _count_order(encoded: DataFrame, vocabulary: Vocabulary, below: list[Order], routing: Routing) -> DataFrame:
+    """Stage the n-grams of the order that follows those ``below``, as ``_add_up`` gives them."""
+    if not below:
+        return stage(map_batches(vocabulary.table, partial(_unigrams, vocabulary.lexicon, routing)))
+    shorter, length, parts = below[-1], len(below) + 1, []
+    for wave in waves(shorter.head.n_shards, _n_waves(vocabulary, length)):
+        per_block = map_batches(encoded, partial(_count_in_blocks, length, shorter.head.routing(), wave))
+        parts.append(stage(shorter.serve(per_block, wave, partial(_add_up, routing))))
+    return union_all(parts)
+
+
+def _write_order(counted: DataFrame, head: Head, n_waves: int, path: str) -> None:
+    """Estimate and store the tables of the counted n-grams."""
+    for wave in waves(head.n_shards, n_waves):
+        map_wave(counted, wave, partial(_estimate_shard, head)).write.mode("append").parquet(f"{path}/shards")
     _write_row(
-        docs.sparkSession,
+        counted.sparkSession,
         f"{path}/head",
-        n_shards=n_shards,
+        n_shards=head.n_shards,
         given_up=head.given_up.tolist(),
         grams=pack(head.grams),
         contexts=pack(head.contexts),
@@ -221,12 +270,15 @@ def _unigrams(lexicon: Lexicon, routing: Routing, batches: Batches) -> Iterator[
         yield deal(columns, routing.shard_of(grams), _VISITORS)
 
 
-def _count_in_blocks(lexicon: Lexicon, length: int, shorter: Routing, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _count_in_blocks(length: int, shorter: Routing, wave: range, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of each block of texts, and send each to the shard that knows its shorter ending."""
-    for block in text_blocks(batches, TOKEN_BLOCK_BYTES):
-        grams, group = backoff.grouped(backoff.ngrams(*lexicon.encode(block["text"]), length))
-        shards = shorter.shard_of(grams[1:], salt=backoff.keys_of(grams))
-        yield deal(np.vstack([grams, np.bincount(group)]), shards, _VISITORS)
+    for tokens, lengths, *_ in encoded_blocks(batches):
+        grams = backoff.ngrams(tokens, lengths, length)
+        grams, shards = in_wave(grams, shorter.shard_of(grams[1:], salt=backoff.keys_of(grams)), wave)
+        distinct, group = backoff.grouped(grams)
+        targets = np.empty(distinct.shape[1], np.int64)
+        targets[group] = shards
+        yield deal(np.vstack([distinct, np.bincount(group)]), targets, _VISITORS)
 
 
 def _add_up(routing: Routing, shorter: Lookup, blocks: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -236,6 +288,7 @@ def _add_up(routing: Routing, shorter: Lookup, blocks: Iterable[np.ndarray]) ->
         rows = rows if counted is None else np.hstack([counted, rows])
         grams, group = backoff.grouped(rows[:-1])
         counted = np.vstack([grams, np.bincount(group, rows[-1]).astype(np.int64)])
+    counted = backoff.ordered(counted, counted[1:-1])
     columns = np.vstack([counted, shorter.probability(counted[1:-1]).view(np.int64)])
     yield deal(columns, routing.shard_of(counted[:-1]), _VISITORS)
 
@@ -262,6 +315,8 @@ def _estimate_shard(head: Head, batches: Batches) -> Iterator[pa.RecordBatch]:
     if not blocks:
         return
     rows, routing = np.hstack(blocks), head.routing()
+    blocks.clear()
+    rows = backoff.ordered(rows, rows[:-2])
     shard = int(routing.shard_of(rows[:-2, :1])[0])
     contexts, group = backoff.grouped(rows[:-3])
     counts, shorter = rows[-2], rows[-1].view(np.float64)
@@ -273,16 +328,15 @@ def _estimate_shard(head: Head, batches: Batches) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([[shard, shard], [_GRAMS, _CONTEXTS], tables], BLOCKS)
 
 
-def _ask(lexicon: Lexicon, length: int, routing: Routing, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, TOKEN_BLOCK_BYTES):
-        tokens, lengths = lexicon.encode(block["text"])
-        keys = np.repeat(block["key"].to_numpy(), lengths)
-        yield _questions(np.vstack([backoff.ngrams(tokens, lengths, length), keys]), routing)
+def _ask(length: int, routing: Routing, wave: range, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for tokens, lengths, keys, _ in encoded_blocks(batches):
+        rows = np.vstack([backoff.ngrams(tokens, lengths, length), np.repeat(keys.to_numpy(), lengths)])
+        yield deal(*in_wave(rows, _shards_to_ask(rows, routing), wave), _VISITORS)
 
 
-def _questions(rows: np.ndarray, routing: Routing) -> pa.RecordBatch:
-    """Send n-grams, each with the key of its text, to their shards."""
-    return deal(rows, routing.shard_of(rows[:-1], salt=backoff.keys_of(rows[-1:])), _VISITORS)
+def _shards_to_ask(rows: np.ndarray, routing: Routing) -> np.ndarray:
+    """The shards for some n-grams, each with the key of its text."""
+    return routing.shard_of(rows[:-1], salt=backoff.keys_of(rows[-1:]))
 
 
 def _answer(
@@ -297,7 +351,7 @@ def _answer(
         gains = _summed_by_text(rows[-1], np.log10(factors))
         yield deal(gains, backoff.keys_of(gains[:1]) % n_adders, _GAINS)
         if shorter is not None:
-            yield _questions(backing_off[1:], shorter)
+            yield deal(backing_off[1:], _shards_to_ask(backing_off[1:], shorter), _VISITORS)
 
 
 def _add_gains(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -7,17 +7,25 @@ matrix with one line per column, and send all that go to the same shard as one v
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from graftwatch.llm.words import Batches
 
 BLOCKS = pa.schema({"shard": pa.int32(), "kind": pa.int32(), "block": pa.binary()})
 
-_SHAPE = "<BI"
+# A shorter block is not worth the time that it takes to code each column on its own.
+MIN_CODED_ROWS = 1024
+
+_SHAPE, _SIZE, _COLUMN = "<BI", "<Q", "<II?B"
+_CODED = 0x80
+_SMALL = 1 << 24
 
 Work = Callable[[Batches], Iterator[pa.RecordBatch]]
 
@@ -31,6 +39,23 @@ def map_shards(blocks: DataFrame, n_shards: int, work: Work, schema: pa.Schema =
     return map_batches(blocks.repartitionById(n_shards, "shard").sortWithinPartitions("kind"), work, schema)
 
 
+def waves(n_shards: int, n_waves: int) -> list[range]:
+    """Runs of shards to work on one after the other, so that only a part of a shuffle is on disk at a time."""
+    size = ceil(n_shards / n_waves)
+    return [range(start, min(start + size, n_shards)) for start in range(0, n_shards, size)]
+
+
+def map_wave(blocks: DataFrame, wave: range, work: Work) -> DataFrame:
+    """``map_shards`` for the shards of one of the ``waves``."""
+    return map_shards(blocks.where(F.col("shard").between(wave[0], wave[-1])), len(wave), work)
+
+
+def in_wave(columns: np.ndarray, shards: np.ndarray, wave: range) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that go to the shards of a wave, and the shard of each."""
+    chosen = np.flatnonzero((shards >= wave.start) & (shards < wave.stop))
+    return columns.take(chosen, axis=1), shards[chosen]
+
+
 def deal(columns: np.ndarray, shards: np.ndarray, kind: int) -> pa.RecordBatch:
     """One block for each shard that gets any of the rows, which keep their order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
@@ -61,23 +86,72 @@ def joined(blocks: Iterable[np.ndarray], n_rows: int) -> Iterator[np.ndarray]:
 
 
 def pack(columns: np.ndarray) -> bytes:
-    """Compress 64-bit integers with their n-th bytes side by side, so that small ones take little space."""
-    as_bytes = np.ascontiguousarray(columns, "<i8").view(np.uint8).reshape(*columns.shape, 8)
-    content = pa.compress(as_bytes.transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
-    return struct.pack(_SHAPE, *columns.shape) + content
+    """Compress 64-bit integers with their n-th bytes side by side, so that small ones take little space.
+
+    In a long block, so do large ones that repeat, and columns that mostly ascend.
+    """
+    width, length = columns.shape
+    if length < MIN_CODED_ROWS:
+        return struct.pack(_SHAPE, width, length) + pa.compress(_planes(columns, 8), "zstd", asbytes=True)
+    content = b"".join(map(_coded, np.asarray(columns, np.int64)))
+    header = struct.pack(_SHAPE, width | _CODED, length) + struct.pack(_SIZE, len(content))
+    return header + pa.compress(content, "zstd", asbytes=True)
 
 
 def unpack(block: bytes) -> np.ndarray:
     width, length = struct.unpack_from(_SHAPE, block)
-    content = pa.decompress(memoryview(block)[struct.calcsize(_SHAPE) :], 8 * width * length, "zstd")
-    planes = np.frombuffer(content, np.uint8).reshape(width, 8, length)
-    as_bytes = np.empty((width, length, 8), np.uint8)
-    for plane in range(8):
-        as_bytes[:, :, plane] = planes[:, plane]
-    return as_bytes.view("<i8").reshape(width, length)
+    rest = memoryview(block)[struct.calcsize(_SHAPE) :]
+    if not width & _CODED:
+        return _from_planes(pa.decompress(rest, 8 * width * length, "zstd"), (width, 8, length), "<i8")
+    content = pa.BufferReader(pa.decompress(rest[struct.calcsize(_SIZE) :], *struct.unpack_from(_SIZE, rest), "zstd"))
+    columns = np.empty((width ^ _CODED, length), np.int64)
+    for column in columns:
+        _decode_into(column, content)
+    return columns
 
 
 def padded_batch(schema: pa.Schema, **columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
     """A batch whose other columns are null, for tasks that emit two kinds of rows."""
     length = len(next(iter(columns.values())))
     return pa.record_batch([columns.get(field.name, pa.nulls(length, field.type)) for field in schema], schema)
+
+
+def _coded(column: np.ndarray) -> bytes:
+    """Small values stand for themselves. The others are listed once each, and numbered on from the small ones."""
+    is_large = column.view(np.uint64) >= _SMALL
+    codes = column.astype(np.uint32)
+    codes[is_large] = 0
+    n_small = int(codes.max()) + 1
+    numbers, large = pd.factorize(column[is_large])
+    codes[is_large] = numbers + n_small
+    ascends = 5 * np.count_nonzero(codes[1:] < codes[:-1]) < len(codes) and codes.max() > 0xFF
+    if ascends:
+        codes = np.diff(codes, prepend=np.uint32(0))
+    n_bytes = ceil((n_small + len(large)).bit_length() / 8)
+    header = struct.pack(_COLUMN, n_small, len(large), ascends, n_bytes)
+    return header + _planes(large, 8) + _planes(codes, n_bytes, "<u4")
+
+
+def _decode_into(column: np.ndarray, content: pa.BufferReader) -> None:
+    n_small, n_large, ascends, n_bytes = struct.unpack(_COLUMN, content.read(struct.calcsize(_COLUMN)))
+    large = _from_planes(content.read_buffer(8 * n_large), (8, n_large), "<i8")
+    codes = _from_planes(content.read_buffer(n_bytes * len(column)), (n_bytes, len(column)), "<u4")
+    column[:] = np.cumsum(codes, dtype=np.uint32) & (256**n_bytes - 1) if ascends else codes
+    if n_large:
+        places = np.flatnonzero(column >= n_small)
+        column[places] = large[column[places] - n_small]
+
+
+def _planes(values: np.ndarray, n_bytes: int, dtype: str = "<i8") -> bytes:
+    """The lowest byte of all values of a line, then the next, and so on."""
+    as_bytes = np.ascontiguousarray(values, dtype).view(np.uint8).reshape(*values.shape, np.dtype(dtype).itemsize)
+    return np.ascontiguousarray(as_bytes[..., :n_bytes].swapaxes(-1, -2)).tobytes()
+
+
+def _from_planes(content: pa.Buffer, shape: tuple[int, ...], dtype: str) -> np.ndarray:
+    *lines, n_bytes, length = shape
+    planes = np.frombuffer(content, np.uint8).reshape(shape)
+    as_bytes = np.zeros((*lines, length, np.dtype(dtype).itemsize), np.uint8)
+    for plane in range(n_bytes):
+        as_bytes[..., plane] = planes[..., plane, :]
+    return as_bytes.view(dtype).reshape(*lines, length)

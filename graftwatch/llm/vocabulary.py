@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwatch.llm.columns import text_bytes
-from graftwatch.llm.shards import map_batches, padded_batch
+from graftwatch.llm.shards import map_batches, pack, padded_batch, unpack
 from graftwatch.llm.words import Batches, hash_words, split_words, text_blocks
 from graftwatch.operators.joins import join_skewed
 from graftwatch.operators.rows import union_all
@@ -25,6 +25,8 @@ from graftwatch.scratch import stage
 LEXICON_SIZE = 1 << 20
 TOKEN_BLOCK_BYTES = 4 * 1024 * 1024
 
+_PER_TEXT = pa.list_(pa.int64())
+_ENCODED = pa.schema({"tokens": pa.binary(), "n_tokens": _PER_TEXT, "key": _PER_TEXT, "doc_id": _PER_TEXT})
 _TERMS = pa.schema(
     {
         "key": pa.int64(),
@@ -82,13 +84,25 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return per_block.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def additive_terms(texts: DataFrame, vocabulary: Vocabulary, pseudo_count: float) -> DataFrame:
-    """Rows that add up, for each of the ``(key, doc_id, text)``, to its score under additive smoothing.
+def encode_texts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The token codes of ``text``, with ``key`` and ``doc_id`` if there are such columns. A row is a block of texts."""
+    return map_batches(texts, partial(_encode, lexicon), _ENCODED)
+
+
+def encoded_blocks(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array | None, pa.Array | None]]:
+    """For each row of ``encode_texts``: all its tokens, and the length, the key and the id of each text."""
+    for batch in batches:
+        for tokens, lengths, keys, doc_ids in zip(*(batch[name] for name in _ENCODED.names)):
+            yield unpack(tokens.as_py())[0], lengths.values.to_numpy(), keys.values, doc_ids.values
+
+
+def additive_terms(encoded: DataFrame, vocabulary: Vocabulary, pseudo_count: float) -> DataFrame:
+    """Rows that add up, for each of the encoded ``(key, doc_id, text)``, to its score under additive smoothing.
 
     Each text gives one row with ``doc_id`` and ``n_tokens``, which also accounts for the tokens of the lexicon.
     Only the other tokens are joined with the vocabulary. All rows add to ``n_known`` and ``base_score``.
     """
-    terms = stage(map_batches(texts, partial(_lexicon_terms, vocabulary.lexicon, pseudo_count), _TERMS))
+    terms = stage(map_batches(encoded, partial(_lexicon_terms, vocabulary.lexicon.counts, pseudo_count), _TERMS))
     log_total = float(np.log10(vocabulary.n_tokens + pseudo_count * (vocabulary.n_distinct + 1)))
     listed = terms.where(F.col("token").isNull()).select(
         "key",
@@ -120,20 +134,24 @@ def _block_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": hashes, "count": np.bincount(tokens)})
 
 
-def _lexicon_terms(lexicon: Lexicon, pseudo_count: float, batches: Batches) -> Iterator[pa.RecordBatch]:
-    log_counts = np.append(np.log10(lexicon.counts + pseudo_count), 0.0)
-    for block in text_blocks(batches):
-        hashes, tokens, lengths = _tokenise(block["text"])
-        ranks = lexicon.tokens.get_indexer(hashes)
-        is_listed = (ranks >= 0)[tokens]
+def _encode(lexicon: Lexicon, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, TOKEN_BLOCK_BYTES):
+        tokens, lengths = lexicon.encode(block["text"])
+        ids = {name: [block[name].to_pylist()] for name in block.schema.names if name != "text"}
+        yield padded_batch(_ENCODED, tokens=[pack(tokens[None])], n_tokens=[lengths], **ids)
+
+
+def _lexicon_terms(counts: np.ndarray, pseudo_count: float, batches: Batches) -> Iterator[pa.RecordBatch]:
+    log_counts = np.append(0.0, np.log10(counts + pseudo_count))
+    for tokens, lengths, keys, doc_ids in encoded_blocks(batches):
+        is_listed = (tokens > 0) & (tokens <= len(counts))
         starts = np.cumsum(lengths) - lengths
         yield padded_batch(
             _TERMS,
-            key=block["key"],
-            doc_id=block["doc_id"],
+            key=keys,
+            doc_id=doc_ids,
             n_tokens=lengths,
             n_known=np.add.reduceat(is_listed, starts, dtype=np.int64),
-            log_counts=np.add.reduceat(log_counts[ranks][tokens], starts),
+            log_counts=np.add.reduceat(log_counts[tokens * is_listed], starts),
         )
-        keys = np.repeat(block["key"].to_numpy(), lengths)
-        yield padded_batch(_TERMS, key=keys[~is_listed], token=hashes[tokens[~is_listed]])
+        yield padded_batch(_TERMS, key=np.repeat(keys.to_numpy(), lengths)[~is_listed], token=tokens[~is_listed])

@@ -10,9 +10,9 @@ from hypothesis.extra.numpy import array_shapes, arrays
 
 from graftwatch.llm import katz, queries
 from graftwatch.llm.backoff import Lookup, good_turing
-from graftwatch.llm.shards import pack, unpack
+from graftwatch.llm.shards import MIN_CODED_ROWS, pack, unpack
 from tests.llm.corpus import ODD_ROWS, documents, words_of
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, stage_metrics, tuples
 
 
 class PlainKatz:
@@ -101,6 +101,20 @@ def test_every_stored_context_is_normalised(trigram_model):
         shorter = tables
 
 
+def test_waves_shuffle_less_at_a_time_and_give_the_same_scores(spark, monkeypatch):
+    rows = [(number, " ".join(skewed_text(10 * number + part) for part in range(10))) for number in range(100)]
+    docs, plain = documents(spark, rows).coalesce(1), PlainKatz([text for _, text in rows[10:]], 3)
+    largest = []
+    for n_tokens in (katz.MIN_TOKENS_PER_WAVE, 1000):
+        monkeypatch.setattr(katz, "MIN_TOKENS_PER_WAVE", n_tokens)
+        with stage_metrics(spark) as stages:
+            model = katz.train_model(docs.where("doc_id >= 10"), order=3, lexicon_size=50)
+            scored = sorted(tuples(katz.score_documents(docs, model)))
+        assert scored == [pytest.approx((number, *plain.row(text)), rel=1e-9) for number, text in rows]
+        largest.append(max(stage.shuffleWriteBytes() for stage in stages))
+    assert largest[1] < largest[0] / 2
+
+
 def test_good_turing_frees_the_share_of_the_singletons():
     n_with_count = np.array([0, 1000, 300, 150, 90, 60, 40, 500])
     assert n_with_count @ good_turing(n_with_count) == pytest.approx(1000)
@@ -127,3 +141,16 @@ def test_empty_tables(spark, no_docs):
 @given(arrays(np.int64, array_shapes(min_dims=2, max_dims=2, min_side=0)))
 def test_blocks_unpack_to_what_was_packed(columns):
     assert np.array_equal(unpack(pack(columns)), columns)
+
+
+@given(arrays(np.int64, array_shapes(min_dims=2, max_dims=2)))
+def test_long_blocks_unpack_to_what_was_packed(columns):
+    long = np.tile(columns, MIN_CODED_ROWS)
+    for variant in (long, np.sort(long), long % 70_000, np.sort(long % (1 << 25))[:, ::-1], long.cumsum(axis=1)):
+        assert np.array_equal(unpack(pack(variant)), variant)
+
+
+def test_repeated_probabilities_pack_into_few_bytes():
+    chance = np.random.default_rng(1)
+    columns = chance.choice(chance.random(1000), (1, 50_000)).view(np.int64)
+    assert len(pack(columns)) < 2 * columns.size
