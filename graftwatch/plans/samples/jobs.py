@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from graftwatch.plans.samples import register
 from graftwatch.scratch import stage
-from graftwatch.session import run_together
+from graftwatch.session import run_together, shuffles_sized_for
 from graftwatch.sources.export_folder import ExportFolder
 from graftwatch.sources.store import TableSet, result_set
 
@@ -31,7 +31,7 @@ def save_biosamples(
     )
     inputs = samples, types, roster, identifiers
     saved = result_set(exports.spark, result_dir, "biosamples")
-    with saved.begin(cutoff) as run:
+    with shuffles_sized_for(samples, roster), saved.begin(cutoff) as run:
         if with_register:
             run.replace("register", register.sample_register(*inputs))
             counts = register.register_counts(run.read("register"))

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from graftwatch import Study
+from graftwatch import Study, session
 from graftwatch.cli import main
 from graftwatch.definitions import sql_definition
 from graftwatch.plans.dashboard.jobs import refresh_dashboard
@@ -179,6 +179,26 @@ def test_a_large_import_of_many_deliveries_is_written_without_sorting(spark, tmp
     assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == 14 * len(days)] == [0]
 
 
+def test_import_and_reports_size_their_shuffles_by_their_input(spark, tmp_path, monkeypatch):
+    usual, n_partitions, replace = session.shuffle_partitions(spark), {}, Run.replace
+
+    def noting_partitions(run: Run, name: str, *details) -> None:
+        n_partitions[name] = session.shuffle_partitions(spark)
+        replace(run, name, *details)
+
+    monkeypatch.setattr(Run, "replace", noting_partitions)
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 200)
+    input_dir, result_dir = write_files(tmp_path / "in", export("20240107_HD")), str(tmp_path / "out")
+    headlines = dict(tuples(refresh_dashboard(spark, input_dir, result_dir)))
+    assert (headlines["facts"], headlines["enrolments"], headlines["blood_samples"]) == (7, 3, 1)
+    assert min(n_partitions[name] for name in ("facts", "cohort_counts", "report", "by_form")) > usual
+
+    saved_facts = result_set(spark, result_dir, jobs.IMPORT_SET).read("facts")
+    save_biosamples(ExportFolder(spark, input_dir), saved_facts, result_dir)
+    assert n_partitions["counts"] > usual
+    assert session.shuffle_partitions(spark) == usual
+
+
 def test_another_study_brings_its_own_centres_organs_and_forms(spark, tmp_path):
     study = Study(center_rules=(("HDP", "HDP"),), organ_rules=(("Darm", "Darm"),), clinical_forms=("Diet",))
     general = bundle("P;1;0;2;a;b\n", "", "A;Ja\nB;Ja\n")
