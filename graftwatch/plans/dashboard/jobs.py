@@ -15,7 +15,7 @@ from graftwatch.plans.population.jobs import save_population
 from graftwatch.plans.samples.jobs import save_biosamples
 from graftwatch.plans.samples.register import DIMENSIONS
 from graftwatch.scratch import transient_scratch
-from graftwatch.session import run_together, shuffles_sized_for
+from graftwatch.session import run_together, shuffles_sized_for, small_tasks
 from graftwatch.sources.export_folder import ExportFolder
 from graftwatch.sources.manifest import is_sample_form
 from graftwatch.sources.store import read_results, result_set
@@ -71,7 +71,7 @@ def save_reports(exports: ExportFolder, facts: DataFrame, result_dir: str, cutof
     Each set records the cut-off, which defaults to today.
     """
     cutoff, study = cutoff or date.today(), exports.study
-    with shuffles_sized_for(facts):
+    with shuffles_sized_for(facts), small_tasks(exports.spark):
         run_together(
             exports.spark,
             lambda: save_population(facts, result_dir, study, cutoff),

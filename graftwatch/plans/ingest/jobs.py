@@ -15,7 +15,7 @@ from graftwatch.plans.ingest.checks import quarantined_records, unusable_files
 from graftwatch.plans.ingest.facts import FormImport
 from graftwatch.plans.ingest.persons import person_attributes
 from graftwatch.scratch import transient_scratch
-from graftwatch.session import run_together, shuffles_sized_for
+from graftwatch.session import run_together, shuffles_sized_for, small_tasks
 from graftwatch.sources.deliveries import LandedTables
 from graftwatch.sources.export_folder import SAMPLE_TABLES, SIDECAR_TABLES, ExportFolder
 from graftwatch.sources.manifest import has_role, is_clinical
@@ -155,7 +155,7 @@ def _write_tables(write: Callable[..., None], exports: ExportFolder, forms: Form
     def build_and_write(name: str) -> None:
         write(name, builders[name](), _PARTITIONS.get(name, ()))
 
-    with shuffles_sized_for(forms.parsed if "facts" in names else forms.files):
+    with shuffles_sized_for(forms.parsed if "facts" in names else forms.files), small_tasks(exports.spark):
         run_together(exports.spark, *(partial(build_and_write, name) for name in names))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from graftwatch.plans.samples import register
 from graftwatch.scratch import stage
-from graftwatch.session import run_together, shuffles_sized_for
+from graftwatch.session import run_together, shuffles_sized_for, small_tasks
 from graftwatch.sources.export_folder import ExportFolder
 from graftwatch.sources.store import TableSet, result_set
 
@@ -23,15 +23,16 @@ def save_biosamples(
     Tubes are told apart by every identifier column that the forms have. A kind without files has no rows.
     """
     identifiers = exports.sample_identifiers
-    samples, types, roster = run_together(
-        exports.spark,
-        exports.identified_samples,
-        lambda: stage(register.sample_types(exports)),
-        lambda: stage(register.patient_roster(facts)),
-    )
+    with small_tasks(exports.spark):
+        samples, types, roster = run_together(
+            exports.spark,
+            exports.identified_samples,
+            lambda: stage(register.sample_types(exports)),
+            lambda: stage(register.patient_roster(facts)),
+        )
     inputs = samples, types, roster, identifiers
     saved = result_set(exports.spark, result_dir, "biosamples")
-    with shuffles_sized_for(samples, roster), saved.begin(cutoff) as run:
+    with shuffles_sized_for(samples, roster), small_tasks(exports.spark), saved.begin(cutoff) as run:
         if with_register:
             run.replace("register", register.sample_register(*inputs))
             counts = register.register_counts(run.read("register"))

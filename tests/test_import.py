@@ -199,6 +199,37 @@ def test_import_and_reports_size_their_shuffles_by_their_input(spark, tmp_path,
     assert session.shuffle_partitions(spark) == usual
 
 
+def test_pairing_and_counting_are_not_merged_into_one_task_per_core(spark, tmp_path, monkeypatch, no_broadcast):
+    monkeypatch.setattr(jobs, "SMALL_IMPORT_BYTES", 0)
+    monkeypatch.setattr(session, "TASK_BYTES", 8000, raising=False)
+    n_records, n_tubes = 2000, 3000
+    keys = [f"P;{number};0;2" for number in range(n_records)]
+    files = bundle("".join(f"{key};a;b\n" for key in keys), "".join(f"{key};1\n" for key in keys), "A;Ja\n")
+    tubes = "".join(f"P;1;0;2;s{number};1\n" for number in range(n_tubes))
+    files["BloodSample.csv"] = "PatientID;Dokument;Container;Status;ID_Probe;Probenart\n" + tubes
+    exports = ExportFolder(spark, write_files(tmp_path / "in", export("20240107_HD/Niere", files)))
+    # Left alone, Spark would now give all rows to one task, as it would give a core's share of a large input.
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with session_settings(spark, settings):
+        with stage_metrics(spark) as importing:
+            saved_facts = jobs.import_exports(exports, str(tmp_path / "out"), ["facts"]).read("facts")
+        with stage_metrics(spark) as counting:
+            counts = save_biosamples(exports, saved_facts, str(tmp_path / "out")).read("counts")
+        assert {key: spark.conf.get(key) for key in settings} == settings
+    assert_rows(saved_facts.groupBy("field_value", "entry_code").count(), [("a", "1", n_records)])
+    assert_rows(counts.select("member", "n"), [("HD", n_tubes), ("Niere", n_tubes)])
+
+    (pairing,) = (stage for stage in importing if stage.outputRecords() == n_records)
+    (scanning,) = (stage for stage in counting if stage.shuffleWriteRecords() == n_tubes)
+    (merging,) = (stage for stage in counting if stage.shuffleReadRecords() == n_tubes)
+    assert min(stage.numTasks() for stage in (pairing, scanning, merging)) > 1
+
+
 def test_another_study_brings_its_own_centres_organs_and_forms(spark, tmp_path):
     study = Study(center_rules=(("HDP", "HDP"),), organ_rules=(("Darm", "Darm"),), clinical_forms=("Diet",))
     general = bundle("P;1;0;2;a;b\n", "", "A;Ja\nB;Ja\n")

@@ -5,12 +5,19 @@ from functools import partial
 
 from graftwatch.plans.history import jobs
 from graftwatch.plans.ingest.jobs import start_from_archive
-from graftwatch.session import STORED_BYTES_PER_PARTITION, run_together, shuffle_partitions, shuffles_sized_for
+from graftwatch.session import (
+    STORED_BYTES_PER_PARTITION,
+    TASK_BYTES,
+    run_together,
+    shuffle_partitions,
+    shuffles_sized_for,
+    small_tasks,
+)
 from graftwatch.sources import store
 from graftwatch.sources.snapshots import write_yearly_snapshots
 from graftwatch.sources.store import TableSet
 from graftwatch.writing import MAX_OPEN_FILES, write_partitioned
-from tests.support import assert_rows, fact, facts, stage_metrics, tuples, writers_memory
+from tests.support import assert_rows, fact, facts, session_settings, stage_metrics, tuples, writers_memory
 
 
 def test_snapshots_are_written_without_sorting(spark, tmp_path):
@@ -56,6 +63,14 @@ def test_large_tables_get_more_shuffle_partitions(spark):
     assert shuffle_partitions(spark) == before
 
 
+def test_small_tasks_keep_a_smaller_size_of_the_session(spark):
+    sizes = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    with session_settings(spark, sizes):
+        with small_tasks(spark):
+            assert [int(spark.conf.get(key)) for key in sizes] == [TASK_BYTES, 1024]
+        assert {key: spark.conf.get(key) for key in sizes} == sizes
+
+
 def test_storing_and_merging_many_facts_shuffles_them_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "SMALL_CHANGE_BYTES", 0)
     rows = [fact(center=center, document_id=str(number)) for center in ("HD", None) for number in range(1000)]
