@@ -6,8 +6,9 @@ Recognizer" (1987). With h' for the context h without its first token,
     P(w | h) = (c(hw) - given_up(c(hw))) / c(h)   if hw was seen,
     P(w | h) = backoff(h) * P(w | h')             otherwise.
 
-Tables are matrices with one line per column: the tokens and the count of n-grams, or the tokens, the
-denominator and the backoff weight of contexts.
+Tables are matrices with one line per column. A shard has the tokens and the count of n-grams, and the tokens of
+contexts with what their followers cover of the order below; a context's rows add up. The head has the tokens, the
+denominator and the backoff weight of the hot contexts. Those of the others are worked out when their shard is read.
 """
 
 from dataclasses import dataclass
@@ -25,7 +26,8 @@ N_COUNT_CLASSES = MAX_DISCOUNTED + 3
 
 # So many hashes stay in the processor's cache while they are mixed.
 _CACHED_ROWS = 15_000
-_RANK_BITS = 21
+# There are at most four hot tokens per shard, so they take few of the slots.
+_SLOTS_PER_SHARD = 128
 
 
 def good_turing(n_with_count: np.ndarray) -> np.ndarray:
@@ -77,18 +79,39 @@ def ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
 
 
 def keys_of(tokens: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each sequence of tokens."""
+    """A 64-bit key for each sequence of tokens: the last token plus a hash of those before it."""
     keys = np.zeros(tokens.shape[1], np.int64)
-    for start in range(0, len(keys), _CACHED_ROWS):
+    for start in range(0, len(keys) if len(tokens) else 0, _CACHED_ROWS):
         part = slice(start, start + _CACHED_ROWS)
-        keys[part] = reduce(extend_hashes, tokens[:, part], keys[part])
+        np.add(reduce(extend_hashes, tokens[:-1, part], 0), tokens[-1, part], out=keys[part])
     return keys
 
 
-def ordered(rows: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The rows roughly in the order of their ``tokens``, in which they pack into far fewer bytes."""
-    ranks = np.minimum(tokens[:3].view(np.uint64), (1 << _RANK_BITS) - 1)
-    return rows.take(np.argsort(reduce(lambda key, rank: key << _RANK_BITS | rank, ranks)), axis=1)
+def scattered(tokens: np.ndarray, n_shards: int) -> np.ndarray:
+    """A shard for each sequence of tokens, by its hash."""
+    return extend_hashes(keys_of(tokens), 0) % n_shards
+
+
+def by_context(counted: np.ndarray) -> np.ndarray:
+    """Counted n-grams roughly in the order of their contexts, read backwards, in which they pack into fewer bytes."""
+    *context, word, _ = counted.view(np.uint64)
+    place_bits = max(len(word).bit_length(), 2)
+    rank_bits = (64 - place_bits) // 2
+    half = 1 << rank_bits - 1
+    # Sorting numbers that end in their own place is several times faster than sorting the places.
+    keys = np.arange(len(word), dtype=np.uint64)
+    for tokens, shift in zip([*reversed(context), word], (place_bits + rank_bits, place_bits)):
+        keys |= np.minimum(tokens, tokens & half - 1 | half) << shift
+    keys.sort()
+    keys &= (1 << place_bits) - 1
+    return counted.take(keys.view(np.int64), axis=1)
+
+
+def run_starts(tokens: np.ndarray) -> np.ndarray:
+    """Where each run of equal sequences of tokens starts."""
+    is_start = np.ones(tokens.shape[1], bool)
+    is_start[1:] = (tokens[:, 1:] != tokens[:, :-1]).any(axis=0)
+    return np.flatnonzero(is_start)
 
 
 def grouped(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,48 +125,86 @@ def grouped(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Routing:
     """Which shard answers for an n-gram.
 
-    All followers of a context share a shard, where its weight is therefore known. Those of a hot context are
-    spread over all shards. Hot n-grams and contexts are known in every shard.
+    All followers of a context share a shard, where its weight is therefore known. The context's last token chooses
+    it, so an n-gram mostly lies with its shorter ending. If that token is hot, the whole context chooses. The
+    followers of a hot context are spread over all shards. Hot n-grams and contexts are known in every shard.
     """
 
-    def __init__(self, n_shards: int, hot_contexts: np.ndarray, hot_grams: np.ndarray | None = None) -> None:
+    def __init__(
+        self, n_shards: int, hot_tokens: np.ndarray, hot_contexts: np.ndarray, hot_grams: np.ndarray | None = None
+    ) -> None:
         self.n_shards = n_shards
-        self.hot_contexts = pd.Index(keys_of(hot_contexts))
+        self.hot_tokens = hot_tokens
+        self.hot_contexts = hot_contexts
+        self._hot_contexts = pd.Index(keys_of(hot_contexts))
         self._hot_grams = None if hot_grams is None else pd.Index(keys_of(hot_grams))
+        # A token's lowest bits are its slot. Frequent tokens are coded by rank, and so are dealt out in turn.
+        self._slot_mask = (1 << (_SLOTS_PER_SHARD * n_shards).bit_length()) - 1
+        self._slot_shards = (np.arange(self._slot_mask + 1) % n_shards).astype(np.min_scalar_type(n_shards))
+        self._slot_shards[hot_tokens & self._slot_mask] = n_shards
 
     def shard_of(self, grams: np.ndarray, salt: np.ndarray | None = None) -> np.ndarray:
-        """``salt`` chooses the shard for hot n-grams."""
-        contexts = keys_of(grams[:-1])
-        keys = extend_hashes(contexts, grams[-1])
-        route = np.where(self.hot_contexts.get_indexer(contexts) >= 0, keys, contexts)
+        """The hash of the lines of ``salt`` chooses the shard for hot n-grams."""
+        shards = self._slot_shards.take(grams[-2:][0] & self._slot_mask)
+        places = np.flatnonzero(shards == self.n_shards)
+        keys = keys_of(grams[:-1].take(places, axis=1))
+        shards[places] = scattered(keys[None], self.n_shards)
+        places = places[self._hot_contexts.get_indexer(keys) >= 0]
+        keys = keys_of(grams.take(places, axis=1))
+        shards[places] = scattered(keys[None], self.n_shards)
         if salt is not None:
-            route = np.where(self._hot_grams.get_indexer(keys) >= 0, salt, route)
-        return route % self.n_shards
+            places = places[self._hot_grams.get_indexer(keys) >= 0]
+            shards[places] = scattered(salt.take(places, axis=1), self.n_shards)
+        return shards
+
+    def may_be_hot(self, grams: np.ndarray) -> np.ndarray:
+        """The places of the n-grams of which every token has a hot slot. No other n-gram can be hot."""
+        places = np.arange(grams.shape[1])
+        for tokens in grams:
+            places = places[self._slot_shards.take(tokens[places] & self._slot_mask) == self.n_shards]
+        return places
+
+    def hot_number(self, contexts: np.ndarray) -> np.ndarray:
+        """Which of the hot contexts each one is, counted from 1; 0 for an ordinary one."""
+        return self._hot_contexts.get_indexer(keys_of(contexts)) + 1
 
 
 @dataclass(frozen=True)
 class Head:
-    """The part of one order's tables that every task gets: the discounts, and the hot n-grams and contexts."""
+    """The part of one order's tables that every task gets: the discounts, and the hot tokens, n-grams and contexts."""
 
     n_shards: int
     given_up: np.ndarray
+    tokens: np.ndarray
     grams: np.ndarray
     contexts: np.ndarray
 
     def routing(self) -> Routing:
-        return Routing(self.n_shards, self.contexts[:-2], self.grams[:-1])
+        return Routing(self.n_shards, self.tokens, self.contexts[:-2], self.grams[:-1])
+
+    def unigram_probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of tokens with these counts, if this is the head of the unigrams."""
+        return (counts - self.given_up[count_class(counts)]) / self.contexts[-2, 0]
 
 
 class Lookup:
     """The head and one shard of an order's tables, ready for questions."""
 
     def __init__(self, head: Head, grams: list[np.ndarray], contexts: list[np.ndarray]) -> None:
-        known, weighted = np.hstack([head.grams, *grams]), np.hstack([head.contexts, *contexts])
-        context_keys, counts = keys_of(known[:-2]), known[-1]
-        self._grams = pd.Index(extend_hashes(context_keys, known[-2]))
-        self._contexts = pd.Index(keys_of(weighted[:-2]))
-        denominators = weighted[-2][self._contexts.get_indexer(context_keys)]
-        self._probabilities = np.append((counts - head.given_up[count_class(counts)]) / denominators, 0.0)
+        known, n_hot = [head.grams, *grams], head.contexts.shape[1]
+        listed = np.hstack([np.vstack([head.contexts[:-2], np.zeros(n_hot, np.int64)]), *contexts])
+        group, keys = pd.factorize(keys_of(listed[:-1]))
+        covered = np.bincount(group, listed[-1].view(np.float64))
+        self._contexts = pd.Index(keys)
+        self._grams = pd.Index(np.concatenate([keys_of(rows[:-1]) for rows in known]))
+
+        group = self._contexts.get_indexer(np.concatenate([keys_of(rows[:-2]) for rows in known]))
+        counts = np.concatenate([rows[-1] for rows in known])
+        given_up = head.given_up[count_class(counts)]
+        total, freed = (np.bincount(group, amounts, len(keys)) for amounts in (counts, given_up))
+        weighted = context_table(keys, total, freed, covered)
+        weighted[-2:, :n_hot] = head.contexts[-2:]
+        self._probabilities = np.append((counts - given_up) / weighted[-2][group], 0.0)
         self._weights = np.append(weighted[-1].view(np.float64), 1.0)
 
     def probability(self, grams: np.ndarray) -> np.ndarray:

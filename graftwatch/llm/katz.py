@@ -6,14 +6,14 @@ does it pick up the context's weight and move on to the next shorter one. What t
 probability of an unknown token.
 
 Texts are turned into token codes once. Their n-grams take several times that space, so they are made and shuffled
-for one wave of shards at a time.
+for one wave of shards at a time. The tasks that add up their counts write the model's tables at once.
 
 A model's folder holds the table ``vocabulary``, and for each order ``order-<n>/head`` and ``order-<n>/shards``.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from math import ceil
 from operator import itemgetter
@@ -52,7 +52,7 @@ from graftwatch.llm.vocabulary import (
 )
 from graftwatch.llm.words import Batches
 from graftwatch.operators.rows import union_all
-from graftwatch.scratch import shared_folder, stage, temporary_folder, transient_scratch, transient_shuffles
+from graftwatch.scratch import stage, temporary_folder, transient_scratch, transient_shuffles
 from graftwatch.session import shuffle_partitions
 
 TOKENS_PER_SHARD = 1_250_000
@@ -61,6 +61,9 @@ MIN_TOKENS_PER_WAVE = 4 * TOKENS_PER_SHARD
 HOT_SHARE = 0.25
 # A text gains at most one term per token, and usually far fewer, so fewer tasks are needed to add these up.
 _PARTITIONS_PER_ADDER = 8
+_MAX_SHARDS_PER_TASK = 8
+# Stored with a model. Tables that are dealt to their shards in another way would give wrong scores.
+_LAYOUT = 2
 
 # The kinds of blocks. A shard's tables reach its task before the rows that consult them.
 _GRAMS, _CONTEXTS, _VISITORS, _GAINS = range(4)
@@ -74,6 +77,7 @@ _TALLY = pa.schema(
         "covered": pa.float64(),
     }
 )
+_TABLES = pa.unify_schemas([BLOCKS, _TALLY])
 _SCORES = pa.schema({"key": pa.int64(), "score": pa.float64()})
 
 Visit = Callable[[Lookup, Iterable[np.ndarray]], Iterator[pa.RecordBatch]]
@@ -86,9 +90,11 @@ class Order:
     head: Head
     shards: DataFrame
 
-    def serve(self, visitors: DataFrame, wave: range, visit: Visit) -> DataFrame:
+    def serve(
+        self, visitors: DataFrame, wave: range, visit: Visit, schema: pa.Schema = BLOCKS, per_task: int = 1
+    ) -> DataFrame:
         """Bring blocks of rows together with the tables of a wave's shards, and stream them through ``visit``."""
-        return map_wave(self.shards.unionByName(visitors), wave, partial(_serve, self.head, visit))
+        return map_wave(self.shards.unionByName(visitors), wave, partial(_serve, self.head, visit), schema, per_task)
 
 
 @dataclass(frozen=True)
@@ -111,17 +117,20 @@ def train_model(
         raise ValueError(f"The order must be at least 1, not {order}")
     spark = docs.sparkSession
     folder = folder or temporary_folder(spark, "katz")
-    with transient_shuffles(spark):
+    with transient_shuffles(spark), transient_scratch():
         count_tokens(docs).write.parquet(f"{folder}/vocabulary")
         vocabulary = Vocabulary.of(spark.read.parquet(f"{folder}/vocabulary"), lexicon_size)
-        orders = _train_orders(docs, vocabulary, order, folder)
-    _write_row(spark, f"{folder}/settings", order=order, lexicon_size=lexicon_size)
+        encoded = stage(encode_texts(docs.select(text_bytes()), vocabulary.lexicon))
+        orders = _train_orders(encoded, vocabulary, order, folder)
+    _write_row(spark, f"{folder}/settings", order=order, lexicon_size=lexicon_size, layout=_LAYOUT)
     return KatzModel(vocabulary, orders)
 
 
 def load_model(spark: SparkSession, folder: str) -> KatzModel:
     """The model that ``train_model`` has written to a folder."""
     settings = spark.read.parquet(f"{folder}/settings").first()
+    if settings.asDict().get("layout") != _LAYOUT:
+        raise ValueError(f"The model in {folder} has another layout of its tables. Train it again")
     vocabulary = Vocabulary.of(spark.read.parquet(f"{folder}/vocabulary"), settings.lexicon_size)
     return KatzModel(vocabulary, [_read_order(spark, f"{folder}/order-{n + 1}") for n in range(settings.order)])
 
@@ -138,18 +147,18 @@ def score_documents(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.1
     n_adders = ceil(shuffle_partitions(docs.sparkSession) / _PARTITIONS_PER_ADDER)
     with transient_shuffles(docs.sparkSession):
         encoded = stage(encode_texts(texts, model.vocabulary.lexicon))
-        yardstick = additive_terms(encoded, model.vocabulary, pseudo_count)
         backing_off, gains = None, []
         for length, order in reversed(list(enumerate(model.orders, 1))):
             answer = partial(_answer, model.orders[length - 2].head.routing() if length > 1 else None, n_adders)
-            parts = []
+            parts, per_task = [], _shards_per_task(model.vocabulary, length)
             for wave in waves(order.head.n_shards, _n_waves(model.vocabulary, length)):
                 ask = partial(_ask, length, order.head.routing(), wave)
                 questions = map_batches(encoded, ask) if backing_off is None else backing_off
-                parts.append(stage(order.serve(questions, wave, answer)))
+                parts.append(stage(order.serve(questions, wave, answer, per_task=per_task)))
             answers = union_all(parts)
             gains.append(answers.where(F.col("kind") == _GAINS))
             backing_off = answers.where(F.col("kind") == _VISITORS)
+        yardstick = additive_terms(encoded, model.vocabulary, pseudo_count)
     scores = map_shards(union_all(gains), n_adders, _add_gains, _SCORES)
 
     copies = F.count("n_tokens")
@@ -174,59 +183,49 @@ def _n_waves(vocabulary: Vocabulary, length: int) -> int:
     return max(min(length, vocabulary.n_tokens // MIN_TOKENS_PER_WAVE), 1)
 
 
-def _train_orders(docs: DataFrame, vocabulary: Vocabulary, order: int, folder: str) -> list[Order]:
-    spark = docs.sparkSession
+def _shards_per_task(vocabulary: Vocabulary, length: int) -> int:
+    """Unigrams are few, so one task can hold several shards of them in the space of one shard of longer n-grams."""
+    repeats = vocabulary.n_tokens // max(vocabulary.n_distinct, 1)
+    return max(min(repeats, _MAX_SHARDS_PER_TASK), 1) if length == 1 else 1
+
+
+def _train_orders(encoded: DataFrame, vocabulary: Vocabulary, order: int, folder: str) -> list[Order]:
+    spark = encoded.sparkSession
     n_shards = max(shuffle_partitions(spark), ceil(vocabulary.n_tokens / TOKENS_PER_SHARD))
-    orders: list[Order] = []
+    hot_count = HOT_SHARE * vocabulary.n_tokens / n_shards
+    frequent = vocabulary.table.where(F.col("count") > hot_count).toArrow()
+    hot_tokens = np.append(backoff.START, vocabulary.lexicon.codes(frequent["token"].to_numpy()))
     hot_contexts = np.full((0, 1), backoff.START)
-    scratch = shared_folder(spark).new_folder("tokens")
-    try:
-        encode_texts(docs.select(text_bytes()), vocabulary.lexicon).write.parquet(f"{scratch.path}/rows")
-        encoded = spark.read.parquet(f"{scratch.path}/rows")
-        for length in range(1, order + 1):
-            with transient_scratch():
-                counted = _count_order(encoded, vocabulary, orders, Routing(n_shards, hot_contexts))
-                if length == order:
-                    # This makes room for the largest tables.
-                    scratch.remove()
-                head = _estimate_head(counted, hot_contexts, n_shards, HOT_SHARE * vocabulary.n_tokens / n_shards)
-                # The counts and the tables are on disk together, and here a further wave costs only a scan.
-                _write_order(counted, head, _n_waves(vocabulary, 2 * length), f"{folder}/order-{length}")
-            orders.append(_read_order(spark, f"{folder}/order-{length}"))
-            hot_contexts = np.hstack([np.full((length, 1), backoff.START), head.grams[:-1]])
-    finally:
-        scratch.remove()
+    orders: list[Order] = []
+    for length in range(1, order + 1):
+        path, routing = f"{folder}/order-{length}", Routing(n_shards, hot_tokens, hot_contexts)
+        for tables in _count_order(encoded, vocabulary, orders, routing, hot_count):
+            tables.write.mode("append").parquet(f"{path}/shards")
+        _write_head(spark, _estimate_head(spark.read.parquet(f"{path}/shards"), routing), path)
+        orders.append(_read_order(spark, path))
+        hot_contexts = np.hstack([np.full((length, 1), backoff.START), orders[-1].head.grams[:-1]])
     return orders
 
 
-def _count_order(encoded: DataFrame, vocabulary: Vocabulary, below: list[Order], routing: Routing) -> DataFrame:
-    """Stage the n-grams of the order that follows those ``below``, as ``_add_up`` gives them."""
+def _count_order(
+    encoded: DataFrame, vocabulary: Vocabulary, below: list[Order], routing: Routing, hot_count: float
+) -> Iterator[DataFrame]:
+    """The ``_tables`` of the order that follows those ``below``, wave by wave."""
     if not below:
-        return stage(map_batches(vocabulary.table, partial(_unigrams, vocabulary.lexicon, routing)))
-    shorter, length, parts = below[-1], len(below) + 1, []
-    for wave in waves(shorter.head.n_shards, _n_waves(vocabulary, length)):
-        per_block = map_batches(encoded, partial(_count_in_blocks, length, shorter.head.routing(), wave))
-        parts.append(stage(shorter.serve(per_block, wave, partial(_add_up, routing))))
-    return union_all(parts)
-
-
-def _write_order(counted: DataFrame, head: Head, n_waves: int, path: str) -> None:
-    """Estimate and store the tables of the counted n-grams."""
-    for wave in waves(head.n_shards, n_waves):
-        map_wave(counted, wave, partial(_estimate_shard, head)).write.mode("append").parquet(f"{path}/shards")
-    _write_row(
-        counted.sparkSession,
-        f"{path}/head",
-        n_shards=head.n_shards,
-        given_up=head.given_up.tolist(),
-        grams=pack(head.grams),
-        contexts=pack(head.contexts),
-    )
+        yield map_batches(vocabulary.table, partial(_unigrams, vocabulary.lexicon, routing, hot_count), _TABLES)
+        return
+    shorter, length = below[-1], len(below) + 1
+    # Every task can be told the probabilities of the lexicon's tokens, so most pairs go straight to their own shard.
+    listed = shorter.head.unigram_probabilities(vocabulary.lexicon.counts) if length == 2 else np.zeros(0)
+    shards_of = partial(_shards_to_count, routing, shorter.head.routing(), len(listed))
+    for wave in waves(routing.n_shards, _n_waves(vocabulary, length)):
+        per_block = map_batches(encoded, partial(_count_in_blocks, length, routing, shards_of, wave))
+        yield shorter.serve(per_block, wave, partial(_add_up, routing, hot_count, listed), _TABLES)
 
 
-def _estimate_head(counted: DataFrame, hot_contexts: np.ndarray, n_shards: int, hot_count: float) -> Head:
+def _estimate_head(tables: DataFrame, routing: Routing) -> Head:
     """Gather what no single shard knows. That is a few rows per shard."""
-    partial_tallies = map_batches(counted, partial(_tally, Routing(n_shards, hot_contexts), hot_count), _TALLY)
+    partial_tallies, hot_contexts = tables.where(F.col("shard").isNull()), routing.hot_contexts
     tallies = np.zeros((3, hot_contexts.shape[1] + 1, N_COUNT_CLASSES))
     hot_grams = []
     for slot, hot_gram, *sums in partial_tallies.groupBy("slot", "hot_gram").sum("n", "total", "covered").collect():
@@ -238,13 +237,25 @@ def _estimate_head(counted: DataFrame, hot_contexts: np.ndarray, n_shards: int,
     given_up = backoff.good_turing(n.sum(axis=0))
     contexts = backoff.context_table(hot_contexts, total[1:].sum(axis=1), n[1:] @ given_up, covered[1:].sum(axis=1))
     grams = np.array(sorted(hot_grams), np.int64).reshape(-1, len(hot_contexts) + 2).T
-    return Head(n_shards, given_up, grams, contexts)
+    return Head(routing.n_shards, given_up, routing.hot_tokens, grams, contexts)
+
+
+def _write_head(spark: SparkSession, head: Head, path: str) -> None:
+    _write_row(
+        spark,
+        f"{path}/head",
+        n_shards=head.n_shards,
+        given_up=head.given_up.tolist(),
+        tokens=pack(head.tokens[None]),
+        grams=pack(head.grams),
+        contexts=pack(head.contexts),
+    )
 
 
 def _read_order(spark: SparkSession, path: str) -> Order:
     row = spark.read.parquet(f"{path}/head").first()
-    head = Head(row.n_shards, np.array(row.given_up), unpack(row.grams), unpack(row.contexts))
-    return Order(head, spark.read.parquet(f"{path}/shards"))
+    head = Head(row.n_shards, np.array(row.given_up), unpack(row.tokens)[0], unpack(row.grams), unpack(row.contexts))
+    return Order(head, spark.read.parquet(f"{path}/shards").where(F.col("shard").isNotNull()).select(BLOCKS.names))
 
 
 def _write_row(spark: SparkSession, path: str, **values: object) -> None:
@@ -262,81 +273,88 @@ def _serve(head: Head, visit: Visit, batches: Batches) -> Iterator[pa.RecordBatc
             tables[kind].extend(blocks)
 
 
-def _unigrams(lexicon: Lexicon, routing: Routing, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The vocabulary in the form that ``_add_up`` gives. Below the unigrams, only unknown tokens are possible."""
-    for batch in batches:
-        grams = lexicon.codes(batch["token"].to_numpy())[None]
-        columns = np.vstack([grams, batch["count"].to_numpy(), np.zeros(len(batch)).view(np.int64)])
-        yield deal(columns, routing.shard_of(grams), _VISITORS)
+def _unigrams(lexicon: Lexicon, routing: Routing, hot_count: float, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The ``_tables`` of the vocabulary. Below the unigrams, only unknown tokens are possible."""
+    blocks = (np.vstack([lexicon.codes(batch["token"].to_numpy()), batch["count"].to_numpy()]) for batch in batches)
+    for counted in joined(blocks, TOKENS_PER_SHARD):
+        yield from _tables(routing, hot_count, backoff.by_context(counted), np.zeros(counted.shape[1]))
 
 
-def _count_in_blocks(length: int, shorter: Routing, wave: range, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Count the n-grams of each block of texts, and send each to the shard that knows its shorter ending."""
+def _count_in_blocks(
+    length: int, routing: Routing, shards_of: Callable[[np.ndarray], np.ndarray], wave: range, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """Send off the n-grams of each block of texts. Those that could flood a shard go only once, with their count."""
     for tokens, lengths, *_ in encoded_blocks(batches):
         grams = backoff.ngrams(tokens, lengths, length)
-        grams, shards = in_wave(grams, shorter.shard_of(grams[1:], salt=backoff.keys_of(grams)), wave)
-        distinct, group = backoff.grouped(grams)
-        targets = np.empty(distinct.shape[1], np.int64)
-        targets[group] = shards
-        yield deal(np.vstack([distinct, np.bincount(group)]), targets, _VISITORS)
-
-
-def _add_up(routing: Routing, shorter: Lookup, blocks: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Send each n-gram to its own shard, with its total count and the probability of its shorter ending."""
-    counted = None
-    for rows in joined(blocks, TOKENS_PER_SHARD):
-        rows = rows if counted is None else np.hstack([counted, rows])
-        grams, group = backoff.grouped(rows[:-1])
-        counted = np.vstack([grams, np.bincount(group, rows[-1]).astype(np.int64)])
-    counted = backoff.ordered(counted, counted[1:-1])
-    columns = np.vstack([counted, shorter.probability(counted[1:-1]).view(np.int64)])
-    yield deal(columns, routing.shard_of(counted[:-1]), _VISITORS)
-
-
-def _tally(routing: Routing, hot_count: float, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """List the hot n-grams, and sum up by count class: first for all ordinary contexts, then for each hot one."""
-    n_slots = (len(routing.hot_contexts) + 1) * N_COUNT_CLASSES
-    n, total, covered = np.zeros(n_slots, np.int64), np.zeros(n_slots, np.int64), np.zeros(n_slots)
-    for _, rows in received(batches):
-        counts = rows[-2]
-        context = routing.hot_contexts.get_indexer(backoff.keys_of(rows[:-3])) + 1
-        slots = context * N_COUNT_CLASSES + backoff.count_class(counts)
-        for sums, amounts in ((n, 1), (total, counts), (covered, rows[-1].view(np.float64))):
-            np.add.at(sums, slots, amounts)
-        if (is_hot := counts > hot_count).any():
-            yield padded_batch(_TALLY, hot_gram=rows[:-1, is_hot].T.tolist())
-    used = np.flatnonzero(n)
-    yield padded_batch(_TALLY, slot=used, n=n[used], total=total[used], covered=covered[used])
+        grams, shards = in_wave(grams, shards_of(grams), wave)
+        counts, common = np.ones(len(shards), np.int64), routing.may_be_hot(grams)
+        _, first, n = np.unique(backoff.keys_of(grams.take(common, axis=1)), return_index=True, return_counts=True)
+        counts[common[first]] = n
+        yield deal(np.vstack([grams, counts]), shards, _VISITORS, without=np.delete(common, first))
 
 
-def _estimate_shard(head: Head, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The tables of one shard, without what the head holds."""
-    blocks = [block for _, block in received(batches)]
-    if not blocks:
-        return
-    rows, routing = np.hstack(blocks), head.routing()
-    blocks.clear()
-    rows = backoff.ordered(rows, rows[:-2])
-    shard = int(routing.shard_of(rows[:-2, :1])[0])
-    contexts, group = backoff.grouped(rows[:-3])
-    counts, shorter = rows[-2], rows[-1].view(np.float64)
-    sums = (np.bincount(group, amounts) for amounts in (counts, head.given_up[backoff.count_class(counts)], shorter))
-    weighted = backoff.context_table(contexts, *sums)
-    is_ordinary = routing.hot_contexts.get_indexer(backoff.keys_of(contexts)) < 0
-    grams = rows[:-1].compress(counts < head.grams[-1].min(initial=np.iinfo(np.int64).max), axis=1)
-    tables = [pack(grams), pack(weighted[:, is_ordinary])]
-    yield pa.record_batch([[shard, shard], [_GRAMS, _CONTEXTS], tables], BLOCKS)
+def _shards_to_count(routing: Routing, shorter: Routing, n_listed: int, grams: np.ndarray) -> np.ndarray:
+    """An n-gram's own shard if it ends in one of the first ``n_listed`` tokens, else that of its shorter ending."""
+    if not n_listed:
+        return shorter.shard_of(grams[1:], salt=grams)
+    shards, rare = routing.shard_of(grams), _unlisted(grams[-1], n_listed)
+    shards[rare] = shorter.shard_of(grams[1:, rare], salt=grams[:, rare])
+    return shards
 
 
-def _ask(length: int, routing: Routing, wave: range, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for tokens, lengths, keys, _ in encoded_blocks(batches):
-        rows = np.vstack([backoff.ngrams(tokens, lengths, length), np.repeat(keys.to_numpy(), lengths)])
-        yield deal(*in_wave(rows, _shards_to_ask(rows, routing), wave), _VISITORS)
+def _unlisted(tokens: np.ndarray, n_listed: int) -> np.ndarray:
+    return np.flatnonzero(tokens.view(np.uint64) > n_listed)
+
+
+def _add_up(
+    routing: Routing, hot_count: float, listed: np.ndarray, shorter: Lookup, blocks: Iterable[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """The ``_tables`` of the n-grams that ``_shards_to_count`` has sent to one shard."""
+    counted = backoff.by_context(reduce(_merged, joined(blocks, 3 * TOKENS_PER_SHARD // 2), None))
+    if not len(listed):
+        return _tables(routing, hot_count, counted, shorter.probability(counted[1:-1]))
+    probabilities, rare = listed.take(counted[-2] - 1, mode="clip"), _unlisted(counted[-2], len(listed))
+    probabilities[rare] = shorter.probability(counted[1:-1, rare])
+    return _tables(routing, hot_count, counted, probabilities)
+
 
+def _merged(counted: np.ndarray | None, rows: np.ndarray) -> np.ndarray:
+    rows = rows if counted is None else np.hstack([counted, rows])
+    grams, group = backoff.grouped(rows[:-1])
+    return np.vstack([grams, np.bincount(group, rows[-1]).astype(np.int64)])
 
-def _shards_to_ask(rows: np.ndarray, routing: Routing) -> np.ndarray:
-    """The shards for some n-grams, each with the key of its text."""
-    return routing.shard_of(rows[:-1], salt=backoff.keys_of(rows[-1:]))
+
+def _tables(routing: Routing, hot_count: float, counted: np.ndarray, shorter: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What some n-grams add to the model: blocks for their shards, and rows without a shard for the head.
+
+    Args:
+        counted: The n-grams with their total counts.
+        shorter: The probability of each one's shorter ending.
+    """
+    counts, shards = counted[-1], routing.shard_of(counted[:-1])
+    starts = backoff.run_starts(counted[:-2])
+    contexts = np.vstack([counted[:-2].take(starts, axis=1), np.add.reduceat(shorter, starts).view(np.int64)])
+    hot_number = routing.hot_number(contexts[:-1])
+    yield _tally(np.repeat(hot_number, np.diff(starts, append=len(counts))), counts, shorter)
+    is_hot = counts > hot_count
+    if is_hot.any():
+        yield padded_batch(_TABLES, hot_gram=counted[:, is_hot].T.tolist())
+    for blocks in (deal(counted, shards, _GRAMS, is_hot), deal(contexts, shards[starts], _CONTEXTS, hot_number > 0)):
+        yield padded_batch(_TABLES, **dict(zip(BLOCKS.names, blocks.columns)))
+
+
+def _tally(hot_number: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> pa.RecordBatch:
+    """Sum up n-grams by count class: first for all ordinary contexts, then for each hot one."""
+    slots = hot_number * N_COUNT_CLASSES + backoff.count_class(counts)
+    n, total, covered = (np.bincount(slots, amounts) for amounts in (None, counts, shorter))
+    used = np.flatnonzero(n)
+    return padded_batch(_TABLES, slot=used, n=n[used], total=total[used].astype(np.int64), covered=covered[used])
+
+
+def _ask(length: int, routing: Routing, wave: range, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for tokens, lengths, keys, _ in encoded_blocks(batches):
+        grams, texts = backoff.ngrams(tokens, lengths, length), np.repeat(keys.to_numpy(), lengths)
+        yield deal(*in_wave([*grams, texts], routing.shard_of(grams, salt=texts[None]), wave), _VISITORS)
 
 
 def _answer(
@@ -348,18 +366,14 @@ def _answer(
         unseen = np.flatnonzero(factors == 0)
         backing_off = rows.take(unseen, axis=1)
         factors[unseen] = tables.backoff_weight(backing_off[:-2])
-        gains = _summed_by_text(rows[-1], np.log10(factors))
-        yield deal(gains, backoff.keys_of(gains[:1]) % n_adders, _GAINS)
+        starts = backoff.run_starts(rows[-1:])
+        gains = np.vstack([rows[-1, starts], np.add.reduceat(np.log10(factors), starts).view(np.int64)])
+        yield deal(gains, backoff.scattered(gains[:1], n_adders), _GAINS)
         if shorter is not None:
-            yield deal(backing_off[1:], _shards_to_ask(backing_off[1:], shorter), _VISITORS)
+            yield deal(backing_off[1:], shorter.shard_of(backing_off[1:-1], salt=backing_off[-1:]), _VISITORS)
 
 
 def _add_gains(batches: Batches) -> Iterator[pa.RecordBatch]:
     for keys, gains in joined((block for _, block in received(batches)), TOKENS_PER_SHARD):
-        keys, gains = _summed_by_text(keys, gains.view(np.float64))
-        yield pa.record_batch([keys, gains.view(np.float64)], _SCORES)
-
-
-def _summed_by_text(keys: np.ndarray, gains: np.ndarray) -> np.ndarray:
-    text, distinct = pd.factorize(keys)
-    return np.vstack([distinct, np.bincount(text, gains).view(np.int64)])
+        text, distinct = pd.factorize(keys)
+        yield pa.record_batch([distinct, np.bincount(text, gains.view(np.float64))], _SCORES)

@@ -45,24 +45,32 @@ def waves(n_shards: int, n_waves: int) -> list[range]:
     return [range(start, min(start + size, n_shards)) for start in range(0, n_shards, size)]
 
 
-def map_wave(blocks: DataFrame, wave: range, work: Work) -> DataFrame:
-    """``map_shards`` for the shards of one of the ``waves``."""
-    return map_shards(blocks.where(F.col("shard").between(wave[0], wave[-1])), len(wave), work)
+def map_wave(blocks: DataFrame, wave: range, work: Work, schema: pa.Schema = BLOCKS, per_task: int = 1) -> DataFrame:
+    """``map_shards`` for the shards of one of the ``waves``, of which ``per_task`` are taken as one."""
+    chosen = blocks.where(F.col("shard").between(wave[0], wave[-1]))
+    return map_shards(chosen, ceil(len(wave) / per_task), work, schema)
 
 
-def in_wave(columns: np.ndarray, shards: np.ndarray, wave: range) -> tuple[np.ndarray, np.ndarray]:
+def in_wave(columns: np.ndarray | list[np.ndarray], shards: np.ndarray, wave: range) -> tuple[np.ndarray, np.ndarray]:
     """The rows that go to the shards of a wave, and the shard of each."""
     chosen = np.flatnonzero((shards >= wave.start) & (shards < wave.stop))
-    return columns.take(chosen, axis=1), shards[chosen]
+    rows = np.empty((len(columns), len(chosen)), np.int64)
+    for column, line in zip(columns, rows):
+        column.take(chosen, out=line, mode="clip")
+    return rows, shards.take(chosen)
 
 
-def deal(columns: np.ndarray, shards: np.ndarray, kind: int) -> pa.RecordBatch:
-    """One block for each shard that gets any of the rows, which keep their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards, columns = shards[order], columns.take(order, axis=1)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    blocks = [pack(columns[:, start:stop]) for start, stop in pairwise([*starts, len(shards)])]
-    return pa.record_batch([shards[starts].astype(np.int32), [kind] * len(blocks), blocks], BLOCKS)
+def deal(columns: np.ndarray, shards: np.ndarray, kind: int, without: np.ndarray | None = None) -> pa.RecordBatch:
+    """One block for each shard that gets any of the rows, which keep their order. ``without`` picks rows to omit."""
+    n_shards = int(shards.max(initial=0)) + 1
+    shards = shards.astype(np.min_scalar_type(n_shards))
+    if without is not None:
+        shards[without] = n_shards
+    order = np.argsort(shards, kind="stable")
+    edges = np.searchsorted(shards, np.arange(n_shards + 1, dtype=shards.dtype), sorter=order)
+    columns, used = columns.take(order[: edges[-1]], axis=1), np.flatnonzero(np.diff(edges))
+    blocks = [pack(columns[:, edges[shard] : edges[shard + 1]]) for shard in used]
+    return pa.record_batch([used.astype(np.int32), [kind] * len(blocks), blocks], BLOCKS)
 
 
 def received(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
@@ -92,7 +100,7 @@ def pack(columns: np.ndarray) -> bytes:
     """
     width, length = columns.shape
     if length < MIN_CODED_ROWS:
-        return struct.pack(_SHAPE, width, length) + pa.compress(_planes(columns, 8), "zstd", asbytes=True)
+        return struct.pack(_SHAPE, width, length) + pa.compress(_planes(columns), "zstd", asbytes=True)
     content = b"".join(map(_coded, np.asarray(columns, np.int64)))
     header = struct.pack(_SHAPE, width | _CODED, length) + struct.pack(_SIZE, len(content))
     return header + pa.compress(content, "zstd", asbytes=True)
@@ -102,7 +110,7 @@ def unpack(block: bytes) -> np.ndarray:
     width, length = struct.unpack_from(_SHAPE, block)
     rest = memoryview(block)[struct.calcsize(_SHAPE) :]
     if not width & _CODED:
-        return _from_planes(pa.decompress(rest, 8 * width * length, "zstd"), (width, 8, length), "<i8")
+        return _from_planes(pa.decompress(rest, 8 * width * length, "zstd"), width, length)
     content = pa.BufferReader(pa.decompress(rest[struct.calcsize(_SIZE) :], *struct.unpack_from(_SIZE, rest), "zstd"))
     columns = np.empty((width ^ _CODED, length), np.int64)
     for column in columns:
@@ -117,41 +125,47 @@ def padded_batch(schema: pa.Schema, **columns: np.ndarray | pa.Array | list) ->
 
 
 def _coded(column: np.ndarray) -> bytes:
-    """Small values stand for themselves. The others are listed once each, and numbered on from the small ones."""
-    is_large = column.view(np.uint64) >= _SMALL
-    codes = column.astype(np.uint32)
-    codes[is_large] = 0
-    n_small = int(codes.max()) + 1
-    numbers, large = pd.factorize(column[is_large])
-    codes[is_large] = numbers + n_small
-    ascends = 5 * np.count_nonzero(codes[1:] < codes[:-1]) < len(codes) and codes.max() > 0xFF
-    if ascends:
-        codes = np.diff(codes, prepend=np.uint32(0))
+    """Small values stand for themselves. The others are listed, and numbered on from the small ones."""
+    codes, n_small, large = column.astype(np.uint32), int(column.view(np.uint64).max()) + 1, column[:0]
+    if n_small > _SMALL:
+        (places,) = (column.view(np.uint64) >= _SMALL).nonzero()
+        numbers, large = np.arange(len(places)), column[places]
+        if len(large) >= MIN_CODED_ROWS:
+            numbers, large = pd.factorize(large)
+        codes[places] = 0
+        n_small = int(codes.max()) + 1
+        codes[places] = numbers + n_small
     n_bytes = ceil((n_small + len(large)).bit_length() / 8)
-    header = struct.pack(_COLUMN, n_small, len(large), ascends, n_bytes)
-    return header + _planes(large, 8) + _planes(codes, n_bytes, "<u4")
+    ascends = n_bytes > 1 and 5 * np.count_nonzero(codes[1:] < codes[:-1]) < len(codes)
+    if ascends:
+        codes[1:] = codes[1:] - codes[:-1]
+    parts = [struct.pack(_COLUMN, n_small, len(large), ascends, n_bytes), _planes(large[None]) if len(large) else b""]
+    parts += [(codes >> shift if shift else codes).astype(np.uint8) for shift in range(0, 8 * n_bytes, 8)]
+    return b"".join(parts)
 
 
 def _decode_into(column: np.ndarray, content: pa.BufferReader) -> None:
     n_small, n_large, ascends, n_bytes = struct.unpack(_COLUMN, content.read(struct.calcsize(_COLUMN)))
-    large = _from_planes(content.read_buffer(8 * n_large), (8, n_large), "<i8")
-    codes = _from_planes(content.read_buffer(n_bytes * len(column)), (n_bytes, len(column)), "<u4")
-    column[:] = np.cumsum(codes, dtype=np.uint32) & (256**n_bytes - 1) if ascends else codes
+    large = _from_planes(content.read_buffer(8 * n_large), 1, n_large)[0] if n_large else None
+    planes = np.frombuffer(content.read_buffer(n_bytes * len(column)), np.uint8).reshape(n_bytes, -1)
+    codes = planes[-1].astype(np.uint32)
+    for plane in reversed(range(n_bytes - 1)):
+        codes <<= 8
+        codes |= planes[plane]
+    if ascends:
+        np.add.accumulate(codes, dtype=np.uint32, out=codes)
+        codes &= 256**n_bytes - 1
+    column[:] = codes
     if n_large:
-        places = np.flatnonzero(column >= n_small)
+        (places,) = (codes >= n_small).nonzero()
         column[places] = large[column[places] - n_small]
 
 
-def _planes(values: np.ndarray, n_bytes: int, dtype: str = "<i8") -> bytes:
+def _planes(lines: np.ndarray) -> bytes:
     """The lowest byte of all values of a line, then the next, and so on."""
-    as_bytes = np.ascontiguousarray(values, dtype).view(np.uint8).reshape(*values.shape, np.dtype(dtype).itemsize)
-    return np.ascontiguousarray(as_bytes[..., :n_bytes].swapaxes(-1, -2)).tobytes()
+    return np.ascontiguousarray(lines, "<i8").view(np.uint8).reshape(*lines.shape, 8).swapaxes(1, 2).copy().tobytes()
 
 
-def _from_planes(content: pa.Buffer, shape: tuple[int, ...], dtype: str) -> np.ndarray:
-    *lines, n_bytes, length = shape
-    planes = np.frombuffer(content, np.uint8).reshape(shape)
-    as_bytes = np.zeros((*lines, length, np.dtype(dtype).itemsize), np.uint8)
-    for plane in range(n_bytes):
-        as_bytes[..., plane] = planes[..., plane, :]
-    return as_bytes.view(dtype).reshape(*lines, length)
+def _from_planes(content: pa.Buffer, width: int, length: int) -> np.ndarray:
+    planes = np.frombuffer(content, np.uint8).reshape(width, 8, length)
+    return planes.swapaxes(1, 2).copy().view("<i8").reshape(width, length)

@@ -7,24 +7,39 @@ A text's tokens are its words, with A to Z in lower case, and then one end token
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graftwatch.llm.columns import text_bytes
-from graftwatch.llm.shards import map_batches, pack, padded_batch, unpack
-from graftwatch.llm.words import Batches, hash_words, split_words, text_blocks
+from graftwatch.llm.shards import deal, joined, map_batches, map_shards, pack, padded_batch, received, unpack
+from graftwatch.llm.words import Batches, extend_hashes, hash_words, text_blocks, text_slices
 from graftwatch.operators.joins import join_skewed
 from graftwatch.operators.rows import union_all
 from graftwatch.scratch import stage
+from graftwatch.session import shuffle_partitions, shuffles_sized_for
 
 LEXICON_SIZE = 1 << 20
 TOKEN_BLOCK_BYTES = 4 * 1024 * 1024
 
+# The words of so much text stay in the processor's cache while they are hashed.
+_CACHED_BYTES = 256 * 1024
+# Words up to this length are hashed together, eight bytes at a time. Longer ones are hashed one by one.
+_SHORT_WORD_BYTES = 32
+_EIGHT_SPACES = int.from_bytes(b" " * 8)
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64).view(np.int64)
+
+_COUNTS_AT_ONCE = 1 << 20
+# Distinct tokens take far less space than their texts, so fewer tasks are needed to add up their counts.
+_PARTITIONS_PER_COUNTER = 8
+
+_COUNTS = pa.schema({"token": pa.int64(), "count": pa.int64()})
 _PER_TEXT = pa.list_(pa.int64())
 _ENCODED = pa.schema({"tokens": pa.binary(), "n_tokens": _PER_TEXT, "key": _PER_TEXT, "doc_id": _PER_TEXT})
 _TERMS = pa.schema(
@@ -48,13 +63,15 @@ class Lexicon:
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """A listed token is coded as its rank from 1, which packs into few bytes. Any other keeps its hash."""
-        ranks = self.tokens.get_indexer(hashes) + 1
-        return np.where(ranks > 0, ranks, hashes)
+        codes = self.tokens.get_indexer(hashes) + 1
+        unlisted = np.flatnonzero(codes == 0)
+        codes[unlisted] = hashes[unlisted]
+        return codes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all tokens of the texts, and how many each text has."""
-        hashes, tokens, lengths = _tokenise(texts)
-        return self.codes(hashes)[tokens], lengths
+        hashes, lengths = _tokenise(texts)
+        return self.codes(hashes), lengths
 
 
 @dataclass(frozen=True)
@@ -80,8 +97,10 @@ class Vocabulary:
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """``(token, count)`` over all documents."""
-    per_block = docs.select(text_bytes()).mapInArrow(_block_counts, "token long, count long")
-    return per_block.groupBy("token").agg(F.sum("count").alias("count"))
+    with shuffles_sized_for(docs):
+        n_shards = ceil(shuffle_partitions(docs.sparkSession) / _PARTITIONS_PER_COUNTER)
+    blocks = map_batches(docs.select(text_bytes()), partial(_deal_counts, n_shards))
+    return map_shards(blocks, n_shards, _add_counts, _COUNTS)
 
 
 def encode_texts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -102,7 +121,8 @@ def additive_terms(encoded: DataFrame, vocabulary: Vocabulary, pseudo_count: flo
     Each text gives one row with ``doc_id`` and ``n_tokens``, which also accounts for the tokens of the lexicon.
     Only the other tokens are joined with the vocabulary. All rows add to ``n_known`` and ``base_score``.
     """
-    terms = stage(map_batches(encoded, partial(_lexicon_terms, vocabulary.lexicon.counts, pseudo_count), _TERMS))
+    counts = vocabulary.lexicon.counts
+    terms = stage(map_batches(encoded, partial(_lexicon_terms, counts, pseudo_count), _TERMS))
     log_total = float(np.log10(vocabulary.n_tokens + pseudo_count * (vocabulary.n_distinct + 1)))
     listed = terms.where(F.col("token").isNull()).select(
         "key",
@@ -112,7 +132,8 @@ def additive_terms(encoded: DataFrame, vocabulary: Vocabulary, pseudo_count: flo
         (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
     )
     rare = terms.where(F.col("token").isNotNull()).select("key", "token")
-    looked_up = join_skewed(rare, vocabulary.table, ["token"], "left").select(
+    unlisted = vocabulary.table.where(F.col("count") < int(counts.min(initial=vocabulary.n_tokens + 1)))
+    looked_up = join_skewed(rare, unlisted, ["token"], "left").select(
         "key",
         F.col("count").isNotNull().cast("long").alias("n_known"),
         F.log10(F.zeroifnull("count") + pseudo_count).alias("base_score"),
@@ -120,18 +141,51 @@ def additive_terms(encoded: DataFrame, vocabulary: Vocabulary, pseudo_count: flo
     return union_all([listed, looked_up])
 
 
-def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, all tokens as positions among them, and the length of each text."""
-    words = split_words(texts, lower=True)
-    end = len(words.distinct)
-    hashes = np.append(words.hashes(), hash_words([b""]))
-    return hashes, np.insert(words.codes, np.cumsum(words.counts), end), words.counts + 1
+def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens of the texts, and how many each text has."""
+    hashes, lengths = zip(*(_hash_tokens(texts[part]) for part in text_slices(texts, _CACHED_BYTES)))
+    return np.concatenate(hashes), np.concatenate(lengths)
 
 
-def _block_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, TOKEN_BLOCK_BYTES):
-        hashes, tokens, _ = _tokenise(block["text"])
-        yield pa.record_batch({"token": hashes, "count": np.bincount(tokens)})
+def _hash_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data = b" ".join([b"", *texts.to_pylist(), b" " * 8]).lower()
+    as_bytes = np.frombuffer(data, np.uint8)
+    is_space = (as_bytes == 0x20) | ((as_bytes >= 0x09) & (as_bytes <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
+
+    def pieces(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        # No word holds a space, so a byte of the result is 0 only past the word's end.
+        return (eight_bytes[places] ^ _EIGHT_SPACES) & _FIRST_BYTES.take(n_left, mode="clip")
+
+    hashes, longer = extend_hashes(pieces(starts, sizes), 0), np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = extend_hashes(hashes[longer], pieces(starts[longer] + done, sizes[longer] - done))
+        longer = longer[sizes[longer] > done + 8]
+    hashes[longer] = hash_words(data[start : start + size] for start, size in zip(starts[longer], sizes[longer]))
+    ends = np.searchsorted(starts, np.cumsum(pc.binary_length(texts).to_numpy() + 1))
+    return np.insert(hashes, ends, hash_words([b""])), np.diff(ends, prepend=0) + 1
+
+
+def _deal_counts(n_shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    blocks = (_tokenise(block["text"])[0] for block in text_blocks(batches, TOKEN_BLOCK_BYTES))
+    for rows in joined((np.vstack(np.unique(hashes, return_counts=True)) for hashes in blocks), _COUNTS_AT_ONCE):
+        totals = _totals(*rows)
+        yield deal(totals, totals[0] % n_shards, kind=0)
+
+
+def _add_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros((2, 0), np.int64)
+    for rows in joined((block for _, block in received(batches)), _COUNTS_AT_ONCE):
+        totals = _totals(*np.hstack([totals, rows]))
+    yield pa.record_batch(list(totals), _COUNTS)
+
+
+def _totals(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The distinct hashes, and the sum of the counts of each."""
+    token, distinct = pd.factorize(hashes)
+    return np.vstack([distinct, np.bincount(token, counts).astype(np.int64)])
 
 
 def _encode(lexicon: Lexicon, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -142,16 +196,16 @@ def _encode(lexicon: Lexicon, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _lexicon_terms(counts: np.ndarray, pseudo_count: float, batches: Batches) -> Iterator[pa.RecordBatch]:
-    log_counts = np.append(0.0, np.log10(counts + pseudo_count))
+    log_counts = np.pad(np.log10(counts + pseudo_count), 1)
     for tokens, lengths, keys, doc_ids in encoded_blocks(batches):
-        is_listed = (tokens > 0) & (tokens <= len(counts))
-        starts = np.cumsum(lengths) - lengths
+        rare, ends = np.flatnonzero(tokens.view(np.uint64) > len(counts)), np.cumsum(lengths)
+        owners = np.searchsorted(ends, rare, side="right")
         yield padded_batch(
             _TERMS,
             key=keys,
             doc_id=doc_ids,
             n_tokens=lengths,
-            n_known=np.add.reduceat(is_listed, starts, dtype=np.int64),
-            log_counts=np.add.reduceat(log_counts[tokens * is_listed], starts),
+            n_known=lengths - np.bincount(owners, minlength=len(lengths)),
+            log_counts=np.add.reduceat(log_counts.take(tokens, mode="clip"), ends - lengths),
         )
-        yield padded_batch(_TERMS, key=np.repeat(keys.to_numpy(), lengths)[~is_listed], token=tokens[~is_listed])
+        yield padded_batch(_TERMS, key=keys.take(owners), token=tokens[rare])

@@ -11,6 +11,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from graftwatch.llm import katz, queries
 from graftwatch.llm.backoff import Lookup, good_turing
 from graftwatch.llm.shards import MIN_CODED_ROWS, pack, unpack
+from graftwatch.llm.vocabulary import count_tokens
 from tests.llm.corpus import ODD_ROWS, documents, words_of
 from tests.support import assert_rows, stage_metrics, tuples
 
@@ -115,6 +116,40 @@ def test_waves_shuffle_less_at_a_time_and_give_the_same_scores(spark, monkeypatc
     assert largest[1] < largest[0] / 2
 
 
+def test_training_writes_the_tables_only_once(spark, tmp_path):
+    rng = random.Random(1)
+    rows = [(number, " ".join(f"w{rng.randrange(1000)}" for _ in range(1000))) for number in range(100)]
+    with stage_metrics(spark) as stages:
+        katz.train_model(documents(spark, rows).coalesce(1), order=3, folder=str(tmp_path))
+    model_bytes = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert sum(stage.outputBytes() for stage in stages) < 1.5 * model_bytes
+
+
+def test_words_that_differ_in_one_byte_or_in_length_are_counted_apart(spark):
+    # Made up for the test: words of every length with one odd character, between all kinds of white space.
+    words = ["x" * place + odd + "x" * rest for place in range(40) for rest in range(10) for odd in "aA\0\x08\x0e!éÉ"]
+    rows = [(number, space.join(words[number:] * 5)) for number, space in enumerate(" \t\n\v\f\r")]
+    rows += [(6, None), (7, " \n"), (8, " a  b ")]
+    expected = Counter(token for _, text in rows for token in [*words_of(text, lower=True), ""])
+    assert_rows(count_tokens(documents(spark, rows).coalesce(1)).select("count"), [(n,) for n in expected.values()])
+
+
+@pytest.mark.parametrize(("order", "lexicon_size"), [(1, 50), (2, 0), (4, 3)])
+def test_copies_and_hot_tokens_beyond_the_lexicon_score_like_the_textbook(spark, order, lexicon_size):
+    training = [*TRAINING, *((number, "a b a b a b c") for number in range(1000, 1600))]
+    rows = [*((number, skewed_text(number) + " a b a c") for number in range(20)), *training[140:160]]
+    model = katz.train_model(documents(spark, training).repartition(3), order, lexicon_size=lexicon_size)
+    plain = PlainKatz([text for _, text in training], order)
+    scored = sorted(tuples(katz.score_documents(documents(spark, rows), model)))
+    assert scored == [pytest.approx((number, *plain.row(text)), rel=1e-9) for number, text in rows]
+
+
+def test_a_model_with_another_layout_is_refused(spark, tmp_path):
+    spark.sql("SELECT 3 AS order, 50 AS lexicon_size").write.parquet(str(tmp_path / "settings"))
+    with pytest.raises(ValueError, match="Train it again"):
+        katz.load_model(spark, str(tmp_path))
+
+
 def test_good_turing_frees_the_share_of_the_singletons():
     n_with_count = np.array([0, 1000, 300, 150, 90, 60, 40, 500])
     assert n_with_count @ good_turing(n_with_count) == pytest.approx(1000)
